@@ -1,4 +1,4 @@
-"""Small expressions for ordering rows and for turning columns into rows."""
+"""Small expressions for ordering and spreading rows, and for turning columns into rows."""
 
 from collections.abc import Iterable, Mapping, Sequence
 
@@ -35,6 +35,15 @@ def rows_of(records: Iterable[Mapping[str, Column]]) -> Column:
     return F.inline(F.array(*structs))
 
 
+def salt(buckets: Column | int, spread_by: Sequence[str] = ()) -> Column:
+    """A bucket number from a row's input partition and the given columns.
+
+    It separates even identical rows, yet unlike a random number it comes out the same when a lost
+    task is run again, so no row is dropped or doubled by the retry.
+    """
+    return F.pmod(F.xxhash64(F.spark_partition_id(), *spread_by), F.lit(buckets)).cast("int")
+
+
 def outside(name: str, allowed: Sequence[object]) -> Column:
     """Whether the column holds a value that is not allowed. Null is no such value."""
     value = F.col(name)

@@ -36,7 +36,7 @@ class Project:
             spark, f"{self.root}/{CURATED_FOLDER}", schemas.TYPED_EVENT, RUN_FOLDER
         )
         self.metrics = PartitionedStore(
-            spark, f"{self.root}/{METRICS_FOLDER}", RUN_METRICS, RUN_FOLDER
+            spark, f"{self.root}/{METRICS_FOLDER}", RUN_METRICS, RUN_FOLDER, writers=1
         )
         self.audit = self._table(schemas.RUN_AUDIT)
         self.daily_metrics = self._table(schemas.DAILY_METRICS)
@@ -52,6 +52,12 @@ class Project:
         """Create the tables that are missing."""
         concurrently(self.spark, *[table.create_if_missing for table in self.tables])
 
+    def compact_tables(self) -> None:
+        """Fold the Parquet tables' logs. No other job may be writing to the project."""
+        for table in self.tables:
+            if isinstance(table, ParquetTable):
+                table.compact(beyond=1)
+
     def _table(self, spec: TableSpec) -> KeyedTable:
         if self.database:
             return JdbcTable(self.spark, spec, self.database)

@@ -8,7 +8,7 @@ import logging
 import re
 import time
 import uuid
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass, replace
 from datetime import UTC, date, datetime
 
@@ -49,6 +49,14 @@ class Supervision:
 SUPERVISED = Supervision()
 
 
+@dataclass
+class Outcome:
+    """How many runs were published, and how many were refused by a check or had no file."""
+
+    published: int = 0
+    refused: int = 0
+
+
 def transform_file(
     spark: SparkSession,
     root: str,
@@ -72,14 +80,11 @@ def run_newest(
     listing: DataFrame,
     settings: Settings = DEFAULTS,
     supervision: Supervision = SUPERVISED,
-) -> Run | None:
+) -> Outcome:
     """Make the newest file the content of its run date, unless the manifest has it."""
-    row = unprocessed(newest(listing), project.manifest.read()).first()
-    if row is None:
-        return None
-    run = Run(row.run_id, row.raw_file, row.run_dt)
-    run_audited(project, [run], replace(settings, replace_run_date=True), supervision)
-    return run
+    replacing = replace(settings, replace_run_date=True)
+    pending = unprocessed(newest(listing), project.manifest.read())
+    return _in_batches(pending, lambda runs: run_audited(project, runs, replacing, supervision))
 
 
 def run_pending(
@@ -87,24 +92,25 @@ def run_pending(
     listing: DataFrame,
     settings: Settings = DEFAULTS,
     supervision: Supervision = SUPERVISED,
-) -> int:
-    """Process every file that the manifest lacks, and return how many were published.
+) -> Outcome:
+    """Process every file that the manifest lacks; files of one run date lie side by side.
 
     It also resumes after a stop, since an unfinished run has no manifest row.
     """
     project.create_tables()
     settle_audit(project)
     pending = unprocessed(listing, project.manifest.read())
-    return sum(len(run_audited(project, runs, settings, supervision)) for runs in batches(pending))
+    return _in_batches(pending, lambda runs: run_audited(project, runs, settings, supervision))
 
 
-def backfill(project: Project, listing: DataFrame, settings: Settings = DEFAULTS) -> None:
+def backfill(project: Project, listing: DataFrame, settings: Settings = DEFAULTS) -> Outcome:
     """Rebuild each listed run date from its newest file, whatever the manifest says.
 
     Older files of a date would only be displaced, so they are not read.
     """
-    for runs in batches(top_per_group(listing, ["run_dt"], 1, *_newest_first())):
-        transform(project, runs, replace(settings, replace_run_date=True))
+    replacing = replace(settings, replace_run_date=True)
+    newest_of_date = top_per_group(listing, ["run_dt"], 1, *_newest_first())
+    return _in_batches(newest_of_date, lambda runs: transform(project, runs, replacing))
 
 
 def run_audited(
@@ -170,6 +176,15 @@ def landing_listing(project: Project, run_date: date | None = None) -> DataFrame
     return literal_rows(project.spark, records, LANDING_LISTING)
 
 
+def _in_batches(listing: DataFrame, carry_out: Callable[[Sequence[Run]], list[Run]]) -> Outcome:
+    outcome = Outcome()
+    for runs in batches(listing):
+        published = len(carry_out(runs))
+        outcome.published += published
+        outcome.refused += len(runs) - published
+    return outcome
+
+
 def _transform_with_retries(
     project: Project, runs: Sequence[Run], settings: Settings, supervision: Supervision
 ) -> list[Run]:

@@ -99,14 +99,20 @@ def write_outputs(
     per_id = survivors(_read(project, runs), ID_IN_FILE, **suite.tallies()).persist()
     try:
         totals = _per_run(spark, runs, suite.totals(per_id, ["raw_file"]))
-        project.checks.upsert(suite.verdicts(totals))
+        verdicts = suite.verdicts(totals)
         for name in settings.blocking:
             totals = totals.where(suite[name].passed())
         accepted = {
             Run(row.run_id, row.raw_file, row.run_dt): row.curated_rows for row in totals.collect()
         }
+        curated = with_id(per_id).join(F.broadcast(totals.select(*RUN_FOLDER)), "raw_file")
+        _, counts = concurrently(
+            spark,
+            lambda: project.checks.upsert(verdicts),
+            lambda: checkpointed(metrics.daily_counts(curated, RUN_FOLDER)),
+        )
         if accepted:
-            counts = _publish(project, with_id(per_id), accepted, settings)
+            _publish(project, curated, counts, accepted, settings)
             project.stats.upsert(_statistics(project, totals, counts, accepted))
     finally:
         per_id.unpersist()
@@ -136,31 +142,27 @@ def _per_run(spark: SparkSession, runs: Sequence[Run], per_file: DataFrame) -> D
 
 
 def _publish(
-    project: Project, events: DataFrame, curated_rows: dict[Run, int], settings: Settings
-) -> DataFrame:
-    """Write the events and metrics of the given runs, and return the metrics."""
-    runs = list(curated_rows)
-    curated = events.join(F.broadcast(run_rows(project.spark, runs)), "raw_file")
+    project: Project,
+    curated: DataFrame,
+    counts: DataFrame,
+    curated_rows: dict[Run, int],
+    settings: Settings,
+) -> None:
     sizes = {(run.run_dt, run.raw_file): rows for run, rows in curated_rows.items() if rows}
-
-    def write_events() -> None:
-        project.curated.replace_as_files(curated, "event_id", sizes, settings.files_per_folder)
-        _empty_superseded(project.curated, runs, sizes.keys(), settings.replace_run_date)
-
-    def write_metrics() -> DataFrame:
-        counts = checkpointed(metrics.daily_counts(curated, RUN_FOLDER))
-        project.metrics.replace(counts)
-        _empty_superseded(project.metrics, runs, sizes.keys(), settings.replace_run_date)
-        return counts
-
-    _, counts = concurrently(project.spark, write_events, write_metrics)
-    project.daily_metrics.replace(metrics.publishable(metrics.summed(counts)))
-    return counts
+    files = settings.files_per_folder
+    concurrently(
+        project.spark,
+        lambda: project.curated.replace_as_files(curated, "event_id", sizes, files),
+        lambda: project.metrics.replace(counts),
+        lambda: project.daily_metrics.replace(metrics.publishable(metrics.summed(counts))),
+    )
+    for store in (project.curated, project.metrics):
+        _empty_superseded(store, curated_rows.keys(), sizes.keys(), settings.replace_run_date)
 
 
 def _empty_superseded(
     store: PartitionedStore,
-    runs: Sequence[Run],
+    runs: Collection[Run],
     written: Collection[tuple[date, str]],
     whole_dates: bool,
 ) -> None:

@@ -81,7 +81,7 @@ def dropped(raw: DataFrame, keys: Sequence[str] = ID_IN_FILE) -> DataFrame:
     among_leaders = Window.partitionBy(*keys, F.when(~leads, F.col(SHARD))).orderBy(*order)
     reason = F.when(has_id, "duplicate").otherwise("null_event_id")
     return (
-        sharded(_with_instants(raw), hot_keys(raw, keys), keys)
+        sharded(_with_instants(raw), hot_keys(raw, keys), keys, spread_by=raw.columns)
         .withColumn("_leads", has_id & (F.row_number().over(in_shard) == 1))
         .where(~leads | (F.col(SHARDS) > 1))
         .withColumn("_survives", leads & (F.row_number().over(among_leaders) == 1))
@@ -92,9 +92,15 @@ def dropped(raw: DataFrame, keys: Sequence[str] = ID_IN_FILE) -> DataFrame:
 
 def compact(raw: DataFrame) -> DataFrame:
     """One typed row per id over all files, with its number of `copies` and its `file_count`."""
-    return survivors(
-        with_id(raw), ID_ANYWHERE, copies=F.count("*"), file_count=F.count_distinct("raw_file")
+    # Counting files takes a second shuffle, so it is done on two columns and not on whole rows.
+    repeated = (
+        with_id(raw)
+        .groupBy("event_id")
+        .agg(F.count("*").alias("copies"), F.count_distinct("raw_file").alias("file_count"))
+        .where(F.col("copies") > 1)
     )
+    counted = curate(raw, ID_ANYWHERE).join(repeated, "event_id", "left")
+    return counted.fillna(1, ["copies", "file_count"])
 
 
 def unseen(raw: DataFrame, stored: DataFrame) -> DataFrame:

@@ -220,7 +220,7 @@ class Suite:
         counted, repeats = rows, F.lit(False)
         if any(isinstance(check, NoDuplicates) for check in self.checks):
             keys = [self.key, *by]
-            counted = sharded(rows, hot_keys(rows, keys), keys)
+            counted = sharded(rows, hot_keys(rows, keys), keys, spread_by=rows.columns)
             copies = F.count("*").over(Window.partitionBy(*keys, SHARD))
             repeats = F.col(self.key).isNotNull() & ((F.col(SHARDS) > 1) | (copies > 1))
         failures = {

@@ -5,16 +5,15 @@ side that was just aggregated does not; and it finds out that a side is small on
 shuffled the large one. `lookup` covers both cases.
 """
 
+import re
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from eventweir.functions.columns import salt
 from eventweir.scratch import checkpointed, measured
 
-BROADCAST_LIMIT_SETTING = "spark.eventweir.broadcastLimitBytes"
-DEFAULT_BROADCAST_LIMIT = 64 * 1024 * 1024
-
 SHARD = "_shard"
 SHARDS = "_shards"
 
@@ -43,14 +42,13 @@ def hot_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     )
 
 
-def sharded(rows: DataFrame, hot: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Add `SHARDS` and `SHARD`: 1 and 0 for ordinary keys, spread out for the `hot_keys`.
-
-    The shard follows the input partition. That separates even identical rows, and a task that is
-    run again assigns the same shards.
-    """
-    counted = _with_shard_count(rows, hot, keys)
-    return counted.withColumn(SHARD, F.spark_partition_id() % F.col(SHARDS))
+def sharded(
+    rows: DataFrame, hot: DataFrame, keys: Sequence[str], spread_by: Sequence[str] = ()
+) -> DataFrame:
+    """Add `SHARDS` and `SHARD`: 1 and 0 for ordinary keys, a `salt` for the `hot_keys`."""
+    shards = F.col(SHARDS)
+    shard = F.when(shards > 1, salt(shards, spread_by)).otherwise(0)
+    return _with_shard_count(rows, hot, keys).withColumn(SHARD, shard)
 
 
 def byte_size(table: DataFrame) -> Column:
@@ -69,14 +67,14 @@ def lookup(
     """Join `rows`, however skewed, to a `table` that has one row per key.
 
     The table is computed once and measured, unless the caller did so and passes its `byte_size`.
-    Within the limit it is broadcast and `rows` stay where they are. Beyond it both sides are
-    shuffled, with each hot key split into shards. `how` is left, inner, semi or anti.
+    Within the session's ``spark.sql.autoBroadcastJoinThreshold`` it is broadcast and `rows` stay
+    where they are. Beyond it both sides are shuffled, with each hot key split into shards.
+    `how` is left, inner, semi or anti.
     """
     if table_bytes is None:
         table, figures = measured(table, bytes=byte_size(table))
         table_bytes = figures["bytes"]
-    limit = rows.sparkSession.conf.get(BROADCAST_LIMIT_SETTING, str(DEFAULT_BROADCAST_LIMIT))
-    if table_bytes <= int(limit):
+    if table_bytes <= _broadcast_limit(rows.sparkSession):
         return rows.join(F.broadcast(table), list(keys), how)
 
     hot = checkpointed(hot_keys(rows, keys))
@@ -93,5 +91,11 @@ def join_with_nulls(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> D
     return left.join(right.withColumnsRenamed(renamed), same, "left").drop(*renamed.values())
 
 
+def _broadcast_limit(spark: SparkSession) -> int:
+    setting = spark.conf.get("spark.sql.autoBroadcastJoinThreshold").strip().lower()
+    number, unit = re.fullmatch(r"(-?\d+)([kmgtp]?)b?", setting).groups()
+    return int(number) * 1024 ** ("", "k", "m", "g", "t", "p").index(unit)
+
+
 def _with_shard_count(rows: DataFrame, hot: DataFrame, keys: Sequence[str]) -> DataFrame:
     return join_with_nulls(rows, F.broadcast(hot), keys).fillna({SHARDS: 1})

@@ -87,7 +87,7 @@ def dropped_rows(spark: SparkSession, data_dir: str, output: str | None = None)
     """Store the rows that curation removes, with the reason, by run date."""
     dropped = curation.dropped(load(spark, data_dir, "raw_events"))
     path = output or new_folder(spark, "dropped")
-    store = PartitionedStore(spark, path, dropped.schema, ("run_dt",))
+    store = PartitionedStore(spark, path, dropped.schema, ("run_dt",), writers=16)
     store.replace_all(dropped)
     return store.read().select("raw_file", "run_dt", *RAW_FIELDS, "reason")
 

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from eventweir.jobs import runs
-from eventweir.jobs.project import Project
+from eventweir.jobs.project import RUN_FOLDER, Project
 from eventweir.jobs.transform import (
     Settings,
     batches,
@@ -60,11 +60,11 @@ def daily_run_newest_file(
     """Transform the newest file unless it was processed before, and return its metrics."""
     project, listing = _project(spark, data_dir, output)
     project.manifest.start_from(load(spark, data_dir, "processed_files"))
-    _land(project, data_dir, unprocessed(runs.newest(listing), project.manifest.read()))
-    run = runs.run_newest(project, listing)
-    written = project.metrics.read([project.metrics.folder(run.run_dt)] if run else [])
-    run_id = F.lit(run.run_id if run else None).cast("string")
-    return written.select(run_id.alias("run_id"), "run_dt", "dt", "event_type", "cnt")
+    due = unprocessed(runs.newest(listing), project.manifest.read())
+    _land(project, data_dir, due)
+    runs.run_newest(project, listing)
+    written = project.metrics.read().join(due, list(RUN_FOLDER))
+    return written.select("run_id", "run_dt", "dt", "event_type", "cnt")
 
 
 NEWEST_FILE_METRICS_SQL = f"""

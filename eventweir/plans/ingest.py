@@ -25,7 +25,7 @@ def quarantine_bad_lines(spark: SparkSession, data_dir: str, output: str | None
     """Store the lines that the scan would turn into nulls, one folder per reason."""
     defective = lines.defective_lines(load(spark, data_dir, "raw_lines"))
     path = output or new_folder(spark, "bad-lines")
-    quarantine = PartitionedStore(spark, path, defective.schema, ("reason",))
+    quarantine = PartitionedStore(spark, path, defective.schema, ("reason",), writers=16)
     quarantine.replace_all(defective)
     return quarantine.read()
 

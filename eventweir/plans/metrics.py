@@ -55,7 +55,7 @@ def metrics_by_run_date(spark: SparkSession, data_dir: str, output: str | None =
     counts = metrics.daily_counts(curate(load(spark, data_dir, "raw_events")), by=["run_dt"])
     counts, dates = measured(counts, latest=F.max("run_dt").cast("string"))
     path = output or new_folder(spark, "metrics")
-    store = PartitionedStore(spark, path, counts.schema, ("run_dt",))
+    store = PartitionedStore(spark, path, counts.schema, ("run_dt",), writers=1)
     store.replace(counts)
     store.replace(counts.where(F.col("run_dt") == dates["latest"]))
     return store.read()

@@ -4,7 +4,7 @@ import re
 import uuid
 from abc import ABC, abstractmethod
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from eventweir.schemas import TEXT, TableSpec, extended
@@ -55,23 +55,22 @@ class KeyedTable(ABC):
     def _conforming(self, rows: DataFrame) -> DataFrame:
         """`rows` in the table's layout; computing them fails if they break a constraint."""
         spec = self.spec
-        laid_out = rows.select(*[self._column(rows, name) for name in spec.columns])
+        given = set(rows.columns)
+        laid_out = rows.selectExpr(*[self._value(name, name in given) for name in spec.columns])
         # Grouping, unlike a window, merges the copies of a key before they are shuffled.
-        per_key = laid_out.groupBy(*spec.key).agg(
-            F.count("*").alias("_copies"), *[F.first(name).alias(name) for name in spec.values]
-        )
-        complaint = F.concat(F.lit(f"{spec.name} repeats the key "), F.to_json(F.struct(*spec.key)))
-        is_unique = F.assert_true(F.col("_copies") == 1, complaint).isNull()
-        return per_key.where(is_unique).select(*spec.columns)
-
-    def _column(self, rows: DataFrame, name: str) -> Column:
-        value = F.col(name) if name in rows.columns else F.lit(None)
-        value = value.cast(self.spec.schema[name].dataType)
+        aggregates = ["count(*) AS _copies", *[f"first({name}) AS {name}" for name in spec.values]]
+        per_key = laid_out.groupBy(*spec.key).agg(*map(F.expr, aggregates))
+        complaint = f"'{spec.name} repeats the key ' || to_json(struct({', '.join(spec.key)}))"
+        return per_key.where(f"assert_true(_copies = 1, {complaint}) IS NULL").select(*spec.columns)
+
+    def _value(self, name: str, is_given: bool) -> str:
+        kind = self.spec.schema[name].dataType.simpleString()
+        value = f"CAST({name if is_given else 'NULL'} AS {kind})"
         if name == self.spec.clock:
-            value = F.coalesce(value, F.current_timestamp())
+            value = f"coalesce({value}, current_timestamp())"
         elif name in self.spec.required:
-            value = F.coalesce(value, F.raise_error(f"{self.spec.name}.{name} must not be null"))
-        return value.alias(name)
+            value = f"coalesce({value}, raise_error('{self.spec.name}.{name} must not be null'))"
+        return f"{value} AS {name}"
 
 
 class ParquetTable(KeyedTable):
@@ -86,10 +85,9 @@ class ParquetTable(KeyedTable):
     _WHOLE, _CHANGES = "whole", "changes"
     _REVISION = re.compile(r"revision=(\d+)-\w+-(\w+)")
 
-    def __init__(self, spark: SparkSession, spec: TableSpec, path: str, compact_after: int = 32):
+    def __init__(self, spark: SparkSession, spec: TableSpec, path: str):
         super().__init__(spark, spec)
         self.path = path
-        self.compact_after = compact_after
 
     def exists(self) -> bool:
         return bool(self._live_revisions())
@@ -117,9 +115,9 @@ class ParquetTable(KeyedTable):
         absent = self._conforming(rows).join(held, list(self.spec.key), "anti")
         self._add_revision(absent.select(*self.spec.columns), self._CHANGES)
 
-    def compact(self) -> None:
-        """Fold a long log into one revision, to keep reads fast. No one else may be writing."""
-        if len(self._live_revisions()) > self.compact_after:
+    def compact(self, beyond: int = 32) -> None:
+        """Fold a log of more than `beyond` revisions into one. No one else may be writing."""
+        if len(self._live_revisions()) > beyond:
             self._add_revision(self.read(), self._WHOLE)
 
     def _log(self, revisions: list[str]) -> DataFrame:

@@ -63,16 +63,17 @@ class LandingFolder:
     def deliver(self, lines: DataFrame) -> None:
         """Land archived (raw_file, line) rows as JSON Lines, to process them again.
 
-        A large delivery is written by many tasks as many parts. The order of lines is not kept;
-        no job depends on it.
+        Nothing is shuffled: each task writes the lines it read as parts of their deliveries. The
+        order of lines is not kept, and no job depends on it.
         """
-        parts = lines.select("raw_file", "line").hint("rebalance", "raw_file")
-        parts.write.mode("append").partitionBy("raw_file").text(self.path)
+        writer = lines.select("raw_file", "line").write.partitionBy("raw_file")
+        writer.mode("append").text(self.path)
 
     def deliver_empty(self, names: Collection[str]) -> None:
         """Land an empty delivery under each of the names that has none yet."""
         for name in set(names) - self.deliveries().keys():
-            filesystem.make_folder(self.spark, f"{self.path}/{_FOLDER_PREFIX}{quote(name, safe='')}")
+            folder_name = _FOLDER_PREFIX + quote(name, safe="")
+            filesystem.make_folder(self.spark, f"{self.path}/{folder_name}")
 
     def _raw_file(self) -> Column:
         root = filesystem.uri_path(self.spark, self.path)

@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from eventweir.functions.columns import salt
 from eventweir.schemas import BIGINT, INSTANT, TEXT, extended, struct
 from eventweir.sources import filesystem
 from eventweir.sources.tables import literal_rows, no_rows
@@ -21,12 +22,17 @@ _FILE_LISTING = struct(path=TEXT, modificationTime=INSTANT, length=BIGINT, conte
 
 @dataclass(frozen=True)
 class PartitionedStore:
-    """Rows of one `schema` below `path`, in nested ``column=value`` folders."""
+    """Rows of one `schema` below `path`, in nested ``column=value`` folders.
+
+    A write gathers each partition in up to `writers` tasks, and Spark splits those further where
+    they would be large.
+    """
 
     spark: SparkSession
     path: str
     schema: T.StructType
     partitioned_by: tuple[str, ...]
+    writers: int = DEFAULT_FILES_PER_FOLDER
 
     def read(self, folders: Sequence[str] | None = None) -> DataFrame:
         """The rows of the whole store, or of the given folders, which alone are then listed."""
@@ -43,10 +49,7 @@ class PartitionedStore:
         )
 
     def replace(self, rows: DataFrame) -> None:
-        """Replace the partitions that `rows` have, leaving all others as they are.
-
-        Spark sizes the files: a small partition gets one, a large one is split over many tasks.
-        """
+        """Replace the partitions that `rows` have, leaving all others as they are."""
         self._write(self._gathered(rows), "overwrite")
 
     def replace_all(self, rows: DataFrame, rebalance: bool = True) -> None:
@@ -85,11 +88,13 @@ class PartitionedStore:
             self.spark.sparkContext.defaultParallelism,
             math.ceil(sum(row_counts.values()) / ROWS_PER_FILE),
         )
-        schema = extended(rows.select(*self.partitioned_by).schema, _files=BIGINT)
-        sized = rows.join(
-            F.broadcast(literal_rows(self.spark, large, schema)), list(self.partitioned_by), "left"
-        )
-        file_no = F.pmod(F.xxhash64(spread_by), F.coalesce("_files", F.lit(files)))
+        sized, file_count = rows, F.lit(files)
+        if large:
+            schema = extended(rows.select(*self.partitioned_by).schema, _files=BIGINT)
+            exceptions = F.broadcast(literal_rows(self.spark, large, schema))
+            sized = rows.join(exceptions, list(self.partitioned_by), "left")
+            file_count = F.coalesce("_files", file_count)
+        file_no = F.pmod(F.xxhash64(spread_by), file_count)
         task = F.pmod(F.hash(*self.partitioned_by) + file_no, F.lit(tasks)).cast("int")
         self._write(sized.repartitionById(tasks, task), "overwrite")
 
@@ -112,7 +117,9 @@ class PartitionedStore:
         nothing.write.mode("overwrite").parquet(folder)
 
     def _gathered(self, rows: DataFrame) -> DataFrame:
-        return rows.select(*self.schema.names).hint("rebalance", *self.partitioned_by)
+        writer = salt(self.writers, self.schema.names).alias("_writer")
+        assigned = rows.select(*self.schema.names, writer)
+        return assigned.hint("rebalance", *self.partitioned_by, "_writer")
 
     def _write(self, rows: DataFrame, mode: str, scope: str = "dynamic") -> None:
         writer = rows.select(*self.schema.names).write.partitionBy(*self.partitioned_by)

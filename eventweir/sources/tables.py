@@ -5,7 +5,6 @@ from typing import Any
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.pandas.types import to_arrow_schema
 
@@ -59,5 +58,5 @@ def literal_rows(
 
 def no_rows(spark: SparkSession, schema: T.StructType) -> DataFrame:
     """An empty relation, which the optimiser removes from joins and unions."""
-    columns = [F.lit(None).cast(field.dataType).alias(field.name) for field in schema]
-    return spark.range(1).select(*columns).limit(0)
+    columns = [f"CAST(NULL AS {field.dataType.simpleString()}) `{field.name}`" for field in schema]
+    return spark.range(1).selectExpr(*columns).limit(0)

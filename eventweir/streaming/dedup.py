@@ -1,11 +1,10 @@
-"""Removing repeated event ids from a stream, with unlimited or with bounded memory.
-
-Spark's streaming deduplication sends every copy of an id to one task. Both jobs therefore
-deduplicate within a few shards first, which lets only that many copies of a hot id through.
-"""
+"""Removing repeated event ids from a stream, with unlimited or with bounded memory."""
 
+from collections.abc import Iterator
 from datetime import timedelta
 
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
@@ -13,13 +12,11 @@ from pyspark.sql.streaming import DataStreamWriter
 from eventweir.functions.times import parse_instant, utc_midnight
 from eventweir.operators.curation import with_id
 from eventweir.schemas import BIGINT, DELIVERED_EVENT, INSTANT, TEXT, extended, struct
-from eventweir.scratch import checkpointed
 from eventweir.sources import filesystem
 from eventweir.sources.tables import literal_rows, no_rows
 from eventweir.streaming.batch_log import BatchLog
 from eventweir.streaming.job import StreamJob
 
-_SHARDS = 256
 _CLOCK = struct(latest_micros=BIGINT)
 
 
@@ -29,12 +26,7 @@ class ExactDedup(StreamJob):
     has_large_state = True
 
     def writer(self, stream: DataFrame) -> DataStreamWriter:
-        first_seen = (
-            _sharded(stream)
-            .dropDuplicates(["event_id", "_shard"])
-            .drop("_shard")
-            .dropDuplicates(["event_id"])
-        )
+        first_seen = _thinned(stream).dropDuplicates(["event_id"])
         return first_seen.writeStream.format("parquet").option("path", self._table)
 
     def result(self) -> DataFrame:
@@ -50,7 +42,7 @@ class ExactDedup(StreamJob):
 class BoundedDedup(StreamJob):
     """Remembers an id for `horizon` of arrival time, so its state is bounded by the event rate.
 
-    Every row is stored with an `outcome`, unless it repeats an accepted id:
+    Every row is stored with an `outcome`, unless another copy of its id is:
 
     * ``accepted``: its id is not remembered. Copies further apart than the horizon may both be.
     * ``late``: it is more than the horizon behind the newest row of earlier batches. An earlier
@@ -70,15 +62,13 @@ class BoundedDedup(StreamJob):
     def writer(self, stream: DataFrame) -> DataStreamWriter:
         arrivals = stream.withColumn("arrived_at", arrival_time())
         first_seen = (
-            _sharded(arrivals)
+            _thinned(arrivals)
             .withWatermark("arrived_at", f"{self.horizon_micros} microseconds")
-            .dropDuplicatesWithinWatermark(["event_id", "_shard"])
-            .drop("_shard")
             .dropDuplicatesWithinWatermark(["event_id"])
         )
         # Spark discards late rows silently, so the sink is shown all arrivals as well.
-        both = first_seen.withColumn("outcome", F.lit("accepted")).unionByName(
-            arrivals, allowMissingColumns=True
+        both = first_seen.withColumn("_first_seen", F.lit(True)).unionByName(
+            arrivals.withColumn("_first_seen", F.lit(False))
         )
         return both.writeStream.foreachBatch(self._store)
 
@@ -87,21 +77,17 @@ class BoundedDedup(StreamJob):
 
     def _store(self, batch: DataFrame, batch_id: int) -> None:
         arrived = F.unix_micros("arrived_at")
-        outcome = F.coalesce(
-            "outcome",
-            F.when(F.isnull("event_id"), "null_event_id"),
-            F.when(arrived <= self._watermark_micros(batch_id), "late"),
+        # Each row is taken from one branch only: if it is set aside, from that of all arrivals.
+        reason = F.when(F.isnull("event_id"), "null_event_id").when(
+            arrived <= self._watermark_micros(batch_id), "late"
         )
         clock = Observation()
-        routed = checkpointed(
+        routed = (
             batch.observe(clock, F.max(arrived).alias("latest_micros"))
-            .withColumn("outcome", outcome)
-            .where(F.isnotnull("outcome"))
+            .where(F.col("_first_seen") == reason.isNull())
+            .withColumn("outcome", F.coalesce(reason, F.lit("accepted")))
         )
-        is_late = F.col("outcome") == "late"
-        accepted_ids = routed.where(F.col("outcome") == "accepted").select("event_id")
-        set_aside = routed.where(is_late).join(accepted_ids, "event_id", "anti")
-        self._rows.write(batch_id, routed.where(~is_late).unionByName(set_aside))
+        self._rows.write(batch_id, routed)
         self._clock.write(batch_id, literal_rows(self.spark, [clock.get], _CLOCK))
 
     def _watermark_micros(self, batch_id: int) -> int:
@@ -121,5 +107,16 @@ def arrival_time() -> Column:
     return F.when(credible, ingested).otherwise(utc_midnight("run_dt"))
 
 
-def _sharded(stream: DataFrame) -> DataFrame:
-    return with_id(stream).withColumn("_shard", F.spark_partition_id() % _SHARDS)
+def _thinned(stream: DataFrame) -> DataFrame:
+    """The rows with an id, less the repeats within each Arrow batch.
+
+    Streaming deduplication combines nothing before its shuffle, so one task would get every copy
+    of a hot id. Streams allow no built-in way to do so that does not keep a second state.
+    """
+
+    def first_copies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            ids = batch["event_id"]
+            yield batch.take(pc.index_in(pc.unique(ids), value_set=ids))
+
+    return with_id(stream).mapInArrow(first_copies, stream.schema)

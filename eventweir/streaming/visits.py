@@ -4,6 +4,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
+from eventweir.functions.columns import salt
 from eventweir.functions.times import utc_date, week_start
 from eventweir.operators import visits
 from eventweir.operators.engagement import timed_events
@@ -13,6 +14,7 @@ from eventweir.sources.keyed import ParquetTable
 from eventweir.streaming.batch_log import BatchLog
 from eventweir.streaming.job import StreamJob
 
+_WRITERS = 8
 _SIGHTING = struct(user_id=BIGINT, event_id=TEXT, event_ts=INSTANT, week=DATE)
 _VISITS = TableSpec(
     "visits",
@@ -46,7 +48,8 @@ class UserVisits(StreamJob):
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         sightings = timed_events(batch).withColumn("week", _week("event_ts"))
-        self._sightings.write(batch_id, sightings.select(*_SIGHTING.names).hint("rebalance", "week"))
+        assigned = sightings.select(*_SIGHTING.names, salt(_WRITERS, ["event_id"]).alias("writer"))
+        self._sightings.write(batch_id, assigned.hint("rebalance", "week", "writer"))
 
         touched = checkpointed(self._touched_spans(self._sightings.read([batch_id])))
         bounds = touched.groupBy("user_id", F.col("visit_start").alias("first_ts")).agg(

@@ -3,7 +3,6 @@ import os
 import pytest
 from pyspark.sql import SparkSession
 
-from eventweir.operators.skew import BROADCAST_LIMIT_SETTING
 from tests.support import configured
 
 
@@ -32,7 +31,6 @@ def data_root():
 def as_if_large(spark):
     """Take the paths meant for large inputs: no broadcasts, and no merging of small partitions."""
     settings = {
-        BROADCAST_LIMIT_SETTING: "-1",
         "spark.sql.autoBroadcastJoinThreshold": "-1",
         "spark.sql.adaptive.coalescePartitions.enabled": "false",
     }
