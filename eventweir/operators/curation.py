@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from eventweir.functions.columns import joined_labels
-from eventweir.functions.times import parse_date, parse_instant
+from eventweir.functions.times import MICROS_PER_HOUR, micros_between, parse_date, parse_instant
 from eventweir.operators.ranking import least_per_key
 from eventweir.operators.skew import SHARD, SHARDS, hot_keys, lookup, sharded
 from eventweir.schemas import RAW_FIELDS
@@ -135,6 +135,32 @@ def duplicate_conflicts(raw: DataFrame) -> DataFrame:
     )
 
 
+def repeat_horizons(raw: DataFrame, hours: Sequence[int]) -> DataFrame:
+    """For each horizon, the repeated ids whose copies all arrive within it, and those that do not.
+
+    Copies without a readable arrival time are left out.
+    """
+    arrival = parse_instant("ingested_at")
+    within = F.col("span") <= F.col("horizon_hours").cast("bigint") * MICROS_PER_HOUR
+    return (
+        with_id(raw)
+        .select("event_id", arrival.alias("arrival"))
+        .groupBy("event_id")
+        .agg(
+            F.count("arrival").alias("copies"),
+            micros_between(F.min("arrival"), F.max("arrival")).alias("span"),
+        )
+        .where(F.col("copies") > 1)
+        .withColumn("horizon_hours", F.explode(F.lit(list(hours))))
+        .groupBy("horizon_hours")
+        .agg(
+            F.count_if(within).alias("caught_ids"),
+            F.count_if(~within).alias("missed_ids"),
+            (F.count_if(within) / F.count("*")).alias("caught_share"),
+        )
+    )
+
+
 def _varies(name: str) -> Column:
     """An aggregate: whether the column has several values, null being one."""
     partly_null = F.count(name).between(1, F.count("*") - 1)

@@ -6,7 +6,7 @@ from itertools import combinations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from eventweir.operators.curation import curate
+from eventweir.operators.curation import ID_ANYWHERE, curate
 
 METRIC_KEY = ("dt", "event_type")
 
@@ -21,6 +21,18 @@ def daily_counts_of_raw(raw: DataFrame) -> DataFrame:
     return daily_counts(curate(raw, needed=METRIC_KEY))
 
 
+def overcount(raw: DataFrame) -> DataFrame:
+    """The daily counts beside what they would be if an id in several files counted once."""
+    once = daily_counts(curate(raw, ID_ANYWHERE, METRIC_KEY)).withColumnRenamed("cnt", "unique_cnt")
+    return (
+        daily_counts_of_raw(raw)
+        .unionByName(once, allowMissingColumns=True)
+        .groupBy(*METRIC_KEY)
+        .agg(F.sum("cnt").alias("cnt"), F.zeroifnull(F.sum("unique_cnt")).alias("unique_cnt"))
+        .withColumn("overcount_pct", 100.0 * (F.col("cnt") - F.col("unique_cnt")) / F.col("cnt"))
+    )
+
+
 def summed(counts: DataFrame) -> DataFrame:
     """Add up the daily counts of several runs."""
     return counts.groupBy(*METRIC_KEY).agg(F.sum("cnt").alias("cnt"))

@@ -252,3 +252,12 @@ EVENT_SUITE = Suite(
     ),
     key="event_id",
 )
+
+# Checks that the fields of a typed event agree with each other.
+CONSISTENCY_SUITE = Suite(
+    (
+        Holds("ingested_after_event", "ingested_ts >= event_ts"),
+        Holds("dated_before_delivery", "dt <= date_add(run_dt, 1)"),
+        Holds("session_of_own_user", "startswith(session_id, concat(user_id, '-'))"),
+    )
+)

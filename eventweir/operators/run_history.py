@@ -115,6 +115,29 @@ def stuck(audit: DataFrame, manifest: DataFrame, hours: int = 24) -> DataFrame:
     )
 
 
+def freshness(audit: DataFrame, max_age_hours: int = 48) -> DataFrame:
+    """Per feed, the start of its last successful run, and the runs that have failed since.
+
+    A feed is `stale` if that lies more than `max_age_hours` before the newest start of any feed,
+    or if it never succeeded.
+    """
+    last_success, started = F.col("last_success_at"), F.col("started_at")
+    successes = (
+        audit.where(F.col("status") == SUCCESS)
+        .groupBy("dag_id")
+        .agg(F.max(started).alias("last_success_at"))
+    )
+    failed_since = (F.col("status") == FAILED) & (last_success.isNull() | (started > last_success))
+    age = micros_between(last_success, audit.agg(F.max(started)).scalar()) / MICROS_PER_HOUR
+    return (
+        lookup(audit, successes, ["dag_id"])
+        .groupBy("dag_id", "last_success_at")
+        .agg(F.count_if(failed_since).alias("failures_since"))
+        .withColumn("age_hours", age)
+        .withColumn("stale", last_success.isNull() | (F.col("age_hours") > max_age_hours))
+    )
+
+
 def overwritten(audit: DataFrame, stats: DataFrame) -> DataFrame:
     """Successful runs whose folder was later written by a run of another file."""
     written = audit.where(F.col("status") == SUCCESS).dropna(

@@ -6,9 +6,12 @@ from pyspark.sql import functions as F
 from eventweir.functions.paths import base_name, parent, self_and_ancestors
 from eventweir.functions.times import month_start
 from eventweir.operators.run_history import with_feed
+from eventweir.schemas import SUCCESS
 
 TARGET_FILE_BYTES = 128 * 1024 * 1024
 
+_CURATED_FOLDER = r"(?s)\A(.*?/warehouse/curated/[^/]+)/"
+
 
 def folder_sizes(files: DataFrame) -> DataFrame:
     """The `file_count` and `total_bytes` at any depth below each `folder` of a listing.
@@ -41,6 +44,29 @@ def output_sizes(audit: DataFrame, files: DataFrame) -> DataFrame:
     )
 
 
+def orphaned(audit: DataFrame, files: DataFrame) -> DataFrame:
+    """Curated folders that take up space although no successful run names them.
+
+    `runs` counts the failed or unfinished runs that do. Nothing is deleted.
+    """
+    folder = F.regexp_extract("file_path", _CURATED_FOLDER, 1).alias("folder")
+    claims = audit.groupBy(F.concat("dag_id", F.lit("/"), "curated_path").alias("folder")).agg(
+        F.count("*").alias("runs"), F.count_if(F.col("status") == SUCCESS).alias("successes")
+    )
+    return (
+        files.groupBy(folder)
+        .agg(
+            F.count("*").alias("file_count"),
+            F.sum("size_bytes").alias("total_bytes"),
+            F.max("modified_at").alias("last_modified_at"),
+        )
+        .join(claims, "folder", "left")
+        .fillna(0, ["runs", "successes"])
+        .where((F.col("folder") != "") & (F.col("successes") == 0))
+        .drop("successes")
+    )
+
+
 def fragmented(
     files: DataFrame, min_files: int = 4, file_bytes: int = TARGET_FILE_BYTES
 ) -> DataFrame:

@@ -12,6 +12,8 @@ from eventweir.scratch import new_folder
 from eventweir.sources.partitioned import DEFAULT_FILES_PER_FOLDER, PartitionedStore
 from eventweir.sources.tables import load
 
+HORIZON_HOURS = (1, 6, 24, 72, 168, 720)
+
 
 def curated_events(
     spark: SparkSession,
@@ -117,6 +119,21 @@ FROM raw_events WHERE event_id IS NOT NULL GROUP BY event_id HAVING count(*) > 1
 """
 
 
+def dedup_horizons(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How long a stream must remember ids: the repeats that each of several horizons catches."""
+    return curation.repeat_horizons(load(spark, data_dir, "raw_events"), HORIZON_HOURS)
+
+
+DEDUP_HORIZONS_SQL = f"""
+SELECT horizon_hours, count(*) FILTER (span <= horizon_hours * 3.6e9) AS caught_ids,
+       count(*) - caught_ids AS missed_ids, caught_ids / count(*) AS caught_share
+FROM (SELECT epoch_us(max(ingested_ts)) - epoch_us(min(ingested_ts)) AS span FROM {sql.TYPED}
+      WHERE event_id IS NOT NULL AND ingested_ts IS NOT NULL GROUP BY event_id HAVING count(*) > 1),
+     unnest({list(HORIZON_HOURS)}) horizons(horizon_hours)
+GROUP BY horizon_hours
+"""
+
+
 def quarantine_failing_rows(
     spark: SparkSession, data_dir: str, output: str | None = None
 ) -> DataFrame:

@@ -121,3 +121,18 @@ FROM counts today JOIN counts past
  AND past.dt BETWEEN today.dt - 7 AND today.dt
 GROUP BY 1, 2, 3
 """
+
+
+def metrics_overcount(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much of each daily count is due to events that were delivered in more than one file."""
+    return metrics.overcount(load(spark, data_dir, "raw_events"))
+
+
+OVERCOUNT_SQL = f"""
+SELECT dt, event_type, count(*) FILTER (per_file) AS cnt,
+       count(*) FILTER (NOT per_file) AS unique_cnt, 100 * (cnt - unique_cnt) / cnt AS overcount_pct
+FROM (SELECT dt, event_type, true AS per_file FROM {sql.CURATED}
+      UNION ALL
+      SELECT dt, event_type, false FROM {sql.curated("raw_events", "event_id")})
+GROUP BY dt, event_type
+"""

@@ -134,6 +134,24 @@ WHERE status = 'RUNNING' AND age_hours > 24
 """
 
 
+def feed_freshness(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How long ago each feed last succeeded. A feed that stopped running raises no other alarm."""
+    return run_history.freshness(load(spark, data_dir, "run_audit"))
+
+
+FEED_FRESHNESS_SQL = f"""
+SELECT dag_id, last_success_at,
+       count(*) FILTER (status = 'FAILED' AND (started_at > last_success_at) IS NOT FALSE)
+           AS failures_since,
+       (epoch_us(newest) - epoch_us(last_success_at)) / 3.6e9 AS age_hours,
+       (age_hours > 48) IS NOT FALSE AS stale
+FROM (SELECT *, max(started_at) OVER () AS newest,
+             max(started_at) FILTER (status = 'SUCCESS') OVER feed AS last_success_at
+      FROM {sql.AUDIT} WINDOW feed AS (PARTITION BY dag_id))
+GROUP BY dag_id, last_success_at, newest
+"""
+
+
 def overwritten_runs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Successful runs whose output a later run of another file replaced."""
     return run_history.overwritten(
@@ -199,6 +217,24 @@ GROUP BY ALL
 """
 
 
+def orphaned_folders(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Curated folders that no successful run accounts for, with the space they take."""
+    return storage.orphaned(
+        load(spark, data_dir, "run_audit"), load(spark, data_dir, "stored_files")
+    )
+
+
+ORPHANED_FOLDERS_SQL = f"""
+WITH claims AS (SELECT dag_id || '/' || curated_path AS claimed, status FROM run_audit)
+SELECT *, (SELECT count(*) FROM claims WHERE claimed = folder) AS runs
+FROM (SELECT regexp_extract(file_path, '(?s)^(.*?/warehouse/curated/[^/]+)/', 1) AS folder,
+             count(*) AS file_count, sum(size_bytes)::BIGINT AS total_bytes,
+             max(modified_at) AS last_modified_at
+      FROM {sql.in_utc("stored_files", "modified_at")} GROUP BY ALL)
+WHERE folder <> '' AND NOT EXISTS (FROM claims WHERE claimed = folder AND status = 'SUCCESS')
+"""
+
+
 def fragmented_folders(spark: SparkSession, data_dir: str) -> DataFrame:
     """Output folders that hold more data files than their size warrants."""
     return storage.fragmented(load(spark, data_dir, "stored_files"))

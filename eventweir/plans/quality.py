@@ -4,8 +4,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from eventweir.operators import constraints, profiling, rules
+from eventweir.operators.curation import typed
 from eventweir.operators.manifest import split_by_manifest
-from eventweir.operators.quality import DROP_RATE_CHECK, EVENT_SUITE
+from eventweir.operators.quality import CONSISTENCY_SUITE, DROP_RATE_CHECK, EVENT_SUITE
 from eventweir.plans import sql_fragments as sql
 from eventweir.schemas import RAW_FIELDS
 from eventweir.scratch import new_folder
@@ -50,6 +51,25 @@ FROM {sql.check_rows(f"(SELECT {sql.check_totals()} FROM events)")} WHERE check_
 """
 
 
+def consistency_checks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per run date, the events whose fields contradict each other, as a wrong clock makes them."""
+    verdicts = CONSISTENCY_SUITE.run(typed(load(spark, data_dir, "raw_events")), by=["run_dt"])
+    return verdicts.select("run_dt", "check_name", "passed", "bad_count", "input_rows")
+
+
+CONSISTENCY_CHECKS_SQL = f"""
+SELECT run_dt, check_name, count(*) FILTER (fails) = 0 AS passed,
+       count(*) FILTER (fails) AS bad_count, count(*) AS input_rows
+FROM (SELECT run_dt,
+             unnest(['ingested_after_event', 'dated_before_delivery', 'session_of_own_user'])
+                 AS check_name,
+             unnest([ingested_ts < event_ts, dt > run_dt + 1,
+                     session_id NOT LIKE user_id || '-%']) AS fails
+      FROM {sql.TYPED})
+GROUP BY ALL
+"""
+
+
 def rule_driven_checks(spark: SparkSession, data_dir: str) -> DataFrame:
     """The outcome of each rule of check_rules over all raw events."""
     outcomes = rules.evaluate_rules(

@@ -112,7 +112,7 @@ def _deliveries(dice: random.Random) -> dict[str, list]:
 def _books(dice: random.Random) -> dict[str, list]:
     pick = dice.choice
     run_ids = [f"r{number}" for number in range(260)]
-    folders = ["warehouse/dt=1", "warehouse/dt=1_old", "warehouse", "dt=1", "w%", "", None]
+    folders = ["warehouse/curated/dt=1", "warehouse", "curated/dt=1", "w%", "", None]
 
     def day() -> date:
         return date(2025, 3, 10) + timedelta(dice.randrange(40))
@@ -149,7 +149,8 @@ def _books(dice: random.Random) -> dict[str, list]:
     processed = ["a.jsonl", "ünï.jsonl", *[f"f{n}.jsonl" for n in range(12, 70)]]
     leaves = ["x.parquet", "_x.parquet", ".x.parquet", "x.PARQUET", "sub/x.parquet", "/x.parquet"]
     paths = {
-        f"{pick(FEEDS)}/{pick(folders)}/{pick(leaves).replace('x', str(n))}" for n in range(400)
+        f"{pick(FEEDS)}/{pick(folders)}{pick(['', '', '_old'])}/{pick(leaves).replace('x', str(n))}"
+        for n in range(600)
     }
     paths |= {f"{number}.parquet" for number in range(6)} | {"main/warehouse"}
     results = [result() for _ in range(1_500)]

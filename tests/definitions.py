@@ -38,6 +38,7 @@ DEFINITIONS = {
     curation.merge_new_events: curation.MERGED_EVENTS_SQL,
     curation.dropped_rows: curation.DROPPED_ROWS_SQL,
     curation.duplicate_conflicts: curation.DUPLICATE_CONFLICTS_SQL,
+    curation.dedup_horizons: curation.DEDUP_HORIZONS_SQL,
     curation.quarantine_failing_rows: curation.FAILING_ROWS_SQL,
     metrics.daily_metrics: metrics.DAILY_METRICS_SQL,
     metrics.publish_daily_metrics: metrics.PUBLISHED_METRICS_SQL,
@@ -45,6 +46,7 @@ DEFINITIONS = {
     metrics.daily_metrics_upsert: metrics.UPSERTED_METRICS_SQL,
     metrics.metrics_cube: metrics.METRICS_CUBE_SQL,
     metrics.metrics_week_over_week: metrics.WEEK_OVER_WEEK_SQL,
+    metrics.metrics_overcount: metrics.OVERCOUNT_SQL,
     engagement.active_users: engagement.ACTIVE_USERS_SQL,
     engagement.session_summary: engagement.SESSION_SUMMARY_SQL,
     engagement.user_visits: engagement.USER_VISITS_SQL,
@@ -54,6 +56,7 @@ DEFINITIONS = {
     quality.quality_suite: quality.QUALITY_SUITE_SQL,
     quality.quality_suite_by_file: quality.CHECKS_PER_FILE_SQL,
     quality.quality_suite_other_table: quality.EVENTS_TABLE_CHECKS_SQL,
+    quality.consistency_checks: quality.CONSISTENCY_CHECKS_SQL,
     quality.rule_driven_checks: quality.RULE_OUTCOMES_SQL,
     quality.learned_allowed_values: quality.LEARNED_VALUE_CHECKS_SQL,
     quality.disallowed_values: quality.DISALLOWED_VALUES_SQL,
@@ -76,10 +79,12 @@ DEFINITIONS = {
     operations.drop_rate_thresholds: operations.DROP_RATE_REPLAY_SQL,
     operations.run_reliability: operations.RUN_RELIABILITY_SQL,
     operations.stuck_runs: operations.STUCK_RUNS_SQL,
+    operations.feed_freshness: operations.FEED_FRESHNESS_SQL,
     operations.overwritten_runs: operations.OVERWRITTEN_RUNS_SQL,
     operations.concurrent_runs: operations.CONCURRENT_RUNS_SQL,
     operations.missing_run_dates: operations.MISSING_DATES_SQL,
     operations.output_folder_bytes: operations.FOLDER_BYTES_SQL,
+    operations.orphaned_folders: operations.ORPHANED_FOLDERS_SQL,
     operations.fragmented_folders: operations.FRAGMENTED_FOLDERS_SQL,
     operations.storage_cost_trend: operations.COST_TREND_SQL,
     streams.stream_incremental_ingest: streams.INGESTED_FILES_SQL,
