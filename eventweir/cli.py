@@ -23,13 +23,15 @@ from eventweir.streaming.ingest import Ingest
 
 PASSWORD_VARIABLE = "EVENTWEIR_DB_PASSWORD"
 
-# A run was refused by a blocking check or had no file. Errors exit with 1, bad arguments with 2.
+# A run was refused by a blocking check or had no readable file.
+# Errors exit with 1, and bad arguments with 2.
 EXIT_REFUSED = 3
 
 
 def main(argv: Sequence[str] | None = None) -> int:
     args = _parser().parse_args(argv)
-    spark = SparkSession.builder.appName(f"eventweir-{args.command}").getOrCreate()
+    builder = SparkSession.builder.appName(f"eventweir-{args.command}")
+    spark = builder.config("spark.ui.enabled", args.spark_ui).getOrCreate()
     return args.action(spark, args) or 0
 
 
@@ -150,6 +152,7 @@ def _parser() -> argparse.ArgumentParser:
     audited.add_argument("--retry-delay", type=float, default=120.0, metavar="SECONDS")
 
     parser = argparse.ArgumentParser(prog="eventweir", description="Curate and check event files.")
+    parser.add_argument("--spark-ui", action="store_true", help="serve Spark's web page meanwhile")
     commands = parser.add_subparsers(dest="command", required=True)
 
     def command(name, action, *parents) -> argparse.ArgumentParser:

@@ -1,6 +1,8 @@
 """Small expressions for ordering and spreading rows, and for turning columns into rows."""
 
+import operator
 from collections.abc import Iterable, Mapping, Sequence
+from functools import reduce
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -35,6 +37,15 @@ def rows_of(records: Iterable[Mapping[str, Column]]) -> Column:
     return F.inline(F.array(*structs))
 
 
+def computed_once(value: Column) -> Column:
+    """A costly `value` as a column to filter on.
+
+    Spark moves a filter below a plain projection and then computes the value in both. It does not
+    move one below a generator.
+    """
+    return F.explode(F.array(value))
+
+
 def salt(buckets: Column | int, spread_by: Sequence[str] = ()) -> Column:
     """A bucket number from a row's input partition and the given columns.
 
@@ -44,6 +55,10 @@ def salt(buckets: Column | int, spread_by: Sequence[str] = ()) -> Column:
     return F.pmod(F.xxhash64(F.spark_partition_id(), *spread_by), F.lit(buckets)).cast("int")
 
 
+def any_null(names: Sequence[str]) -> Column:
+    return reduce(operator.or_, map(F.isnull, names))
+
+
 def outside(name: str, allowed: Sequence[object]) -> Column:
     """Whether the column holds a value that is not allowed. Null is no such value."""
     value = F.col(name)

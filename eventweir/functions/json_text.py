@@ -7,15 +7,17 @@ from pyspark.sql import functions as F
 STANDARD_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
 _WHITE_SPACE = " \t\r\n"
-_STRING_BODY = r'(?:[^"\\]++|\\.)*+'
+_PLAIN_TEXT = r'(?>[^"\\\x00-\x1f]*)'
+_ESCAPE = r'\\(?:["\\/bfnrt]|u\p{XDigit}{4})'
+_STRING_BODY = f"{_PLAIN_TEXT}(?:{_ESCAPE}{_PLAIN_TEXT})*+"
 
 
 def is_blank(line: Column) -> Column:
-    return F.btrim(line, F.lit(_WHITE_SPACE)) == ""
+    return F.ltrim(line, F.lit(_WHITE_SPACE)) == ""
 
 
 def opens_with(line: Column, bracket: str) -> Column:
-    return F.btrim(line, F.lit(_WHITE_SPACE)).startswith(bracket)
+    return F.ltrim(line, F.lit(_WHITE_SPACE)).startswith(bracket)
 
 
 def parse_whole(line: Column, kind: str) -> Column:
@@ -39,13 +41,15 @@ def is_valid(line: Column, parsed: Column) -> Column:
 
 
 def shape(line: Column) -> Column:
-    """Valid JSON with its strings emptied and its digit runs cut to one digit; keys stay.
+    """The line with its string values emptied and its whole numbers cut to their first digit.
 
-    Lines of one producer have few shapes, so shapes can be counted first and inspected once.
+    Keys stay, and the shape is valid JSON exactly if the line is. Lines of one producer have few
+    shapes, so shapes can be counted first and parsed once.
     """
-    key = f'("{_STRING_BODY}"(?=\\s*+:))'
+    key = rf'("{_STRING_BODY}"\s*:\s*)'
     string = f'("){_STRING_BODY}(")'
-    return F.regexp_replace(line, f"{key}|{string}|(\\d)\\d++", "$1$2$3$4")
+    number = r"(-?[1-9])\d*"
+    return F.regexp_replace(line, f"{key}(?:{string}|{number})?|{string}", "$1$2$3$4$5$6")
 
 
 def shape_fields(object_shape: Column) -> Column:

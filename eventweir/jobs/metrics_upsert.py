@@ -42,8 +42,9 @@ class MetricsUpsert:
         )
         if size["files"]:
             self._totals.replace(changes)
+            entries = pending.withColumns({"dt": F.col("run_dt"), "run_id": F.lit(run_id)})
             # The journal takes effect with this write: from here on its files are known.
-            self._files.replace(pending.withColumns({"dt": F.col("run_dt"), "run_id": F.lit(run_id)}))
+            self._files.replace(entries)
             self._apply_journal()
         return changes
 

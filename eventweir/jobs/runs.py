@@ -51,7 +51,7 @@ SUPERVISED = Supervision()
 
 @dataclass
 class Outcome:
-    """How many runs were published, and how many were refused by a check or had no file."""
+    """How many runs were published, and how many failed a check or had no readable file."""
 
     published: int = 0
     refused: int = 0
@@ -121,8 +121,9 @@ def run_audited(
 ) -> list[Run]:
     """Carry out the runs under audit rows, and return those that succeeded.
 
-    A run whose file has vanished, or that fails a blocking check, is FAILED on its own. An error
-    is retried under the same run ids; if it persists, the batch is FAILED and the error raised.
+    An error is retried under the same run ids. A run is FAILED on its own if it fails a blocking
+    check, or if its file has vanished or stays unreadable. If any other error persists, the whole
+    batch is FAILED and the error raised.
     """
     opened = open_audit(project, runs, supervision.feed)
     try:
@@ -188,21 +189,25 @@ def _in_batches(listing: DataFrame, carry_out: Callable[[Sequence[Run]], list[Ru
 def _transform_with_retries(
     project: Project, runs: Sequence[Run], settings: Settings, supervision: Supervision
 ) -> list[Run]:
-    def attempt() -> list[Run]:
-        landed = project.landing.deliveries()
-        return transform(project, [run for run in runs if run.raw_file in landed], settings)
-
-    for retries_left in range(supervision.retries, 0, -1):
+    retries_left, unreadable = supervision.retries, set()
+    while True:
         try:
-            return attempt()
-        except Exception:
-            log.warning("the batch failed; %d more attempts follow", retries_left, exc_info=True)
-            time.sleep(supervision.retry_delay_s)
-    return attempt()
+            usable = project.landing.deliveries().keys() - unreadable
+            return transform(project, [run for run in runs if run.raw_file in usable], settings)
+        except Exception as error:
+            if retries_left:
+                log.warning("the batch failed; %d retries are left", retries_left, exc_info=True)
+                retries_left -= 1
+                time.sleep(supervision.retry_delay_s)
+            elif (name := project.landing.blamed_by(error)) and name not in unreadable:
+                log.error("%s cannot be read; the batch goes on without it", name, exc_info=True)
+                unreadable.add(name)
+            else:
+                raise
 
 
 def _close_audit(project: Project, opened: DataFrame, succeeded: Sequence[Run]) -> None:
-    outcomes = opened.join(run_rows(project.spark, succeeded), "run_id", "left")
+    outcomes = opened.join(F.broadcast(run_rows(project.spark, succeeded)), "run_id", "left")
     status = F.when(F.isnotnull("raw_file"), SUCCESS).otherwise(FAILED)
     project.audit.upsert(audit.finished(outcomes, status, F.current_timestamp()))
 

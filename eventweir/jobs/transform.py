@@ -24,7 +24,7 @@ from eventweir.operators.quality import EVENT_SUITE, Suite
 from eventweir.schemas import DATE, TEXT, struct
 from eventweir.scratch import checkpointed
 from eventweir.sources.partitioned import DEFAULT_FILES_PER_FOLDER, PartitionedStore
-from eventweir.sources.tables import literal_rows
+from eventweir.sources.tables import literal_rows, stacked
 
 # This bounds everything that a job collects or broadcasts. A longer backlog takes several batches.
 RUNS_PER_BATCH = 10_000
@@ -77,9 +77,10 @@ def batches(listing: DataFrame, size: int = RUNS_PER_BATCH) -> Iterator[Sequence
 
 
 def run_rows(spark: SparkSession, runs: Sequence[Run]) -> DataFrame:
+    """A batch as a DataFrame: small enough to broadcast, and to write without a shuffle."""
     if len(runs) > RUNS_PER_BATCH:
         raise ValueError(f"a batch has at most {RUNS_PER_BATCH} runs; see batches()")
-    return literal_rows(spark, map(asdict, runs), _RUN)
+    return literal_rows(spark, map(asdict, runs), _RUN).coalesce(1)
 
 
 def transform(project: Project, runs: Sequence[Run], settings: Settings = DEFAULTS) -> list[Run]:
@@ -99,7 +100,7 @@ def write_outputs(
     per_id = survivors(_read(project, runs), ID_IN_FILE, **suite.tallies()).persist()
     try:
         totals = _per_run(spark, runs, suite.totals(per_id, ["raw_file"]))
-        verdicts = suite.verdicts(totals)
+        verdicts = suite.verdicts(totals.coalesce(1))
         for name in settings.blocking:
             totals = totals.where(suite[name].passed())
         accepted = {
@@ -122,7 +123,7 @@ def write_outputs(
 def record_checks(project: Project, runs: Sequence[Run], suite: Suite = EVENT_SUITE) -> None:
     """Only check the runs' files, and record the results. Just the checked fields are parsed."""
     totals = _per_run(project.spark, runs, suite.count(_read(project, runs), ["raw_file"]))
-    project.checks.upsert(suite.verdicts(totals))
+    project.checks.upsert(suite.verdicts(totals.coalesce(1)))
 
 
 def _read(project: Project, runs: Sequence[Run]) -> DataFrame:
@@ -152,8 +153,8 @@ def _publish(
     files = settings.files_per_folder
     concurrently(
         project.spark,
-        lambda: project.curated.replace_as_files(curated, "event_id", sizes, files),
-        lambda: project.metrics.replace(counts),
+        lambda: project.curated.replace(curated, "event_id", files, sizes),
+        lambda: project.metrics.replace(counts, "dt", files=1),
         lambda: project.daily_metrics.replace(metrics.publishable(metrics.summed(counts))),
     )
     for store in (project.curated, project.metrics):
@@ -181,13 +182,17 @@ def _statistics(
         folders = [store.folder(run_dt) for run_dt in {run.run_dt for run in runs}]
         return store.files(folders).select(*RUN_FOLDER, F.col("size_bytes").alias(name))
 
-    figures = ["metrics_rows", "curated_bytes", "metrics_bytes"]
-    outputs = (
-        counts.select(*RUN_FOLDER, F.lit(1).alias("metrics_rows"))
-        .unionByName(written_bytes(project.curated, "curated_bytes"), allowMissingColumns=True)
-        .unionByName(written_bytes(project.metrics, "metrics_bytes"), allowMissingColumns=True)
-        .groupBy(*RUN_FOLDER)
-        .agg(*[F.sum(name).alias(name) for name in figures])
+    parts = [
+        totals.select(*_RUN.names, "input_rows", "curated_rows"),
+        counts.select(*RUN_FOLDER, F.lit(1).alias("metrics_rows")),
+        written_bytes(project.curated, "curated_bytes"),
+        written_bytes(project.metrics, "metrics_bytes"),
+    ]
+    figures = ["input_rows", "curated_rows", "metrics_rows", "curated_bytes", "metrics_bytes"]
+    sums = [F.zeroifnull(F.sum(name)).alias(name) for name in figures]
+    return (
+        stacked(parts)
+        .groupBy(F.col("run_dt").alias("dt"), "raw_file")
+        .agg(F.max("run_id").alias("run_id"), *sums)
+        .where(F.isnotnull("run_id"))
     )
-    stats = totals.join(outputs, list(RUN_FOLDER), "left").fillna(0, figures)
-    return stats.withColumnRenamed("run_dt", "dt")

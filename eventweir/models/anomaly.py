@@ -27,7 +27,7 @@ _MIN_LOG_SPREAD = 0.1
 
 
 def file_traits(raw: DataFrame, manifest: DataFrame) -> DataFrame:
-    """One row per file and `trait`: its plain `value`, and its `level` and `noise` for comparing."""
+    """One row per file and `trait`: its plain `value`, and a `level` and `noise` to compare."""
     processed = manifest.select("raw_file", F.lit(True).alias("processed"))
     files = checkpointed(
         _measurements(raw).join(processed, "raw_file", "left").fillna({"processed": False})

@@ -29,22 +29,35 @@ def started(runs: DataFrame, at: Column, curated_prefix: str = CURATED_PATH_PREF
 
 
 def finished(audit_rows: DataFrame, status: Column, at: Column) -> DataFrame:
-    """The audit rows, closed with `status`."""
+    """The audit rows, closed with `status`. Those for which it is null stay as they are."""
     closing = {"status": status, "finished_at": at, "notes": F.lower(status)}
-    return audit_rows.withColumns(closing).select(*RUN_AUDIT.columns)
+    changes = {
+        name: F.when(status.isNull(), F.col(name)).otherwise(value)
+        for name, value in closing.items()
+    }
+    return audit_rows.withColumns(changes).select(*RUN_AUDIT.columns)
 
 
-def reported_starts(messages: DataFrame) -> DataFrame:
-    """A RUNNING audit row from each run's first complete start report."""
+def reported_changes(audit: DataFrame, messages: DataFrame) -> DataFrame:
+    """The audit rows that the reports add or close.
+
+    A run that is not audited yet is added by its first complete start report. Any run, old or new,
+    is closed by the finish report that was sent last, whenever that arrived.
+    """
     starts = _usable(messages, RUNNING).where(F.isnotnull("dag_id"))
     order = ["message_id", "dag_id", "sent_at", "raw_file", "run_dt"]
-    return started(least_per_key(starts, ["run_id"], order), F.col("sent_at"))
-
-
-def reported_finishes(audit: DataFrame, messages: DataFrame) -> DataFrame:
-    """The audit rows that have a finish report, closed by the one that was sent last."""
+    added = (
+        started(least_per_key(starts, ["run_id"], order), F.col("sent_at"))
+        .join(audit, "run_id", "anti")
+        .withColumn("is_new", F.lit(True))
+    )
     outcomes = _usable(messages, SUCCESS, FAILED).groupBy("run_id").agg(_last_finish())
-    return finished(audit.join(outcomes, "run_id"), F.col("finish.status"), F.col("finish.sent_at"))
+    changed = (
+        added.unionByName(audit, allowMissingColumns=True)
+        .join(outcomes, "run_id", "left")
+        .where(F.col("is_new") | F.isnotnull("finish"))
+    )
+    return finished(changed, F.col("finish.status"), F.col("finish.sent_at"))
 
 
 def run_states(messages: DataFrame) -> DataFrame:

@@ -56,9 +56,8 @@ def failure_streaks(results: DataFrame, audit: DataFrame, min_runs: int = 2) ->
     Failures belong together if the same number of passes precedes them, and a streak is `ongoing`
     if that is all the passes there are.
     """
-    verdicts = latest_verdicts(results).join(audit.select("run_id", "dag_id", "started_at"), "run_id")
     series = running(
-        verdicts,
+        latest_verdicts(results).join(audit.select("run_id", "dag_id", "started_at"), "run_id"),
         ["dag_id", "check_name"],
         ["started_at", "run_id"],
         sums={"passes": F.col("passed").cast("int")},

@@ -7,7 +7,7 @@ edges never grows, and the number of steps grows with the logarithm of a chain's
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from eventweir.operators.skew import lookup
+from eventweir.operators.skew import byte_size, lookup
 from eventweir.scratch import measured
 
 
@@ -16,26 +16,28 @@ def component_roots(links: DataFrame, one_end: str, other_end: str) -> DataFrame
     edges = links.where(F.col(one_end) != F.col(other_end)).select(
         F.greatest(one_end, other_end).alias("high"), F.least(one_end, other_end).alias("low")
     )
-    edges, progress = measured(edges.distinct(), moved=F.count("*"))
-    while progress["moved"]:
-        edges, progress = measured(_small_star(_large_star(edges)), moved=F.count_if("moved"))
+    edges, seen = measured(edges.distinct(), moved=F.count("*"), bytes=byte_size(edges))
+    while seen["moved"]:
+        # The steps look up one edge per node at most, so the edges' size serves for their tables.
+        stepped = _small_star(_large_star(edges, seen["bytes"]), seen["bytes"])
+        edges, seen = measured(stepped, moved=F.count_if("moved"), bytes=byte_size(stepped))
     return edges.select(F.col("high").alias("node"), F.col("low").alias("root"))
 
 
-def _large_star(edges: DataFrame) -> DataFrame:
+def _large_star(edges: DataFrame, edge_bytes: int) -> DataFrame:
     """Move each edge's low end to that node's least neighbour, if it has a lesser one."""
     onward = edges.groupBy("high").agg(F.min("low").alias("least")).withColumnRenamed("high", "low")
-    return lookup(edges.select("high", "low"), onward, ["low"]).select(
+    return lookup(edges.select("high", "low"), onward, ["low"], "left", edge_bytes).select(
         "high", F.coalesce("least", "low").alias("low"), F.isnotnull("least").alias("moved")
     )
 
 
-def _small_star(edges: DataFrame) -> DataFrame:
+def _small_star(edges: DataFrame, edge_bytes: int) -> DataFrame:
     """Connect each node and its lesser neighbours to the least of them."""
     least = edges.groupBy("high").agg(F.min("low").alias("least"))
     rewired = F.col("low") != F.col("least")
     return (
-        lookup(edges, least, ["high"], "inner")
+        lookup(edges, least, ["high"], "inner", edge_bytes)
         .select(
             F.when(rewired, F.col("low")).otherwise(F.col("high")).alias("high"),
             F.col("least").alias("low"),

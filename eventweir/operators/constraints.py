@@ -2,16 +2,16 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from eventweir.functions.columns import rows_of
+from eventweir.functions.columns import any_null, rows_of
 from eventweir.schemas import TableSpec
 
 
 def key_violations(rows: DataFrame, key: Sequence[str]) -> DataFrame:
     """Each key value that is partly null or that repeats, with `row_count` and `violation`."""
-    violation = F.when(_any_null(key), "null_key").when(F.col("row_count") > 1, "duplicate_key")
+    violation = F.when(any_null(key), "null_key").when(F.col("row_count") > 1, "duplicate_key")
     return (
         rows.groupBy(*key)
         .agg(F.count("*").alias("row_count"))
@@ -38,7 +38,3 @@ def constraint_report(rows: DataFrame, spec: TableSpec) -> DataFrame:
     )
     report = totals.select(F.lit(spec.name).alias("table_name"), constraints, "row_count")
     return report.withColumn("passed", F.col("bad_count") == 0)
-
-
-def _any_null(names: Sequence[str]) -> Column:
-    return F.array_contains(F.array(*[F.isnull(name) for name in names]), True)

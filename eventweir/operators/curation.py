@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from eventweir.functions.columns import joined_labels
 from eventweir.functions.times import MICROS_PER_HOUR, micros_between, parse_date, parse_instant
 from eventweir.operators.ranking import least_per_key
-from eventweir.operators.skew import SHARD, SHARDS, hot_keys, lookup, sharded
+from eventweir.operators.skew import SHARD, hot_keys, key_suspects, sharded
 from eventweir.schemas import RAW_FIELDS
 
 # The id leads because sorts compare a prefix of the first key, and file names all start alike.
@@ -71,19 +71,18 @@ def curate(
 def dropped(raw: DataFrame, keys: Sequence[str] = ID_IN_FILE) -> DataFrame:
     """The rows that `curate` removes, unchanged, each with its `reason`.
 
-    The copies of a hot id are ranked in shards, and only the shards' leaders meet afterwards.
-    Ordinary survivors leave after the first ranking, so the second moves little but the result.
+    Rows with a unique id are not ranked at all. The copies of a hot id are ranked in shards, and
+    only the shards' leaders meet afterwards.
     """
     order = [F.asc_nulls_last(name) for name in precedence(raw, keys)]
-    has_id = F.col("event_id").isNotNull()
-    leads = F.col("_leads")
+    has_id, leads = F.isnotnull("event_id"), F.col("_leads")
     in_shard = Window.partitionBy(*keys, SHARD).orderBy(*order)
     among_leaders = Window.partitionBy(*keys, F.when(~leads, F.col(SHARD))).orderBy(*order)
     reason = F.when(has_id, "duplicate").otherwise("null_event_id")
+    suspects = _with_instants(key_suspects(raw, keys))
     return (
-        sharded(_with_instants(raw), hot_keys(raw, keys), keys, spread_by=raw.columns)
+        sharded(suspects, hot_keys(raw, keys), keys, spread_by=raw.columns)
         .withColumn("_leads", has_id & (F.row_number().over(in_shard) == 1))
-        .where(~leads | (F.col(SHARDS) > 1))
         .withColumn("_survives", leads & (F.row_number().over(among_leaders) == 1))
         .where(~F.col("_survives"))
         .select(*raw.columns, reason.alias("reason"))
@@ -92,12 +91,10 @@ def dropped(raw: DataFrame, keys: Sequence[str] = ID_IN_FILE) -> DataFrame:
 
 def compact(raw: DataFrame) -> DataFrame:
     """One typed row per id over all files, with its number of `copies` and its `file_count`."""
-    # Counting files takes a second shuffle, so it is done on two columns and not on whole rows.
     repeated = (
-        with_id(raw)
+        key_suspects(with_id(raw), ID_ANYWHERE)
         .groupBy("event_id")
         .agg(F.count("*").alias("copies"), F.count_distinct("raw_file").alias("file_count"))
-        .where(F.col("copies") > 1)
     )
     counted = curate(raw, ID_ANYWHERE).join(repeated, "event_id", "left")
     return counted.fillna(1, ["copies", "file_count"])
@@ -109,19 +106,14 @@ def unseen(raw: DataFrame, stored: DataFrame) -> DataFrame:
 
 
 def duplicate_conflicts(raw: DataFrame) -> DataFrame:
-    """Each repeated id with its `kind`: an exact repeat, a later resend, or a conflict.
-
-    A first pass over the ids alone finds the few that repeat; only their payloads are compared.
-    """
-    events = with_id(raw)
-    repeated = events.groupBy("event_id").count().where(F.col("count") > 1).select("event_id")
+    """Each repeated id with its `kind`: an exact repeat, a later resend, or a conflict."""
     kind = (
         F.when(F.col("versions") > 1, "conflict")
         .when(F.col("_arrived_twice"), "resent")
         .otherwise("exact")
     )
     return (
-        lookup(events, repeated, ID_ANYWHERE, "semi")
+        key_suspects(with_id(raw), ID_ANYWHERE)
         .groupBy("event_id")
         .agg(
             F.count("*").alias("copies"),
@@ -130,6 +122,7 @@ def duplicate_conflicts(raw: DataFrame) -> DataFrame:
             joined_labels({name: _varies(name) for name in PAYLOAD}).alias("differing_fields"),
             _varies("ingested_at").alias("_arrived_twice"),
         )
+        .where(F.col("copies") > 1)
         .withColumn("kind", kind)
         .drop("_arrived_twice")
     )

@@ -7,6 +7,7 @@ Windows over a user run on one row per day or week, which the calendar bounds ev
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from eventweir.functions.columns import computed_once
 from eventweir.functions.times import parse_date, parse_instant, utc_date, week_start
 from eventweir.operators.ranking import top_per_group
 from eventweir.operators.skew import lookup
@@ -73,7 +74,7 @@ def top_communities(raw: DataFrame, count: int = 10) -> DataFrame:
     """The communities with the most events on each day."""
     activity = (
         raw.where(F.isnotnull("event_id") & F.isnotnull("subreddit"))
-        .withColumn("dt", parse_date("dt"))
+        .withColumn("dt", computed_once(parse_date("dt")))
         .where(F.isnotnull("dt"))
         .groupBy("dt", "subreddit")
         .agg(
@@ -124,12 +125,14 @@ def signup_funnel(raw: DataFrame) -> DataFrame:
 
 def timed_events(raw: DataFrame) -> DataFrame:
     """The rows that have an id, a user and a readable time, which is added as `event_ts`."""
-    return _of_users(raw).withColumn("event_ts", parse_instant("ts")).dropna(subset="event_ts")
+    timed = _of_users(raw).withColumn("event_ts", computed_once(parse_instant("ts")))
+    return timed.where(F.isnotnull("event_ts"))
 
 
 def dated_events(raw: DataFrame) -> DataFrame:
     """The rows that have an id, a user and a readable `dt`, which becomes a date."""
-    return _of_users(raw).withColumn("dt", parse_date("dt")).dropna(subset="dt")
+    dated = _of_users(raw).withColumn("dt", computed_once(parse_date("dt")))
+    return dated.where(F.isnotnull("dt"))
 
 
 def _of_users(raw: DataFrame) -> DataFrame:

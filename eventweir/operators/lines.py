@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from eventweir.functions import json_text
+from eventweir.functions.columns import computed_once
 from eventweir.schemas import RAW_FIELDS
 
 _IDS = "array<struct<event_id string, user_id variant>>"
@@ -24,11 +25,11 @@ def defective_lines(lines: DataFrame) -> DataFrame:
         .when(F.exists(events, lambda event: event["event_id"].isNull()), "missing_event_id")
         .when(F.exists(events, _has_bad_user_id), "bad_user_id")
     )
-    # A filter on the reason would be pushed below the parsing and repeat it; a generator is not.
     return (
         lines.where(~json_text.is_blank(line))
         .withColumn("_parsed", json_text.parse_whole(as_array, _IDS))
-        .select(*lines.columns, F.explode(F.array_compact(F.array(reason))).alias("reason"))
+        .select(*lines.columns, computed_once(reason).alias("reason"))
+        .where(F.isnotnull("reason"))
     )
 
 
@@ -36,13 +37,13 @@ def schema_drift(
     lines: DataFrame, listing: DataFrame, known_fields: Sequence[str] = RAW_FIELDS
 ) -> DataFrame:
     """Each top-level key and JSON type that object lines hold, how often and since when."""
-    line = F.col("line")
-    is_object = json_text.opens_with(line, "{") & json_text.is_valid(
-        line, json_text.parse_whole(line, "struct<event_id string>")
-    )
-    shapes = lines.where(is_object).groupBy("raw_file", json_text.shape(line).alias("shape")).count()
+    line, shape = F.col("line"), F.col("shape")
+    is_valid = json_text.is_valid(shape, json_text.parse_whole(shape, "struct<event_id string>"))
     per_file = (
-        shapes.select("raw_file", "count", F.inline(json_text.shape_fields(F.col("shape"))))
+        lines.where(json_text.opens_with(line, "{"))
+        .groupBy("raw_file", json_text.shape(line).alias("shape"))
+        .count()
+        .select("raw_file", "count", F.inline(F.when(is_valid, json_text.shape_fields(shape))))
         .groupBy("raw_file", "field_name", "json_type")
         .agg(F.sum("count").alias("line_count"))
     )

@@ -11,7 +11,9 @@ from eventweir.schemas import SUCCESS
 
 def unprocessed(files: DataFrame, manifest: DataFrame) -> DataFrame:
     """The rows of a table with one row per file whose `raw_file` the manifest lacks."""
-    return files.join(manifest.select("raw_file"), "raw_file", "anti")
+    # Spark may move an anti-join below the aggregation that made `files`, and so join every event.
+    known = manifest.select("raw_file", F.lit(True).alias("_known"))
+    return files.join(known, "raw_file", "left").where(F.isnull("_known")).drop("_known")
 
 
 def backlog(raw: DataFrame, manifest: DataFrame) -> DataFrame:
@@ -19,18 +21,16 @@ def backlog(raw: DataFrame, manifest: DataFrame) -> DataFrame:
     files = raw.groupBy("raw_file").agg(
         F.min("run_dt").alias("run_dt"), F.count("*").alias("input_rows")
     )
-    # An anti-join would be moved below the aggregation and shuffle every event by its file.
-    known = manifest.select("raw_file", F.lit(True).alias("_known"))
-    return files.join(known, "raw_file", "left").where(F.isnull("_known")).drop("_known")
+    return unprocessed(files, manifest)
 
 
 def split_by_manifest(raw: DataFrame, manifest: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """The events of processed files, and those of pending files.
+    """The rows of processed files, and those of pending files.
 
-    The events are matched against the pending names, which are few however long the manifest is.
+    The rows are matched against the pending names, which are few however long the manifest is.
     """
-    pending = backlog(raw, manifest).select("raw_file", F.lit(True).alias("_pending"))
-    marked = lookup(raw, pending, ["raw_file"])
+    pending = unprocessed(raw.select("raw_file").distinct(), manifest)
+    marked = lookup(raw, pending.withColumn("_pending", F.lit(True)), ["raw_file"])
     return (
         marked.where(F.isnull("_pending")).select(*raw.columns),
         marked.where(F.isnotnull("_pending")).select(*raw.columns),

@@ -9,20 +9,27 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from eventweir.functions.columns import outside
+from eventweir.functions.columns import computed_once, outside
 from eventweir.functions.times import parse_date, parse_instant, utc_date
 from eventweir.operators.skew import join_with_nulls
 from eventweir.schemas import EVENT_TYPES
 from eventweir.scratch import checkpointed
 
 
-def value_counts(rows: DataFrame, fields: Sequence[str], by: Sequence[str] = ()) -> DataFrame:
-    """The `row_count` of each `field_name` and `value`, as text; null is a value."""
-    texts = rows.select(*by, *[F.col(name).cast("string") for name in fields])
+def value_counts(
+    rows: DataFrame, fields: Sequence[str], by: Sequence[str] = (), weight: str | None = None
+) -> DataFrame:
+    """The `row_count` of each `field_name` and `value`, as text; null is a value.
+
+    If `rows` are counts themselves, `weight` names the column that says how many each stands for.
+    """
+    texts = [F.col(name).cast("string") for name in fields]
+    stands_for = F.col(weight) if weight else F.lit(1)
     return (
-        texts.unpivot(list(by), list(fields), "field_name", "value")
+        rows.select(*by, *texts, stands_for.alias("row_count"))
+        .unpivot([*by, "row_count"], list(fields), "field_name", "value")
         .groupBy(*by, "field_name", "value")
-        .agg(F.count("*").alias("row_count"))
+        .agg(F.sum("row_count").alias("row_count"))
     )
 
 
@@ -117,11 +124,11 @@ def late_arrivals(raw: DataFrame) -> DataFrame:
 
 def date_mismatches(raw: DataFrame) -> DataFrame:
     """The pairs of an event's own date and the UTC date of its time that disagree."""
-    dates = raw.select(
-        "event_id", parse_date("dt").alias("dt"), utc_date(parse_instant("ts")).alias("ts_date")
-    )
     return (
-        dates.where(F.col("dt") != F.col("ts_date"))
+        raw.select("event_id", "dt", computed_once(parse_instant("ts")).alias("event_ts"))
+        .withColumn("dt", computed_once(parse_date("dt")))
+        .withColumn("ts_date", utc_date("event_ts"))
+        .where(F.col("dt") != F.col("ts_date"))
         .groupBy("dt", "ts_date")
         .agg(F.count("*").alias("row_count"), F.count_distinct("event_id").alias("event_count"))
     )

@@ -79,8 +79,8 @@ def running(
     whole = in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     results = []
     for name in sums:
-        here = F.sum(f"_{name}")
-        results.append((here.over(so_far) + F.zeroifnull(f"_{name}_before")).alias(f"{name}_so_far"))
+        here, before = F.sum(f"_{name}"), F.zeroifnull(f"_{name}_before")
+        results.append((before + here.over(so_far)).alias(f"{name}_so_far"))
         results.append(F.coalesce(f"_{name}_in_all", here.over(whole)).alias(f"{name}_in_all"))
     for name in peaks:
         here = F.max(f"_{name}")

@@ -17,7 +17,7 @@ from eventweir.functions.columns import rows_of
 from eventweir.operators.components import component_roots
 from eventweir.operators.curation import with_id
 from eventweir.operators.ranking import top_per_group
-from eventweir.operators.skew import lookup
+from eventweir.operators.skew import key_suspects, lookup
 from eventweir.scratch import checkpointed
 
 MIN_SHARED_IDS = 5
@@ -27,10 +27,9 @@ _FILES_PER_BLOCK = 256
 
 def overlapping_files(raw: DataFrame, min_shared: int = MIN_SHARED_IDS) -> DataFrame:
     """Pairs of files that share `min_shared` ids, with their share of the smaller file's ids."""
-    pairs = _sharing_pairs(_bundles(raw), min_shared)
-    sizes = checkpointed(
-        with_id(raw).groupBy("raw_file").agg(F.count_distinct("event_id").alias("ids"))
-    )
+    repeats = _repeats(raw)
+    pairs = _sharing_pairs(_bundles(repeats), min_shared)
+    sizes = checkpointed(_ids_per_file(raw, repeats))
     shared = F.col("shared_ids")
     return (
         pairs.join(sizes.toDF("file_a", "ids_a"), "file_a")
@@ -51,12 +50,11 @@ def file_groups(raw: DataFrame, min_shared: int = MIN_SHARED_IDS) -> DataFrame:
     A bundle that is heavy enough on its own links all its files, and one link from each to the
     first says as much. Pairs are counted only over the lighter bundles.
     """
-    bundles = _bundles(raw)
+    bundles = _bundles(_repeats(raw))
     heavy = F.col("weight") >= min_shared
-    hubs = bundles.where(heavy).groupBy("bundle").agg(F.min("raw_file").alias("hub"))
-    spokes = lookup(bundles, hubs, ["bundle"], "inner").select("hub", "raw_file")
-    links = _sharing_pairs(bundles.where(~heavy), min_shared).select("file_a", "file_b").union(spokes)
-    roots = component_roots(links, "file_a", "file_b").toDF("raw_file", "group_id")
+    spokes = bundles.where(heavy).select("first_file", "raw_file")
+    pairs = _sharing_pairs(bundles.where(~heavy), min_shared).select("file_a", "file_b")
+    roots = component_roots(pairs.union(spokes), "file_a", "file_b").toDF("raw_file", "group_id")
 
     sizes = roots.groupBy("group_id").agg((F.count("*") + 1).alias("group_files"))
     files = (
@@ -69,26 +67,39 @@ def file_groups(raw: DataFrame, min_shared: int = MIN_SHARED_IDS) -> DataFrame:
     return grouped.select("raw_file", "group_id", "group_files")
 
 
-def _bundles(raw: DataFrame) -> DataFrame:
-    """One row per bundle and file, with the bundle's `weight` and `spread` over files.
+def _repeats(raw: DataFrame) -> DataFrame:
+    """The `count` of each repeated id in each of its files."""
+    copies = key_suspects(with_id(raw).select("event_id", "raw_file"), ["event_id"])
+    return checkpointed(copies.groupBy("event_id", "raw_file").count())
+
+
+def _ids_per_file(raw: DataFrame, repeats: DataFrame) -> DataFrame:
+    """A file's distinct ids are its rows less its surplus copies, which needs no shuffle of ids."""
+    rows = with_id(raw).select("raw_file", F.lit(1).alias("ids"))
+    surplus = repeats.select("raw_file", (1 - F.col("count")).alias("ids"))
+    return rows.unionByName(surplus).groupBy("raw_file").agg(F.sum("ids").alias("ids"))
+
+
+def _bundles(repeats: DataFrame) -> DataFrame:
+    """One row per bundle and file, with the bundle's `weight`, `spread` and `first_file`.
 
     A set of files is recognised by its size and the XOR of their names' 128-bit hashes, so it is
     never gathered in one place. The bundle is named after one of its ids.
     """
-    ids = with_id(raw).select("event_id", "raw_file")
     hashes = {f"hash_{seed}": F.xxhash64(F.lit(seed), "raw_file") for seed in (1, 2)}
     representatives = (
-        ids.withColumns(hashes)
-        .drop("raw_file")
-        .distinct()
-        .groupBy("event_id")
-        .agg(F.count("*").alias("spread"), *[F.bit_xor(name).alias(name) for name in hashes])
+        repeats.groupBy("event_id")
+        .agg(
+            F.count("*").alias("spread"),
+            F.min("raw_file").alias("first_file"),
+            *[F.bit_xor(value).alias(name) for name, value in hashes.items()],
+        )
         .where(F.col("spread") > 1)
-        .groupBy("spread", *hashes)
+        .groupBy(*hashes, "spread", "first_file")
         .agg(F.min("event_id").alias("event_id"), F.count("*").alias("weight"))
         .drop(*hashes)
     )
-    members = lookup(ids, representatives, ["event_id"], "inner").distinct()
+    members = lookup(repeats.drop("count"), representatives, ["event_id"], "inner")
     return checkpointed(members.withColumnRenamed("event_id", "bundle"))
 
 
@@ -101,7 +112,8 @@ def _sharing_pairs(bundles: DataFrame, min_shared: int) -> DataFrame:
         .where(F.col("weight_so_far") < min_shared)
         .select("raw_file", "bundle")
     )
-    proposed = checkpointed(_proposed_pairs(bundles.join(widespread, ["raw_file", "bundle"], "anti")))
+    rarer = bundles.join(widespread, ["raw_file", "bundle"], "anti")
+    proposed = checkpointed(_proposed_pairs(rarer))
 
     both_ways = rows_of(
         [

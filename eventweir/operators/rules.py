@@ -2,7 +2,8 @@
 
 A rule has a `check_name`, a `kind`, a `column_name`, an `allowed` list and `max_bad_pct`, the
 share of offending rows that it tolerates. Rules are joined to counts of values rather than turned
-into expressions, so any number of them costs one scan.
+into expressions, so any number of them costs one scan. The input may already be counts; `weight`
+then names the column that holds them.
 """
 
 from collections.abc import Sequence
@@ -18,7 +19,11 @@ NON_NULL, ALLOWED_VALUES, NO_DUPLICATES = KINDS = ("non_null", "allowed_values",
 
 
 def evaluate_rules(
-    rows: DataFrame, rules: DataFrame, fields: Sequence[str] = RAW_FIELDS, by: Sequence[str] = ()
+    rows: DataFrame,
+    rules: DataFrame,
+    fields: Sequence[str] = RAW_FIELDS,
+    by: Sequence[str] = (),
+    weight: str | None = None,
 ) -> DataFrame:
     """Each rule with its `row_count`, `bad_count` and `outcome`: passed, failed or invalid.
 
@@ -31,7 +36,8 @@ def evaluate_rules(
     allowed = rules.where(valid & (kind == ALLOWED_VALUES)).select(
         "check_name", "field_name", F.explode(F.array_distinct("allowed")).alias("value")
     )
-    counts = checkpointed(_condensed_counts(rows, rules.where(valid), allowed, fields, by))
+    counts = _counts_for(rules.where(valid), rows, fields, by, weight)
+    counts = checkpointed(_condensed(counts, allowed, by))
     totals = counts.groupBy(*by, "field_name").agg(
         *[F.sum(name).alias(name) for name in ("row_count", "_nulls", "_values")]
     )
@@ -67,14 +73,16 @@ def evaluate_rules(
     )
 
 
-def learn_allowed_values(rows: DataFrame, fields: Sequence[str], min_pct: float = 1.0) -> DataFrame:
+def learn_allowed_values(
+    rows: DataFrame, fields: Sequence[str], min_pct: float = 1.0, weight: str | None = None
+) -> DataFrame:
     """One rule per field, allowing the values that make up `min_pct` percent of its non-null ones.
 
     A list therefore has at most ``100 / min_pct`` values. It is empty if the field has none.
     """
     if min_pct <= 0:
         raise ValueError("min_pct must be positive, or the lists would have no bound")
-    counts = checkpointed(value_counts(rows, fields).where(F.col("value").isNotNull()))
+    counts = checkpointed(value_counts(rows, fields, weight=weight).where(F.isnotnull("value")))
     totals = counts.groupBy("field_name").agg(F.sum("row_count").alias("_total"))
     lists = (
         counts.join(F.broadcast(totals), "field_name")
@@ -82,7 +90,7 @@ def learn_allowed_values(rows: DataFrame, fields: Sequence[str], min_pct: float
         .groupBy("field_name")
         .agg(F.sort_array(F.collect_list("value")).alias("allowed"))
     )
-    every_field = rows.sparkSession.range(1).select(F.explode(F.lit(list(fields))).alias("field_name"))
+    every_field = rows.sparkSession.tvf.explode(F.lit(list(fields))).toDF("field_name")
     return every_field.join(lists, "field_name", "left").select(
         F.concat(F.lit("learned_"), "field_name").alias("check_name"),
         F.lit(ALLOWED_VALUES).alias("kind"),
@@ -92,10 +100,10 @@ def learn_allowed_values(rows: DataFrame, fields: Sequence[str], min_pct: float
     )
 
 
-def _condensed_counts(
-    rows: DataFrame, rules: DataFrame, allowed: DataFrame, fields: Sequence[str], by: Sequence[str]
+def _counts_for(
+    rules: DataFrame, rows: DataFrame, fields: Sequence[str], by: Sequence[str], weight: str | None
 ) -> DataFrame:
-    """Counts per field and listed value, with all values that no rule lists under a null one."""
+    """The `value_counts` of those fields that a rule concerns. No other column is read."""
     compares_values = F.bool_or(F.col("kind") != NON_NULL)
     # At most one row per field is collected.
     by_value = dict(rules.groupBy("field_name").agg(compares_values).collect())
@@ -103,7 +111,11 @@ def _condensed_counts(
     blurred = {
         name: F.when(F.col(name).isNotNull(), "") for name in fields if not by_value.get(name)
     }
-    counts = value_counts(rows.withColumns(blurred), sorted(by_value) or fields[:1], by)
+    return value_counts(rows.withColumns(blurred), sorted(by_value) or fields[:1], by, weight)
+
+
+def _condensed(counts: DataFrame, allowed: DataFrame, by: Sequence[str]) -> DataFrame:
+    """Counts per field and listed value, with all values that no rule lists under a null one."""
     listed = allowed.select("field_name", "value", F.col("value").alias("_listed")).distinct()
     return (
         counts.join(listed, ["field_name", "value"], "left")

@@ -201,7 +201,9 @@ def missing_dates(manifest: DataFrame, audit: DataFrame) -> DataFrame:
     ).where(F.col("missing_days") > 0)
 
 
-def _books(audit: DataFrame, stats: DataFrame, results: DataFrame, manifest: DataFrame) -> DataFrame:
+def _books(
+    audit: DataFrame, stats: DataFrame, results: DataFrame, manifest: DataFrame
+) -> DataFrame:
     checks = (
         latest_verdicts(results)
         .groupBy("run_id")

@@ -9,6 +9,8 @@ from eventweir.functions.columns import nulls_last
 from eventweir.operators.ranking import top_per_group
 from eventweir.operators.skew import join_with_nulls, lookup
 
+_RACE = ("_finish", "_content")
+
 
 def sample_per_group(rows: DataFrame, group: Sequence[str], size: int, seed: int) -> DataFrame:
     """Draw `size` rows from each group without replacement, each with its sampling `weight`.
@@ -18,9 +20,10 @@ def sample_per_group(rows: DataFrame, group: Sequence[str], size: int, seed: int
     the hashes are shuffled. Identical rows each have their own chance.
     """
     hashed = rows.withColumn("_content", F.xxhash64(F.lit(seed), nulls_last(rows.columns)))
+    contents = hashed.groupBy(*group, "_content").agg(F.count("*").alias("_copies"))
+    # No copy of a row can be drawn unless its fastest one would be.
     contestants = (
-        hashed.groupBy(*group, "_content")
-        .agg(F.count("*").alias("_copies"))
+        top_per_group(contents.withColumn("_finish", _wait(F.lit(1))), group, size, *_RACE)
         .withColumn("_nth", F.explode(F.sequence(F.lit(1), F.least("_copies", F.lit(size)))))
         .withColumn("_finish", _finish_of_nth_copy())
     )
@@ -28,7 +31,7 @@ def sample_per_group(rows: DataFrame, group: Sequence[str], size: int, seed: int
         (F.count("*") / F.least(F.count("*"), F.lit(size))).alias("weight")
     )
     winners = (
-        join_with_nulls(top_per_group(contestants, group, size, "_finish", "_content"), weights, group)
+        join_with_nulls(top_per_group(contestants, group, size, *_RACE), weights, group)
         .groupBy("_content", "weight")
         .agg(F.count("*").alias("_times"))
     )
@@ -41,14 +44,12 @@ def sample_per_group(rows: DataFrame, group: Sequence[str], size: int, seed: int
 
 
 def _finish_of_nth_copy() -> Column:
-    """When the n-th fastest of a row's copies finishes, without drawing a time for each copy.
-
-    While k copies are still waiting, the next finishes after an exponential time of rate k.
-    """
+    """When the n-th fastest of a row's copies finishes, without drawing a time for each copy."""
+    steps = F.sequence(F.lit(1), "_nth")
+    return F.aggregate(steps, F.lit(0.0), lambda waited, step: waited + _wait(step))
 
-    def wait(step: Column) -> Column:
-        uniform = (F.shiftrightunsigned(F.xxhash64("_content", step), 11) + 1) / 2.0**53
-        return -F.log(uniform) / (F.col("_copies") - step + 1)
 
-    steps = F.sequence(F.lit(1), "_nth")
-    return F.aggregate(steps, F.lit(0.0), lambda waited, step: waited + wait(step))
+def _wait(step: Column) -> Column:
+    """While k copies are still waiting, the next finishes after an exponential time of rate k."""
+    uniform = (F.shiftrightunsigned(F.xxhash64("_content", step), 11) + 1) / 2.0**53
+    return -F.log(uniform) / (F.col("_copies") - step + 1)

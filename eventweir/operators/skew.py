@@ -10,14 +10,16 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
-from eventweir.functions.columns import salt
+from eventweir.functions.columns import any_null, salt
 from eventweir.scratch import checkpointed, measured
 
 SHARD = "_shard"
 SHARDS = "_shards"
 
 _HASH_TABLE_BYTES_PER_ROW = 32
+_BYTES_PER_FIELD = 8
 _MAX_HOT_KEYS = 1_000
 _MAX_SHARDS = 2_000
 _SAMPLE_FRACTION = 0.01
@@ -52,9 +54,9 @@ def sharded(
 
 
 def byte_size(table: DataFrame) -> Column:
-    """An aggregate that gives a generous size of `table` as a hash table in memory."""
-    row_bytes = F.octet_length(F.to_json(F.struct(*table.columns))) + _HASH_TABLE_BYTES_PER_ROW
-    return F.coalesce(F.sum(row_bytes), F.lit(0))
+    """An aggregate that gives the size of `table` as a hash table in memory."""
+    fixed = F.lit(_HASH_TABLE_BYTES_PER_ROW + _BYTES_PER_FIELD * len(table.columns))
+    return F.zeroifnull(F.sum(sum(map(_variable_bytes, table.schema), fixed)))
 
 
 def lookup(
@@ -84,6 +86,18 @@ def lookup(
     return joined.drop(SHARD, SHARDS)
 
 
+def key_suspects(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """All rows whose key repeats or has a null, and rarely one whose key only shares its hash.
+
+    Finding them shuffles a hash of each key and nothing else. Work that concerns only such rows
+    can then leave out the others, which are nearly all.
+    """
+    hashed = rows.withColumn("_hash", F.xxhash64(*keys))
+    is_suspect = (F.count("*") > 1) | F.bool_or(any_null(keys))
+    suspects = hashed.groupBy("_hash").agg(is_suspect.alias("_suspect")).where("_suspect")
+    return lookup(hashed, suspects.select("_hash"), ["_hash"], "semi").drop("_hash")
+
+
 def join_with_nulls(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFrame:
     """A left join in which a null key matches a null key."""
     renamed = {key: f"_right_{key}" for key in keys}
@@ -91,6 +105,16 @@ def join_with_nulls(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> D
     return left.join(right.withColumnsRenamed(renamed), same, "left").drop(*renamed.values())
 
 
+def _variable_bytes(field: T.StructField) -> Column:
+    match field.dataType:
+        case T.StringType() | T.BinaryType():
+            return F.zeroifnull(F.octet_length(field.name))
+        case T.StructType() | T.ArrayType() | T.MapType():
+            return F.zeroifnull(F.octet_length(F.to_json(field.name)))
+        case _:
+            return F.lit(0)
+
+
 def _broadcast_limit(spark: SparkSession) -> int:
     setting = spark.conf.get("spark.sql.autoBroadcastJoinThreshold").strip().lower()
     number, unit = re.fullmatch(r"(-?\d+)([kmgtp]?)b?", setting).groups()

@@ -33,8 +33,7 @@ def audit_upsert(spark: SparkSession, data_dir: str, output: str | None = None)
     messages = load(spark, data_dir, "run_messages")
     table = ParquetTable(spark, RUN_AUDIT, output or new_folder(spark, "audit"))
     table.start_from(load(spark, data_dir, "run_audit"))
-    table.insert_absent(audit.reported_starts(messages))
-    table.upsert(audit.reported_finishes(table.read(), messages))
+    table.upsert(audit.reported_changes(table.read(), messages))
     return table.read()
 
 

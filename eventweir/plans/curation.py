@@ -28,7 +28,7 @@ def curated_events(
     # One row per run date is collected.
     sizes = dict(raw.groupBy("run_dt").agg(F.count("event_id")).collect())
     row_counts = {(run_dt,): rows for run_dt, rows in sizes.items()}
-    store.replace_as_files(curation.curate(raw), "event_id", row_counts, files_per_folder)
+    store.replace(curation.curate(raw), "event_id", files_per_folder, row_counts)
     for run_dt in [run_dt for run_dt, rows in sizes.items() if not rows]:
         store.replace_with_nothing(store.folder(run_dt))
     return store.read().select("raw_file", "run_dt", *RAW_FIELDS, "event_ts", "ingested_ts")
@@ -45,7 +45,7 @@ def compact_by_event_date(
     """Keep one row per id over all files, and store it under the event's own date."""
     schema = extended(TYPED_EVENT, copies=BIGINT, file_count=BIGINT)
     store = PartitionedStore(spark, output or new_folder(spark, "compacted"), schema, ("dt",))
-    store.replace_all(curation.compact(load(spark, data_dir, "raw_events")))
+    store.create(curation.compact(load(spark, data_dir, "raw_events")))
     return store.read().select(
         "event_id", "dt", "event_ts", "user_id", "event_type", "raw_file", "copies", "file_count"
     )
@@ -90,7 +90,7 @@ def dropped_rows(spark: SparkSession, data_dir: str, output: str | None = None)
     dropped = curation.dropped(load(spark, data_dir, "raw_events"))
     path = output or new_folder(spark, "dropped")
     store = PartitionedStore(spark, path, dropped.schema, ("run_dt",), writers=16)
-    store.replace_all(dropped)
+    store.create(dropped)
     return store.read().select("raw_file", "run_dt", *RAW_FIELDS, "reason")
 
 
@@ -143,7 +143,7 @@ def quarantine_failing_rows(
     routed = flagged.withColumn("verdict", verdict)
     path = output or new_folder(spark, "checked-rows")
     store = PartitionedStore(spark, path, routed.schema, ("verdict",))
-    store.replace_all(routed, rebalance=False)
+    store.create(routed, rebalance=False)
     quarantined = store.read([store.folder("quarantine")])
     return quarantined.select("raw_file", "run_dt", *RAW_FIELDS, "failed_checks")
 

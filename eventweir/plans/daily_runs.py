@@ -26,7 +26,9 @@ from eventweir.scratch import new_folder
 from eventweir.sources.tables import load
 
 
-def transform_events_job(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def transform_events_job(
+    spark: SparkSession, data_dir: str, output: str | None = None
+) -> DataFrame:
     """Transform every landed file, and return each run's statistics."""
     project, listing = _project(spark, data_dir, output)
     _land(project, data_dir, listing)
@@ -171,7 +173,9 @@ def enforced_run(spark: SparkSession, data_dir: str, output: str | None = None)
         .join(drop_rates.select("run_id", F.col("observed").alias("drop_pct")), "run_id", "left")
         .join(_rows_per(project.curated.read(), "raw_file", "published_rows"), "raw_file", "left")
         .join(entered, "raw_file", "left")
-        .select("run_id", "raw_path", "status", "notes", "drop_pct", "published_rows", "in_manifest")
+        .select(
+            "run_id", "raw_path", "status", "notes", "drop_pct", "published_rows", "in_manifest"
+        )
         .fillna({"published_rows": 0, "in_manifest": False})
     )
 

@@ -21,12 +21,14 @@ def scan_events_jsonl(spark: SparkSession, data_dir: str) -> DataFrame:
 SCANNED_EVENTS_SQL = f"SELECT * FROM {sql.SCANNED}"
 
 
-def quarantine_bad_lines(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def quarantine_bad_lines(
+    spark: SparkSession, data_dir: str, output: str | None = None
+) -> DataFrame:
     """Store the lines that the scan would turn into nulls, one folder per reason."""
     defective = lines.defective_lines(load(spark, data_dir, "raw_lines"))
     path = output or new_folder(spark, "bad-lines")
     quarantine = PartitionedStore(spark, path, defective.schema, ("reason",), writers=16)
-    quarantine.replace_all(defective)
+    quarantine.create(defective)
     return quarantine.read()
 
 

@@ -55,9 +55,9 @@ def metrics_by_run_date(spark: SparkSession, data_dir: str, output: str | None =
     counts = metrics.daily_counts(curate(load(spark, data_dir, "raw_events")), by=["run_dt"])
     counts, dates = measured(counts, latest=F.max("run_dt").cast("string"))
     path = output or new_folder(spark, "metrics")
-    store = PartitionedStore(spark, path, counts.schema, ("run_dt",), writers=1)
-    store.replace(counts)
-    store.replace(counts.where(F.col("run_dt") == dates["latest"]))
+    store = PartitionedStore(spark, path, counts.schema, ("run_dt",))
+    store.replace(counts, "dt", files=1)
+    store.replace(counts.where(F.col("run_dt") == dates["latest"]), "dt", files=1)
     return store.read()
 
 
@@ -66,7 +66,9 @@ SELECT run_dt, dt, event_type, count(*) AS cnt FROM {sql.CURATED} GROUP BY ALL
 """
 
 
-def daily_metrics_upsert(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def daily_metrics_upsert(
+    spark: SparkSession, data_dir: str, output: str | None = None
+) -> DataFrame:
     """Add the pending files' counts to the published metrics; return them with what changed."""
     root = output or new_folder(spark, "metrics-upsert")
     table = ParquetTable(spark, DAILY_METRICS, f"{root}/{DAILY_METRICS.name}")

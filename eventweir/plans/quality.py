@@ -9,7 +9,7 @@ from eventweir.operators.manifest import split_by_manifest
 from eventweir.operators.quality import CONSISTENCY_SUITE, DROP_RATE_CHECK, EVENT_SUITE
 from eventweir.plans import sql_fragments as sql
 from eventweir.schemas import RAW_FIELDS
-from eventweir.scratch import new_folder
+from eventweir.scratch import checkpointed, new_folder
 from eventweir.sources.tables import load, saved
 
 LEARNED_FIELDS = ("event_type", "device", "country")
@@ -104,12 +104,12 @@ def learned_allowed_values(
     spark: SparkSession, data_dir: str, output: str | None = None
 ) -> DataFrame:
     """Learn allowed values from processed files, store them as rules, and check pending files."""
-    processed, pending = split_by_manifest(
-        load(spark, data_dir, "raw_events"), load(spark, data_dir, "processed_files")
-    )
-    path = output or new_folder(spark, "learned-rules")
-    learned = saved(rules.learn_allowed_values(processed, LEARNED_FIELDS), path)
-    return rules.evaluate_rules(pending, learned, by=["raw_file"]).select(
+    raw = load(spark, data_dir, "raw_events")
+    counts = checkpointed(raw.groupBy("raw_file", *LEARNED_FIELDS).count())
+    processed, pending = split_by_manifest(counts, load(spark, data_dir, "processed_files"))
+    learned = rules.learn_allowed_values(processed, LEARNED_FIELDS, weight="count")
+    stored = saved(learned, output or new_folder(spark, "learned-rules"))
+    return rules.evaluate_rules(pending, stored, LEARNED_FIELDS, ["raw_file"], "count").select(
         "raw_file",
         "field_name",
         F.size("allowed").cast("bigint").alias("allowed_count"),

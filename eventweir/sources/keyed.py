@@ -48,21 +48,23 @@ class KeyedTable(ABC):
         """Insert those of `rows` whose key the table does not hold."""
 
     def start_from(self, rows: DataFrame) -> None:
-        """Create the table with `rows`, unless it exists."""
+        """Create the table as a copy of another that has the same key, unless it exists."""
         if not self.exists():
             self.replace(rows)
 
     def _conforming(self, rows: DataFrame) -> DataFrame:
         """`rows` in the table's layout; computing them fails if they break a constraint."""
         spec = self.spec
-        given = set(rows.columns)
-        laid_out = rows.selectExpr(*[self._value(name, name in given) for name in spec.columns])
         # Grouping, unlike a window, merges the copies of a key before they are shuffled.
         aggregates = ["count(*) AS _copies", *[f"first({name}) AS {name}" for name in spec.values]]
-        per_key = laid_out.groupBy(*spec.key).agg(*map(F.expr, aggregates))
+        per_key = self._laid_out(rows).groupBy(*spec.key).agg(*map(F.expr, aggregates))
         complaint = f"'{spec.name} repeats the key ' || to_json(struct({', '.join(spec.key)}))"
         return per_key.where(f"assert_true(_copies = 1, {complaint}) IS NULL").select(*spec.columns)
 
+    def _laid_out(self, rows: DataFrame) -> DataFrame:
+        given = set(rows.columns)
+        return rows.selectExpr(*[self._value(name, name in given) for name in self.spec.columns])
+
     def _value(self, name: str, is_given: bool) -> str:
         kind = self.spec.schema[name].dataType.simpleString()
         value = f"CAST({name if is_given else 'NULL'} AS {kind})"
@@ -82,7 +84,7 @@ class ParquetTable(KeyedTable):
     and a DataFrame that was read earlier stays valid.
     """
 
-    _WHOLE, _CHANGES = "whole", "changes"
+    _EMPTY, _WHOLE, _CHANGES = "empty", "whole", "changes"
     _REVISION = re.compile(r"revision=(\d+)-\w+-(\w+)")
 
     def __init__(self, spark: SparkSession, spec: TableSpec, path: str):
@@ -94,15 +96,25 @@ class ParquetTable(KeyedTable):
 
     def create_if_missing(self) -> None:
         if not self.exists():
-            self._add_revision(no_rows(self.spark, self.spec.schema), self._CHANGES)
+            self._add_revision(no_rows(self.spark, self.spec.schema), self._EMPTY)
+
+    def start_from(self, rows: DataFrame) -> None:
+        if not self.exists():
+            self._add_revision(self._laid_out(rows), self._WHOLE)
 
     def read(self) -> DataFrame:
-        revisions = self._live_revisions()
-        log = self._log(revisions)
-        if len(revisions) > 1:
-            newest = F.max_by(F.struct(*self.spec.values), "revision").alias("_newest")
-            log = log.groupBy(*self.spec.key).agg(newest).select(*self.spec.key, "_newest.*")
-        return log.select(*self.spec.columns)
+        spec, revisions = self.spec, self._filled_revisions()
+        # The oldest revision holds most rows. It is not shuffled while the changes are small.
+        oldest = self._log(revisions[-1:]).select(*spec.columns)
+        if len(revisions) < 2:
+            return oldest
+        changes = self._log(revisions[:-1])
+        same_key = [oldest[name].eqNullSafe(changes[name]) for name in spec.key]
+        unchanged = oldest.join(changes, same_key, "anti")
+        if len(revisions) > 2:
+            newest = F.max_by(F.struct(*spec.values), "revision").alias("_newest")
+            changes = changes.groupBy(*spec.key).agg(newest).select(*spec.key, "_newest.*")
+        return unchanged.unionByName(changes.select(*spec.columns))
 
     def replace(self, rows: DataFrame) -> None:
         self._add_revision(self._conforming(rows), self._WHOLE)
@@ -111,13 +123,13 @@ class ParquetTable(KeyedTable):
         self._add_revision(self._conforming(rows), self._CHANGES)
 
     def insert_absent(self, rows: DataFrame) -> None:
-        held = self._log(self._live_revisions()).select(*self.spec.key)
+        held = self._log(self._filled_revisions()).select(*self.spec.key)
         absent = self._conforming(rows).join(held, list(self.spec.key), "anti")
         self._add_revision(absent.select(*self.spec.columns), self._CHANGES)
 
     def compact(self, beyond: int = 32) -> None:
         """Fold a log of more than `beyond` revisions into one. No one else may be writing."""
-        if len(self._live_revisions()) > beyond:
+        if len(self._filled_revisions()) > beyond:
             self._add_revision(self.read(), self._WHOLE)
 
     def _log(self, revisions: list[str]) -> DataFrame:
@@ -140,6 +152,9 @@ class ParquetTable(KeyedTable):
                     break
         return live
 
+    def _filled_revisions(self) -> list[str]:
+        return [name for name in self._live_revisions() if not name.endswith(self._EMPTY)]
+
     def _add_revision(self, rows: DataFrame, kind: str) -> None:
         earlier = self._revisions_newest_first()
         number = int(earlier[0][1]) + 1 if earlier else 1

@@ -5,6 +5,7 @@ as Spark writes it, ``raw_file=NAME``. Names that begin with a dot or an undersc
 progress.
 """
 
+import re
 from collections.abc import Collection, Sequence
 from dataclasses import dataclass
 from urllib.parse import quote, unquote
@@ -20,7 +21,13 @@ from eventweir.sources.filesystem import Entry
 from eventweir.sources.tables import no_rows
 
 _FOLDER_PREFIX = "raw_file="
-_READ_OPTIONS = {"mode": "PERMISSIVE", "recursiveFileLookup": "true", **STANDARD_JSON}
+_READ_OPTIONS = {
+    "mode": "PERMISSIVE",
+    "recursiveFileLookup": "true",
+    # A carriage return is white space to JSON, and does not end a line by itself.
+    "lineSep": "\n",
+    **STANDARD_JSON,
+}
 
 
 @dataclass(frozen=True)
@@ -38,7 +45,7 @@ class LandingFolder:
         """Every delivery by name, empty ones too."""
         entries = filesystem.children(self.spark, self.path)
         return {
-            _delivery_name(entry): entry
+            _delivery_name(entry.name): entry
             for entry in entries
             if not entry.name.startswith((".", "_"))
         }
@@ -53,6 +60,12 @@ class LandingFolder:
         events = reader.json([filesystem.literal(path) for path in paths])
         return events.select(self._raw_file(), *RAW_FIELDS)
 
+    def blamed_by(self, error: Exception) -> str | None:
+        """The delivery that `error` says could not be read, as happens to a cut-off archive."""
+        root = re.escape(filesystem.uri_path(self.spark, self.path))
+        match = re.search(rf"\[FAILED_READ_FILE.*{root}/([^/\s]+)(?:/|\.\s)", str(error))
+        return _delivery_name(unquote(match[1])) if match else None
+
     def stream(self, files_per_batch: int | None = None) -> DataFrame:
         """The events of all deliveries, present and future, as a stream."""
         reader = self.spark.readStream.schema(RAW_EVENT).options(**_READ_OPTIONS)
@@ -84,7 +97,7 @@ class LandingFolder:
         return name.alias("raw_file")
 
 
-def _delivery_name(entry: Entry) -> str:
-    if entry.name.startswith(_FOLDER_PREFIX):
-        return unquote(entry.name.removeprefix(_FOLDER_PREFIX))
-    return entry.name
+def _delivery_name(entry: str) -> str:
+    if entry.startswith(_FOLDER_PREFIX):
+        return unquote(entry.removeprefix(_FOLDER_PREFIX))
+    return entry

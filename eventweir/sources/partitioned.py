@@ -24,8 +24,8 @@ _FILE_LISTING = struct(path=TEXT, modificationTime=INSTANT, length=BIGINT, conte
 class PartitionedStore:
     """Rows of one `schema` below `path`, in nested ``column=value`` folders.
 
-    A write gathers each partition in up to `writers` tasks, and Spark splits those further where
-    they would be large.
+    `create` and `append` gather each partition in up to `writers` tasks, and Spark splits those
+    further where they would be large.
     """
 
     spark: SparkSession
@@ -48,55 +48,42 @@ class PartitionedStore:
             F.col("length").alias("size_bytes"),
         )
 
-    def replace(self, rows: DataFrame) -> None:
-        """Replace the partitions that `rows` have, leaving all others as they are."""
-        self._write(self._gathered(rows), "overwrite")
-
-    def replace_all(self, rows: DataFrame, rebalance: bool = True) -> None:
-        """Make `rows` the whole content of the store.
+    def create(self, rows: DataFrame, rebalance: bool = True) -> None:
+        """Write the store, whose path must be new.
 
         With only a few partitions the shuffle that gathers each is not worth its cost.
         """
-        self._write(self._gathered(rows) if rebalance else rows, "overwrite", scope="static")
+        self._write(self._gathered(rows) if rebalance else rows, "errorifexists")
 
     def append(self, rows: DataFrame) -> None:
         self._write(self._gathered(rows), "append")
 
-    def replace_as_files(
+    def replace(
         self,
         rows: DataFrame,
         spread_by: str,
-        row_counts: Mapping[tuple, int],
         files: int = DEFAULT_FILES_PER_FOLDER,
+        row_counts: Mapping[tuple, int] | None = None,
     ) -> None:
-        """Like `replace`, with each partition dealt into `files` files by hash of `spread_by`.
+        """Replace the partitions that `rows` have, leaving all others as they are.
 
-        `row_counts` gives the rough size of each partition. One that would put more than
-        `ROWS_PER_FILE` rows into a file gets more files, so no task writes more than that much
-        of it. A partition's files go to consecutive tasks, which keeps any two from merging.
+        Each is dealt into `files` files by hash of `spread_by`. `row_counts` gives the rough size
+        of the partitions that may be large. One that would put more than `ROWS_PER_FILE` rows into
+        a file gets more files, so no task writes more than that much of it.
         """
         if files < 1:
             raise ValueError(f"a folder needs at least one file, not {files}")
-        needed = {values: math.ceil(count / ROWS_PER_FILE) for values, count in row_counts.items()}
-        large = [
-            dict(zip(self.partitioned_by, values), _files=count)
-            for values, count in needed.items()
-            if count > files
-        ]
+        row_counts = row_counts or {}
         tasks = max(
             files,
             self.spark.sparkContext.defaultParallelism,
             math.ceil(sum(row_counts.values()) / ROWS_PER_FILE),
         )
-        sized, file_count = rows, F.lit(files)
-        if large:
-            schema = extended(rows.select(*self.partitioned_by).schema, _files=BIGINT)
-            exceptions = F.broadcast(literal_rows(self.spark, large, schema))
-            sized = rows.join(exceptions, list(self.partitioned_by), "left")
-            file_count = F.coalesce("_files", file_count)
-        file_no = F.pmod(F.xxhash64(spread_by), file_count)
+        # A partition's files go to consecutive tasks, which keeps any two from merging.
+        file_no = F.pmod(F.xxhash64(spread_by), F.col("_files"))
         task = F.pmod(F.hash(*self.partitioned_by) + file_no, F.lit(tasks)).cast("int")
-        self._write(sized.repartitionById(tasks, task), "overwrite")
+        dealt = self._with_file_count(rows, files, row_counts).repartitionById(tasks, task)
+        self._write(dealt, "overwrite")
 
     def folder(self, value: object) -> str:
         """The path for a date or number in the first partition column."""
@@ -121,9 +108,24 @@ class PartitionedStore:
         assigned = rows.select(*self.schema.names, writer)
         return assigned.hint("rebalance", *self.partitioned_by, "_writer")
 
-    def _write(self, rows: DataFrame, mode: str, scope: str = "dynamic") -> None:
+    def _with_file_count(
+        self, rows: DataFrame, files: int, row_counts: Mapping[tuple, int]
+    ) -> DataFrame:
+        large = [
+            dict(zip(self.partitioned_by, values), _files=math.ceil(count / ROWS_PER_FILE))
+            for values, count in row_counts.items()
+            if count > files * ROWS_PER_FILE
+        ]
+        if not large:
+            return rows.withColumn("_files", F.lit(files))
+        # This has at most one row per `ROWS_PER_FILE` rows, and came from the caller's memory.
+        schema = extended(rows.select(*self.partitioned_by).schema, _files=BIGINT)
+        exceptions = F.broadcast(literal_rows(self.spark, large, schema))
+        return rows.join(exceptions, list(self.partitioned_by), "left").fillna({"_files": files})
+
+    def _write(self, rows: DataFrame, mode: str) -> None:
         writer = rows.select(*self.schema.names).write.partitionBy(*self.partitioned_by)
-        writer.mode(mode).option("partitionOverwriteMode", scope).parquet(self.path)
+        writer.mode(mode).option("partitionOverwriteMode", "dynamic").parquet(self.path)
 
     def _scan(self, source: str, schema: T.StructType, folders: Sequence[str] | None) -> DataFrame:
         wanted = [self.path] if folders is None else folders

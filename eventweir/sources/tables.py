@@ -1,6 +1,7 @@
 """The input tables: one Parquet file or folder per table, named ``<table>.parquet``."""
 
 from collections.abc import Iterable, Mapping
+from functools import reduce
 from typing import Any
 
 import pyarrow as pa
@@ -43,8 +44,8 @@ def load(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
 
 
 def saved(rows: DataFrame, path: str) -> DataFrame:
-    """Make `rows` the Parquet table at `path`, and return them as read back."""
-    rows.write.mode("overwrite").parquet(path)
+    """Write `rows` as Parquet to `path`, which must be new, and return them as read back."""
+    rows.write.parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
@@ -56,6 +57,14 @@ def literal_rows(
     return spark.createDataFrame(table, schema) if table.num_rows else no_rows(spark, schema)
 
 
+def stacked(parts: Iterable[DataFrame]) -> DataFrame:
+    """The rows of all parts; a column is null in those of a part that lacks it.
+
+    Grouping the result brings figures about one key together in a single shuffle, without joins.
+    """
+    return reduce(lambda rows, part: rows.unionByName(part, allowMissingColumns=True), parts)
+
+
 def no_rows(spark: SparkSession, schema: T.StructType) -> DataFrame:
     """An empty relation, which the optimiser removes from joins and unions."""
     columns = [f"CAST(NULL AS {field.dataType.simpleString()}) `{field.name}`" for field in schema]

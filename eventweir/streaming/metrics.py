@@ -58,14 +58,18 @@ class DailyMetrics(StreamJob):
         new = self._copies.read([batch_id])
         self._files.write(batch_id, new.select("raw_file").distinct())
         old = earlier_rows_of_files(self._copies, self._files, batch_id)
-        votes = new.withColumn("vote", F.lit(1)) if old is None else self._contest(new, old, batch_id)
+        if old is None:
+            votes = new.withColumn("vote", F.lit(1))
+        else:
+            votes = self._contest(new, old, batch_id)
         changes = votes.groupBy(parse_date("dt").alias("dt"), "event_type").agg(
             F.sum("vote").alias("change")
         )
         self._counts.upsert(
             join_with_nulls(changes, self._counts.read(), METRIC_KEY)
             .where(~F.col("batch_id").eqNullSafe(batch_id))
-            .withColumns({"cnt": F.zeroifnull("cnt") + F.col("change"), "batch_id": F.lit(batch_id)})
+            .withColumn("cnt", F.zeroifnull("cnt") + F.col("change"))
+            .withColumn("batch_id", F.lit(batch_id))
         )
         self._counts.compact()
 

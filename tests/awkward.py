@@ -49,7 +49,7 @@ DATES = [
     *["1969-12-31", "2024-02-29", "2025-02-29", "2025-5-1", "2025-05-01T00", "", None],
 ]
 FIELD_VALUES = {
-    "event_id": [*[f"e{number}" for number in range(150)], *["hot"] * 60, "E1", "e1 ", "", "", None],
+    "event_id": [*[f"e{n}" for n in range(150)], *["hot"] * 60, "E1", "e1 ", "", "", None],
     "ts": TIMES,
     "dt": DATES,
     "user_id": [*range(1, 25), *[7] * 12, 2**53 + 1, 2**53, -(2**63), None],
@@ -125,7 +125,8 @@ def _books(dice: random.Random) -> dict[str, list]:
         finished = pick([None, *[started + timedelta(hours=h) for h in (-1, 0, 0.001, 1, 1, 2)]])
         status = pick(["SUCCESS"] * 4 + ["FAILED", "FAILED", "RUNNING", "success"])
         raw_path = pick(["data/raw/a.jsonl", "data/raw/b", "A.jsonl", "data/raw/", None])
-        return run_id, pick(FEEDS), started, finished, status, raw_path, pick(folders), pick(DETAILS)
+        feed, folder, notes = pick(FEEDS), pick(folders), pick(DETAILS)
+        return run_id, feed, started, finished, status, raw_path, folder, notes
 
     def stats_row(run_id: str) -> tuple:
         volume = pick([*[100] * 20, *range(90, 110), 0, -5, 700, 9_000, 10**10])

@@ -3,7 +3,10 @@ import os
 import pytest
 from pyspark.sql import SparkSession
 
-from tests.support import configured
+from tests.support import AS_IF_LARGE, configured
+
+# Thousands of tiny jobs never repay the JVM's optimising compiler.
+QUICK_COMPILER = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m"
 
 
 @pytest.fixture(scope="session")
@@ -14,6 +17,8 @@ def spark():
         .config("spark.sql.shuffle.partitions", "8")
         .config("spark.sql.session.timeZone", "Pacific/Chatham")
         .config("spark.driver.memory", "4g")
+        .config("spark.driver.extraJavaOptions", QUICK_COMPILER)
+        .config("spark.python.sql.dataFrameDebugging.enabled", "false")
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
         .getOrCreate()
@@ -29,10 +34,5 @@ def data_root():
 
 @pytest.fixture
 def as_if_large(spark):
-    """Take the paths meant for large inputs: no broadcasts, and no merging of small partitions."""
-    settings = {
-        "spark.sql.autoBroadcastJoinThreshold": "-1",
-        "spark.sql.adaptive.coalescePartitions.enabled": "false",
-    }
-    with configured(spark, settings):
+    with configured(spark, AS_IF_LARGE):
         yield

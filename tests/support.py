@@ -16,6 +16,12 @@ from eventweir.sources.tables import TABLE_SCHEMAS, literal_rows
 
 MAY_1 = date(2025, 5, 1)
 
+# Takes the paths meant for large inputs: no broadcasts, and no merging of small partitions.
+AS_IF_LARGE = {
+    "spark.sql.autoBroadcastJoinThreshold": "-1",
+    "spark.sql.adaptive.coalescePartitions.enabled": "false",
+}
+
 ARROW_SCHEMAS = {name: to_arrow_schema(schema) for name, schema in TABLE_SCHEMAS.items()} | {
     "events": pa.schema({"event_id": pa.int64(), "user_id": pa.int64(), "event_type": pa.string()}),
     "lineitem": pa.schema({"l_orderkey": pa.int64(), "l_linenumber": pa.int32()}),

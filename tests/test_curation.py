@@ -1,10 +1,12 @@
+import pytest
+from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
 from eventweir.operators import curation
 from eventweir.operators.metrics import daily_counts, daily_counts_of_raw
 from eventweir.plans import curation as plans
 from tests.awkward import awkward_tables
-from tests.support import MAY_1, event, events, rows, write_tables
+from tests.support import MAY_1, event, events, files_below, rows, write_tables
 
 
 def test_the_survivor_arrived_first_by_instant_not_by_text(spark):
@@ -65,9 +67,17 @@ def test_merging_again_changes_nothing(spark, data_root, tmp_path):
 
 
 def test_clean_and_quarantined_rows_make_up_the_input(spark, data_root, tmp_path):
-    plans.quarantine_failing_rows(spark, f"{data_root}/sf0.001", str(tmp_path))
+    plans.quarantine_failing_rows(spark, f"{data_root}/sf0.001", f"{tmp_path}/rows")
     raw = spark.read.parquet(f"{data_root}/sf0.001/raw_events.parquet")
-    clean = spark.read.parquet(f"{tmp_path}/verdict=clean")
-    quarantined = spark.read.parquet(f"{tmp_path}/verdict=quarantine")
+    clean = spark.read.parquet(f"{tmp_path}/rows/verdict=clean")
+    quarantined = spark.read.parquet(f"{tmp_path}/rows/verdict=quarantine")
     assert rows(clean.union(quarantined), *raw.columns) == rows(raw)
     assert clean.where(F.col("failed_checks") != "").isEmpty()
+
+
+def test_a_report_refuses_an_output_folder_that_is_in_use(spark, data_root, tmp_path):
+    (tmp_path / "precious").touch()
+    before = files_below(tmp_path)
+    with pytest.raises(AnalysisException, match="PATH_ALREADY_EXISTS"):
+        plans.dropped_rows(spark, f"{data_root}/sf0.001", str(tmp_path))
+    assert files_below(tmp_path) == before

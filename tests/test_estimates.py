@@ -93,14 +93,15 @@ def test_the_filter_misses_no_old_id_and_is_small(spark, data_dir, tmp_path):
         f"""SELECT event_id, bool_or(NOT pending) FROM (SELECT *, {sql.PENDING} AS pending
         FROM raw_events) WHERE event_id IS NOT NULL GROUP BY ALL HAVING bool_or(pending)""",
     )
-    answers = rows(estimates.approx_seen_before(spark, data_dir, str(tmp_path)))
+    answers = rows(estimates.approx_seen_before(spark, data_dir, f"{tmp_path}/filter"))
     assert [event_id for event_id, _ in answers] == [event_id for event_id, _ in truth]
     outcomes = Counter((seen, maybe) for (_, seen), (_, maybe) in zip(truth, answers))
     assert outcomes[True, True] > 0 and outcomes[True, False] == 0
     assert outcomes[False, True] <= 0.005 * outcomes[False, False] + 2
 
     [(old_rows,)] = exact(data_dir, f"SELECT count(*) FROM raw_events WHERE NOT ({sql.PENDING})")
-    assert sum(path.stat().st_size for path in tmp_path.glob("*.parquet")) < 3 * old_rows + 10_000
+    stored_bytes = sum(path.stat().st_size for path in tmp_path.glob("filter/*.parquet"))
+    assert 0 < stored_bytes < 3 * old_rows + 10_000
 
 
 def test_the_sample_has_the_right_size_weights_and_mix(spark, data_dir):
@@ -116,7 +117,8 @@ def test_the_sample_has_the_right_size_weights_and_mix(spark, data_dir):
     for row in raw:
         expected[row[raw_file]] += min(1, 100 / sizes[row[-1]])
     drawn = Counter(row[raw_file] for row in sample)
-    assert all(abs(drawn[name] - mean) <= 5 * math.sqrt(mean) + 5 for name, mean in expected.items())
+    for name, mean in expected.items():
+        assert abs(drawn[name] - mean) <= 5 * math.sqrt(mean) + 5
 
 
 def test_the_sample_depends_on_the_seed_and_not_on_the_partitioning(spark):

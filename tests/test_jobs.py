@@ -1,5 +1,6 @@
 """The batch jobs over a landing folder of plain files."""
 
+import gzip
 import os
 from pathlib import Path
 
@@ -9,7 +10,7 @@ from eventweir.cli import EXIT_REFUSED, main
 from eventweir.jobs import runs, transform
 from eventweir.jobs.metrics_upsert import MetricsUpsert
 from eventweir.jobs.project import Project
-from eventweir.jobs.runs import Outcome, landing_listing
+from eventweir.jobs.runs import Outcome, Supervision, landing_listing
 from eventweir.jobs.transform import Run, Settings
 from eventweir.operators.quality import DROP_RATE_CHECK
 from eventweir.sources.relational import Database
@@ -140,7 +141,9 @@ def test_a_backlog_longer_than_a_batch_is_done_in_full_and_once(project, monkeyp
     assert files_below(project.root) == before
 
 
-def test_a_restart_ends_like_an_undisturbed_run_wherever_the_stop_fell(spark, tmp_path, monkeypatch):
+def test_a_restart_ends_like_an_undisturbed_run_wherever_the_stop_fell(
+    spark, tmp_path, monkeypatch
+):
     calm, stopped = (Project(spark, str(tmp_path / name)) for name in ("calm", "stopped"))
     for project in (calm, stopped):
         land(project, "in", line("a"), line("a"), line("b"))
@@ -176,6 +179,25 @@ def test_refused_runs_do_not_affect_the_others(project):
         assert rows(store.read(), "raw_file") == [("good",)]
 
 
+def test_unreadable_files_do_not_block_the_backlog(project):
+    land(project, "good", line("a"))
+    # Made up for the test: archives that were cut off in transit.
+    cut_off = gzip.compress(line("b").encode())[:-20]
+    for name in ("cut off 100%.jsonl.gz", "parts/0.json.gz"):
+        land(project, name)
+        Path(project.landing.path, name).write_bytes(cut_off)
+
+    listing = landing_listing(project)
+    outcome = runs.run_pending(project, listing, supervision=Supervision(retries=0))
+    assert outcome == Outcome(published=1, refused=2)
+    assert rows(project.audit.read(), "raw_path", "status") == [
+        ("data/raw/cut off 100%.jsonl.gz", "FAILED"),
+        ("data/raw/good", "SUCCESS"),
+        ("data/raw/parts", "FAILED"),
+    ]
+    assert rows(project.manifest.read(), "raw_file") == [("good",)]
+
+
 def test_a_backfill_replaces_its_dates_even_with_nothing_and_leaves_the_rest(project):
     for day in (1, 2, 3):
         land(project, f"old_2025-05-0{day}", line(f"old {day}"), at=1)

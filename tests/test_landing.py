@@ -17,6 +17,7 @@ LINES = [
     ('{"event_id": "a", "user_id": 9007199254740993}', [("a", 2**53 + 1)], None),
     ('\t{"user_id": null, "new": {"k": 1, "k": 2}, "event_id": "\\u00e4"} ', [("ä", None)], None),
     ('{"event_id": 7}', [("7", None)], None),
+    ('{"event_id":\r"one line"}', [("one line", None)], None),
     ('[{"event_id": "b"}, {"event_id": "c"}]', [("b", None), ("c", None)], None),
     ("", [], None),
     ("   ", [], None),
@@ -78,6 +79,17 @@ def test_drift_tells_number_kinds_apart_by_how_they_are_written(spark):
     ]
 
 
+def test_drift_leaves_out_lines_whose_defect_lies_inside_a_value(spark):
+    unsound = ['{"a": "\\q"}', '{"a": "\\u12"}', '{"a": "tab\t"}', '{"a": 012}', '{"a": -}']
+    lines = archived(spark, [*unsound, '{"b": "\\u00e4\\/", "c": -120, "d": 0}'])
+    drift = schema_drift(lines, no_rows(spark, LANDING_LISTING))
+    assert rows(drift, "field_name", "json_type") == [
+        ("b", "string"),
+        ("c", "integer"),
+        ("d", "integer"),
+    ]
+
+
 def test_very_long_lines_are_read_whole(spark, landing):
     text = 'a "quoted"\nword ' * 100_000
     lines = archived(spark, [line("long", subreddit=text)])

@@ -4,7 +4,6 @@ from fractions import Fraction
 
 import numpy as np
 import pytest
-from pyspark.sql import functions as F
 
 from eventweir.models.anomaly import rank_pending_files
 from eventweir.models.baseline import clip_outliers

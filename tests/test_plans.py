@@ -1,48 +1,52 @@
 """Every plan against the SQL that states its result, on ordinary, awkward and empty tables."""
 
+from concurrent.futures import ThreadPoolExecutor
+from pathlib import Path
+
 import pytest
 
 from eventweir.plans.catalog import all_plans
 from tests.awkward import awkward_tables
 from tests.definitions import DEFINITIONS, OPEN_COLUMNS
-from tests.support import assert_matches_sql, rows, write_tables
-
-defined_plans = pytest.mark.parametrize("plan", DEFINITIONS, ids=lambda plan: plan.__name__)
-OPEN_PLANS = [plan for plan in all_plans().values() if plan not in DEFINITIONS]
-
-
-@pytest.fixture(scope="module")
-def awkward_dir(tmp_path_factory):
-    return write_tables(tmp_path_factory.mktemp("awkward"), **awkward_tables(seed=1))
-
+from tests.support import AS_IF_LARGE, assert_matches_sql, configured, rows, write_tables
 
-@pytest.fixture(scope="module")
-def empty_dir(tmp_path_factory):
-    return write_tables(tmp_path_factory.mktemp("empty"))
+PLANS = all_plans()
 
+# On tables this small a plan mostly waits for Spark's scheduler, so several run at once.
+PLANS_AT_ONCE = 6
 
-def assert_as_defined(spark, plan, data_dir):
-    result = plan(spark, data_dir).drop(*OPEN_COLUMNS.get(plan, ()))
-    assert_matches_sql(result, data_dir, DEFINITIONS[plan])
 
+def compare(spark, plan, data_dir, has_input):
+    result = plan(spark, data_dir)
+    if plan in DEFINITIONS:
+        assert_matches_sql(result.drop(*OPEN_COLUMNS.get(plan, ())), data_dir, DEFINITIONS[plan])
+    else:
+        assert bool(rows(result)) == has_input
 
-@defined_plans
-def test_on_ordinary_tables(spark, data_root, plan):
-    assert_as_defined(spark, plan, f"{data_root}/sf0.01")
 
+@pytest.fixture(scope="module", params=["ordinary", "awkward", "empty"])
+def comparisons(request, spark, data_root, tmp_path_factory):
+    """The finished comparison of each plan that was selected for these tables."""
+    tables, data_dir = request.param, f"{data_root}/sf0.01"
+    if tables != "ordinary":
+        content = awkward_tables(seed=1) if tables == "awkward" else {}
+        data_dir = write_tables(tmp_path_factory.mktemp(tables), **content)
 
-@defined_plans
-@pytest.mark.usefixtures("as_if_large")
-def test_on_awkward_tables(spark, awkward_dir, plan):
-    assert_as_defined(spark, plan, awkward_dir)
+    cases = [item.callspec.params for item in request.session.items if hasattr(item, "callspec")]
+    selected = [case["name"] for case in cases if case.get("comparisons") == tables]
+    settings = AS_IF_LARGE if tables == "awkward" else {}
+    with configured(spark, settings), ThreadPoolExecutor(PLANS_AT_ONCE) as pool:
+        return {
+            name: pool.submit(compare, spark, PLANS[name], data_dir, has_input=tables != "empty")
+            for name in selected
+        }
 
 
-@defined_plans
-def test_on_empty_tables(spark, empty_dir, plan):
-    assert_as_defined(spark, plan, empty_dir)
+@pytest.mark.parametrize("name", PLANS)
+def test_plan(comparisons, name):
+    comparisons[name].result()
 
 
-@pytest.mark.parametrize("plan", OPEN_PLANS, ids=lambda plan: plan.__name__)
-def test_plans_without_sql_cope_with_awkward_and_empty_tables(spark, awkward_dir, empty_dir, plan):
-    assert rows(plan(spark, awkward_dir))
-    assert not rows(plan(spark, empty_dir))
+def test_the_guide_names_every_plan():
+    guide = (Path(__file__).parent.parent / "docs" / "plans.md").read_text()
+    assert [name for name in PLANS if f"`{name}`" not in guide] == []

@@ -119,7 +119,7 @@ def test_folders_get_the_files_asked_for_and_large_ones_more(spark, tmp_path, mo
     monkeypatch.setattr(partitioned, "ROWS_PER_FILE", 100)
     store = PartitionedStore(spark, str(tmp_path), struct(id=BIGINT, part=BIGINT), ("part",))
     numbers = spark.range(1_400).withColumn("part", F.least(F.floor(F.col("id") / 200), F.lit(2)))
-    store.replace_as_files(numbers, "id", {(0,): 200, (1,): 200, (2,): 1_000}, files=3)
+    store.replace(numbers, "id", files=3, row_counts={(0,): 200, (1,): 200, (2,): 1_000})
 
     assert rows(store.read()) == rows(numbers)
     assert rows(store.files().groupBy("part").count()) == [(0, 3), (1, 3), (2, 10)]

@@ -6,7 +6,6 @@ from pathlib import Path
 
 import pyarrow as pa
 import pyarrow.parquet as pq
-import pytest
 
 from eventweir.cli import main
 from eventweir.plans import streams
@@ -156,9 +155,12 @@ def test_late_rows_fuse_and_extend_visits(spark, tmp_path):
         """Minute 0 is the midnight at which a new week begins."""
         return event(event_id, ts=stamp(days=4, minutes=minutes))
 
+    def minute(time):
+        return (time - plain(days=4)) / timedelta(minutes=1)
+
     def visits(result):
         return [
-            tuple((time - plain(days=4)) / timedelta(minutes=1) for time in (first, last)) + (count,)
+            (minute(first), minute(last), count)
             for first, last, count in rows(result, "first_ts", "last_ts", "event_count")
         ]
 
