@@ -4,6 +4,7 @@ The master, the shared folder and all other Spark settings come from Spark's own
 """
 
 import argparse
+import inspect
 import os
 import sys
 from collections.abc import Sequence
@@ -96,7 +97,8 @@ def _compact(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def _plan(spark: SparkSession, args: argparse.Namespace) -> None:
     """Run a ready-made plan over a folder of Parquet tables."""
-    result = all_plans()[args.name](spark, args.data_dir)
+    options = {"output": args.output} if args.output else {}
+    result = args.plan(spark, args.data_dir, **options)
     if args.save:
         result.write.parquet(args.save)
     else:
@@ -176,14 +178,22 @@ def _parser() -> argparse.ArgumentParser:
     stream.add_argument("--files-per-batch", type=int)
     command("inspect", _inspect, project)
     command("compact", _compact, project)
-    plan = command("plan", _plan)
-    names = sorted(all_plans())
-    plan.add_argument("name", choices=names, metavar="name", help=", ".join(names))
-    plan.add_argument("data_dir", help="the folder of the Parquet tables")
-    plan.add_argument("--save", metavar="FOLDER", help="write the result to this new folder")
-    plan.add_argument("--show", type=int, default=20, metavar="ROWS")
+    _add_plans(command("plan", _plan))
     return parser
 
 
+def _add_plans(parser: argparse.ArgumentParser) -> None:
+    names = parser.add_subparsers(metavar="NAME", required=True)
+    for name, plan in sorted(all_plans().items()):
+        description = inspect.getdoc(plan)
+        sub = names.add_parser(name, help=description.splitlines()[0], description=description)
+        sub.set_defaults(plan=plan, output=None)
+        sub.add_argument("data_dir", help="the folder of the Parquet tables")
+        sub.add_argument("--save", metavar="FOLDER", help="write the result to this new folder")
+        sub.add_argument("--show", type=int, default=20, metavar="ROWS")
+        if "output" in inspect.signature(plan).parameters:
+            sub.add_argument("--output", metavar="FOLDER", help="where to keep what it stores")
+
+
 if __name__ == "__main__":
     sys.exit(main())

@@ -13,6 +13,7 @@ from eventweir.functions.columns import outside, rows_of
 from eventweir.functions.times import parse_date, parse_instant, seconds_between
 from eventweir.operators.profiling import value_counts
 from eventweir.operators.ranking import running
+from eventweir.operators.sketches import distinct_estimate
 from eventweir.operators.skew import join_with_nulls
 from eventweir.schemas import EVENT_TYPES
 from eventweir.scratch import checkpointed
@@ -20,6 +21,7 @@ from eventweir.scratch import checkpointed
 MIX_FIELDS = ("event_type", "device", "country")
 UNUSUAL_ABOVE = 4.0
 
+_ID_SKETCH_BITS = 16
 _QUARTILE_RANGE_IN_DEVIATIONS = 1.349
 # The least spreads assumed, so that a history of identical files does not make trifles alarming.
 _MIN_SHARE_SPREAD = 0.01
@@ -97,7 +99,7 @@ def _measurements(raw: DataFrame) -> DataFrame:
         "unreadable_time_share": F.isnull("lag"),
         "other_date_share": ~parse_date("dt").eqNullSafe(F.col("run_dt")),
     }
-    distinct_ids = F.hll_sketch_estimate(F.hll_sketch_agg("event_id", 16))
+    distinct_ids = distinct_estimate(F.hll_sketch_agg("event_id", _ID_SKETCH_BITS))
     repeats = F.greatest(F.count("event_id") - distinct_ids, F.lit(0))
     return (
         raw.withColumn("lag", lag)

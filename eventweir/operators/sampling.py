@@ -51,5 +51,6 @@ def _finish_of_nth_copy() -> Column:
 
 def _wait(step: Column) -> Column:
     """While k copies are still waiting, the next finishes after an exponential time of rate k."""
-    uniform = (F.shiftrightunsigned(F.xxhash64("_content", step), 11) + 1) / 2.0**53
+    random_bits = F.xxhash64("_content", step.cast("bigint"))
+    uniform = (F.shiftrightunsigned(random_bits, 11) + 1) / 2.0**53
     return -F.log(uniform) / (F.col("_copies") - step + 1)

@@ -1,12 +1,13 @@
 """Estimates from summaries of fixed size, which tasks build locally and merge.
 
-None of these shuffles the events themselves.
+None of these shuffles the events themselves. A group's summaries are merged in two steps, so that
+even for a date that most input tasks saw, no task has to merge them all.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from eventweir.functions.columns import rows_of
+from eventweir.functions.columns import rows_of, salt
 from eventweir.functions.times import micros_between, month_start, parse_instant, week_start
 from eventweir.operators.engagement import dated_events
 from eventweir.operators.quality import MAX_DROP_PCT, drop_pct
@@ -19,11 +20,27 @@ _ID_SKETCH_BITS = 17
 # A KLL sketch of this size is within 0.15 % of the true rank 99 times in 100.
 _QUANTILE_SKETCH_SIZE = 2048
 
+_MERGERS = 64
+_MAX_FREQUENT_ITEM_SUMMARIES = 10_000
+
+
+def distinct_estimate(sketch: Column | str) -> Column:
+    """What a HyperLogLog estimates, in a way that depends only on the set of values it saw.
+
+    Until it has been merged, a sketch uses an estimator that depends on their order too.
+    """
+    return F.hll_sketch_estimate(F.hll_union(sketch, sketch))
+
 
 def daily_user_sketches(raw: DataFrame) -> DataFrame:
     """One `sketch` of about 16 KB per day, of the users that were active on it."""
-    sketch = F.hll_sketch_agg("user_id", _USER_SKETCH_BITS)
-    return dated_events(raw).groupBy("dt").agg(sketch.alias("sketch"))
+    return (
+        dated_events(raw)
+        .groupBy("dt", salt(_MERGERS))
+        .agg(F.hll_sketch_agg("user_id", _USER_SKETCH_BITS).alias("sketch"))
+        .groupBy("dt")
+        .agg(F.hll_union_agg("sketch").alias("sketch"))
+    )
 
 
 def active_users_by_period(daily_sketches: DataFrame) -> DataFrame:
@@ -33,7 +50,7 @@ def active_users_by_period(daily_sketches: DataFrame) -> DataFrame:
     return (
         daily_sketches.select("sketch", periods)
         .groupBy("grain", "period_start")
-        .agg(F.hll_sketch_estimate(F.hll_union_agg("sketch")).alias("approx_users"))
+        .agg(distinct_estimate(F.hll_union_agg("sketch")).alias("approx_users"))
     )
 
 
@@ -41,13 +58,19 @@ def estimated_drop_rate(raw: DataFrame, max_pct: float = MAX_DROP_PCT) -> DataFr
     """Per run date, the share of rows that curation would drop, and whether that is `suspect`."""
     # Ids are hashed first because the sketch would ignore an empty one.
     hashed_id = F.when(F.isnotnull("event_id"), F.xxhash64("event_id"))
-    estimate = F.hll_sketch_estimate(F.hll_sketch_agg(hashed_id, _ID_SKETCH_BITS))
+    estimate = distinct_estimate(F.hll_union_agg("sketch"))
     return (
-        raw.groupBy("run_dt")
+        raw.groupBy("run_dt", salt(_MERGERS))
         .agg(
-            F.count("*").alias("input_rows"),
-            F.count_if(F.isnull("event_id")).alias("null_ids"),
-            F.least(estimate, F.count("event_id")).alias("approx_ids"),
+            F.count("*").alias("rows"),
+            F.count("event_id").alias("ids"),
+            F.hll_sketch_agg(hashed_id, _ID_SKETCH_BITS).alias("sketch"),
+        )
+        .groupBy("run_dt")
+        .agg(
+            F.sum("rows").alias("input_rows"),
+            (F.sum("rows") - F.sum("ids")).alias("null_ids"),
+            F.least(estimate, F.sum("ids")).alias("approx_ids"),
         )
         .withColumn("approx_drop_pct", drop_pct(F.col("input_rows"), F.col("approx_ids")))
         .withColumn("suspect", F.col("approx_drop_pct") > max_pct)
@@ -66,12 +89,17 @@ def ingest_lag_percentiles(raw: DataFrame, percents: tuple[int, ...] = (50, 95,
     ]
     return (
         raw.select("run_dt", "device", lag.alias("lag"))
-        .groupBy("run_dt", "device")
+        .groupBy("run_dt", "device", salt(_MERGERS))
         .agg(
-            F.count("lag").alias("row_count"),
+            F.count("lag").alias("rows"),
             F.kll_sketch_agg_bigint("lag", _QUANTILE_SKETCH_SIZE).alias("sketch"),
         )
-        .where(F.col("row_count") > 0)
+        .where(F.col("rows") > 0)
+        .groupBy("run_dt", "device")
+        .agg(
+            F.sum("rows").alias("row_count"),
+            F.kll_merge_agg_bigint("sketch", _QUANTILE_SKETCH_SIZE).alias("sketch"),
+        )
         .select("run_dt", "device", "row_count", *percentiles)
     )
 
@@ -83,9 +111,9 @@ def heavy_hitters(rows: DataFrame, column: str, one_in: int = 1000) -> DataFrame
     values. A second scan counts the candidates, and everything else as one.
     """
     values = rows.select(column).where(F.isnotnull(column))
-    # One task merges the summaries, so there is one per core rather than one per input split.
+    # Spark merges these summaries in one task, so their number is bounded instead.
     candidates = (
-        values.coalesce(rows.sparkSession.sparkContext.defaultParallelism)
+        values.coalesce(_MAX_FREQUENT_ITEM_SUMMARIES)
         .freqItems([column], support=1 / (2 * one_in))
         .select(F.explode(f"{column}_freqItems").alias("_candidate"))
     )

@@ -29,7 +29,11 @@ _CONSTRAINED_TABLES = {
 
 
 def audit_upsert(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Apply the start and finish reports to the audit table, and return it."""
+    """Apply the start and finish reports to the audit table, and return it.
+
+    A start adds a RUNNING row for an unknown run, and the latest finish closes a known one. Reports
+    may be late or repeated, and applying them again changes nothing.
+    """
     messages = load(spark, data_dir, "run_messages")
     table = ParquetTable(spark, RUN_AUDIT, output or new_folder(spark, "audit"))
     table.start_from(load(spark, data_dir, "run_audit"))
@@ -105,7 +109,10 @@ TABLE_CONSTRAINTS_SQL = " UNION ALL ".join(
 def quality_results_latest_attempt(
     spark: SparkSession, data_dir: str, output: str | None = None
 ) -> DataFrame:
-    """Rewrite the check results with one row per run and check, and return them."""
+    """Rewrite the check results with one row per run and check, and return them.
+
+    The latest attempt counts. `flipped` marks the checks whose attempts disagreed.
+    """
     table = ParquetTable(spark, _LATEST_RESULTS, output or new_folder(spark, "check-results"))
     table.replace(check_history.latest_attempts(load(spark, data_dir, "quality_results")))
     return table.read()

@@ -21,7 +21,11 @@ def curated_events(
     output: str | None = None,
     files_per_folder: int = DEFAULT_FILES_PER_FOLDER,
 ) -> DataFrame:
-    """Curate the raw events into one folder per run date, replacing those, and return the store."""
+    """Curate the raw events into one folder per run date, replacing those, and return the store.
+
+    The store has one typed row per file and id. An event keeps its own `dt`, whichever run date's
+    folder it lies in.
+    """
     raw = load(spark, data_dir, "raw_events")
     path = output or new_folder(spark, "curated")
     store = PartitionedStore(spark, path, TYPED_EVENT, ("run_dt",))
@@ -42,7 +46,11 @@ SELECT raw_file, run_dt, {sql.FIELDS}, event_ts, ingested_ts FROM {sql.CURATED}
 def compact_by_event_date(
     spark: SparkSession, data_dir: str, output: str | None = None
 ) -> DataFrame:
-    """Keep one row per id over all files, and store it under the event's own date."""
+    """Keep one row per id over all files, and store it under the event's own date.
+
+    Late and redelivered events so end up once, in their day. Those without a readable date get a
+    folder of their own.
+    """
     schema = extended(TYPED_EVENT, copies=BIGINT, file_count=BIGINT)
     store = PartitionedStore(spark, output or new_folder(spark, "compacted"), schema, ("dt",))
     store.create(curation.compact(load(spark, data_dir, "raw_events")))
@@ -86,7 +94,11 @@ QUALIFY row_number() OVER (PARTITION BY event_id ORDER BY inserted) = 1
 
 
 def dropped_rows(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Store the rows that curation removes, with the reason, by run date."""
+    """Store the rows that curation removes, with the reason, by run date.
+
+    The `reason` is null_event_id or duplicate. With the curated rows they add up to the input, so
+    they account for a file's drop rate.
+    """
     dropped = curation.dropped(load(spark, data_dir, "raw_events"))
     path = output or new_folder(spark, "dropped")
     store = PartitionedStore(spark, path, dropped.schema, ("run_dt",), writers=16)
@@ -102,7 +114,11 @@ FROM {sql.numbered("raw_events")} WHERE event_id IS NULL OR copy_no > 1
 
 
 def duplicate_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Tell harmless repeats of an id from copies that disagree."""
+    """Tell harmless repeats of an id from copies that disagree.
+
+    There is one row per repeated id. Only for the `kind` conflict does it matter which copy
+    survives, and `differing_fields` then says in what.
+    """
     return curation.duplicate_conflicts(load(spark, data_dir, "raw_events"))
 
 
@@ -137,7 +153,11 @@ GROUP BY horizon_hours
 def quarantine_failing_rows(
     spark: SparkSession, data_dir: str, output: str | None = None
 ) -> DataFrame:
-    """Write each row to ``verdict=clean`` or ``verdict=quarantine``, and return the latter."""
+    """Write each row to ``verdict=clean`` or ``verdict=quarantine``, and return the latter.
+
+    `failed_checks` lists what is wrong with a row. Unlike curation, this keeps no copy of an id
+    that repeats within its file.
+    """
     flagged = EVENT_SUITE.flag(load(spark, data_dir, "raw_events"), by=["raw_file"])
     verdict = F.when(F.col("failed_checks") == "", "clean").otherwise("quarantine")
     routed = flagged.withColumn("verdict", verdict)

@@ -29,7 +29,13 @@ from eventweir.sources.tables import load
 def transform_events_job(
     spark: SparkSession, data_dir: str, output: str | None = None
 ) -> DataFrame:
-    """Transform every landed file, and return each run's statistics."""
+    """Transform every landed file, and return each run's statistics.
+
+    Each file becomes curated events and daily counts under its run date, five check results, a
+    statistics row and, last, a manifest row. The counts of the batch replace the daily_metrics
+    table. Failed checks are only recorded. `runs.transform_file` does the same for a single file,
+    given a root folder, run id, file name and run date.
+    """
     project, listing = _project(spark, data_dir, output)
     _land(project, data_dir, listing)
     for batch in batches(listing):
@@ -59,7 +65,11 @@ LEFT JOIN (SELECT raw_file, count(DISTINCT (dt, event_type)) AS metrics_rows
 def daily_run_newest_file(
     spark: SparkSession, data_dir: str, output: str | None = None
 ) -> DataFrame:
-    """Transform the newest file unless it was processed before, and return its metrics."""
+    """Transform the newest file unless it was processed before, and return its metrics.
+
+    The run is audited, is retried twice if it fails, and replaces whatever its run date held. If
+    the manifest has the newest file, no older one is tried and there are no rows.
+    """
     project, listing = _project(spark, data_dir, output)
     project.manifest.start_from(load(spark, data_dir, "processed_files"))
     due = unprocessed(runs.newest(listing), project.manifest.read())
@@ -78,7 +88,11 @@ GROUP BY ALL
 
 
 def incremental_run(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Transform the files that the manifest lacks, and say what became of each landed file."""
+    """Transform the files that the manifest lacks, and say what became of each landed file.
+
+    A skipped file keeps its manifest entry and has no counts. Files of one run date are stored side
+    by side, and starting again on the same `output` finds nothing to do.
+    """
     project, listing = _project(spark, data_dir, output)
     project.manifest.start_from(load(spark, data_dir, "processed_files"))
     pending = unprocessed(listing, project.manifest.read())
@@ -110,7 +124,11 @@ FROM {sql.RUN_TOTALS} run LEFT JOIN processed_files old USING (raw_file)
 
 
 def restart_after_stop(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """A recovery drill: stop just short of the manifest, start again, and count what is stored."""
+    """A recovery drill: stop just short of the manifest, start again, and count what is stored.
+
+    The second start knows only what the first one stored. It should leave each run with its events
+    once, five check results, one statistics row, one manifest row and the status SUCCESS.
+    """
     project, listing = _project(spark, data_dir, output)
     project.manifest.start_from(load(spark, data_dir, "processed_files"))
     pending = unprocessed(listing, project.manifest.read())
@@ -142,7 +160,11 @@ FROM {sql.RUN_TOTALS} WHERE {sql.PENDING}
 
 
 def backfill_run_dates(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Rebuild every run date from its newest file, and return the curated store."""
+    """Rebuild every run date from its newest file, and return the curated store.
+
+    The manifest is not consulted. A date whose newest file is empty ends up empty, and dates
+    without a file are left alone.
+    """
     project, listing = _project(spark, data_dir, output)
     _land(project, data_dir, listing)
     runs.backfill(project, listing)
@@ -159,7 +181,11 @@ WHERE raw_file IN (SELECT first(raw_file ORDER BY modified_at DESC, raw_file)
 
 
 def enforced_run(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Publish only the files whose drop rate passes, and return each run's outcome."""
+    """Publish only the files whose drop rate passes, and return each run's outcome.
+
+    A file that is empty or loses over five percent of its rows gets its check results and a FAILED
+    audit row, and nothing else. It so stays pending, to be delivered again.
+    """
     project, listing = _project(spark, data_dir, output)
     _land(project, data_dir, listing)
     for batch in batches(listing):
@@ -192,7 +218,10 @@ FROM {sql.check_rows(sql.RUN_TOTALS)} WHERE check_no = 5
 def record_quality_results(
     spark: SparkSession, data_dir: str, output: str | None = None
 ) -> DataFrame:
-    """Check each landed file without transforming it, and return the recorded results."""
+    """Check each landed file without transforming it, and return the recorded results.
+
+    There are five per run, also for an empty file. Checking a run again replaces them.
+    """
     project, listing = _project(spark, data_dir, output)
     _land(project, data_dir, listing)
     for batch in batches(listing):

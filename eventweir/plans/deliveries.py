@@ -32,7 +32,11 @@ FROM raw_events WHERE {sql.PENDING} GROUP BY raw_file
 def manifest_insert_if_absent(
     spark: SparkSession, data_dir: str, output: str | None = None, clock: datetime = DEFAULT_CLOCK
 ) -> DataFrame:
-    """Enter the files that runs reported as done into the manifest, and return it."""
+    """Enter the files that runs reported as done into the manifest, and return it.
+
+    A name that is there already keeps its row, so reports can be applied any number of times.
+    `inserted` marks the new rows.
+    """
     table = ParquetTable(spark, PROCESSED_FILES, output or new_folder(spark, "manifest"))
     table.start_from(load(spark, data_dir, "processed_files"))
     held = table.read().select("raw_file", F.lit(False).alias("inserted"))
@@ -53,7 +57,11 @@ QUALIFY row_number() OVER (PARTITION BY raw_file ORDER BY message_id) = 1
 
 
 def redelivered_file_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Pairs of files that share at least five event ids, which a manifest of names cannot see."""
+    """Pairs of files that share at least five event ids, which a manifest of names cannot see.
+
+    An `overlap` of 1 means that the smaller file holds nothing new, and `same_ids` that neither
+    does.
+    """
     return redelivery.overlapping_files(load(spark, data_dir, "raw_events"))
 
 
@@ -71,7 +79,11 @@ GROUP BY 1, 2 HAVING count(*) >= 5
 
 
 def redelivery_groups(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The groups of files that shared events tie together, and that must be reprocessed as one."""
+    """The groups of files that shared events tie together, and that must be reprocessed as one.
+
+    Every file has a row. A group is named after its first file, and a file that shares too little
+    with any other is a group of one.
+    """
     return redelivery.file_groups(load(spark, data_dir, "raw_events"))
 
 

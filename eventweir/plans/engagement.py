@@ -77,7 +77,10 @@ QUALIFY place <= 10
 
 
 def signup_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Users who go from a view to a click to a signup, by the day of their first view."""
+    """Users who go from a view to a click to a signup, by the day of their first view.
+
+    Each step must be strictly later than the one before, by however long.
+    """
     return engagement.signup_funnel(load(spark, data_dir, "raw_events"))
 
 
@@ -99,7 +102,10 @@ FROM viewers LEFT JOIN clickers USING (user_id) LEFT JOIN joiners USING (user_id
 
 
 def weekly_retention(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The share of each weekly cohort that is active again in later weeks."""
+    """The share of each weekly cohort that is active again in later weeks.
+
+    A user belongs to the week, named by its Monday, in which they were first seen.
+    """
     return engagement.weekly_retention(load(spark, data_dir, "raw_events"))
 
 

@@ -9,13 +9,21 @@ from eventweir.sources.tables import load, saved
 
 
 def approx_active_users(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Store a small sketch of each day's users, and estimate days, weeks and months from those."""
+    """Store a small sketch of each day's users, and estimate days, weeks and months from those.
+
+    Estimates are nearly exact up to a thousand users, and have a standard error below one percent
+    beyond that.
+    """
     daily = sketches.daily_user_sketches(load(spark, data_dir, "raw_events"))
     return sketches.active_users_by_period(saved(daily, output or new_folder(spark, "daily-users")))
 
 
 def approx_duplicate_check(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each run date's estimated drop rate, before paying for exact deduplication."""
+    """Each run date's estimated drop rate, before paying for exact deduplication.
+
+    A date is `suspect` if the estimate exceeds the limit of the drop-rate check. Only the number of
+    distinct ids is estimated.
+    """
     return sketches.estimated_drop_rate(load(spark, data_dir, "raw_events"))
 
 
@@ -30,7 +38,10 @@ def approx_heavy_users(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def approx_seen_before(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Store a Bloom filter of the processed files' ids, and screen the pending ids against it."""
+    """Store a Bloom filter of the processed files' ids, and screen the pending ids against it.
+
+    An id that is not `maybe_seen` is certainly new. Only the others need an exact comparison.
+    """
     processed, pending = split_by_manifest(
         load(spark, data_dir, "raw_events"), load(spark, data_dir, "processed_files")
     )
@@ -40,5 +51,8 @@ def approx_seen_before(spark: SparkSession, data_dir: str, output: str | None =
 
 
 def review_sample(spark: SparkSession, data_dir: str, size: int = 100, seed: int = 42) -> DataFrame:
-    """A repeatable random sample of each run date's raw rows, for inspection by hand."""
+    """A repeatable random sample of each run date's raw rows, for inspection by hand.
+
+    Each row's `weight` is the number of input rows that it stands for.
+    """
     return sampling.sample_per_group(load(spark, data_dir, "raw_events"), ["run_dt"], size, seed)

@@ -12,7 +12,10 @@ from eventweir.sources.tables import load
 
 
 def scan_events_jsonl(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Land all of raw_lines as JSON Lines files, and read them under the fixed schema."""
+    """Land all of raw_lines as JSON Lines files, and read them under the fixed schema.
+
+    Each row names its file. A damaged line becomes a row of nulls and so is still counted.
+    """
     landing = LandingFolder(spark, new_folder(spark, "landing"))
     landing.deliver(load(spark, data_dir, "raw_lines"))
     return landing.read()
@@ -24,7 +27,11 @@ SCANNED_EVENTS_SQL = f"SELECT * FROM {sql.SCANNED}"
 def quarantine_bad_lines(
     spark: SparkSession, data_dir: str, output: str | None = None
 ) -> DataFrame:
-    """Store the lines that the scan would turn into nulls, one folder per reason."""
+    """Store the lines that the scan would turn into nulls, one folder per reason.
+
+    Each comes whole, with its file and line number, so that its producer can be shown it. The
+    `reason` is malformed, not_object, missing_event_id or bad_user_id.
+    """
     defective = lines.defective_lines(load(spark, data_dir, "raw_lines"))
     path = output or new_folder(spark, "bad-lines")
     quarantine = PartitionedStore(spark, path, defective.schema, ("reason",), writers=16)
@@ -47,7 +54,11 @@ FROM {sql.PARSED_LINES} WHERE reason IS NOT NULL
 
 
 def schema_drift_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The keys and value types that producers really send, and since when."""
+    """The keys and value types that producers really send, and since when.
+
+    There is one row per top-level key and JSON type. A key that is not `in_schema` is being lost by
+    the scan, perhaps because a field was renamed.
+    """
     return lines.schema_drift(
         load(spark, data_dir, "raw_lines"), load(spark, data_dir, "raw_files")
     )
@@ -81,7 +92,10 @@ TYPED_EVENTS_SQL = f"SELECT raw_file, run_dt, {sql.FIELDS}, event_ts, ingested_t
 
 
 def parse_failures_by_file(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per file, the missing and the unreadable times and dates, which typing both makes null."""
+    """Per file, the missing and the unreadable times and dates, which typing both makes null.
+
+    There is a row for each of ts, ingested_at and dt, with an `example` of what was unreadable.
+    """
     return profiling.parse_failures(load(spark, data_dir, "raw_events"))
 
 
@@ -96,7 +110,11 @@ GROUP BY ALL
 
 
 def late_arrivals(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How far back each run date's deliveries reach."""
+    """How far back each run date's deliveries reach.
+
+    There is one row per run date and `days_late`, which is negative for events dated in the future
+    and null for those without a readable date.
+    """
     return profiling.late_arrivals(load(spark, data_dir, "raw_events"))
 
 
@@ -109,7 +127,11 @@ FROM (SELECT run_dt, (run_dt - dt)::INT AS days_late, count(*) AS row_count,
 
 
 def event_date_mismatches(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Events whose own date, by which they are counted, is not the UTC date of their time."""
+    """Events whose own date, by which they are counted, is not the UTC date of their time.
+
+    There is one row per pair of dates. Neighbouring days usually mean that a client dates its
+    events in local time.
+    """
     return profiling.date_mismatches(load(spark, data_dir, "raw_events"))
 
 

@@ -20,7 +20,11 @@ CUBE_DIMENSIONS = ("event_type", "device", "country")
 
 
 def daily_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Curated events per event date and type, the main metric of the warehouse."""
+    """Curated events per event date and type, the main metric of the warehouse.
+
+    Ids are unique per file only, so a redelivered event counts again; see `metrics_overcount`.
+    Events without a date or type are counted under null.
+    """
     return metrics.daily_counts_of_raw(load(spark, data_dir, "raw_events"))
 
 
@@ -51,7 +55,10 @@ SELECT * FROM ({DAILY_METRICS_SQL}) WHERE dt IS NOT NULL AND event_type IS NOT N
 
 
 def metrics_by_run_date(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Store the counts in one folder per run date, rewrite the latest, and return the store."""
+    """Store the counts in one folder per run date, rewrite the latest, and return the store.
+
+    One event date can have counts in many folders, since events arrive late.
+    """
     counts = metrics.daily_counts(curate(load(spark, data_dir, "raw_events")), by=["run_dt"])
     counts, dates = measured(counts, latest=F.max("run_dt").cast("string"))
     path = output or new_folder(spark, "metrics")
@@ -69,7 +76,11 @@ SELECT run_dt, dt, event_type, count(*) AS cnt FROM {sql.CURATED} GROUP BY ALL
 def daily_metrics_upsert(
     spark: SparkSession, data_dir: str, output: str | None = None
 ) -> DataFrame:
-    """Add the pending files' counts to the published metrics; return them with what changed."""
+    """Add the pending files' counts to the published metrics; return them with what changed.
+
+    The files are entered in the manifest, so that running again adds nothing. Each row's `action`
+    is inserted, updated or unchanged.
+    """
     root = output or new_folder(spark, "metrics-upsert")
     table = ParquetTable(spark, DAILY_METRICS, f"{root}/{DAILY_METRICS.name}")
     manifest = ParquetTable(spark, PROCESSED_FILES, f"{root}/{PROCESSED_FILES.name}")
@@ -95,7 +106,11 @@ FULL JOIN (SELECT dt, event_type, count(*) AS cnt FROM {sql.CURATED}
 
 
 def metrics_cube(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Daily events and users by type, device and country, with every subtotal."""
+    """Daily events and users by type, device and country, with every subtotal.
+
+    A dimension that is summed over is null. `totalled` tells that from a missing value: it has the
+    bit 4 set for the type, 2 for the device and 1 for the country.
+    """
     needed = ("dt", "user_id", *CUBE_DIMENSIONS)
     return metrics.cube(curate(load(spark, data_dir, "raw_events"), needed=needed), CUBE_DIMENSIONS)
 

@@ -28,7 +28,11 @@ LEFT JOIN (SELECT run_id, count(*) AS checks, count(*) FILTER (NOT passed) AS fa
 
 
 def bookkeeping_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Runs whose separate writes disagree, as happens when a job stops midway."""
+    """Runs whose separate writes disagree, as happens when a job stops midway.
+
+    There is one row per run and `issue`: a success that lacks its manifest row, statistics or
+    checks, another run that has a manifest row or statistics, or a file that was run twice.
+    """
     return run_history.gaps(*[load(spark, data_dir, table) for table in _BOOKS])
 
 
@@ -62,7 +66,10 @@ FROM {sql.LATEST_RESULTS} GROUP BY ALL
 
 
 def check_failure_streaks(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Incidents: two or more consecutive failures of one check in one feed."""
+    """Incidents: two or more consecutive failures of one check in one feed.
+
+    A streak is `ongoing` until that check passes again.
+    """
     return check_history.failure_streaks(
         load(spark, data_dir, "quality_results"), load(spark, data_dir, "run_audit")
     )
@@ -118,7 +125,11 @@ FROM (SELECT dag_id, date_trunc('month', started_at)::DATE AS month_start, count
 
 
 def stuck_runs(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Runs left RUNNING for over a day, and whether their file still needs processing."""
+    """Runs left RUNNING for over a day, and whether their file still needs processing.
+
+    Age is measured from the newest start in the table, so an old snapshot gives the same answer
+    whenever it is read.
+    """
     return run_history.stuck(
         load(spark, data_dir, "run_audit"), load(spark, data_dir, "processed_files")
     )
@@ -236,7 +247,10 @@ WHERE folder <> '' AND NOT EXISTS (FROM claims WHERE claimed = folder AND status
 
 
 def fragmented_folders(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Output folders that hold more data files than their size warrants."""
+    """Output folders that hold more data files than their size warrants.
+
+    A folder warrants one file per 128 MiB, and at least four.
+    """
     return storage.fragmented(load(spark, data_dir, "stored_files"))
 
 

@@ -13,7 +13,11 @@ TRAIN_BEFORE = date(2025, 4, 1)
 
 
 def volume_baseline(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each feed's normal input volume, and the runs that are outliers to it."""
+    """Each feed's normal input volume, and the runs that are outliers to it.
+
+    Runs over three standard deviations from their feed's mean are removed, again and again, until
+    none is left. Every run has a row, with the baseline of those that were kept.
+    """
     runs = _audited_stats(spark, data_dir).select("run_id", "dag_id", "input_rows")
     return baseline.clip_outliers(runs, "dag_id", "input_rows")
 
@@ -60,7 +64,10 @@ FROM runs LEFT JOIN fits USING (dag_id) WHERE dt >= '{TRAIN_BEFORE}'
 
 
 def volume_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each feed's input rows for the next week, from its trend and weekday pattern."""
+    """Each feed's input rows for the next week, from its trend and weekday pattern.
+
+    Only feeds that have run on at least fourteen days get a forecast.
+    """
     return regression.forecast_volume(_audited_stats(spark, data_dir))
 
 
@@ -93,7 +100,11 @@ def run_failure_model(
 
 
 def file_anomaly_scores(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The pending files, ranked by how unlike the processed ones they are."""
+    """The pending files, ranked by how unlike the processed ones they are.
+
+    `trait` names what stands out most, such as the size or the share of null ids, with its `value`
+    and `usual_value`. `score` is the difference in standard deviations.
+    """
     return anomaly.rank_pending_files(
         load(spark, data_dir, "raw_events"), load(spark, data_dir, "processed_files")
     )

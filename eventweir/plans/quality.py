@@ -16,7 +16,11 @@ LEARNED_FIELDS = ("event_type", "device", "country")
 
 
 def quality_suite(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The five standard checks over all raw events, each with verdict and message."""
+    """The five standard checks over all raw events, each with verdict and message.
+
+    They count null users, null ids, unknown event types and repeated ids, and measure the share of
+    rows that curation would drop. A failure is a row like any other, never an error.
+    """
     verdicts = EVENT_SUITE.run(load(spark, data_dir, "raw_events"))
     return verdicts.select("check_no", "check_name", "passed", "observed", "details")
 
@@ -71,7 +75,10 @@ GROUP BY ALL
 
 
 def rule_driven_checks(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The outcome of each rule of check_rules over all raw events."""
+    """The outcome of each rule of check_rules over all raw events.
+
+    A rule that names an unknown kind or column is reported as invalid, and the others still run.
+    """
     outcomes = rules.evaluate_rules(
         load(spark, data_dir, "raw_events"), load(spark, data_dir, "check_rules")
     )
@@ -103,7 +110,11 @@ FROM counted
 def learned_allowed_values(
     spark: SparkSession, data_dir: str, output: str | None = None
 ) -> DataFrame:
-    """Learn allowed values from processed files, store them as rules, and check pending files."""
+    """Learn allowed values from processed files, store them as rules, and check pending files.
+
+    A value is allowed if it made up at least one percent of its field. There is one row per pending
+    file and field. The stored rules have the layout of check_rules.
+    """
     raw = load(spark, data_dir, "raw_events")
     counts = checkpointed(raw.groupBy("raw_file", *LEARNED_FIELDS).count())
     processed, pending = split_by_manifest(counts, load(spark, data_dir, "processed_files"))
@@ -161,7 +172,11 @@ FROM lineitem GROUP BY l_orderkey, l_linenumber HAVING count(*) > 1 OR violation
 
 
 def column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A profile of every raw field for each run date."""
+    """A profile of every raw field for each run date.
+
+    It gives the nulls, empty and distinct values, the greatest length and the commonest value, all
+    exactly and on the unparsed text.
+    """
     return profiling.column_profile(load(spark, data_dir, "raw_events"), RAW_FIELDS, ["run_dt"])
 
 
@@ -177,7 +192,11 @@ GROUP BY ALL
 
 
 def event_mix_drift(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How far each file's mix of event types departs from that of the preceding week."""
+    """How far each file's mix of event types departs from that of the preceding week.
+
+    The `distance` is 0 for the same mix and 1 for one with no type in common. It is null if nothing
+    was delivered in that week.
+    """
     return profiling.mix_drift(load(spark, data_dir, "raw_events"))
 
 

@@ -16,7 +16,11 @@ from eventweir.streaming.visits import UserVisits
 
 
 def stream_incremental_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Ingest JSON lines as they land, and return the rows read and stored for each file."""
+    """Ingest JSON lines as they land, and return the rows read and stored for each file.
+
+    Files that the manifest names are skipped. A file may arrive in pieces, and each of its ids is
+    still stored once.
+    """
     folder = new_folder(spark, "stream-ingest")
     landing = LandingFolder(spark, f"{folder}/landing")
     job = Ingest(spark, folder, load(spark, data_dir, "processed_files"))
@@ -33,7 +37,10 @@ FROM {sql.SCANNED} WHERE {sql.PENDING} GROUP BY ALL
 
 
 def stream_dedup_events(spark: SparkSession, data_dir: str) -> DataFrame:
-    """One row for each event id, across files and restarts."""
+    """One row for each event id, across files and restarts.
+
+    It is the first copy that the stream saw, and is never changed afterwards.
+    """
     job = ExactDedup(spark, new_folder(spark, "stream-dedup"))
     return job.replay(load(spark, data_dir, "raw_events"))
 

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from eventweir.operators.skew import lookup
+from eventweir.operators.skew import byte_size, lookup
 from eventweir.schemas import BIGINT, extended
 from eventweir.sources.partitioned import PartitionedStore
 
@@ -39,13 +39,25 @@ class BatchLog:
         return self._store.read([self._store.folder(batch_id) for batch_id in batch_ids])
 
 
-def earlier_rows_of_files(rows: BatchLog, files: BatchLog, batch_id: int) -> DataFrame | None:
-    """What earlier batches logged in `rows` for the files that go on in this batch, if any do.
+class BatchFiles:
+    """The files that one batch has rows of, noted in a `log` with one row per batch and file."""
 
-    `files` has one row per batch and `raw_file`. Only batches that had one of the files are
-    opened, so the cost does not grow with the history.
-    """
-    current = files.read([batch_id]).select("raw_file")
-    earlier = files.read().where(F.col("batch_id") < batch_id).join(current, "raw_file", "semi")
-    batch_ids = [row.batch_id for row in earlier.select("batch_id").distinct().collect()]
-    return lookup(rows.read(batch_ids), current, ["raw_file"], "semi") if batch_ids else None
+    def __init__(self, log: BatchLog, batch_id: int):
+        self._names = log.read([batch_id]).select("raw_file")
+        so_far = log.read().where(F.col("batch_id") <= batch_id)
+        notes = so_far.join(self._names, "raw_file", "semi")
+        # One row is collected for each batch that had one of the files, this one included.
+        name_bytes = dict(notes.groupBy("batch_id").agg(byte_size(self._names)).collect())
+        self._name_bytes = name_bytes.pop(batch_id, 0)
+        self._earlier_batches = list(name_bytes)
+
+    def among(self, rows: DataFrame) -> DataFrame:
+        """Those of `rows` that come from one of the files."""
+        return lookup(rows, self._names, ["raw_file"], "semi", self._name_bytes)
+
+    def earlier_rows(self, rows: BatchLog) -> DataFrame | None:
+        """What earlier batches logged in `rows` for the files, if any file began in one.
+
+        Only those batches are opened, so the cost does not grow with the history.
+        """
+        return self.among(rows.read(self._earlier_batches)) if self._earlier_batches else None

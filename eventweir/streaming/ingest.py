@@ -4,10 +4,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from eventweir.operators.curation import ID_IN_FILE, survivors, with_id
-from eventweir.operators.skew import lookup
+from eventweir.operators.curation import ID_IN_FILE, curate
+from eventweir.operators.manifest import unprocessed
 from eventweir.schemas import BIGINT, DATE, INSTANT, RAW_EVENT, TEXT, extended, struct
-from eventweir.streaming.batch_log import BatchLog, earlier_rows_of_files
+from eventweir.streaming.batch_log import BatchFiles, BatchLog
 from eventweir.streaming.job import StreamJob
 
 _EVENT = extended(RAW_EVENT, dt=DATE, raw_file=TEXT, event_ts=INSTANT, ingested_ts=INSTANT)
@@ -24,7 +24,7 @@ class Ingest(StreamJob):
         super().__init__(spark, folder)
         self.events = BatchLog(spark, f"{folder}/events", _EVENT)
         self._files = BatchLog(spark, f"{folder}/files", struct(raw_file=TEXT, input_rows=BIGINT))
-        self._skipped = manifest.select("raw_file")
+        self._manifest = manifest
 
     def writer(self, stream: DataFrame) -> DataStreamWriter:
         return stream.writeStream.foreachBatch(self.apply)
@@ -36,16 +36,14 @@ class Ingest(StreamJob):
         return read.join(stored, "raw_file", "left").fillna({"stored_rows": 0})
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        wanted = lookup(batch, self._skipped, ["raw_file"], "anti")
-        per_id = survivors(wanted, ID_IN_FILE, copies=F.count("*")).persist()
+        batch.persist()
         try:
-            self._files.write(
-                batch_id, per_id.groupBy("raw_file").agg(F.sum("copies").alias("input_rows"))
-            )
-            fresh = with_id(per_id)
-            stored = earlier_rows_of_files(self.events, self._files, batch_id)
-            if stored is not None:
+            counts = batch.groupBy("raw_file").agg(F.count("*").alias("input_rows"))
+            self._files.write(batch_id, unprocessed(counts, self._manifest))
+            files = BatchFiles(self._files, batch_id)
+            fresh = curate(files.among(batch))
+            if (stored := files.earlier_rows(self.events)) is not None:
                 fresh = fresh.join(stored, list(ID_IN_FILE), "anti")
             self.events.write(batch_id, fresh)
         finally:
-            per_id.unpersist()
+            batch.unpersist()

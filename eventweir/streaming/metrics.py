@@ -20,7 +20,7 @@ from eventweir.schemas import (
 )
 from eventweir.sources.keyed import ParquetTable
 from eventweir.sources.tables import no_rows
-from eventweir.streaming.batch_log import BatchLog, earlier_rows_of_files
+from eventweir.streaming.batch_log import BatchFiles, BatchLog
 from eventweir.streaming.job import StreamJob
 
 _COUNTS = TableSpec(
@@ -57,7 +57,7 @@ class DailyMetrics(StreamJob):
         self._copies.write(batch_id, self._best_copies(batch))
         new = self._copies.read([batch_id])
         self._files.write(batch_id, new.select("raw_file").distinct())
-        old = earlier_rows_of_files(self._copies, self._files, batch_id)
+        old = BatchFiles(self._files, batch_id).earlier_rows(self._copies)
         if old is None:
             votes = new.withColumn("vote", F.lit(1))
         else:

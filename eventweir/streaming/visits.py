@@ -65,7 +65,8 @@ class UserVisits(StreamJob):
     def _touched_spans(self, new_sightings: DataFrame) -> DataFrame:
         """The new spans and the stored visits they join, each with its `visit_start` from now."""
         new = visits.slot_spans(new_sightings, self.gap_micros).withColumn("is_new", F.lit(True))
-        stored = self.result().drop("event_count").withColumn("is_new", F.lit(False))
+        of_its_users = self.result().join(new_sightings.select("user_id").distinct(), "user_id")
+        stored = of_its_users.drop("event_count").withColumn("is_new", F.lit(False))
         has_news = F.max("is_new").over(Window.partitionBy("user_id", "visit_start"))
         fused = visits.fuse(new.unionByName(stored), self.gap_micros)
         return fused.withColumn("has_news", has_news).where("has_news")

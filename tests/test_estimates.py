@@ -8,7 +8,12 @@ import pytest
 from pyspark.sql import functions as F
 
 from eventweir.operators.sampling import sample_per_group
-from eventweir.operators.sketches import heavy_hitters, ingest_lag_percentiles
+from eventweir.operators.sketches import (
+    active_users_by_period,
+    daily_user_sketches,
+    heavy_hitters,
+    ingest_lag_percentiles,
+)
 from eventweir.plans import estimates
 from eventweir.plans import sql_fragments as sql
 from eventweir.sources.tables import load
@@ -40,6 +45,17 @@ def test_active_users_are_within_five_percent(spark, data_dir):
         assert estimate == pytest.approx(users, rel=0.05, abs=2)
 
 
+def test_repeats_and_row_order_do_not_change_the_estimate(spark):
+    def estimate(raw):
+        return rows(active_users_by_period(daily_user_sketches(raw)))
+
+    raw = spark.range(0, 60_000, 1, 1).selectExpr(
+        "id AS user_id", "'e' AS event_id", "if(id < 900, '2025-05-01', '2025-05-02') AS dt"
+    )
+    assert estimate(raw.union(raw).repartition(5)) == estimate(raw)
+    assert estimate(raw.sortWithinPartitions(F.desc("user_id"))) == estimate(raw)
+
+
 def test_distinct_ids_are_within_two_percent(spark, data_dir):
     truth = exact(
         data_dir,
