@@ -13,10 +13,11 @@ from pyspark.sql import SparkSession
 from pyspark.sql import functions as F
 
 from eventweir.jobs import runs
+from eventweir.jobs.export import export
 from eventweir.jobs.project import Project
 from eventweir.jobs.transform import Settings, parse_run_date
 from eventweir.operators import inspection
-from eventweir.operators.quality import EVENT_SUITE
+from eventweir.operators.quality import DROP_RATE_CHECK, EVENT_SUITE, MAX_DROP_PCT, DropRate
 from eventweir.plans.catalog import all_plans
 from eventweir.sources.partitioned import DEFAULT_FILES_PER_FOLDER
 from eventweir.sources.relational import Database
@@ -95,6 +96,11 @@ def _compact(spark: SparkSession, args: argparse.Namespace) -> None:
     _project(spark, args).compact_tables()
 
 
+def _export(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Write a snapshot of the project as the tables that plans read."""
+    export(_project(spark, args), args.data_dir, args.feed, args.deliveries)
+
+
 def _plan(spark: SparkSession, args: argparse.Namespace) -> None:
     """Run a ready-made plan over a folder of Parquet tables."""
     options = {"output": args.output} if args.output else {}
@@ -122,7 +128,12 @@ def _database(args: argparse.Namespace) -> Database | None:
 
 
 def _settings(args: argparse.Namespace) -> Settings:
-    return Settings(blocking=tuple(args.block_on), files_per_folder=args.files)
+    return Settings(
+        suite=EVENT_SUITE.replacing(DropRate(DROP_RATE_CHECK, args.max_drop_pct)),
+        blocking=tuple(args.block_on),
+        files_per_folder=args.files,
+        cumulative_metrics=args.cumulative_metrics,
+    )
 
 
 def _supervision(args: argparse.Namespace) -> runs.Supervision:
@@ -146,10 +157,20 @@ def _parser() -> argparse.ArgumentParser:
         choices=[check.name for check in EVENT_SUITE.checks],
         help="publish nothing of a file that fails this check; may be repeated",
     )
+    writing.add_argument(
+        "--max-drop-pct", type=float, default=MAX_DROP_PCT, help="the limit of the drop-rate check"
+    )
+    writing.add_argument(
+        "--cumulative-metrics",
+        action="store_true",
+        help="publish the counts of all stored runs, not only of those just processed",
+    )
+
+    feed = argparse.ArgumentParser(add_help=False)
+    feed.add_argument("--feed", default=runs.SUPERVISED.feed, help="the dag_id of audit rows")
 
-    audited = argparse.ArgumentParser(add_help=False, parents=[writing])
+    audited = argparse.ArgumentParser(add_help=False, parents=[writing, feed])
     audited.add_argument("--date", type=parse_run_date, help="default: the date in the file name")
-    audited.add_argument("--feed", default=runs.SUPERVISED.feed, help="the dag_id of audit rows")
     audited.add_argument("--retries", type=int, default=runs.SUPERVISED.retries)
     audited.add_argument("--retry-delay", type=float, default=120.0, metavar="SECONDS")
 
@@ -178,6 +199,9 @@ def _parser() -> argparse.ArgumentParser:
     stream.add_argument("--files-per-batch", type=int)
     command("inspect", _inspect, project)
     command("compact", _compact, project)
+    snapshot = command("export", _export, project, feed)
+    snapshot.add_argument("data_dir", help="a new folder for the tables")
+    snapshot.add_argument("--deliveries", action="store_true", help="copy the landed events too")
     _add_plans(command("plan", _plan))
     return parser
 

@@ -45,12 +45,15 @@ class Settings:
 
     Checks only advise, except those named in `blocking`: a run that fails one of these publishes
     nothing. With `replace_run_date` a batch also displaces other files' output on its run dates.
+    The daily_metrics table gets the counts of the batch, or with `cumulative_metrics` those of all
+    stored runs.
     """
 
     suite: Suite = EVENT_SUITE
     blocking: tuple[str, ...] = ()
     files_per_folder: int = DEFAULT_FILES_PER_FOLDER
     replace_run_date: bool = False
+    cumulative_metrics: bool = False
 
     def __post_init__(self) -> None:
         if self.suite.key != "event_id":
@@ -113,8 +116,12 @@ def write_outputs(
             lambda: checkpointed(metrics.daily_counts(curated, RUN_FOLDER)),
         )
         if accepted:
-            _publish(project, curated, counts, accepted, settings)
-            project.stats.upsert(_statistics(project, totals, counts, accepted))
+            _store(project, curated, counts, accepted, settings)
+            concurrently(
+                spark,
+                lambda: _publish_metrics(project, counts, settings),
+                lambda: project.stats.upsert(_statistics(project, totals, counts, accepted)),
+            )
     finally:
         per_id.unpersist()
     return list(accepted)
@@ -142,7 +149,7 @@ def _per_run(spark: SparkSession, runs: Sequence[Run], per_file: DataFrame) -> D
     return literal_rows(spark, records, T.StructType([*_RUN, *columns]))
 
 
-def _publish(
+def _store(
     project: Project,
     curated: DataFrame,
     counts: DataFrame,
@@ -155,12 +162,16 @@ def _publish(
         project.spark,
         lambda: project.curated.replace(curated, "event_id", files, sizes),
         lambda: project.metrics.replace(counts, "dt", files=1),
-        lambda: project.daily_metrics.replace(metrics.publishable(metrics.summed(counts))),
     )
     for store in (project.curated, project.metrics):
         _empty_superseded(store, curated_rows.keys(), sizes.keys(), settings.replace_run_date)
 
 
+def _publish_metrics(project: Project, counts: DataFrame, settings: Settings) -> None:
+    per_run = project.metrics.read() if settings.cumulative_metrics else counts
+    project.daily_metrics.replace(metrics.publishable(metrics.summed(per_run)))
+
+
 def _empty_superseded(
     store: PartitionedStore,
     runs: Collection[Run],

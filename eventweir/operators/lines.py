@@ -2,16 +2,37 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from eventweir.functions import json_text
 from eventweir.functions.columns import computed_once
+from eventweir.operators.skew import lookup
 from eventweir.schemas import RAW_FIELDS
+from eventweir.scratch import checkpointed
 
 _IDS = "array<struct<event_id string, user_id variant>>"
 
 
+def numbered(lines: DataFrame) -> DataFrame:
+    """The `LandingFolder.lines`, each with its `line_no` in its delivery, counted from 1.
+
+    Only the splits are put in order. A line's number follows from the lines in earlier splits and
+    its position in its own, so even a huge file is neither sorted nor read by one task.
+    """
+    # Positions depend on how the files were split, so they are fixed before being read twice.
+    lines = checkpointed(lines)
+    size, first = F.col("size"), F.col("first_position")
+    lines_before = F.sum(size).over(Window.partitionBy("raw_file").orderBy("split")) - size
+    offsets = (
+        lines.groupBy("raw_file", "split")
+        .agg(F.count("*").alias("size"), F.min("position").alias("first_position"))
+        .select("split", (lines_before + 1 - first).alias("offset"))
+    )
+    line_no = F.col("position") + F.col("offset")
+    return lookup(lines, offsets, ["split"]).select("raw_file", line_no.alias("line_no"), "line")
+
+
 def defective_lines(lines: DataFrame) -> DataFrame:
     """The rows whose `line` loses data in the scan, each with the first `reason` that applies."""
     line, parsed = F.col("line"), F.col("_parsed")

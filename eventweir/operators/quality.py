@@ -163,6 +163,11 @@ class Suite:
     def without(self, *names: str) -> "Suite":
         return Suite(tuple(check for check in self.checks if check.name not in names), self.key)
 
+    def replacing(self, new: Check) -> "Suite":
+        """The suite with `new` in place of the check of that name, or after all others."""
+        checks = {check.name: check for check in (*self.checks, new)}
+        return Suite(tuple(checks.values()), self.key)
+
     def run(
         self, rows: DataFrame, by: Sequence[str] = (), curated_rows: int | None = None
     ) -> DataFrame:

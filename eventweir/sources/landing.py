@@ -60,6 +60,19 @@ class LandingFolder:
         events = reader.json([filesystem.literal(path) for path in paths])
         return events.select(self._raw_file(), *RAW_FIELDS)
 
+    def lines(self) -> DataFrame:
+        """Every `line` as it stands, with the `split` of a file it is in and its `position`.
+
+        Splits sort in the order of their delivery's text, and positions rise by one within each.
+        """
+        text = self.spark.read.options(**_READ_OPTIONS).text(filesystem.literal(self.path))
+        return text.select(
+            self._raw_file(),
+            F.struct("_metadata.file_path", "_metadata.file_block_start").alias("split"),
+            F.monotonically_increasing_id().alias("position"),
+            F.col("value").alias("line"),
+        )
+
     def blamed_by(self, error: Exception) -> str | None:
         """The delivery that `error` says could not be read, as happens to a cut-off archive."""
         root = re.escape(filesystem.uri_path(self.spark, self.path))

@@ -39,13 +39,14 @@ class PartitionedStore:
         return self._scan("parquet", self.schema, folders).select(*self.schema.names)
 
     def files(self, folders: Sequence[str] | None = None) -> DataFrame:
-        """The data files with their partition, `file_path` and `size_bytes`. None is opened."""
+        """Each data file's partition, path, size and time of writing. None is opened."""
         partition_columns = {name: self.schema[name].dataType for name in self.partitioned_by}
         listing = self._scan("binaryFile", extended(_FILE_LISTING, **partition_columns), folders)
         return listing.select(
             *self.partitioned_by,
             F.col("path").alias("file_path"),
             F.col("length").alias("size_bytes"),
+            F.col("modificationTime").alias("modified_at"),
         )
 
     def create(self, rows: DataFrame, rebalance: bool = True) -> None:

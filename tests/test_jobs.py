@@ -13,6 +13,7 @@ from eventweir.jobs.project import Project
 from eventweir.jobs.runs import Outcome, Supervision, landing_listing
 from eventweir.jobs.transform import Run, Settings
 from eventweir.operators.quality import DROP_RATE_CHECK
+from eventweir.plans.catalog import all_plans
 from eventweir.sources.relational import Database
 from tests.support import MAY_1, event, events, files_below, line, rows
 
@@ -234,6 +235,32 @@ def test_counts_are_added_once_even_if_the_job_stops_before_the_manifest(project
     assert rows(project.manifest.read(), "run_id") == [("r1",), ("r2",)]
 
 
+def test_published_metrics_are_those_of_the_last_job_unless_cumulative(project):
+    for name, options, count in [("a", [], 1), ("b", [], 1), ("c", ["--cumulative-metrics"], 3)]:
+        land(project, name, line(name))
+        main(["pending", project.root, *options])
+        assert rows(project.daily_metrics.read()) == [(MAY_1, "view", count)]
+
+
+def test_plans_report_on_an_exported_project(spark, tmp_path):
+    project, data_dir = Project(spark, f"{tmp_path}/my feed"), f"{tmp_path}/snapshot"
+    land(project, "done 100%", line("a"), "", "garbage")
+    lenient = ["--block-on", DROP_RATE_CHECK, "--max-drop-pct=50"]
+    assert main(["pending", project.root, "--date=2025-05-01", *lenient]) == 0
+    land(project, "new_2025-05-02", line("a"))
+    main(["export", project.root, data_dir, "--deliveries"])
+
+    def report(name, *columns):
+        return rows(all_plans()[name](spark, data_dir), *columns)
+
+    assert report("quarantine_bad_lines") == [("done 100%", 3, "garbage", "malformed")]
+    assert report("pending_files") == [("new_2025-05-02", MAY_1.replace(day=2), 1)]
+    assert report("late_arrivals", "days_late") == [(0,), (1,), (None,)]
+    written_bytes = report("newest_run_stats", "curated_bytes")
+    assert report("output_folder_bytes", "total_bytes") == written_bytes != [(0,)]
+    assert report("bookkeeping_gaps") == []
+
+
 def test_command_line(project, capsys, data_root):
     land(project, "events_2025-05-01.jsonl", line("a"), at=1)
     land(project, "events_2025-05-02.jsonl", line(None), at=2)

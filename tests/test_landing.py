@@ -4,11 +4,11 @@ import gzip
 
 import pytest
 
-from eventweir.operators.lines import defective_lines, schema_drift
+from eventweir.operators.lines import defective_lines, numbered, schema_drift
 from eventweir.schemas import LANDING_LISTING
 from eventweir.sources.landing import LandingFolder
 from eventweir.sources.tables import TABLE_SCHEMAS, literal_rows, no_rows
-from tests.support import in_order, line, rows
+from tests.support import configured, in_order, line, rows
 
 NOTHING = (None, None)
 
@@ -116,3 +116,18 @@ def test_a_delivery_may_be_a_file_a_compressed_file_or_a_folder(landing, tmp_pat
         ("d", "parts"),
     ]
     assert len(landing.read([deliveries["parts"]]).inputFiles()) == 1
+
+
+def test_lines_are_numbered_across_splits_and_parts(spark, landing, tmp_path):
+    texts = ["" if number % 9 == 0 else f"ä {number}" for number in range(1, 2_001)]
+    (tmp_path / "whole").write_text("\n".join(texts))
+    (tmp_path / "parts").mkdir()
+    (tmp_path / "parts" / "a").write_text("\n".join(texts[:700]))
+    (tmp_path / "parts" / "b").write_text("\n".join(texts[700:]))
+
+    splits = {"spark.sql.files.maxPartitionBytes": "3k", "spark.sql.files.openCostInBytes": "1"}
+    with configured(spark, splits):
+        assert landing.lines().select("split").distinct().count() > 8
+        assert rows(numbered(landing.lines())) == [
+            (name, *place) for name in ("parts", "whole") for place in enumerate(texts, start=1)
+        ]
