@@ -22,7 +22,7 @@ from eventweir.operators import metrics
 from eventweir.operators.curation import ID_IN_FILE, survivors, with_id
 from eventweir.operators.quality import EVENT_SUITE, Suite
 from eventweir.schemas import DATE, TEXT, struct
-from eventweir.scratch import checkpointed
+from eventweir.scratch import cached, checkpointed
 from eventweir.sources.partitioned import DEFAULT_FILES_PER_FOLDER, PartitionedStore
 from eventweir.sources.tables import literal_rows, stacked
 
@@ -100,8 +100,7 @@ def write_outputs(
 ) -> list[Run]:
     """All of `transform` but the manifest rows."""
     spark, suite = project.spark, settings.suite
-    per_id = survivors(_read(project, runs), ID_IN_FILE, **suite.tallies()).persist()
-    try:
+    with cached(survivors(_read(project, runs), ID_IN_FILE, **suite.tallies())) as per_id:
         totals = _per_run(spark, runs, suite.totals(per_id, ["raw_file"]))
         verdicts = suite.verdicts(totals.coalesce(1))
         for name in settings.blocking:
@@ -122,8 +121,6 @@ def write_outputs(
                 lambda: _publish_metrics(project, counts, settings),
                 lambda: project.stats.upsert(_statistics(project, totals, counts, accepted)),
             )
-    finally:
-        per_id.unpersist()
     return list(accepted)
 
 

@@ -5,11 +5,13 @@ Both have closed forms in a few sums, so all feeds are fitted by one aggregation
 
 from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from eventweir.operators.skew import lookup
 
+_EXACT = "decimal(38,0)"
+
 
 def fit_output_size(runs: DataFrame) -> DataFrame:
     """Per feed, the line ``curated_bytes = fixed_bytes + bytes_per_row * curated_rows``.
@@ -46,23 +48,30 @@ def forecast_volume(runs: DataFrame, days_ahead: int = 7, min_days: int = 14) ->
     The common slope is that of all points measured from their own weekday's mean, and each
     weekday's line passes through that mean. A weekday that was never observed has no forecast.
     """
-    day = F.unix_date("dt")
-    daily = runs.groupBy("dag_id", "dt").agg(F.sum("input_rows").alias("volume"))
+    day, volume, days = F.unix_date("dt").cast(_EXACT), F.col("volume"), F.count("*")
+
+    def comoment(other: Column) -> Column:
+        """Its two terms nearly cancel, so they are kept as whole numbers until then."""
+        return (days * F.sum(day * other) - F.sum(day) * F.sum(other)).cast("double") / days
+
+    input_rows = F.col("input_rows").cast(_EXACT)
+    daily = runs.groupBy("dag_id", "dt").agg(F.sum(input_rows).alias("volume"))
+    sums = F.struct(days.alias("days"), F.sum(day).alias("day"), F.sum(volume).alias("volume"))
     weekdays = daily.groupBy("dag_id", F.weekday("dt").alias("weekday")).agg(
-        F.count("*").alias("days"),
+        sums.alias("sums"),
         F.max("dt").alias("last_dt"),
-        F.struct(F.avg(day).alias("day"), F.avg("volume").alias("volume")).alias("mean"),
-        F.regr_sxy("volume", day).alias("sxy"),
-        F.regr_sxx("volume", day).alias("sxx"),
+        comoment(volume).alias("sxy"),
+        comoment(day).alias("sxx"),
     )
     feeds = weekdays.groupBy("dag_id").agg(
-        F.sum("days").alias("observed_days"),
+        F.sum("sums.days").alias("observed_days"),
         F.max("last_dt").alias("last_dt"),
         F.try_divide(F.sum("sxy"), F.sum("sxx")).alias("slope"),
-        F.map_from_entries(F.collect_list(F.struct("weekday", "mean"))).alias("means"),
+        F.map_from_entries(F.collect_list(F.struct("weekday", "sums"))).alias("by_weekday"),
     )
-    mean = F.try_element_at("means", F.weekday("forecast_dt"))
-    predicted = mean["volume"] + F.col("slope") * (F.unix_date("forecast_dt") - mean["day"])
+    same = F.try_element_at("by_weekday", F.weekday("forecast_dt"))
+    days_since = same["days"] * F.unix_date("forecast_dt") - same["day"]
+    predicted = (same["volume"] + F.col("slope") * days_since) / same["days"]
     return (
         feeds.where(F.col("observed_days") >= min_days)
         .withColumn("ahead", F.explode(F.sequence(F.lit(1), F.lit(days_ahead))))

@@ -6,16 +6,19 @@ counts; if they tie, a failure does.
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from eventweir.functions.times import utc_date
-from eventweir.operators.quality import drop_rate_passes
+from eventweir.operators.quality import DROP_RATE_CHECK, drop_pct, drop_rate_passes
 from eventweir.operators.ranking import least_per_key, running
 
 # The figure in a check's message is the number directly after its first equals sign.
 _FIGURE = r"\A[^=]*=(\d+(?:\.\d+)?)"
 
+# Messages state percentages with two decimals.
+_STATED_PRECISION = 0.01
+
 
 def latest_attempts(results: DataFrame) -> DataFrame:
     """The result that counts, with the `copies` recorded and whether the verdict `flipped`."""
@@ -37,7 +40,6 @@ def latest_verdicts(results: DataFrame) -> DataFrame:
 
 def daily_trend(results: DataFrame) -> DataFrame:
     """Per UTC day and check, the pass rate and the worst figure found in the messages."""
-    figure = F.regexp_extract("details", _FIGURE, 1).try_cast("double")
     return (
         latest_attempts(results)
         .groupBy(utc_date("created_at").alias("check_date"), "check_name")
@@ -45,7 +47,7 @@ def daily_trend(results: DataFrame) -> DataFrame:
             F.count("*").alias("runs"),
             F.count_if(~F.col("passed")).alias("failed_runs"),
             (F.count_if("passed") / F.count("*")).alias("pass_rate"),
-            F.max(figure).alias("worst_observed"),
+            F.max(_figure()).alias("worst_observed"),
         )
     )
 
@@ -91,3 +93,29 @@ def replay_drop_rate(stats: DataFrame, thresholds_pct: Sequence[int]) -> DataFra
             F.sum(F.when(fails, curated_rows).otherwise(0)).alias("withheld_rows"),
         )
     )
+
+
+def drop_rate_discrepancies(results: DataFrame, stats: DataFrame) -> DataFrame:
+    """Runs whose drop-rate check states another percentage than their statistics give.
+
+    A percentage on one side and none on the other is a discrepancy too.
+    """
+    checked, counted = F.col("checked_pct"), F.col("counted_pct")
+    both_absent = checked.isNull() & counted.isNull()
+    agree = F.coalesce(F.abs(checked - counted) <= _STATED_PRECISION, both_absent)
+    return (
+        latest_attempts(results.where(F.col("check_name") == DROP_RATE_CHECK))
+        .join(stats, "run_id")
+        .select(
+            "run_id",
+            "raw_file",
+            "passed",
+            _figure().alias("checked_pct"),
+            drop_pct(F.col("input_rows"), F.col("curated_rows")).alias("counted_pct"),
+        )
+        .where(~agree)
+    )
+
+
+def _figure() -> Column:
+    return F.regexp_extract("details", _FIGURE, 1).try_cast("double")

@@ -89,6 +89,34 @@ def dropped(raw: DataFrame, keys: Sequence[str] = ID_IN_FILE) -> DataFrame:
     )
 
 
+def drop_causes(raw: DataFrame) -> DataFrame:
+    """Per file that loses rows, how many it loses for each cause.
+
+    Of an id's rows, those that repeat another in every field are `exact_copies`. Of the rest, those
+    that differ only in their arrival are `resends`. All others but one are `conflicts`.
+    """
+    rows, arrivals = F.sum("rows"), F.sum("arrivals")
+    has_id = F.isnotnull("event_id")
+    causes = {
+        "null_ids": F.when(~has_id, rows),
+        "exact_copies": F.when(has_id, rows - arrivals),
+        "resends": F.when(has_id, arrivals - F.count("*")),
+        "conflicts": F.when(has_id, F.count("*") - 1),
+    }
+    return (
+        key_suspects(raw, ID_IN_FILE)
+        .groupBy(*ID_IN_FILE, *PAYLOAD)
+        .agg(
+            F.count("*").alias("rows"), F.count_distinct(F.struct("ingested_at")).alias("arrivals")
+        )
+        .groupBy(*ID_IN_FILE)
+        .agg(*[F.zeroifnull(count).alias(cause) for cause, count in causes.items()])
+        .groupBy("raw_file")
+        .agg(*[F.sum(cause).alias(cause) for cause in causes])
+        .where(F.greatest(*causes) > 0)
+    )
+
+
 def compact(raw: DataFrame) -> DataFrame:
     """One typed row per id over all files, with its number of `copies` and its `file_count`."""
     repeated = (

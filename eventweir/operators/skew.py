@@ -21,7 +21,7 @@ SHARDS = "_shards"
 _HASH_TABLE_BYTES_PER_ROW = 32
 _BYTES_PER_FIELD = 8
 _MAX_HOT_KEYS = 1_000
-_MAX_SHARDS = 2_000
+_MAX_SHARDS = 100_000
 _SAMPLE_FRACTION = 0.01
 _SAMPLED_ROWS_PER_SHARD = 100
 

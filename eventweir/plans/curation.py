@@ -113,6 +113,27 @@ FROM {sql.numbered("raw_events")} WHERE event_id IS NULL OR copy_no > 1
 """
 
 
+def drop_causes_by_file(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Why each file loses rows: missing ids, exact copies, resends or conflicting copies.
+
+    Copies and resends are a producer's harmless retries. The other two causes lose information.
+    """
+    return curation.drop_causes(load(spark, data_dir, "raw_events"))
+
+
+DROP_CAUSES_SQL = f"""
+SELECT raw_file, input_rows - with_id AS null_ids, with_id - different AS exact_copies,
+       different - versions AS resends, versions - ids AS conflicts
+FROM (SELECT raw_file, count(*) AS input_rows, count(event_id) AS with_id,
+             count(DISTINCT ({sql.FIELDS})) FILTER (event_id IS NOT NULL) AS different,
+             count(DISTINCT (event_id, {", ".join(curation.PAYLOAD)}))
+                 FILTER (event_id IS NOT NULL) AS versions,
+             count(DISTINCT event_id) AS ids
+      FROM raw_events GROUP BY raw_file)
+WHERE ids < input_rows
+"""
+
+
 def duplicate_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Tell harmless repeats of an id from copies that disagree.
 

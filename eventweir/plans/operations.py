@@ -107,6 +107,28 @@ GROUP BY ALL
 """
 
 
+def drop_rate_discrepancies(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Runs whose recorded drop rate does not follow from their recorded row counts.
+
+    The two then describe different attempts, so the verdict says nothing about what is stored.
+    """
+    return check_history.drop_rate_discrepancies(
+        load(spark, data_dir, "quality_results"), load(spark, data_dir, "run_stats")
+    )
+
+
+DROP_RATE_DISCREPANCIES_SQL = rf"""
+SELECT run_id, raw_file, passed,
+       try_cast(regexp_extract(split_part(details, '=', 2), '^\d+(\.\d+)?') AS DOUBLE)
+           AS checked_pct,
+       CASE WHEN input_rows > 0 THEN 100 * greatest(input_rows - curated_rows, 0) / input_rows END
+           AS counted_pct
+FROM {sql.LATEST_RESULTS} JOIN run_stats USING (run_id)
+WHERE check_name = 'drop_rate_guardrail'
+  AND (abs(checked_pct - counted_pct) > 0.01 OR (checked_pct IS NULL) <> (counted_pct IS NULL))
+"""
+
+
 def run_reliability(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each feed's monthly success rate and run time percentiles."""
     return run_history.reliability(load(spark, data_dir, "run_audit"))

@@ -73,8 +73,8 @@ def volume_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
 
 VOLUME_FORECAST_SQL = """
 WITH daily AS (
-    SELECT dag_id, dt, dt - DATE '1970-01-01' AS x, sum(input_rows) AS y
-    FROM run_stats JOIN run_audit USING (run_id) GROUP BY ALL
+    SELECT dag_id, dt, dt - min(dt) OVER (PARTITION BY dag_id) AS x, sum(input_rows) AS y
+    FROM run_stats JOIN run_audit USING (run_id) GROUP BY dag_id, dt
 ), levels AS (
     SELECT dag_id, isodow(dt) AS day_of_week, avg(x) AS mean_x, avg(y) AS mean_y
     FROM daily GROUP BY ALL

@@ -1,15 +1,18 @@
-"""Intermediate results in the folder that all machines of the cluster share.
+"""Intermediate results that survive the loss of an executor.
 
-Everything here outlives the loss of an executor. The folder is the session's
-``spark.checkpoint.dir``; the library never cleans it, so give it a retention rule.
+Most go to the folder that all machines of the cluster share, the session's
+``spark.checkpoint.dir``. The library never cleans it, so give it a retention rule.
 """
 
 import re
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 from typing import Any
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
@@ -48,3 +51,17 @@ def measured(rows: DataFrame, **aggregates: Column) -> tuple[DataFrame, dict[str
     observation = Observation()
     named = [aggregate.alias(name) for name, aggregate in aggregates.items()]
     return checkpointed(rows.observe(observation, *named)), observation.get
+
+
+@contextmanager
+def cached(rows: DataFrame) -> Iterator[DataFrame]:
+    """Keep `rows` on the executors for the block. Their lineage stays, to recompute lost parts.
+
+    They are kept as one struct. Column by column, Spark would spend longer on dictionaries of
+    unique ids and times than it takes to compute the rows.
+    """
+    packed = rows.select(F.struct("*").alias("row")).persist()
+    try:
+        yield packed.select("row.*")
+    finally:
+        packed.unpersist()

@@ -7,6 +7,7 @@ from pyspark.sql.streaming import DataStreamWriter
 from eventweir.operators.curation import ID_IN_FILE, curate
 from eventweir.operators.manifest import unprocessed
 from eventweir.schemas import BIGINT, DATE, INSTANT, RAW_EVENT, TEXT, extended, struct
+from eventweir.scratch import cached
 from eventweir.streaming.batch_log import BatchFiles, BatchLog
 from eventweir.streaming.job import StreamJob
 
@@ -36,14 +37,11 @@ class Ingest(StreamJob):
         return read.join(stored, "raw_file", "left").fillna({"stored_rows": 0})
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        batch.persist()
-        try:
-            counts = batch.groupBy("raw_file").agg(F.count("*").alias("input_rows"))
+        with cached(batch) as raw:
+            counts = raw.groupBy("raw_file").agg(F.count("*").alias("input_rows"))
             self._files.write(batch_id, unprocessed(counts, self._manifest))
             files = BatchFiles(self._files, batch_id)
-            fresh = curate(files.among(batch))
+            fresh = curate(files.among(raw))
             if (stored := files.earlier_rows(self.events)) is not None:
                 fresh = fresh.join(stored, list(ID_IN_FILE), "anti")
             self.events.write(batch_id, fresh)
-        finally:
-            batch.unpersist()

@@ -37,6 +37,7 @@ DEFINITIONS = {
     curation.compact_by_event_date: curation.COMPACTED_EVENTS_SQL,
     curation.merge_new_events: curation.MERGED_EVENTS_SQL,
     curation.dropped_rows: curation.DROPPED_ROWS_SQL,
+    curation.drop_causes_by_file: curation.DROP_CAUSES_SQL,
     curation.duplicate_conflicts: curation.DUPLICATE_CONFLICTS_SQL,
     curation.dedup_horizons: curation.DEDUP_HORIZONS_SQL,
     curation.quarantine_failing_rows: curation.FAILING_ROWS_SQL,
@@ -77,6 +78,7 @@ DEFINITIONS = {
     operations.check_result_trend: operations.CHECK_TREND_SQL,
     operations.check_failure_streaks: operations.FAILURE_STREAKS_SQL,
     operations.drop_rate_thresholds: operations.DROP_RATE_REPLAY_SQL,
+    operations.drop_rate_discrepancies: operations.DROP_RATE_DISCREPANCIES_SQL,
     operations.run_reliability: operations.RUN_RELIABILITY_SQL,
     operations.stuck_runs: operations.STUCK_RUNS_SQL,
     operations.feed_freshness: operations.FEED_FRESHNESS_SQL,
