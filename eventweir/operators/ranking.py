@@ -34,8 +34,9 @@ def top(rows: DataFrame, count: int, *order: Column | str) -> DataFrame:
 
     Each task keeps only its own best rows; the numbering sees no more than `count` of them.
     """
-    place = F.row_number().over(Window.orderBy(*order))
-    return rows.orderBy(*order).limit(count).select(place.alias("place"), "*")
+    best = rows.orderBy(*order).limit(count).coalesce(1)
+    place = F.row_number().over(Window.partitionBy(F.spark_partition_id()).orderBy(*order))
+    return best.select(place.alias("place"), "*")
 
 
 def top_per_group(
