@@ -81,8 +81,7 @@ def batches(listing: DataFrame, size: int = RUNS_PER_BATCH) -> Iterator[Sequence
 
 def run_rows(spark: SparkSession, runs: Sequence[Run]) -> DataFrame:
     """A batch as a DataFrame: small enough to broadcast, and to write without a shuffle."""
-    if len(runs) > RUNS_PER_BATCH:
-        raise ValueError(f"a batch has at most {RUNS_PER_BATCH} runs; see batches()")
+    _check_batch(runs)
     return literal_rows(spark, map(asdict, runs), _RUN).coalesce(1)
 
 
@@ -130,7 +129,15 @@ def record_checks(project: Project, runs: Sequence[Run], suite: Suite = EVENT_SU
     project.checks.upsert(suite.verdicts(totals.coalesce(1)))
 
 
+def _check_batch(runs: Sequence[Run]) -> None:
+    if len(runs) > RUNS_PER_BATCH:
+        raise ValueError(f"a batch has at most {RUNS_PER_BATCH} runs; see batches()")
+    if min(len({run.run_id for run in runs}), len({run.raw_file for run in runs})) < len(runs):
+        raise ValueError("the runs of a batch must differ in their ids and in their files")
+
+
 def _read(project: Project, runs: Sequence[Run]) -> DataFrame:
+    _check_batch(runs)
     landed = project.landing.deliveries()
     if missing := [run.raw_file for run in runs if run.raw_file not in landed]:
         raise FileNotFoundError(f"not in {project.landing.path}: {', '.join(missing)}")

@@ -1,11 +1,12 @@
 """Counts of curated events. The day is always the event's own `dt`, never the run date."""
 
 from collections.abc import Sequence
-from itertools import combinations
+from itertools import product
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from eventweir.functions.columns import rows_of
 from eventweir.operators.curation import ID_ANYWHERE, curate
 
 METRIC_KEY = ("dt", "event_type")
@@ -47,19 +48,24 @@ def cube(curated: DataFrame, dimensions: Sequence[str]) -> DataFrame:
     """Daily events and users for every subset of the dimensions.
 
     `totalled` has one bit per dimension, the first being the highest, that is set where the
-    dimension is summed over. Events are reduced to one row per user and cell first, so it is those
-    rows that get multiplied by the number of subsets.
+    dimension is summed over. Grouping sets would shuffle each user once per subset to count them.
+    Here a user's cells of one day are brought together first, and multiplied where they are.
     """
-    per_user = curated.groupBy("user_id", "dt", *dimensions).agg(F.count("*").alias("cnt"))
-    subsets = [
-        ("dt", *subset)
-        for size in range(len(dimensions) + 1)
-        for subset in combinations(dimensions, size)
-    ]
-    return per_user.groupingSets(subsets, "dt", *dimensions).agg(
-        F.grouping_id().cast("int").alias("totalled"),
-        F.sum("cnt").alias("cnt"),
-        F.count_distinct("user_id").alias("user_count"),
+    subsets = rows_of(
+        {name: F.when(F.lit(is_kept), F.col(name)) for name, is_kept in zip(dimensions, kept)}
+        | {"totalled": F.lit(bits)}
+        for bits, kept in enumerate(product([True, False], repeat=len(dimensions)))
+    )
+    cell = ["dt", *dimensions, "totalled"]
+    return (
+        curated.groupBy("user_id", "dt", *dimensions)
+        .agg(F.count("*").alias("cnt"))
+        .repartition("user_id", "dt")
+        .select("user_id", "dt", "cnt", subsets)
+        .groupBy("user_id", *cell)
+        .agg(F.sum("cnt").alias("cnt"))
+        .groupBy(*cell)
+        .agg(F.sum("cnt").alias("cnt"), F.count("user_id").alias("user_count"))
     )
 
 

@@ -1,15 +1,14 @@
 """Visits: stretches of a user's activity with no silence longer than a gap.
 
 Time is cut into slots as long as the gap. All events of a slot belong to one visit, so a user's
-events are first reduced to one span per slot, and only those spans are ever sorted per user. A bot
-with billions of rows has no more of them than the calendar has slots.
+events are first reduced to spans within slots, and only those spans are ever sorted per user. The
+calendar bounds their number, even for a bot with billions of rows.
 """
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from eventweir.functions.times import MICROS_PER_MINUTE, micros_between, period_start
-from eventweir.operators.skew import lookup
 
 DEFAULT_GAP_MICROS = 30 * MICROS_PER_MINUTE
 
@@ -35,30 +34,33 @@ def fuse(spans: DataFrame, gap_micros: int = DEFAULT_GAP_MICROS) -> DataFrame:
     )
 
 
-def count_events(
-    events: DataFrame, visits: DataFrame, gap_micros: int = DEFAULT_GAP_MICROS
-) -> DataFrame:
-    """Add to each of the whole visits its `event_count`, the distinct ids that fall into it."""
-    slots = F.sequence(
-        _slot("first_ts", gap_micros), _slot("last_ts", gap_micros), F.lit(gap_micros)
+def visits(events: DataFrame, gap_micros: int = DEFAULT_GAP_MICROS) -> DataFrame:
+    """Every visit in events that have a `user_id`, an `event_id` and an `event_ts`.
+
+    Its `event_count` is its distinct ids. An id counts in each slot it is seen in, unless the slot
+    in which it was last seen belongs to the same visit.
+    """
+    last_seen = F.lag("slot").over(Window.partitionBy("event_id", "user_id").orderBy("slot"))
+    spans = (
+        events.groupBy("event_id", "user_id", _slot("event_ts", gap_micros).alias("slot"))
+        .agg(F.min("event_ts").alias("first_ts"), F.max("event_ts").alias("last_ts"))
+        .withColumn("last_seen", last_seen)
+        .groupBy("user_id", "slot", "last_seen")
+        .agg(
+            F.min("first_ts").alias("first_ts"),
+            F.max("last_ts").alias("last_ts"),
+            F.count("*").alias("ids"),
+        )
     )
-    by_slot = visits.select("user_id", "first_ts", "last_ts", F.explode(slots).alias("slot"))
-    slotted = events.select("user_id", "event_id", _slot("event_ts", gap_micros).alias("slot"))
+    counted_before = F.col("last_seen") >= _slot("visit_start", gap_micros)
     return (
-        lookup(slotted, by_slot, ["user_id", "slot"], "inner")
-        .groupBy("user_id", "first_ts", "last_ts")
-        .agg(F.count_distinct("event_id").alias("event_count"))
-    )
-
-
-def visits(events: DataFrame, gap_micros: int = DEFAULT_GAP_MICROS) -> DataFrame:
-    """Every visit in events that have a `user_id`, an `event_id` and an `event_ts`."""
-    bounds = (
-        fuse(slot_spans(events, gap_micros), gap_micros)
+        fuse(spans, gap_micros)
         .groupBy("user_id", F.col("visit_start").alias("first_ts"))
-        .agg(F.max("last_ts").alias("last_ts"))
+        .agg(
+            F.max("last_ts").alias("last_ts"),
+            F.sum(F.when(counted_before, 0).otherwise(F.col("ids"))).alias("event_count"),
+        )
     )
-    return count_events(events, bounds, gap_micros)
 
 
 def _slot(instant: str, gap_micros: int) -> Column:

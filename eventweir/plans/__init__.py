@@ -1,6 +1,6 @@
 """Ready-made reports and jobs over a folder of Parquet tables.
 
-Each is a function of ``(spark, data_dir)`` that returns a DataFrame. Those that store something
+Each is a function of ``(spark, data_dir)`` that returns a DataFrame. Batch plans that store files
 also take ``output``, the folder to write to; without it they use a new one in the shared folder.
 
 Where plain SQL can state a result, that SQL stands beside the function as a ``*_SQL`` constant in

@@ -11,6 +11,9 @@ from eventweir.schemas import TEXT, TableSpec, extended
 from eventweir.sources import filesystem
 from eventweir.sources.tables import no_rows
 
+# Some clusters turn the marker off, and no revision would then count.
+_WRITE_SUCCESS_MARKER = "mapreduce.fileoutputcommitter.marksuccessfuljobs"
+
 
 class KeyedTable(ABC):
     """A table whose writes are all-or-nothing and can be repeated without harm.
@@ -159,4 +162,5 @@ class ParquetTable(KeyedTable):
         earlier = self._revisions_newest_first()
         number = int(earlier[0][1]) + 1 if earlier else 1
         # The random part keeps two jobs that write at the same moment out of each other's folder.
-        rows.write.parquet(f"{self.path}/revision={number:09d}-{uuid.uuid4().hex[:8]}-{kind}")
+        folder = f"{self.path}/revision={number:09d}-{uuid.uuid4().hex[:8]}-{kind}"
+        rows.write.option(_WRITE_SUCCESS_MARKER, True).parquet(folder)

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from eventweir.functions.columns import nulls_last, rows_of
+from eventweir.functions.columns import nulls_last
 from eventweir.functions.times import parse_date
 from eventweir.operators.curation import ID_IN_FILE, contenders, with_id
 from eventweir.operators.metrics import METRIC_KEY
@@ -57,11 +57,9 @@ class DailyMetrics(StreamJob):
         self._copies.write(batch_id, self._best_copies(batch))
         new = self._copies.read([batch_id])
         self._files.write(batch_id, new.select("raw_file").distinct())
-        old = BatchFiles(self._files, batch_id).earlier_rows(self._copies)
-        if old is None:
-            votes = new.withColumn("vote", F.lit(1))
-        else:
-            votes = self._contest(new, old, batch_id)
+        votes = new.select(*METRIC_KEY, F.lit(1).alias("vote"))
+        if (old := BatchFiles(self._files, batch_id).earlier_rows(self._copies)) is not None:
+            votes = votes.unionByName(self._losers(new, old).withColumn("vote", F.lit(-1)))
         changes = votes.groupBy(parse_date("dt").alias("dt"), "event_type").agg(
             F.sum("vote").alias("change")
         )
@@ -73,26 +71,15 @@ class DailyMetrics(StreamJob):
         )
         self._counts.compact()
 
-    def _contest(self, new: DataFrame, old: DataFrame, batch_id: int) -> DataFrame:
-        """A `vote` of +1 for each copy that now survives, and of -1 for the one it unseats."""
+    def _losers(self, new: DataFrame, old: DataFrame) -> DataFrame:
+        """For each id that was counted before, the worse of its new copy and its best old one."""
         copy = nulls_last(self._precedence)
-        votes = rows_of(
-            [
-                {"copy": F.col("now"), "vote": F.lit(1)},
-                {"copy": F.col("before"), "vote": F.lit(-1)},
-            ]
-        )
         return (
-            new.unionByName(old)
+            new.select(*ID_IN_FILE, copy.alias("new"))
+            .join(old.select(*ID_IN_FILE, copy.alias("old")), list(ID_IN_FILE))
             .groupBy(*ID_IN_FILE)
-            .agg(
-                F.min(copy).alias("now"),
-                F.min(F.when(F.col("batch_id") < batch_id, copy)).alias("before"),
-            )
-            .where(~F.col("now").eqNullSafe(F.col("before")))
-            .select(votes)
-            .where(F.isnotnull("copy"))
-            .select("copy.dt", "copy.event_type", "vote")
+            .agg(F.greatest(F.min("new"), F.min("old")).alias("loser"))
+            .select("loser.dt", "loser.event_type")
         )
 
     @staticmethod

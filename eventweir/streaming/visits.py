@@ -8,6 +8,7 @@ from eventweir.functions.columns import salt
 from eventweir.functions.times import utc_date, week_start
 from eventweir.operators import visits
 from eventweir.operators.engagement import timed_events
+from eventweir.operators.skew import lookup
 from eventweir.schemas import BIGINT, DATE, INSTANT, TEXT, TableSpec, struct
 from eventweir.scratch import checkpointed
 from eventweir.sources.keyed import ParquetTable
@@ -52,10 +53,11 @@ class UserVisits(StreamJob):
         self._sightings.write(batch_id, assigned.hint("rebalance", "week", "writer"))
 
         touched = checkpointed(self._touched_spans(self._sightings.read([batch_id])))
-        bounds = touched.groupBy("user_id", F.col("visit_start").alias("first_ts")).agg(
-            F.max("last_ts").alias("last_ts")
+        starts = touched.select("user_id", F.col("visit_start").alias("first_ts"))
+        # Untouched visits may reach beyond the weeks that are read, so their counts are not used.
+        recounted = visits.visits(self._sightings_during(touched), self.gap_micros).join(
+            starts, list(_VISITS.key), "semi"
         )
-        recounted = visits.count_events(self._sightings_during(touched), bounds, self.gap_micros)
         # A stored visit that is now part of an earlier one is retired by a count of 0.
         absorbed = touched.where(~F.col("is_new") & (F.col("first_ts") > F.col("visit_start")))
         retired = absorbed.select("user_id", "first_ts", "last_ts", F.lit(0).alias("event_count"))
@@ -72,11 +74,13 @@ class UserVisits(StreamJob):
         return fused.withColumn("has_news", has_news).where("has_news")
 
     def _sightings_during(self, spans: DataFrame) -> DataFrame:
+        """What the spans' users did in the weeks that the spans cover."""
         weeks = F.sequence(F.unix_date(_week("first_ts")), F.unix_date(_week("last_ts")), F.lit(7))
         covered = spans.select(F.explode(weeks).alias("week")).distinct()
         # The calendar bounds what is collected, and the list prunes the folders that are read.
         wanted = [row.week for row in covered.collect()]
-        return self._sightings.read().where(F.unix_date("week").isin(wanted))
+        sightings = self._sightings.read().where(F.unix_date("week").isin(wanted))
+        return lookup(sightings, spans.select("user_id").distinct(), ["user_id"], "semi")
 
 
 def _week(instant: str) -> Column:

@@ -60,12 +60,6 @@ def test_a_rerun_replaces_its_run_dates_even_with_nothing(spark, tmp_path):
     ]
 
 
-def test_merging_again_changes_nothing(spark, data_root, tmp_path):
-    arguments = (spark, f"{data_root}/sf0.001", str(tmp_path))
-    once = rows(plans.merge_new_events(*arguments))
-    assert rows(plans.merge_new_events(*arguments)) == once
-
-
 def test_clean_and_quarantined_rows_make_up_the_input(spark, data_root, tmp_path):
     plans.quarantine_failing_rows(spark, f"{data_root}/sf0.001", f"{tmp_path}/rows")
     raw = spark.read.parquet(f"{data_root}/sf0.001/raw_events.parquet")

@@ -92,6 +92,14 @@ def test_a_missing_file_is_an_error_and_not_an_empty_run(spark, tmp_path):
         runs.transform_file(spark, str(tmp_path), "r1", "in.jsonl", "2025-05-01")
 
 
+def test_a_batch_that_names_a_file_twice_is_refused_before_anything_is_written(project):
+    land(project, "in", line("a"))
+    before = files_below(project.root)
+    with pytest.raises(ValueError, match="must differ"):
+        transform.transform(project, [Run("r1", "in", MAY_1), Run("r2", "in", MAY_1)])
+    assert files_below(project.root) == before
+
+
 def test_the_daily_run_takes_only_the_newest_file_and_only_once(project):
     land(project, "skipped", line("a"), at=1)
     land(project, "first", line("b"), at=2)

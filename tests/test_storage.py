@@ -115,6 +115,13 @@ def test_compaction_keeps_the_rows_and_earlier_readers(spark, tmp_path):
     assert rows(earlier, "cnt") == [(1,)]
 
 
+def test_a_table_works_where_success_markers_are_turned_off(spark, tmp_path):
+    table = ParquetTable(spark, DAILY_METRICS, str(tmp_path))
+    with configured(spark, {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "false"}):
+        table.replace(counts(spark, ("view", 1)))
+    assert content(table) == [("view", 1)]
+
+
 def test_folders_get_the_files_asked_for_and_large_ones_more(spark, tmp_path, monkeypatch):
     monkeypatch.setattr(partitioned, "ROWS_PER_FILE", 100)
     store = PartitionedStore(spark, str(tmp_path), struct(id=BIGINT, part=BIGINT), ("part",))
