@@ -58,6 +58,6 @@ class BatchFiles:
     def earlier_rows(self, rows: BatchLog) -> DataFrame | None:
         """What earlier batches logged in `rows` for the files, if any file began in one.
 
-        Only those batches are opened, so the cost does not grow with the history.
+        The rows of all other batches are not opened.
         """
         return self.among(rows.read(self._earlier_batches)) if self._earlier_batches else None

@@ -76,25 +76,24 @@ class BoundedDedup(StreamJob):
         return self._rows.read().drop("batch_id")
 
     def _store(self, batch: DataFrame, batch_id: int) -> None:
-        arrived = F.unix_micros("arrived_at")
-        # Each row is taken from one branch only: if it is set aside, from that of all arrivals.
-        reason = F.when(F.isnull("event_id"), "null_event_id").when(
-            arrived <= self._watermark_micros(batch_id), "late"
-        )
+        arrived, latest = F.unix_micros("arrived_at"), self._latest_micros_before(batch_id)
+        # This is never before Spark's own watermark, so it covers all rows that Spark drops.
+        is_late = arrived <= max(0, latest - self.horizon_micros)
+        reason = F.when(F.isnull("event_id"), "null_event_id").when(is_late, "late")
         clock = Observation()
+        # Each row is taken from one branch only: if it is set aside, from that of all arrivals.
         routed = (
-            batch.observe(clock, F.max(arrived).alias("latest_micros"))
+            batch.observe(clock, F.greatest(F.max(arrived), F.lit(latest)).alias("latest_micros"))
             .where(F.col("_first_seen") == reason.isNull())
             .withColumn("outcome", F.coalesce(reason, F.lit("accepted")))
         )
         self._rows.write(batch_id, routed)
         self._clock.write(batch_id, literal_rows(self.spark, [clock.get], _CLOCK))
 
-    def _watermark_micros(self, batch_id: int) -> int:
-        """A time that is never before Spark's own watermark, so it covers all that Spark drops."""
-        earlier = self._clock.read().where(F.col("batch_id") < batch_id)
-        latest = earlier.agg(F.max("latest_micros")).first()[0] or 0
-        return max(0, latest - self.horizon_micros)
+    def _latest_micros_before(self, batch_id: int) -> int:
+        """The newest arrival of all earlier batches, which each batch hands on to the next."""
+        handed_on = self._clock.read([batch_id - 1]).first()
+        return handed_on["latest_micros"] if handed_on else 0
 
 
 def arrival_time() -> Column:

@@ -173,6 +173,19 @@ def test_a_restart_ends_like_an_undisturbed_run_wherever_the_stop_fell(
     assert stored(stopped) == stored(calm)
 
 
+def test_a_stopped_job_resumes_from_books_in_a_database(spark, tmp_path, monkeypatch):
+    project = Project(spark, str(tmp_path), Database.in_process())
+    land(project, "first", line("a"))
+    fail(monkeypatch, runs, "_close_audit", Stop(), times=1)
+    with pytest.raises(Stop):
+        runs.run_pending(project, landing_listing(project))
+
+    land(project, "second", line("b"))
+    assert runs.run_pending(project, landing_listing(project)) == Outcome(published=1)
+    assert rows(project.audit.read(), "status") == [("SUCCESS",)] * 2
+    assert [table.read().count() for table in project.tables] == [2, 1, 10, 2, 2]
+
+
 def test_refused_runs_do_not_affect_the_others(project):
     land(project, "good", line("a", user_id=None))
     land(project, "lossy", line("b"), line("b"))
