@@ -1,5 +1,6 @@
 """What all streaming jobs share: a folder for their results and progress, and how they start."""
 
+import threading
 from abc import ABC, abstractmethod
 from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
@@ -16,12 +17,21 @@ _STATE_ON_DISK = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
+_PARTITIONS = "spark.sql.shuffle.partitions"
+
+# Jobs that start side by side in one session must not pick up each other's settings.
+_STARTING = threading.Lock()
 
 
 class StreamJob(ABC):
-    """A job whose whole memory is in `folder`: a new instance carries on where the last stopped."""
+    """A job whose whole memory is in `folder`: a new instance carries on where the last stopped.
+
+    Spark keeps one state store per shuffle partition and commits each in every batch. A job whose
+    state stays small therefore names the `max_state_partitions` it has use for.
+    """
 
     has_large_state = False
+    max_state_partitions: int | None = None
 
     def __init__(self, spark: SparkSession, folder: str):
         self.spark = spark
@@ -39,7 +49,7 @@ class StreamJob(ABC):
         """Run `every` interval, such as "1 minute"; without one, until the input is used up."""
         trigger = {"processingTime": every} if every else {"availableNow": True}
         writer = self.writer(stream).trigger(**trigger)
-        with _defaults(self.spark, _STATE_ON_DISK if self.has_large_state else {}):
+        with _STARTING, _configured(self.spark, self._settings()):
             return writer.option("checkpointLocation", f"{self.folder}/checkpoint").start()
 
     def catch_up(self, stream: DataFrame) -> None:
@@ -62,6 +72,14 @@ class StreamJob(ABC):
             self.catch_up(self.spark.readStream.schema(table.schema).parquet(inbox))
         return self.result()
 
+    def _settings(self) -> dict[str, str]:
+        conf = self.spark.conf
+        defaults = _STATE_ON_DISK if self.has_large_state else {}
+        settings = {name: value for name, value in defaults.items() if conf.get(name, None) is None}
+        if self.max_state_partitions and int(conf.get(_PARTITIONS)) > self.max_state_partitions:
+            settings[_PARTITIONS] = str(self.max_state_partitions)
+        return settings
+
 
 def halves(table: DataFrame, first: Column | None = None) -> tuple[DataFrame, DataFrame]:
     """The rows for which `first` holds, by default those of even hash, and all the others."""
@@ -71,13 +89,16 @@ def halves(table: DataFrame, first: Column | None = None) -> tuple[DataFrame, Da
 
 
 @contextmanager
-def _defaults(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
-    """Apply the settings that the session leaves open, just while a query copies them."""
-    open_settings = [name for name in settings if spark.conf.get(name, None) is None]
-    for name in open_settings:
-        spark.conf.set(name, settings[name])
+def _configured(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """Apply the settings just while a query that is starting copies them."""
+    before = {name: spark.conf.get(name, None) for name in settings}
+    for name, value in settings.items():
+        spark.conf.set(name, value)
     try:
         yield
     finally:
-        for name in open_settings:
-            spark.conf.unset(name)
+        for name, value in before.items():
+            if value is None:
+                spark.conf.unset(name)
+            else:
+                spark.conf.set(name, value)

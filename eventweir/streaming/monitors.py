@@ -43,6 +43,7 @@ class Monitor(StreamJob):
 class QualityWindows(Monitor):
     """The row-level checks for each half hour of arrival. Unreadable times share a null period."""
 
+    max_state_partitions = 32
     window_micros = 30 * MICROS_PER_MINUTE
     spec = TableSpec(
         "quality_windows",

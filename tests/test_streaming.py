@@ -16,7 +16,17 @@ from eventweir.streaming.ingest import Ingest
 from eventweir.streaming.metrics import DailyMetrics
 from eventweir.streaming.monitors import QualityWindows, RunStatus
 from eventweir.streaming.visits import UserVisits
-from tests.support import ARROW_SCHEMAS, MAY_1, at, event, files_below, line, rows, stamp
+from tests.support import (
+    ARROW_SCHEMAS,
+    MAY_1,
+    at,
+    configured,
+    event,
+    files_below,
+    line,
+    rows,
+    stamp,
+)
 
 
 class Feed:
@@ -175,3 +185,11 @@ def test_starting_a_job_leaves_the_session_settings_alone(spark, tmp_path):
     before = spark.conf.getAll
     Feed(spark, tmp_path, ExactDedup).deliver(event("a"), batch_twice=False)
     assert spark.conf.getAll == before
+
+
+def test_a_small_state_gets_few_stores_however_many_partitions_are_set(spark, tmp_path):
+    with configured(spark, {"spark.sql.shuffle.partitions": "5000"}):
+        Feed(spark, tmp_path, QualityWindows).deliver(event("a"), batch_twice=False)
+        assert spark.conf.get("spark.sql.shuffle.partitions") == "5000"
+    stores = list(tmp_path.glob("job/checkpoint/state/0/[0-9]*"))
+    assert len(stores) == QualityWindows.max_state_partitions
