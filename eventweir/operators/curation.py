@@ -5,6 +5,7 @@ and then to the raw fields in order, nulls last, so every rerun keeps the same w
 """
 
 from collections.abc import Sequence
+from itertools import chain
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -134,25 +135,31 @@ def unseen(raw: DataFrame, stored: DataFrame) -> DataFrame:
 
 
 def duplicate_conflicts(raw: DataFrame) -> DataFrame:
-    """Each repeated id with its `kind`: an exact repeat, a later resend, or a conflict."""
-    kind = (
-        F.when(F.col("versions") > 1, "conflict")
-        .when(F.col("_arrived_twice"), "resent")
-        .otherwise("exact")
-    )
+    """Each repeated id with its `kind`: an exact repeat, a later resend, or a conflict.
+
+    An id's rows are first reduced to its distinct files, payloads and arrival times. That takes
+    only hashing, whereas comparing the fields' text takes a sort.
+    """
+    aspects = {"file": ("raw_file",), "version": PAYLOAD, "arrival": ("ingested_at",)}
+    sets = [("event_id", *names) for names in aspects.values()]
+    marks = [(F.grouping(names[0]) == 0).alias(f"is_{aspect}") for aspect, names in aspects.items()]
+    versions = F.count_if("is_version")
+    differing = joined_labels({name: _varies(name, versions) for name in PAYLOAD})
+    resent = F.count_if("is_arrival") > 1
+    kind = F.when(versions > 1, "conflict").when(resent, "resent").otherwise("exact")
     return (
         key_suspects(with_id(raw), ID_ANYWHERE)
+        .groupingSets(sets, "event_id", *chain(*aspects.values()))
+        .agg(F.count("*").alias("rows"), *marks)
         .groupBy("event_id")
         .agg(
-            F.count("*").alias("copies"),
-            F.count_distinct("raw_file").alias("file_count"),
-            F.count_distinct(F.struct(*PAYLOAD)).alias("versions"),
-            joined_labels({name: _varies(name) for name in PAYLOAD}).alias("differing_fields"),
-            _varies("ingested_at").alias("_arrived_twice"),
+            F.sum(F.when(F.col("is_file"), F.col("rows"))).alias("copies"),
+            F.count_if("is_file").alias("file_count"),
+            versions.alias("versions"),
+            differing.alias("differing_fields"),
+            kind.alias("kind"),
         )
         .where(F.col("copies") > 1)
-        .withColumn("kind", kind)
-        .drop("_arrived_twice")
     )
 
 
@@ -182,9 +189,9 @@ def repeat_horizons(raw: DataFrame, hours: Sequence[int]) -> DataFrame:
     )
 
 
-def _varies(name: str) -> Column:
-    """An aggregate: whether the column has several values, null being one."""
-    partly_null = F.count(name).between(1, F.count("*") - 1)
+def _varies(name: str, versions: Column) -> Column:
+    """An aggregate: whether the field has several values among the versions, null being one."""
+    partly_null = F.count(name).between(1, versions - 1)
     return partly_null | ~F.min(name).eqNullSafe(F.max(name))
 
 
