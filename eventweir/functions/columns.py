@@ -1,7 +1,7 @@
 """Small expressions for ordering and spreading rows, and for turning columns into rows."""
 
 import operator
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Callable, Iterable, Mapping, Sequence
 from functools import reduce
 
 from pyspark.sql import Column
@@ -46,6 +46,11 @@ def computed_once(value: Column) -> Column:
     return F.explode(F.array(value))
 
 
+def let(value: Column, body: Callable[[Column], Column]) -> Column:
+    """`body` of a costly `value`, which is computed once even if a lambda in `body` uses it."""
+    return F.transform(F.array(value), lambda bound: body(bound))[0]
+
+
 def salt(buckets: Column | int, spread_by: Sequence[str] = ()) -> Column:
     """A bucket number from a row's input partition and the given columns.
 

@@ -59,6 +59,18 @@ def byte_size(table: DataFrame) -> Column:
     return F.zeroifnull(F.sum(sum(map(_variable_bytes, table.schema), fixed)))
 
 
+def join_side(table: DataFrame) -> DataFrame:
+    """`table`, computed once and measured, as the smaller side of a join.
+
+    Within the session's ``spark.sql.autoBroadcastJoinThreshold`` it is broadcast. Beyond it, it
+    comes straight from a shuffle, so that adaptive execution can split the other side's hot keys.
+    Unlike `lookup` this reads the other side only once.
+    """
+    table, figures = measured(table, bytes=byte_size(table))
+    fits = figures["bytes"] <= _broadcast_limit(table.sparkSession)
+    return F.broadcast(table) if fits else table.hint("merge")
+
+
 def lookup(
     rows: DataFrame,
     table: DataFrame,

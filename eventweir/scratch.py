@@ -4,6 +4,7 @@ Most go to the folder that all machines of the cluster share, the session's
 ``spark.checkpoint.dir``. The library never cleans it, so give it a retention rule.
 """
 
+import gc
 import re
 import tempfile
 import uuid
@@ -53,6 +54,16 @@ def measured(rows: DataFrame, **aggregates: Column) -> tuple[DataFrame, dict[str
     return checkpointed(rows.observe(observation, *named)), observation.get
 
 
+def release_unused(spark: SparkSession) -> None:
+    """Let Spark free the shuffle files of finished steps now, before a large step begins.
+
+    Its cleaner learns that nothing refers to them only from a garbage collection, which it starts
+    by itself every half hour.
+    """
+    gc.collect()
+    spark._jvm.System.gc()
+
+
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Keep `rows` on the executors for the block. Their lineage stays, to recompute lost parts.
