@@ -4,7 +4,6 @@ Most go to the folder that all machines of the cluster share, the session's
 ``spark.checkpoint.dir``. The library never cleans it, so give it a retention rule.
 """
 
-import gc
 import re
 import tempfile
 import uuid
@@ -15,8 +14,13 @@ from typing import Any
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
+from eventweir.concurrency import configured
+
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
+# Shuffle files otherwise stay until the next full garbage collection, up to half an hour.
+_FREE_SHUFFLES_WHEN_DONE = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
+
 
 def runs_in_one_process(spark: SparkSession) -> bool:
     """Whether the session has a ``local[...]`` master, and so no separate executors."""
@@ -42,9 +46,11 @@ def new_folder(spark: SparkSession, label: str) -> str:
 
 
 def checkpointed(rows: DataFrame) -> DataFrame:
-    """Compute `rows` once, now, and cut their lineage."""
+    """Compute `rows` once, now, cut their lineage, and let Spark free the shuffles behind them."""
     shared_folder(rows.sparkSession)
-    return rows.checkpoint()
+    with configured(rows.sparkSession, _FREE_SHUFFLES_WHEN_DONE):
+        planned = rows.select("*")
+    return planned.checkpoint()
 
 
 def measured(rows: DataFrame, **aggregates: Column) -> tuple[DataFrame, dict[str, Any]]:
@@ -54,16 +60,6 @@ def measured(rows: DataFrame, **aggregates: Column) -> tuple[DataFrame, dict[str
     return checkpointed(rows.observe(observation, *named)), observation.get
 
 
-def release_unused(spark: SparkSession) -> None:
-    """Let Spark free the shuffle files of finished steps now, before a large step begins.
-
-    Its cleaner learns that nothing refers to them only from a garbage collection, which it starts
-    by itself every half hour.
-    """
-    gc.collect()
-    spark._jvm.System.gc()
-
-
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Keep `rows` on the executors for the block. Their lineage stays, to recompute lost parts.

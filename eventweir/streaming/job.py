@@ -1,14 +1,13 @@
 """What all streaming jobs share: a folder for their results and progress, and how they start."""
 
-import threading
 from abc import ABC, abstractmethod
-from collections.abc import Iterator, Mapping
-from contextlib import contextmanager
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from eventweir.concurrency import configured
+
 # State that grows with the number of events or runs belongs on disk rather than in the heap.
 _STATE_ON_DISK = {
     "spark.sql.streaming.stateStore.providerClass": (
@@ -19,9 +18,6 @@ _STATE_ON_DISK = {
 }
 _PARTITIONS = "spark.sql.shuffle.partitions"
 
-# Jobs that start side by side in one session must not pick up each other's settings.
-_STARTING = threading.Lock()
-
 
 class StreamJob(ABC):
     """A job whose whole memory is in `folder`: a new instance carries on where the last stopped.
@@ -49,7 +45,8 @@ class StreamJob(ABC):
         """Run `every` interval, such as "1 minute"; without one, until the input is used up."""
         trigger = {"processingTime": every} if every else {"availableNow": True}
         writer = self.writer(stream).trigger(**trigger)
-        with _STARTING, _configured(self.spark, self._settings()):
+        # The outer block keeps other jobs' settings away while this one reads the session's.
+        with configured(self.spark, {}), configured(self.spark, self._settings()):
             return writer.option("checkpointLocation", f"{self.folder}/checkpoint").start()
 
     def catch_up(self, stream: DataFrame) -> None:
@@ -86,19 +83,3 @@ def halves(table: DataFrame, first: Column | None = None) -> tuple[DataFrame, Da
     if first is None:
         first = F.xxhash64(*table.columns) % 2 == 0
     return table.where(first), table.where(~first.eqNullSafe(True))
-
-
-@contextmanager
-def _configured(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
-    """Apply the settings just while a query that is starting copies them."""
-    before = {name: spark.conf.get(name, None) for name in settings}
-    for name, value in settings.items():
-        spark.conf.set(name, value)
-    try:
-        yield
-    finally:
-        for name, value in before.items():
-            if value is None:
-                spark.conf.unset(name)
-            else:
-                spark.conf.set(name, value)
