@@ -15,7 +15,7 @@ from eventweir.functions.columns import computed_once, let
 from eventweir.llm.inputs import one_per_id, unused_name
 from eventweir.llm.links import homes
 from eventweir.operators.skew import join_side
-from eventweir.scratch import checkpointed, release_unused
+from eventweir.scratch import checkpointed
 
 _LINE = ("doc_id", "line_no")
 _BLANK = r"^\s*$"
@@ -23,10 +23,9 @@ _BLANK = r"^\s*$"
 # The filters compare doubles, and this slack makes them err towards letting a pair through.
 _SLACK = 1e-6
 
-# One word of parities cannot tell sets of more tokens than this apart, so those get four.
-_NARROW_TOKENS = 56
-_QUARTERS = ("quarter_1", "quarter_2", "quarter_3")
-_SKETCH = ("size", "parity", *_QUARTERS)
+# One word of parities cannot tell sets of more tokens than this apart, so those get a second.
+_NARROW_TOKENS = 72
+_SKETCH = ("size", "parity", "half_parity")
 
 
 def remove_repeated_lines(
@@ -49,7 +48,6 @@ def remove_repeated_lines(
         raise ValueError(f"the threshold must be above 0 and at most 1, not {threshold}")
     docs = one_per_id(docs, "doc_id")
     kept = join_side(_kept_lines(docs.select("doc_id", "text"), threshold, rarity_slots))
-    release_unused(docs.sparkSession)
     spare = unused_name(docs)
 
     def shortened(lines: Column) -> Column:
@@ -71,9 +69,7 @@ def remove_repeated_lines(
 def _kept_lines(texts: DataFrame, threshold: float, rarity_slots: int) -> DataFrame:
     """Per document, the places of its lines that have words and match no earlier line."""
     firsts = checkpointed(_first_of_each_set(texts, threshold, rarity_slots))
-    release_unused(texts.sparkSession)
     entries = checkpointed(_plausible_entries(firsts, threshold))
-    release_unused(texts.sparkSession)
     matched = _matched(checkpointed(_suspects(entries, texts)), threshold)
     is_first = F.col("is_first")
     return (
@@ -91,8 +87,10 @@ def _kept_lines(texts: DataFrame, threshold: float, rarity_slots: int) -> DataFr
 
 
 def _words(text: Column) -> Column:
-    """The words, and an empty one for white space at either end."""
-    return F.split(F.lower(text), r"\s+")
+    """The words, and empty ones where white space repeats. Splitting at a pattern is slower."""
+    for blank in "\n\t\r\f\v":
+        text = F.replace(text, F.lit(blank), F.lit(" "))
+    return F.split(F.lower(text), " ")
 
 
 def _rarity_table(texts: DataFrame, slots: int) -> Column:
@@ -128,14 +126,8 @@ def _first_of_each_set(texts: DataFrame, threshold: float, slots: int) -> DataFr
 
         return F.aggregate(of, F.lit(0).cast("long"), flipped)
 
-    def in_quarter(number: int) -> Callable[[Column], Column]:
-        return lambda token: token.bitwiseAND(3 << 6) == number << 6
-
     tokens, size = F.col("tokens"), F.size("tokens")
-    quarters = [
-        F.when(size > _NARROW_TOKENS, parity(F.filter(tokens, in_quarter(number)))).alias(name)
-        for number, name in enumerate(_QUARTERS, 1)
-    ]
+    half = F.filter(tokens, lambda token: token.bitwiseAND(64) == 0)
     prefix = F.slice(tokens, 1, (size - F.ceil(size * threshold - _SLACK) + 1).cast("int"))
     distinct = F.array_remove(F.array_distinct("hashes"), F.xxhash64(F.lit("")))
     hashes = F.transform(_words(F.col("line")), lambda word: F.xxhash64(word))
@@ -151,7 +143,7 @@ def _first_of_each_set(texts: DataFrame, threshold: float, slots: int) -> DataFr
             F.xxhash64(tokens).alias("fingerprint"),
             size.alias("size"),
             parity(tokens).alias("parity"),
-            *quarters,
+            F.when(size > _NARROW_TOKENS, parity(half)).alias("half_parity"),
             F.transform(prefix, lambda token: F.hash(token)).alias("prefix"),
         )
         .groupBy("fingerprint", *_SKETCH, "prefix")
@@ -182,14 +174,13 @@ def _passes_filters(threshold: float) -> Column:
     overlap_possible = F.least(size_a - F.col("a.position"), size_b - F.col("b.position"))
 
     # Each token flips one bit of a parity, so each differing bit stands for an unshared token.
-    whole, *quarters = [F.col(f"a.{n}").bitwiseXOR(F.col(f"b.{n}")) for n in ("parity", *_QUARTERS)]
-    last = whole.bitwiseXOR(quarters[0]).bitwiseXOR(quarters[1]).bitwiseXOR(quarters[2])
-    unshared_in_quarters = sum(map(F.bit_count, quarters), F.bit_count(last))
+    whole, half = [F.col(f"a.{name}").bitwiseXOR(F.col(f"b.{name}")) for name in _SKETCH[1:]]
+    unshared_in_halves = F.bit_count(half) + F.bit_count(whole.bitwiseXOR(half))
     return (
         (F.bit_count(whole) <= unshared_allowed)
         & by_length
         & (overlap_possible >= overlap_needed)
-        & (F.zeroifnull(unshared_in_quarters) <= unshared_allowed)
+        & (F.zeroifnull(unshared_in_halves) <= unshared_allowed)
     )
 
 
