@@ -5,15 +5,14 @@ and then to the raw fields in order, nulls last, so every rerun keeps the same w
 """
 
 from collections.abc import Sequence
-from itertools import chain
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from eventweir.functions.columns import joined_labels
-from eventweir.functions.times import MICROS_PER_HOUR, micros_between, parse_date, parse_instant
+from eventweir.functions.times import parse_date, parse_instant
 from eventweir.operators.ranking import least_per_key
-from eventweir.operators.skew import SHARD, hot_keys, key_suspects, sharded
+from eventweir.operators.skew import SHARD, SHARDS, hot_keys, repeated_keys, sharded
 from eventweir.schemas import RAW_FIELDS
 
 # The id leads because sorts compare a prefix of the first key, and file names all start alike.
@@ -72,18 +71,18 @@ def curate(
 def dropped(raw: DataFrame, keys: Sequence[str] = ID_IN_FILE) -> DataFrame:
     """The rows that `curate` removes, unchanged, each with its `reason`.
 
-    Rows with a unique id are not ranked at all. The copies of a hot id are ranked in shards, and
-    only the shards' leaders meet afterwards.
+    The copies of a hot id are ranked in shards, and only the shards' leaders meet afterwards. The
+    survivors of all other ids, which are nearly all rows, are gone after one shuffle.
     """
     order = [F.asc_nulls_last(name) for name in precedence(raw, keys)]
     has_id, leads = F.isnotnull("event_id"), F.col("_leads")
     in_shard = Window.partitionBy(*keys, SHARD).orderBy(*order)
     among_leaders = Window.partitionBy(*keys, F.when(~leads, F.col(SHARD))).orderBy(*order)
     reason = F.when(has_id, "duplicate").otherwise("null_event_id")
-    suspects = _with_instants(key_suspects(raw, keys))
     return (
-        sharded(suspects, hot_keys(raw, keys), keys, spread_by=raw.columns)
+        sharded(_with_instants(raw), hot_keys(raw, keys), keys, spread_by=raw.columns)
         .withColumn("_leads", has_id & (F.row_number().over(in_shard) == 1))
+        .where(~leads | (F.col(SHARDS) > 1))
         .withColumn("_survives", leads & (F.row_number().over(among_leaders) == 1))
         .where(~F.col("_survives"))
         .select(*raw.columns, reason.alias("reason"))
@@ -96,37 +95,29 @@ def drop_causes(raw: DataFrame) -> DataFrame:
     Of an id's rows, those that repeat another in every field are `exact_copies`. Of the rest, those
     that differ only in their arrival are `resends`. All others but one are `conflicts`.
     """
-    rows, arrivals = F.sum("rows"), F.sum("arrivals")
+    copies, different, versions = map(F.col, ("copies", "different", "versions"))
     has_id = F.isnotnull("event_id")
     causes = {
-        "null_ids": F.when(~has_id, rows),
-        "exact_copies": F.when(has_id, rows - arrivals),
-        "resends": F.when(has_id, arrivals - F.count("*")),
-        "conflicts": F.when(has_id, F.count("*") - 1),
+        "null_ids": F.when(~has_id, copies),
+        "exact_copies": F.when(has_id, copies - different),
+        "resends": F.when(has_id, different - versions),
+        "conflicts": F.when(has_id, versions - 1),
     }
+    distinct = {"different": [*PAYLOAD, "ingested_at"], "versions": PAYLOAD}
     return (
-        key_suspects(raw, ID_IN_FILE)
-        .groupBy(*ID_IN_FILE, *PAYLOAD)
-        .agg(
-            F.count("*").alias("rows"), F.count_distinct(F.struct("ingested_at")).alias("arrivals")
-        )
-        .groupBy(*ID_IN_FILE)
-        .agg(*[F.zeroifnull(count).alias(cause) for cause, count in causes.items()])
+        repeated_keys(raw, ID_IN_FILE, distinct)
         .groupBy("raw_file")
-        .agg(*[F.sum(cause).alias(cause) for cause in causes])
+        .agg(*[F.zeroifnull(F.sum(count)).alias(cause) for cause, count in causes.items()])
         .where(F.greatest(*causes) > 0)
     )
 
 
 def compact(raw: DataFrame) -> DataFrame:
     """One typed row per id over all files, with its number of `copies` and its `file_count`."""
-    repeated = (
-        key_suspects(with_id(raw), ID_ANYWHERE)
-        .groupBy("event_id")
-        .agg(F.count("*").alias("copies"), F.count_distinct("raw_file").alias("file_count"))
-    )
-    counted = curate(raw, ID_ANYWHERE).join(repeated, "event_id", "left")
-    return counted.fillna(1, ["copies", "file_count"])
+    per_file = contenders(with_id(raw), ID_IN_FILE, copies=F.count("*"))
+    counts = {"copies": F.sum("copies"), "file_count": F.count("*")}
+    per_id = least_per_key(per_file, ID_ANYWHERE, precedence(raw, ID_ANYWHERE), **counts)
+    return per_id.withColumn("dt", parse_date("dt"))
 
 
 def unseen(raw: DataFrame, stored: DataFrame) -> DataFrame:
@@ -135,66 +126,19 @@ def unseen(raw: DataFrame, stored: DataFrame) -> DataFrame:
 
 
 def duplicate_conflicts(raw: DataFrame) -> DataFrame:
-    """Each repeated id with its `kind`: an exact repeat, a later resend, or a conflict.
-
-    An id's rows are first reduced to its distinct files, payloads and arrival times. That takes
-    only hashing, whereas comparing the fields' text takes a sort.
-    """
-    aspects = {"file": ("raw_file",), "version": PAYLOAD, "arrival": ("ingested_at",)}
-    sets = [("event_id", *names) for names in aspects.values()]
-    marks = [(F.grouping(names[0]) == 0).alias(f"is_{aspect}") for aspect, names in aspects.items()]
-    versions = F.count_if("is_version")
-    differing = joined_labels({name: _varies(name, versions) for name in PAYLOAD})
-    resent = F.count_if("is_arrival") > 1
-    kind = F.when(versions > 1, "conflict").when(resent, "resent").otherwise("exact")
-    return (
-        key_suspects(with_id(raw), ID_ANYWHERE)
-        .groupingSets(sets, "event_id", *chain(*aspects.values()))
-        .agg(F.count("*").alias("rows"), *marks)
-        .groupBy("event_id")
-        .agg(
-            F.sum(F.when(F.col("is_file"), F.col("rows"))).alias("copies"),
-            F.count_if("is_file").alias("file_count"),
-            versions.alias("versions"),
-            differing.alias("differing_fields"),
-            kind.alias("kind"),
-        )
-        .where(F.col("copies") > 1)
-    )
-
-
-def repeat_horizons(raw: DataFrame, hours: Sequence[int]) -> DataFrame:
-    """For each horizon, the repeated ids whose copies all arrive within it, and those that do not.
-
-    Copies without a readable arrival time are left out.
-    """
-    arrival = parse_instant("ingested_at")
-    within = F.col("span") <= F.col("horizon_hours").cast("bigint") * MICROS_PER_HOUR
-    return (
-        with_id(raw)
-        .select("event_id", arrival.alias("arrival"))
-        .groupBy("event_id")
-        .agg(
-            F.count("arrival").alias("copies"),
-            micros_between(F.min("arrival"), F.max("arrival")).alias("span"),
-        )
-        .where(F.col("copies") > 1)
-        .withColumn("horizon_hours", F.explode(F.lit(list(hours))))
-        .groupBy("horizon_hours")
-        .agg(
-            F.count_if(within).alias("caught_ids"),
-            F.count_if(~within).alias("missed_ids"),
-            (F.count_if(within) / F.count("*")).alias("caught_share"),
-        )
+    """Each repeated id with its `kind`: an exact repeat, a later resend, or a conflict."""
+    distinct = {"file_count": ["raw_file"], "versions": PAYLOAD, "arrivals": ["ingested_at"]}
+    kind = F.when(F.col("versions") > 1, "conflict").when(F.col("arrivals") > 1, "resent")
+    return repeated_keys(with_id(raw), ID_ANYWHERE, distinct, varying=PAYLOAD).select(
+        "event_id",
+        "copies",
+        "file_count",
+        "versions",
+        joined_labels({name: F.col(name) for name in PAYLOAD}).alias("differing_fields"),
+        kind.otherwise("exact").alias("kind"),
     )
 
 
-def _varies(name: str, versions: Column) -> Column:
-    """An aggregate: whether the field has several values among the versions, null being one."""
-    partly_null = F.count(name).between(1, versions - 1)
-    return partly_null | ~F.min(name).eqNullSafe(F.max(name))
-
-
 def _with_instants(raw: DataFrame) -> DataFrame:
     return raw.withColumns(
         {"event_ts": parse_instant("ts"), "ingested_ts": parse_instant("ingested_at")}

@@ -17,19 +17,24 @@ from eventweir.functions.columns import rows_of
 from eventweir.operators.components import component_roots
 from eventweir.operators.curation import with_id
 from eventweir.operators.ranking import top_per_group
-from eventweir.operators.skew import key_suspects, lookup
+from eventweir.operators.skew import SHARDS, lookup, value_sets
 from eventweir.scratch import checkpointed
 
 MIN_SHARED_IDS = 5
 
 _FILES_PER_BLOCK = 256
+_CROWDED_FILES = 32
+_MEMBER = ["raw_file", "bundle"]
 
 
 def overlapping_files(raw: DataFrame, min_shared: int = MIN_SHARED_IDS) -> DataFrame:
     """Pairs of files that share `min_shared` ids, with their share of the smaller file's ids."""
-    repeats = _repeats(raw)
-    pairs = _sharing_pairs(_bundles(repeats), min_shared)
-    sizes = checkpointed(_ids_per_file(raw, repeats))
+    holdings = _holdings(raw)
+    bundles = _bundles(with_id(holdings))
+    widespread = _widespread(bundles, min_shared)
+    rarer = bundles.join(widespread, _MEMBER, "anti").withColumn("is_linked", F.lit(False))
+    pairs = _sharing_pairs(bundles, widespread, rarer, min_shared)
+    sizes = checkpointed(holdings.groupBy("raw_file").agg(F.sum("count").alias("ids")))
     shared = F.col("shared_ids")
     return (
         pairs.join(sizes.toDF("file_a", "ids_a"), "file_a")
@@ -48,12 +53,20 @@ def file_groups(raw: DataFrame, min_shared: int = MIN_SHARED_IDS) -> DataFrame:
     """Every file with the least name, and the size, of the group that shared ids tie it to.
 
     A bundle that is heavy enough on its own links all its files, and one link from each to the
-    first says as much. Pairs are counted only over the lighter bundles.
+    first says as much. In a crowded lighter bundle each file is first tried against one hub. Two
+    files that are linked to it are in one group already, so only the others propose pairs.
     """
-    bundles = _bundles(_repeats(raw))
+    bundles = _bundles(with_id(_holdings(raw)))
     heavy = F.col("weight") >= min_shared
     spokes = bundles.where(heavy).select("first_file", "raw_file")
-    pairs = _sharing_pairs(bundles.where(~heavy), min_shared).select("file_a", "file_b")
+    light = bundles.where(~heavy)
+    widespread = _widespread(light, min_shared)
+    rarer = light.join(widespread, _MEMBER, "anti").withColumn("is_linked", F.lit(False))
+    if not (crowded := rarer.where(F.col("spread") > _CROWDED_FILES)).isEmpty():
+        linked = _hub_links(light, crowded, min_shared)
+        spokes = spokes.union(linked.select("hub", "raw_file"))
+        rarer = rarer.join(linked, _MEMBER, "left").withColumn("is_linked", F.isnotnull("hub"))
+    pairs = _sharing_pairs(light, widespread, rarer, min_shared).select("file_a", "file_b")
     roots = component_roots(pairs.union(spokes), "file_a", "file_b").toDF("raw_file", "group_id")
 
     sizes = roots.groupBy("group_id").agg((F.count("*") + 1).alias("group_files"))
@@ -67,17 +80,17 @@ def file_groups(raw: DataFrame, min_shared: int = MIN_SHARED_IDS) -> DataFrame:
     return grouped.select("raw_file", "group_id", "group_files")
 
 
-def _repeats(raw: DataFrame) -> DataFrame:
-    """The `count` of each repeated id in each of its files."""
-    copies = key_suspects(with_id(raw).select("event_id", "raw_file"), ["event_id"])
-    return checkpointed(copies.groupBy("event_id", "raw_file").count())
+def _holdings(raw: DataFrame) -> DataFrame:
+    """Per file, a row for each id that other files may have too, and the `count` of the rest.
 
-
-def _ids_per_file(raw: DataFrame, repeats: DataFrame) -> DataFrame:
-    """A file's distinct ids are its rows less its surplus copies, which needs no shuffle of ids."""
-    rows = with_id(raw).select("raw_file", F.lit(1).alias("ids"))
-    surplus = repeats.select("raw_file", (1 - F.col("count")).alias("ids"))
-    return rows.unionByName(surplus).groupBy("raw_file").agg(F.sum("ids").alias("ids"))
+    The rest are counted under a null id, so nothing but the first shuffle sees all ids.
+    """
+    is_shared = (F.size("values") > 1) | (F.col(SHARDS) > 1)
+    held = value_sets(with_id(raw), "event_id", "raw_file").select(
+        F.when(is_shared, F.col("event_id")).alias("event_id"),
+        F.explode("values").alias("raw_file"),
+    )
+    return checkpointed(held.groupBy("event_id", "raw_file").count())
 
 
 def _bundles(repeats: DataFrame) -> DataFrame:
@@ -103,18 +116,43 @@ def _bundles(repeats: DataFrame) -> DataFrame:
     return checkpointed(members.withColumnRenamed("event_id", "bundle"))
 
 
-def _sharing_pairs(bundles: DataFrame, min_shared: int) -> DataFrame:
-    """The pairs of files whose common bundles weigh `min_shared`, with that weight."""
+def _widespread(bundles: DataFrame, min_shared: int) -> DataFrame:
+    """The bundles that each file may ignore when it proposes pairs."""
     weight_so_far = F.sum("weight").over(Window.partitionBy("raw_file").orderBy("place"))
-    widespread = checkpointed(
+    return checkpointed(
         top_per_group(bundles, ["raw_file"], min_shared - 1, F.desc("spread"), "bundle")
         .withColumn("weight_so_far", weight_so_far)
         .where(F.col("weight_so_far") < min_shared)
         .select("raw_file", "bundle")
     )
-    rarer = bundles.join(widespread, ["raw_file", "bundle"], "anti")
-    proposed = checkpointed(_proposed_pairs(rarer))
 
+
+def _hub_links(bundles: DataFrame, crowded: DataFrame, min_shared: int) -> DataFrame:
+    """The `crowded` rows whose file shares enough with the bundle's `hub`, its richest file."""
+    riches = bundles.groupBy("raw_file").agg(F.sum("weight").alias("riches"))
+    hubs = (
+        lookup(crowded, riches, ["raw_file"], "inner")
+        .groupBy("bundle")
+        .agg(F.max_by("raw_file", F.struct("riches", "raw_file")).alias("hub"))
+    )
+    spokes = checkpointed(lookup(crowded.select("bundle", "raw_file"), hubs, ["bundle"], "inner"))
+    verified = (
+        spokes.select("raw_file", "hub")
+        .distinct()
+        .join(bundles, "raw_file")
+        .join(bundles.select(F.col("raw_file").alias("hub"), "bundle"), ["hub", "bundle"])
+        .groupBy("raw_file", "hub")
+        .agg(F.sum("weight").alias("shared_ids"))
+        .where(F.col("shared_ids") >= min_shared)
+    )
+    return checkpointed(spokes.join(verified, ["raw_file", "hub"], "semi"))
+
+
+def _sharing_pairs(
+    bundles: DataFrame, widespread: DataFrame, rarer: DataFrame, min_shared: int
+) -> DataFrame:
+    """The pairs that the `rarer` rows propose and whose common bundles weigh `min_shared`."""
+    proposed = checkpointed(_proposed_pairs(rarer))
     both_ways = rows_of(
         [
             {"raw_file": F.col("file_a"), "partner": F.col("file_b")},
@@ -138,22 +176,25 @@ def _sharing_pairs(bundles: DataFrame, min_shared: int) -> DataFrame:
 
 
 def _proposed_pairs(bundles: DataFrame) -> DataFrame:
-    """Files that meet in a bundle, with the weight they share. Wide bundles are cut into blocks."""
+    """Files that meet in a bundle, unless both `is_linked` there, with the weight they share.
+
+    Wide bundles are cut into blocks.
+    """
     blocks = F.ceil(F.col("spread") / _FILES_PER_BLOCK)
-    lesser = bundles.select(
+    members = bundles.select(
         "bundle",
         F.pmod(F.xxhash64("raw_file"), blocks).alias("block"),
-        F.col("raw_file").alias("file_a"),
+        F.col("raw_file").alias("member"),
+        "is_linked",
         "weight",
     )
-    greater = bundles.select(
-        "bundle",
-        F.explode(F.sequence(F.lit(0), blocks - 1)).alias("block"),
-        F.col("raw_file").alias("file_b"),
+    proposers = bundles.where(~F.col("is_linked")).select(
+        "bundle", F.explode(F.sequence(F.lit(0), blocks - 1)).alias("block"), "raw_file"
     )
+    ends = ("member", "raw_file")
     return (
-        lesser.join(greater, ["bundle", "block"])
-        .where(F.col("file_a") < F.col("file_b"))
-        .groupBy("file_a", "file_b")
+        members.join(proposers, ["bundle", "block"])
+        .where(F.col("is_linked") | (F.col("member") < F.col("raw_file")))
+        .groupBy(F.least(*ends).alias("file_a"), F.greatest(*ends).alias("file_b"))
         .agg(F.sum("weight").alias("weight"))
     )

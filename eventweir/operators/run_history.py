@@ -105,11 +105,13 @@ def reliability(audit: DataFrame) -> DataFrame:
 def stuck(audit: DataFrame, manifest: DataFrame, hours: int = 24) -> DataFrame:
     """Runs still RUNNING `hours` before the newest start, and whether their file is done anyway."""
     age = micros_between("started_at", audit.agg(F.max("started_at")).scalar())
-    processed = manifest.select("raw_file", F.lit(True).alias("file_processed"))
+    processed = manifest.selectExpr("raw_file", "'' AS spread", "true AS file_processed")
     return (
         audit.where((F.col("status") == RUNNING) & (age > hours * MICROS_PER_HOUR))
         .withColumns({"age_hours": age / MICROS_PER_HOUR, "raw_file": base_name(F.col("raw_path"))})
-        .join(processed, "raw_file", "left")
+        # Runs without a file match nothing, and would otherwise all go to one task.
+        .withColumn("spread", F.when(F.isnull("raw_file"), F.col("run_id")).otherwise(""))
+        .join(processed, ["raw_file", "spread"], "left")
         .select("run_id", "dag_id", "age_hours", "raw_file", "file_processed")
         .fillna({"file_processed": False})
     )

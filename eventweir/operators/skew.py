@@ -6,7 +6,7 @@ shuffled the large one. `lookup` covers both cases.
 """
 
 import re
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -98,16 +98,47 @@ def lookup(
     return joined.drop(SHARD, SHARDS)
 
 
-def key_suspects(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """All rows whose key repeats or has a null, and rarely one whose key only shares its hash.
+def repeated_keys(
+    rows: DataFrame,
+    keys: Sequence[str],
+    distinct: Mapping[str, Sequence[str]],
+    varying: Sequence[str] = (),
+) -> DataFrame:
+    """Each key that repeats or has a null, with its `copies`, in one shuffle of hashes.
 
-    Finding them shuffles a hash of each key and nothing else. Work that concerns only such rows
-    can then leave out the others, which are nearly all.
+    Each entry of `distinct` adds the number of different values in the columns that it lists. Each
+    `varying` column becomes whether it has several values. A hot key is sharded by those values, so
+    that no shard's set of them grows large, and only repeated keys reach the second aggregation.
     """
-    hashed = rows.withColumn("_hash", F.xxhash64(*keys))
-    is_suspect = (F.count("*") > 1) | F.bool_or(any_null(keys))
-    suspects = hashed.groupBy("_hash").agg(is_suspect.alias("_suspect")).where("_suspect")
-    return lookup(hashed, suspects.select("_hash"), ["_hash"], "semi").drop("_hash")
+    hashes = [_null_safe_hash(columns).alias(name) for name, columns in distinct.items()]
+    narrow = rows.select(*keys, *hashes, *[_null_safe_hash([name]).alias(name) for name in varying])
+    shards = {name: F.pmod(name, F.col(SHARDS)) for name in distinct}
+    own = {name: F.when(shard == F.col(SHARD), F.col(name)) for name, shard in shards.items()}
+    return (
+        _with_shard_count(narrow, hot_keys(rows, keys), keys)
+        .withColumn(SHARD, F.explode(F.array_distinct(F.array(*shards.values()))))
+        .groupBy(*keys, SHARDS, SHARD)
+        .agg(
+            F.count(next(iter(own.values()))).alias("copies"),
+            *[F.size(F.collect_set(value)).alias(name) for name, value in own.items()],
+            *[F.array(F.min(name), F.max(name)).alias(name) for name in varying],
+        )
+        .where((F.col(SHARDS) > 1) | (F.col("copies") > 1) | any_null(keys))
+        .groupBy(*keys)
+        .agg(
+            *[F.sum(name).alias(name) for name in ("copies", *distinct)],
+            *[(F.min(F.col(name)[0]) < F.max(F.col(name)[1])).alias(name) for name in varying],
+        )
+    )
+
+
+def value_sets(rows: DataFrame, key: str, column: str) -> DataFrame:
+    """The distinct `values` of `column` for each key; a hot key's are dealt over `SHARDS` rows."""
+    return (
+        _with_shard_count(rows.select(key, column), hot_keys(rows, [key]), [key])
+        .groupBy(key, SHARDS, F.pmod(F.xxhash64(column), F.col(SHARDS)).alias(SHARD))
+        .agg(F.collect_set(column).alias("values"))
+    )
 
 
 def join_with_nulls(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -117,6 +148,11 @@ def join_with_nulls(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> D
     return left.join(right.withColumnsRenamed(renamed), same, "left").drop(*renamed.values())
 
 
+def _null_safe_hash(columns: Sequence[str]) -> Column:
+    """Spark's hash skips nulls, so on its own it would not tell which column is the null one."""
+    return F.xxhash64(*[part for name in columns for part in (F.isnull(name), F.col(name))])
+
+
 def _variable_bytes(field: T.StructField) -> Column:
     match field.dataType:
         case T.StringType() | T.BinaryType():

@@ -3,13 +3,13 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from eventweir.operators import curation
+from eventweir.operators import curation, horizons
 from eventweir.operators.manifest import split_by_manifest
 from eventweir.operators.quality import EVENT_SUITE
 from eventweir.plans import sql_fragments as sql
 from eventweir.schemas import BIGINT, BOOLEAN, RAW_FIELDS, TYPED_EVENT, extended
 from eventweir.scratch import new_folder
-from eventweir.sources.partitioned import DEFAULT_FILES_PER_FOLDER, PartitionedStore
+from eventweir.sources.partitioned import ROWS_PER_FILE, PartitionedStore
 from eventweir.sources.tables import load
 
 HORIZON_HOURS = (1, 6, 24, 72, 168, 720)
@@ -19,12 +19,14 @@ def curated_events(
     spark: SparkSession,
     data_dir: str,
     output: str | None = None,
-    files_per_folder: int = DEFAULT_FILES_PER_FOLDER,
+    files_per_folder: int | None = None,
+    rows_per_file: int = ROWS_PER_FILE,
 ) -> DataFrame:
     """Curate the raw events into one folder per run date, replacing those, and return the store.
 
     The store has one typed row per file and id. An event keeps its own `dt`, whichever run date's
-    folder it lies in.
+    folder it lies in. A folder gets `files_per_folder` files; by default four, or one per
+    `rows_per_file` rows if that is more.
     """
     raw = load(spark, data_dir, "raw_events")
     path = output or new_folder(spark, "curated")
@@ -32,7 +34,7 @@ def curated_events(
     # One row per run date is collected.
     sizes = dict(raw.groupBy("run_dt").agg(F.count("event_id")).collect())
     row_counts = {(run_dt,): rows for run_dt, rows in sizes.items()}
-    store.replace(curation.curate(raw), "event_id", files_per_folder, row_counts)
+    store.replace(curation.curate(raw), "event_id", files_per_folder, row_counts, rows_per_file)
     for run_dt in [run_dt for run_dt, rows in sizes.items() if not rows]:
         store.replace_with_nothing(store.folder(run_dt))
     return store.read().select("raw_file", "run_dt", *RAW_FIELDS, "event_ts", "ingested_ts")
@@ -158,16 +160,32 @@ FROM raw_events WHERE event_id IS NOT NULL GROUP BY event_id HAVING count(*) > 1
 
 def dedup_horizons(spark: SparkSession, data_dir: str) -> DataFrame:
     """How long a stream must remember ids: the repeats that each of several horizons catches."""
-    return curation.repeat_horizons(load(spark, data_dir, "raw_events"), HORIZON_HOURS)
+    return horizons.repeat_horizons(load(spark, data_dir, "raw_events"), HORIZON_HOURS)
 
 
 DEDUP_HORIZONS_SQL = f"""
-SELECT horizon_hours, count(*) FILTER (span <= horizon_hours * 3.6e9) AS caught_ids,
-       count(*) - caught_ids AS missed_ids, caught_ids / count(*) AS caught_share
-FROM (SELECT epoch_us(max(ingested_ts)) - epoch_us(min(ingested_ts)) AS span FROM {sql.TYPED}
-      WHERE event_id IS NOT NULL AND ingested_ts IS NOT NULL GROUP BY event_id HAVING count(*) > 1),
-     unnest({list(HORIZON_HOURS)}) horizons(horizon_hours)
-GROUP BY horizon_hours
+WITH arrivals AS (
+    SELECT event_id, run_dt, epoch_us(CASE WHEN ingested_ts < run_dt + 2 THEN ingested_ts
+                                           ELSE run_dt::TIMESTAMP END) AS arrived
+    FROM {sql.TYPED} WHERE event_id IS NOT NULL
+), clocks AS (
+    SELECT run_dt, coalesce(max(max(arrived)) OVER (
+        ORDER BY run_dt ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING), 0) AS clock
+    FROM arrivals GROUP BY run_dt
+), judged AS (
+    SELECT *, greatest(0, clock - horizon_hours * 3600000000) AS watermark
+    FROM arrivals JOIN clocks USING (run_dt), unnest({list(HORIZON_HOURS)}) horizons(horizon_hours)
+), ids AS (
+    SELECT horizon_hours, bool_or(arrived <= watermark) AS late,
+           coalesce(max(watermark) FILTER (arrived > watermark) - horizon_hours * 3600000000
+                    >= first(arrived ORDER BY run_dt, arrived DESC) FILTER (arrived > watermark),
+                    false) AS twice
+    FROM judged GROUP BY event_id, horizon_hours HAVING count(*) > 1
+)
+SELECT horizon_hours, count(*) FILTER (NOT twice AND NOT late) AS caught_ids,
+       count(*) FILTER (twice) AS accepted_twice_ids,
+       count(*) FILTER (late AND NOT twice) AS late_ids, caught_ids / count(*) AS caught_share
+FROM ids GROUP BY horizon_hours
 """
 
 

@@ -128,6 +128,14 @@ RUN_STATS = TableSpec(
     clock="created_at",
 )
 
+# The runs of an unfinished job whose counts are stored, but not yet in daily_metrics.
+UNPUBLISHED_RUNS = TableSpec(
+    "unpublished_runs", struct(raw_file=TEXT, run_dt=DATE), key=("raw_file",)
+)
+
+# The columns of Spark's binaryFile source.
+FILE_LISTING = struct(path=TEXT, modificationTime=INSTANT, length=BIGINT, content=T.BinaryType())
+
 LANDING_LISTING = struct(raw_file=TEXT, run_id=TEXT, run_dt=DATE, modified_at=INSTANT)
 
 CHECK_RULE = struct(

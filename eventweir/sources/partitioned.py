@@ -10,15 +10,13 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from eventweir.functions.columns import salt
-from eventweir.schemas import BIGINT, INSTANT, TEXT, extended, struct
+from eventweir.schemas import BIGINT, FILE_LISTING, extended
 from eventweir.sources import filesystem
 from eventweir.sources.tables import literal_rows, no_rows
 
 DEFAULT_FILES_PER_FOLDER = 4
 ROWS_PER_FILE = 2_000_000
 
-_FILE_LISTING = struct(path=TEXT, modificationTime=INSTANT, length=BIGINT, content=T.BinaryType())
-
 
 @dataclass(frozen=True)
 class PartitionedStore:
@@ -41,7 +39,7 @@ class PartitionedStore:
     def files(self, folders: Sequence[str] | None = None) -> DataFrame:
         """Each data file's partition, path, size and time of writing. None is opened."""
         partition_columns = {name: self.schema[name].dataType for name in self.partitioned_by}
-        listing = self._scan("binaryFile", extended(_FILE_LISTING, **partition_columns), folders)
+        listing = self._scan("binaryFile", extended(FILE_LISTING, **partition_columns), folders)
         return listing.select(
             *self.partitioned_by,
             F.col("path").alias("file_path"),
@@ -63,27 +61,30 @@ class PartitionedStore:
         self,
         rows: DataFrame,
         spread_by: str,
-        files: int = DEFAULT_FILES_PER_FOLDER,
+        files: int | None = None,
         row_counts: Mapping[tuple, int] | None = None,
+        rows_per_file: int = ROWS_PER_FILE,
     ) -> None:
         """Replace the partitions that `rows` have, leaving all others as they are.
 
-        Each is dealt into `files` files by hash of `spread_by`. `row_counts` gives the rough size
-        of the partitions that may be large. One that would put more than `ROWS_PER_FILE` rows into
-        a file gets more files, so no task writes more than that much of it.
+        Each is dealt into `files` files by hash of `spread_by`. Without that number it gets four,
+        or one per `rows_per_file` rows if that is more, so that no task writes much of a large
+        one. `row_counts` gives the rough size of the partitions that may be large.
         """
-        if files < 1:
-            raise ValueError(f"a folder needs at least one file, not {files}")
+        if rows_per_file < 1 or files is not None and files < 1:
+            raise ValueError("a folder needs at least one file, and a file at least one row")
         row_counts = row_counts or {}
+        by_size = {values: math.ceil(count / rows_per_file) for values, count in row_counts.items()}
+        files, by_size = (files, {}) if files else (DEFAULT_FILES_PER_FOLDER, by_size)
         tasks = max(
             files,
             self.spark.sparkContext.defaultParallelism,
-            math.ceil(sum(row_counts.values()) / ROWS_PER_FILE),
+            math.ceil(sum(row_counts.values()) / rows_per_file),
         )
         # A partition's files go to consecutive tasks, which keeps any two from merging.
         file_no = F.pmod(F.xxhash64(spread_by), F.col("_files"))
         task = F.pmod(F.hash(*self.partitioned_by) + file_no, F.lit(tasks)).cast("int")
-        dealt = self._with_file_count(rows, files, row_counts).repartitionById(tasks, task)
+        dealt = self._with_file_count(rows, files, by_size).repartitionById(tasks, task)
         self._write(dealt, "overwrite")
 
     def folder(self, value: object) -> str:
@@ -110,16 +111,16 @@ class PartitionedStore:
         return assigned.hint("rebalance", *self.partitioned_by, "_writer")
 
     def _with_file_count(
-        self, rows: DataFrame, files: int, row_counts: Mapping[tuple, int]
+        self, rows: DataFrame, files: int, by_size: Mapping[tuple, int]
     ) -> DataFrame:
         large = [
-            dict(zip(self.partitioned_by, values), _files=math.ceil(count / ROWS_PER_FILE))
-            for values, count in row_counts.items()
-            if count > files * ROWS_PER_FILE
+            dict(zip(self.partitioned_by, values), _files=count)
+            for values, count in by_size.items()
+            if count > files
         ]
         if not large:
             return rows.withColumn("_files", F.lit(files))
-        # This has at most one row per `ROWS_PER_FILE` rows, and came from the caller's memory.
+        # This has at most one row per task of the write, and came from the caller's memory.
         schema = extended(rows.select(*self.partitioned_by).schema, _files=BIGINT)
         exceptions = F.broadcast(literal_rows(self.spark, large, schema))
         return rows.join(exceptions, list(self.partitioned_by), "left").fillna({"_files": files})

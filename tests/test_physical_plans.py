@@ -4,7 +4,9 @@ import re
 
 import pytest
 
+from eventweir.operators.curation import compact, drop_causes, dropped, duplicate_conflicts
 from eventweir.plans import bookkeeping, deliveries, engagement, ingest, metrics, quality
+from eventweir.sources.tables import load
 
 
 @pytest.fixture
@@ -51,3 +53,10 @@ def test_top_rows_are_chosen_before_any_shuffle(explained):
     newest = explained(bookkeeping.newest_runs)
     assert "TakeOrderedAndProject" in newest and "Exchange" not in newest
     assert steps(explained(engagement.top_communities), "WindowGroupLimit") == 2
+
+
+@pytest.mark.usefixtures("as_if_large")
+@pytest.mark.parametrize("report", [compact, drop_causes, dropped, duplicate_conflicts])
+def test_reports_on_repeats_join_no_events_even_without_broadcasts(explained, report):
+    plan = explained(lambda spark, data_dir: report(load(spark, data_dir, "raw_events")))
+    assert "SortMergeJoin" not in plan and "ShuffledHashJoin" not in plan

@@ -130,3 +130,34 @@ def test_file_pairs_equal_brute_force_when_bundles_are_cut_into_blocks(spark, mo
     found = rows(redelivery.overlapping_files(raw), "file_a", "file_b", "shared_ids")
     assert found == [pair for pair in shared if pair[2] >= 5]
     assert 0 < len(found) < len(shared)
+
+
+def test_the_versions_of_a_hot_id_are_counted_exactly_in_shards(skewed):
+    fields = {name: F.lit(value) for name, value in event("").items()}
+    varied = {"event_id": F.col("key").cast("string"), "user_id": F.col("id") % 3_000}
+    raw = skewed.withColumns(fields | varied).drop("id", "key")
+    copies = ROWS // 3
+    conflict = ("0", copies, 1, 1_000, "user_id", "conflict")
+    assert rows(curation.duplicate_conflicts(raw)) == [conflict]
+    assert rows(curation.drop_causes(raw)) == [("a.jsonl", 0, copies - 1_000, 0, 999)]
+
+
+def test_six_placeholder_ids_in_most_files_propose_few_pairs(spark, monkeypatch):
+    proposals, propose = [], redelivery._proposed_pairs
+
+    def noting(bundles):
+        proposals.append(propose(bundles))
+        return proposals[-1]
+
+    monkeypatch.setattr(redelivery, "_proposed_pairs", noting)
+    dice = random.Random(1)
+    files = {f"{n:03}": {key for key in "abcdef" if dice.random() < 0.95} for n in range(800)}
+    files |= {"x": set("abcdz"), "y": set("abcdz")}
+    raw = events(spark, [event(key, raw_file=name) for name, ids in files.items() for key in ids])
+    group = {name: name for name in files}
+    for _ in range(3):
+        for a, b in combinations(files, 2):
+            if len(files[a] & files[b]) >= 5:
+                group[a] = group[b] = min(group[a], group[b])
+    assert dict(rows(redelivery.file_groups(raw), "raw_file", "group_id")) == group
+    assert proposals[0].count() < len(files)
