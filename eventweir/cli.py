@@ -19,7 +19,8 @@ from eventweir.jobs.transform import Settings, parse_run_date
 from eventweir.operators import inspection
 from eventweir.operators.quality import DROP_RATE_CHECK, EVENT_SUITE, MAX_DROP_PCT, DropRate
 from eventweir.plans.catalog import all_plans
-from eventweir.sources.partitioned import DEFAULT_FILES_PER_FOLDER
+from eventweir.sources.landing import FILES_PER_BATCH
+from eventweir.sources.partitioned import ROWS_PER_FILE
 from eventweir.sources.relational import Database
 from eventweir.streaming.ingest import Ingest
 
@@ -54,6 +55,8 @@ def _daily(spark: SparkSession, args: argparse.Namespace) -> int:
     """Transform the newest landed file, unless it was processed before."""
     project = _project(spark, args)
     listing = runs.landing_listing(project, args.date)
+    if args.run_id:
+        listing = listing.withColumn("run_id", F.lit(args.run_id))
     return _report(runs.run_newest(project, listing, _settings(args), _supervision(args)))
 
 
@@ -71,11 +74,19 @@ def _backfill(spark: SparkSession, args: argparse.Namespace) -> int:
     return _report(runs.backfill(project, listing, _settings(args)))
 
 
+def _restore(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Bring back the processed files whose output a later run of their date overwrote."""
+    project = _project(spark, args)
+    processed = project.manifest.read().withColumnRenamed("dt", "run_dt")
+    landed = processed.join(runs.landing_listing(project), "raw_file", "semi")
+    print(runs.restore_overwritten(project, landed).where("restored").count(), "restored")
+
+
 def _stream(spark: SparkSession, args: argparse.Namespace) -> None:
     """Ingest landed files as a stream, into warehouse/stream."""
     project = _project(spark, args)
-    job = Ingest(spark, f"{project.root}/warehouse/stream", project.manifest.read())
-    job.start(project.landing.stream(args.files_per_batch), args.every).awaitTermination()
+    job = Ingest(project.landing, f"{project.root}/warehouse/stream", project.manifest.read())
+    job.start(project.landing.arrivals(args.files_per_batch), args.every).awaitTermination()
 
 
 def _inspect(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -124,7 +135,8 @@ def _database(args: argparse.Namespace) -> Database | None:
     if not args.jdbc_url:
         return None
     login = {"user": args.db_user, "password": os.environ.get(PASSWORD_VARIABLE)}
-    return Database(args.jdbc_url, {name: value for name, value in login.items() if value})
+    properties = {name: value for name, value in login.items() if value}
+    return Database(args.jdbc_url, properties, driver=args.jdbc_driver, fetch_size=args.fetch_size)
 
 
 def _settings(args: argparse.Namespace) -> Settings:
@@ -132,6 +144,7 @@ def _settings(args: argparse.Namespace) -> Settings:
         suite=EVENT_SUITE.replacing(DropRate(DROP_RATE_CHECK, args.max_drop_pct)),
         blocking=tuple(args.block_on),
         files_per_folder=args.files,
+        rows_per_file=args.rows_per_file,
         cumulative_metrics=args.cumulative_metrics,
     )
 
@@ -144,11 +157,17 @@ def _parser() -> argparse.ArgumentParser:
     project = argparse.ArgumentParser(add_help=False)
     project.add_argument("root", help="the project's folder; deliveries land in its data/raw")
     project.add_argument("--jdbc-url", help="keep the tables in this database, not as Parquet")
+    project.add_argument("--jdbc-driver", metavar="CLASS", help="such as org.postgresql.Driver")
+    project.add_argument("--fetch-size", type=int, default=Database.fetch_size, metavar="ROWS")
     project.add_argument("--db-user", help=f"the password is read from ${PASSWORD_VARIABLE}")
 
     writing = argparse.ArgumentParser(add_help=False, parents=[project])
+    writing.add_argument("--files", type=int, help="Parquet files per delivery; default: by size")
     writing.add_argument(
-        "--files", type=int, default=DEFAULT_FILES_PER_FOLDER, help="Parquet files per delivery"
+        "--rows-per-file",
+        type=int,
+        default=ROWS_PER_FILE,
+        help="without --files, a delivery gets one file per so many rows, and at least four",
     )
     writing.add_argument(
         "--block-on",
@@ -189,14 +208,15 @@ def _parser() -> argparse.ArgumentParser:
     transform.add_argument("--run-id", required=True)
     transform.add_argument("--raw-file", required=True, help="its name in the landing folder")
     transform.add_argument("--date", required=True, type=parse_run_date, help="yyyy-MM-dd")
-    command("daily", _daily, audited)
+    command("daily", _daily, audited).add_argument("--run-id", help="default: a new one")
     command("pending", _pending, audited)
     backfill = command("backfill", _backfill, writing)
     backfill.add_argument("--first", required=True, type=parse_run_date, help="yyyy-MM-dd")
     backfill.add_argument("--last", required=True, type=parse_run_date, help="inclusive")
+    command("restore", _restore, project)
     stream = command("stream", _stream, project)
     stream.add_argument("--every", help='such as "1 minute"; without it, catch up and stop')
-    stream.add_argument("--files-per-batch", type=int)
+    stream.add_argument("--files-per-batch", type=int, default=FILES_PER_BATCH)
     command("inspect", _inspect, project)
     command("compact", _compact, project)
     snapshot = command("export", _export, project, feed)

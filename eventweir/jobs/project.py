@@ -43,6 +43,7 @@ class Project:
         self.checks = self._table(schemas.QUALITY_RESULTS)
         self.manifest = self._table(schemas.PROCESSED_FILES)
         self.stats = self._table(schemas.RUN_STATS)
+        self.unpublished = self._parquet_table(schemas.UNPUBLISHED_RUNS)
 
     @property
     def tables(self) -> list[KeyedTable]:
@@ -61,4 +62,7 @@ class Project:
     def _table(self, spec: TableSpec) -> KeyedTable:
         if self.database:
             return JdbcTable(self.spark, spec, self.database)
+        return self._parquet_table(spec)
+
+    def _parquet_table(self, spec: TableSpec) -> ParquetTable:
         return ParquetTable(self.spark, spec, f"{self.root}/{TABLES_FOLDER}/{spec.name}")

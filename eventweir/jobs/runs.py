@@ -11,6 +11,8 @@ import uuid
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass, replace
 from datetime import UTC, date, datetime
+from functools import partial
+from itertools import chain, islice
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -22,6 +24,8 @@ from eventweir.jobs.transform import (
     Settings,
     batches,
     parse_run_date,
+    publish_deferred,
+    restore,
     run_rows,
     transform,
 )
@@ -30,7 +34,7 @@ from eventweir.operators.manifest import unprocessed
 from eventweir.operators.ranking import top_per_group
 from eventweir.schemas import FAILED, LANDING_LISTING, SUCCESS
 from eventweir.sources.relational import Database
-from eventweir.sources.tables import literal_rows
+from eventweir.sources.tables import literal_rows, stacked
 
 log = logging.getLogger(__name__)
 
@@ -62,7 +66,7 @@ def transform_file(
     root: str,
     run_id: str,
     raw_file: str,
-    run_date: str,
+    run_date: date | str,
     database: Database | None = None,
     settings: Settings = DEFAULTS,
 ) -> bool:
@@ -70,7 +74,8 @@ def transform_file(
 
     This is the entry point for a scheduler that does its own gating, auditing and retrying.
     """
-    run = Run(run_id, raw_file, parse_run_date(run_date))
+    day = run_date if isinstance(run_date, date) else parse_run_date(run_date)
+    run = Run(run_id, raw_file, day)
     project = Project(spark, root, database)
     return bool(transform(project, [run], replace(settings, replace_run_date=True)))
 
@@ -82,9 +87,9 @@ def run_newest(
     supervision: Supervision = SUPERVISED,
 ) -> Outcome:
     """Make the newest file the content of its run date, unless the manifest has it."""
+    due = newest_unless_processed(project, listing)
     replacing = replace(settings, replace_run_date=True)
-    pending = unprocessed(newest(listing), project.manifest.read())
-    return _in_batches(pending, lambda runs: run_audited(project, runs, replacing, supervision))
+    return in_batches(project, due, replacing, partial(run_audited, supervision=supervision))
 
 
 def run_pending(
@@ -100,7 +105,7 @@ def run_pending(
     project.create_tables()
     settle_audit(project)
     pending = unprocessed(listing, project.manifest.read())
-    return _in_batches(pending, lambda runs: run_audited(project, runs, settings, supervision))
+    return in_batches(project, pending, settings, partial(run_audited, supervision=supervision))
 
 
 def backfill(project: Project, listing: DataFrame, settings: Settings = DEFAULTS) -> Outcome:
@@ -110,7 +115,44 @@ def backfill(project: Project, listing: DataFrame, settings: Settings = DEFAULTS
     """
     replacing = replace(settings, replace_run_date=True)
     newest_of_date = top_per_group(listing, ["run_dt"], 1, *_newest_first())
-    return _in_batches(newest_of_date, lambda runs: transform(project, runs, replacing))
+    return in_batches(project, newest_of_date, replacing)
+
+
+def restore_overwritten(
+    project: Project, listing: DataFrame, settings: Settings = DEFAULTS
+) -> DataFrame:
+    """Bring back the listed, processed files that a later run of their date has displaced.
+
+    The manifest keeps such a file from ever being run again. See `restore` for the result.
+    """
+    processed = listing.join(project.manifest.read(), "raw_file", "semi")
+    all_runs = batches(processed, settings.runs_per_batch)
+    found = [restore(project, runs, settings) for runs in all_runs]
+    return stacked(found or [restore(project, [], settings)])
+
+
+def in_batches(
+    project: Project,
+    listing: DataFrame,
+    settings: Settings = DEFAULTS,
+    carry_out: Callable[[Project, Sequence[Run], Settings], list[Run]] = transform,
+) -> Outcome:
+    """Carry out all listed runs as one job, whose counts replace the daily_metrics table once.
+
+    A job of several batches notes each batch's runs before their manifest rows, and publishes at
+    its end. After a stop, the next job publishes those runs together with its own.
+    """
+    remaining = batches(listing, settings.runs_per_batch)
+    first_two = list(islice(remaining, 2))
+    defers = len(first_two) > 1 or not project.unpublished.read().isEmpty()
+    outcome = Outcome()
+    for runs in chain(first_two, remaining):
+        published = len(carry_out(project, runs, replace(settings, defer_metrics=defers)))
+        outcome.published += published
+        outcome.refused += len(runs) - published
+    if defers:
+        publish_deferred(project, settings)
+    return outcome
 
 
 def run_audited(
@@ -154,48 +196,62 @@ def settle_audit(project: Project) -> None:
         project.audit.upsert(audit.finished(left_open, F.lit(SUCCESS), F.col("done_at")))
 
 
-def newest(listing: DataFrame) -> DataFrame:
-    """The row of the file that landed last."""
-    return listing.orderBy(*_newest_first()).limit(1)
+def newest_unless_processed(project: Project, listing: DataFrame) -> DataFrame:
+    """The row of the file that landed last, if the manifest lacks that one name."""
+    newest = listing.orderBy(*_newest_first()).limit(1).toArrow().to_pylist()
+    due = [row for row in newest if not project.manifest.holds("raw_file", row["raw_file"])]
+    return literal_rows(project.spark, due, LANDING_LISTING)
 
 
 def landing_listing(project: Project, run_date: date | None = None) -> DataFrame:
-    """List the landing folder.
+    """List the landing folder, `with_new_run_ids`.
 
-    A file's run id follows from its path, so a restart uses the same one. Its run date is
-    `run_date`, or else the date in its name, or else the UTC day on which it landed.
+    A file's run date is `run_date`, or else the date in its name, or else the UTC day on which it
+    landed.
     """
     records = [
         {
             "raw_file": name,
-            "run_id": str(uuid.uuid5(uuid.NAMESPACE_URL, entry.path)),
             "run_dt": run_date or _date_in(name) or entry.modified_at.date(),
             "modified_at": entry.modified_at,
         }
         for name, entry in project.landing.deliveries().items()
     ]
-    return literal_rows(project.spark, records, LANDING_LISTING)
+    return with_new_run_ids(project, literal_rows(project.spark, records, LANDING_LISTING))
 
 
-def _in_batches(listing: DataFrame, carry_out: Callable[[Sequence[Run]], list[Run]]) -> Outcome:
-    outcome = Outcome()
-    for runs in batches(listing):
-        published = len(carry_out(runs))
-        outcome.published += published
-        outcome.refused += len(runs) - published
-    return outcome
+def with_new_run_ids(project: Project, listing: DataFrame) -> DataFrame:
+    """Give each file a run id for this start alone, so that earlier failures stay on record.
+
+    Only a file whose run was stopped, and so is still open in the audit table, resumes that run.
+    """
+    stopped = (
+        project.audit.read()
+        .where(F.isnull("finished_at"))
+        .groupBy(F.substr("raw_path", F.lit(len(audit.RAW_PATH_PREFIX) + 1)).alias("raw_file"))
+        .agg(F.max_by("run_id", F.struct("started_at", "run_id")).alias("stopped_run"))
+    )
+    new_id = F.md5(F.concat(F.lit(uuid.uuid4().hex), "raw_file"))
+    return (
+        listing.join(stopped, "raw_file", "left")
+        .withColumn("run_id", F.coalesce("stopped_run", new_id))
+        .select(*LANDING_LISTING.names)
+    )
 
 
 def _transform_with_retries(
     project: Project, runs: Sequence[Run], settings: Settings, supervision: Supervision
 ) -> list[Run]:
-    retries_left, unreadable = supervision.retries, set()
+    retries_left, usable, unreadable = supervision.retries, set(), set()
     while True:
         try:
-            usable = project.landing.deliveries().keys() - unreadable
+            usable = project.landing.locate([run.raw_file for run in runs]).keys() - unreadable
             return transform(project, [run for run in runs if run.raw_file in usable], settings)
         except Exception as error:
-            if retries_left:
+            if vanished := usable - project.landing.deliveries().keys():
+                log.error("%s vanished; the batch goes on without", ", ".join(sorted(vanished)))
+                unreadable |= vanished
+            elif retries_left:
                 log.warning("the batch failed; %d retries are left", retries_left, exc_info=True)
                 retries_left -= 1
                 time.sleep(supervision.retry_delay_s)

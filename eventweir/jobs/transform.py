@@ -8,22 +8,22 @@ run left, and the manifest row comes last: a file without one is simply processe
 """
 
 from collections.abc import Collection, Iterator, Sequence
-from dataclasses import asdict, dataclass
+from dataclasses import asdict, dataclass, replace
 from datetime import date
 from itertools import batched
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from eventweir.concurrency import concurrently
 from eventweir.jobs.project import RUN_FOLDER, Project
 from eventweir.operators import metrics
-from eventweir.operators.curation import ID_IN_FILE, survivors, with_id
+from eventweir.operators.curation import ID_IN_FILE, curate, survivors, with_id
 from eventweir.operators.quality import EVENT_SUITE, Suite
 from eventweir.schemas import DATE, TEXT, struct
 from eventweir.scratch import cached, checkpointed
-from eventweir.sources.partitioned import DEFAULT_FILES_PER_FOLDER, PartitionedStore
+from eventweir.sources.partitioned import ROWS_PER_FILE, PartitionedStore
 from eventweir.sources.tables import literal_rows, stacked
 
 # This bounds everything that a job collects or broadcasts. A longer backlog takes several batches.
@@ -45,15 +45,19 @@ class Settings:
 
     Checks only advise, except those named in `blocking`: a run that fails one of these publishes
     nothing. With `replace_run_date` a batch also displaces other files' output on its run dates.
-    The daily_metrics table gets the counts of the batch, or with `cumulative_metrics` those of all
-    stored runs.
+    The daily_metrics table gets the counts of the job, or with `cumulative_metrics` those of all
+    stored runs. With `defer_metrics` that waits for `publish_deferred`. `files_per_folder` and
+    `rows_per_file` are those of `PartitionedStore.replace`.
     """
 
     suite: Suite = EVENT_SUITE
     blocking: tuple[str, ...] = ()
-    files_per_folder: int = DEFAULT_FILES_PER_FOLDER
+    files_per_folder: int | None = None
+    rows_per_file: int = ROWS_PER_FILE
+    runs_per_batch: int = RUNS_PER_BATCH
     replace_run_date: bool = False
     cumulative_metrics: bool = False
+    defer_metrics: bool = False
 
     def __post_init__(self) -> None:
         if self.suite.key != "event_id":
@@ -117,12 +121,52 @@ def write_outputs(
             _store(project, curated, counts, accepted, settings)
             concurrently(
                 spark,
-                lambda: _publish_metrics(project, counts, settings),
+                lambda: _publish_or_defer(project, totals, counts, settings),
                 lambda: project.stats.upsert(_statistics(project, totals, counts, accepted)),
             )
     return list(accepted)
 
 
+def publish_deferred(project: Project, settings: Settings = DEFAULTS) -> None:
+    """Publish the stored counts of all runs that deferred theirs, in this job or a stopped one."""
+    deferred = project.unpublished.read()
+    # The calendar bounds what is collected.
+    if days := [row.run_dt for row in deferred.select("run_dt").distinct().collect()]:
+        stored = project.metrics.read([project.metrics.folder(day) for day in days])
+        _publish(project, stored.join(deferred, list(RUN_FOLDER), "semi"), settings)
+        project.unpublished.replace(deferred.limit(0))
+
+
+def restore(project: Project, runs: Sequence[Run], settings: Settings = DEFAULTS) -> DataFrame:
+    """Store again the events and counts of those runs whose output is no longer all there.
+
+    Other files' output and all bookkeeping stay as they are. The result has each run's `raw_file`,
+    `run_dt`, `expected_rows` and `rows_before`, and whether it was `restored`.
+    """
+    spark, days = project.spark, {run.run_dt for run in runs}
+    listed = F.broadcast(run_rows(spark, runs))
+
+    def stored(store: PartitionedStore, figure: Column) -> DataFrame:
+        rows = store.read([store.folder(day) for day in days])
+        return rows.join(listed, list(RUN_FOLDER), "semi").select("raw_file", figure)
+
+    ids = with_id(_read(project, runs)).select(*ID_IN_FILE).distinct()
+    parts = [
+        ids.select("raw_file", F.lit(1).alias("expected_rows")),
+        stored(project.curated, F.lit(1).alias("rows_before")),
+        stored(project.metrics, F.col("cnt").alias("counted")),
+    ]
+    sums = [F.zeroifnull(F.sum(part.columns[1])).alias(part.columns[1]) for part in parts]
+    findings = _per_run(spark, runs, stacked(parts).groupBy("raw_file").agg(*sums)).withColumn(
+        "restored", F.least("rows_before", "counted") < F.col("expected_rows")
+    )
+    if lost := {Run(*row[:3]): row.expected_rows for row in findings.where("restored").collect()}:
+        with cached(curate(_read(project, list(lost))).join(listed, "raw_file")) as curated:
+            counts = metrics.daily_counts(curated, RUN_FOLDER)
+            _store(project, curated, counts, lost, replace(settings, replace_run_date=False))
+    return findings.drop("run_id", "counted")
+
+
 def record_checks(project: Project, runs: Sequence[Run], suite: Suite = EVENT_SUITE) -> None:
     """Only check the runs' files, and record the results. Just the checked fields are parsed."""
     totals = _per_run(project.spark, runs, suite.count(_read(project, runs), ["raw_file"]))
@@ -138,10 +182,10 @@ def _check_batch(runs: Sequence[Run]) -> None:
 
 def _read(project: Project, runs: Sequence[Run]) -> DataFrame:
     _check_batch(runs)
-    landed = project.landing.deliveries()
+    landed = project.landing.locate([run.raw_file for run in runs])
     if missing := [run.raw_file for run in runs if run.raw_file not in landed]:
         raise FileNotFoundError(f"not in {project.landing.path}: {', '.join(missing)}")
-    return project.landing.read([landed[run.raw_file] for run in runs])
+    return project.landing.read(list(landed.values()))
 
 
 def _per_run(spark: SparkSession, runs: Sequence[Run], per_file: DataFrame) -> DataFrame:
@@ -164,14 +208,23 @@ def _store(
     files = settings.files_per_folder
     concurrently(
         project.spark,
-        lambda: project.curated.replace(curated, "event_id", files, sizes),
+        lambda: project.curated.replace(curated, "event_id", files, sizes, settings.rows_per_file),
         lambda: project.metrics.replace(counts, "dt", files=1),
     )
     for store in (project.curated, project.metrics):
         _empty_superseded(store, curated_rows.keys(), sizes.keys(), settings.replace_run_date)
 
 
-def _publish_metrics(project: Project, counts: DataFrame, settings: Settings) -> None:
+def _publish_or_defer(
+    project: Project, runs: DataFrame, counts: DataFrame, settings: Settings
+) -> None:
+    if settings.defer_metrics:
+        project.unpublished.upsert(runs)
+    else:
+        _publish(project, counts, settings)
+
+
+def _publish(project: Project, counts: DataFrame, settings: Settings) -> None:
     per_run = project.metrics.read() if settings.cumulative_metrics else counts
     project.daily_metrics.replace(metrics.publishable(metrics.summed(per_run)))
 

@@ -4,25 +4,22 @@ Each lands the deliveries as JSON Lines in a project at `output`, runs, and repo
 has stored.
 """
 
+from contextlib import suppress
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from eventweir.jobs import runs
 from eventweir.jobs.project import RUN_FOLDER, Project
-from eventweir.jobs.transform import (
-    Settings,
-    batches,
-    record_checks,
-    run_rows,
-    transform,
-    write_outputs,
-)
+from eventweir.jobs.transform import Settings, batches, record_checks, run_rows, write_outputs
+from eventweir.operators.audit import RAW_PATH_PREFIX
 from eventweir.operators.manifest import unprocessed
 from eventweir.operators.quality import DROP_RATE_CHECK
+from eventweir.operators.ranking import top_per_group
 from eventweir.plans import sql_fragments as sql
 from eventweir.scratch import new_folder
+from eventweir.sources.relational import Database
 from eventweir.sources.tables import load
 
 
@@ -32,14 +29,13 @@ def transform_events_job(
     """Transform every landed file, and return each run's statistics.
 
     Each file becomes curated events and daily counts under its run date, five check results, a
-    statistics row and, last, a manifest row. The counts of the batch replace the daily_metrics
+    statistics row and, last, a manifest row. The counts of all files replace the daily_metrics
     table. Failed checks are only recorded. `runs.transform_file` does the same for a single file,
     given a root folder, run id, file name and run date.
     """
     project, listing = _project(spark, data_dir, output)
     _land(project, data_dir, listing)
-    for batch in batches(listing):
-        transform(project, batch)
+    runs.in_batches(project, listing)
     return project.stats.read().select(
         "run_id",
         "raw_file",
@@ -72,9 +68,9 @@ def daily_run_newest_file(
     """
     project, listing = _project(spark, data_dir, output)
     project.manifest.start_from(load(spark, data_dir, "processed_files"))
-    due = unprocessed(runs.newest(listing), project.manifest.read())
+    due = runs.newest_unless_processed(project, listing)
     _land(project, data_dir, due)
-    runs.run_newest(project, listing)
+    runs.run_newest(project, due)
     written = project.metrics.read().join(due, list(RUN_FOLDER))
     return written.select("run_id", "run_dt", "dt", "event_type", "cnt")
 
@@ -188,8 +184,7 @@ def enforced_run(spark: SparkSession, data_dir: str, output: str | None = None)
     """
     project, listing = _project(spark, data_dir, output)
     _land(project, data_dir, listing)
-    for batch in batches(listing):
-        runs.run_audited(project, batch, Settings(blocking=(DROP_RATE_CHECK,)))
+    runs.in_batches(project, listing, Settings(blocking=(DROP_RATE_CHECK,)), runs.run_audited)
 
     drop_rates = project.checks.read().where(F.col("check_name") == DROP_RATE_CHECK)
     entered = project.manifest.read().select("raw_file", F.lit(True).alias("in_manifest"))
@@ -237,8 +232,111 @@ SELECT run_id, check_name, passed, observed, details FROM {sql.check_rows(sql.RU
 """
 
 
-def _project(spark: SparkSession, data_dir: str, output: str | None) -> tuple[Project, DataFrame]:
-    project = Project(spark, output or new_folder(spark, "project"))
+def audit_each_start(
+    spark: SparkSession, data_dir: str, output: str | None = None, database: Database | None = None
+) -> DataFrame:
+    """A failure drill: start three times, first with the statistics table out of order.
+
+    Each pending file should end with a FAILED audit row and a SUCCESS row, under different run ids
+    and each with its own check results, and the third start should find nothing to do. The books
+    are kept in `database` if one is given.
+    """
+    project, listing = _project(spark, data_dir, output, database)
+    project.manifest.start_from(load(spark, data_dir, "processed_files"))
+    pending = unprocessed(listing, project.manifest.read())
+    _land(project, data_dir, pending)
+
+    disturbed = Project(spark, project.root, database)
+    disturbed.stats = _TableOutOfOrder()
+    for batch in batches(runs.with_new_run_ids(project, pending)):
+        with suppress(_DrillError):
+            runs.run_audited(disturbed, batch, supervision=runs.Supervision(retries=0))
+    for _ in range(2):
+        runs.run_pending(project, runs.with_new_run_ids(project, listing))
+
+    checks = project.checks.read().groupBy("run_id")
+    stored = [
+        checks.agg(F.count("*").alias("check_rows"), F.expr("count_if(NOT passed) checks_failed")),
+        project.stats.read().select("run_id", "curated_rows"),
+        project.manifest.read().select("run_id", F.lit(True).alias("in_manifest")),
+    ]
+    starts = project.audit.read().select(
+        F.substr("raw_path", F.lit(len(RAW_PATH_PREFIX) + 1)).alias("raw_file"),
+        F.row_number().over(Window.partitionBy("raw_path").orderBy("started_at")).alias("start_no"),
+        "run_id",
+        "status",
+        "notes",
+    )
+    return (
+        reduce(lambda rows, part: rows.join(part, "run_id", "left"), stored, starts)
+        .select(*starts.columns, "check_rows", "checks_failed", "curated_rows", "in_manifest")
+        .fillna({"check_rows": 0, "checks_failed": 0, "in_manifest": False})
+    )
+
+
+# Run ids are made anew on every start, so this states the other columns.
+AUDITED_STARTS_SQL = f"""
+SELECT raw_file, start_no, status, lower(status) AS notes, count(*) AS check_rows,
+       count(*) FILTER (NOT passed) AS checks_failed,
+       CASE WHEN start_no = 2 THEN ids END AS curated_rows, start_no = 2 AS in_manifest
+FROM {sql.check_rows(sql.RUN_TOTALS)},
+     (VALUES (1, 'FAILED'), (2, 'SUCCESS')) starts(start_no, status)
+WHERE {sql.PENDING} GROUP BY ALL
+"""
+
+
+def restore_overwritten_files(
+    spark: SparkSession, data_dir: str, output: str | None = None
+) -> DataFrame:
+    """Bring back the processed files that a later run of their date overwrote, and count again.
+
+    A new store first gets what daily runs leave behind: of each run date, only the output of the
+    file that was processed last. The `action` is restored or intact.
+    """
+    project, listing = _project(spark, data_dir, output)
+    project.manifest.start_from(load(spark, data_dir, "processed_files"))
+    processed = listing.join(project.manifest.read().select("raw_file", "processed_at"), "raw_file")
+    _land(project, data_dir, processed)
+    if not project.curated.subfolders():
+        last_of_date = top_per_group(processed, ["run_dt"], 1, F.desc("processed_at"), "raw_file")
+        for batch in batches(last_of_date):
+            write_outputs(project, batch)
+
+    totals = ("rows_after", "metrics_total")
+    action = F.when(F.col("restored"), "restored").otherwise("intact").alias("action")
+    findings = runs.restore_overwritten(project, listing)
+    counted = project.metrics.read().groupBy("raw_file").agg(F.sum("cnt").alias("metrics_total"))
+    stored = _rows_per(project.curated.read(), "raw_file", "rows_after")
+    return (
+        findings.join(stored, "raw_file", "left")
+        .join(counted, "raw_file", "left")
+        .select("raw_file", "run_dt", "expected_rows", "rows_before", *totals, action)
+        .fillna(0, totals)
+    )
+
+
+RESTORED_FILES_SQL = f"""
+SELECT raw_file, run_dt, ids AS expected_rows, kept AS rows_before, ids AS rows_after,
+       ids AS metrics_total, CASE WHEN kept < ids THEN 'restored' ELSE 'intact' END AS action
+FROM (SELECT *, CASE row_number() OVER (PARTITION BY run_dt ORDER BY processed_at DESC, raw_file)
+                WHEN 1 THEN ids ELSE 0 END AS kept
+      FROM {sql.RUN_TOTALS} JOIN processed_files USING (raw_file))
+"""
+
+
+class _DrillError(Exception):
+    """The failure that a drill brings about."""
+
+
+class _TableOutOfOrder:
+    def upsert(self, rows: DataFrame) -> None:
+        raise _DrillError("the table refuses all writes during this drill")
+
+
+def _project(
+    spark: SparkSession, data_dir: str, output: str | None, database: Database | None = None
+) -> tuple[Project, DataFrame]:
+    project = Project(spark, output or new_folder(spark, "project"), database)
     return project, load(spark, data_dir, "raw_files")
 
 

@@ -35,11 +35,12 @@ def manifest_insert_if_absent(
     """Enter the files that runs reported as done into the manifest, and return it.
 
     A name that is there already keeps its row, so reports can be applied any number of times.
-    `inserted` marks the new rows.
+    `inserted` marks the rows that are not from processed_files.
     """
     table = ParquetTable(spark, PROCESSED_FILES, output or new_folder(spark, "manifest"))
-    table.start_from(load(spark, data_dir, "processed_files"))
-    held = table.read().select("raw_file", F.lit(False).alias("inserted"))
+    before = load(spark, data_dir, "processed_files")
+    table.start_from(before)
+    held = before.select("raw_file", F.lit(False).alias("inserted"))
     reports = load(spark, data_dir, "run_messages")
     table.insert_absent(manifest.entries_from_reports(reports, F.lit(clock)))
     return table.read().join(held, "raw_file", "left").fillna({"inserted": True})

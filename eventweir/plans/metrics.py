@@ -10,13 +10,14 @@ from eventweir.operators import metrics
 from eventweir.operators.curation import curate
 from eventweir.plans import sql_fragments as sql
 from eventweir.schemas import DAILY_METRICS, PROCESSED_FILES
-from eventweir.scratch import measured, new_folder, runs_in_one_process
-from eventweir.sources.keyed import KeyedTable, ParquetTable
+from eventweir.scratch import checkpointed, new_folder
+from eventweir.sources.keyed import ParquetTable
 from eventweir.sources.partitioned import PartitionedStore
 from eventweir.sources.relational import Database, JdbcTable
 from eventweir.sources.tables import load
 
 CUBE_DIMENSIONS = ("event_type", "device", "country")
+JDBC_URL_SETTING = "spark.eventweir.jdbcUrl"
 
 
 def daily_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -36,14 +37,12 @@ def publish_daily_metrics(
 ) -> DataFrame:
     """Replace the rows of the database's daily_metrics table with fresh counts, and return it.
 
-    Without a `database` this is a trial run: against an in-process one where the session is a
-    single process, and against a Parquet table with the same constraints on a cluster.
+    Without a `database`, the session's ``spark.eventweir.jdbcUrl`` names one. Without either, this
+    is a trial against a new in-process database, which only a local session can reach.
     """
-    table: KeyedTable
-    if database or runs_in_one_process(spark):
-        table = JdbcTable(spark, DAILY_METRICS, database or Database.in_process())
-    else:
-        table = ParquetTable(spark, DAILY_METRICS, new_folder(spark, "daily-metrics"))
+    url = spark.conf.get(JDBC_URL_SETTING, None)
+    database = database or (Database(url) if url else Database.in_process())
+    table = JdbcTable(spark, DAILY_METRICS, database)
     table.start_from(load(spark, data_dir, "published_metrics"))
     table.replace(metrics.publishable(daily_metrics(spark, data_dir)))
     return table.read()
@@ -59,12 +58,16 @@ def metrics_by_run_date(spark: SparkSession, data_dir: str, output: str | None =
 
     One event date can have counts in many folders, since events arrive late.
     """
-    counts = metrics.daily_counts(curate(load(spark, data_dir, "raw_events")), by=["run_dt"])
-    counts, dates = measured(counts, latest=F.max("run_dt").cast("string"))
+    raw = load(spark, data_dir, "raw_events")
+    counts = checkpointed(metrics.daily_counts(curate(raw), by=["run_dt"]))
     path = output or new_folder(spark, "metrics")
     store = PartitionedStore(spark, path, counts.schema, ("run_dt",))
     store.replace(counts, "dt", files=1)
-    store.replace(counts.where(F.col("run_dt") == dates["latest"]), "dt", files=1)
+    # One row per run date is collected.
+    sizes = dict(raw.groupBy("run_dt").agg(F.count("event_id")).collect())
+    for run_dt in [run_dt for run_dt, rows in sizes.items() if not rows]:
+        store.replace_with_nothing(store.folder(run_dt))
+    store.replace(counts.where(F.col("run_dt") == max(sizes, default=None)), "dt", files=1)
     return store.read()
 
 

@@ -23,10 +23,10 @@ def stream_incremental_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     folder = new_folder(spark, "stream-ingest")
     landing = LandingFolder(spark, f"{folder}/landing")
-    job = Ingest(spark, folder, load(spark, data_dir, "processed_files"))
+    job = Ingest(landing, folder, load(spark, data_dir, "processed_files"))
     for lines in halves(load(spark, data_dir, "raw_lines")):
         landing.deliver(lines)
-        job.catch_up(landing.stream())
+        job.catch_up(landing.arrivals())
     return job.result()
 
 

@@ -42,6 +42,18 @@ def children(spark: SparkSession, folder: str) -> Iterator[Entry]:
             yield Entry(status.getPath().toString(), modified_at)
 
 
+def names_descending(spark: SparkSession, folder: str) -> Iterator[str]:
+    """The names in `folder`, the greatest first. Only those that are asked for leave the JVM."""
+    system, target = _resolve(spark, folder)
+    if system.exists(target):
+        listed, java = system.listStatus(target), spark._jvm.java
+        statuses = spark.sparkContext._gateway.new_array(java.lang.Object, len(listed))
+        java.lang.System.arraycopy(listed, 0, statuses, 0, len(listed))
+        java.util.Arrays.sort(statuses)
+        for place in reversed(range(len(statuses))):
+            yield statuses[place].getPath().getName()
+
+
 def uri_path(spark: SparkSession, path: str) -> str:
     """The absolute, percent-encoded form in which `path` appears in ``_metadata.file_path``."""
     system, target = _resolve(spark, path)

@@ -3,6 +3,7 @@
 import re
 import uuid
 from abc import ABC, abstractmethod
+from collections.abc import Iterator
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -50,6 +51,10 @@ class KeyedTable(ABC):
     def insert_absent(self, rows: DataFrame) -> None:
         """Insert those of `rows` whose key the table does not hold."""
 
+    def holds(self, column: str, text: str) -> bool:
+        """Whether a row has that text in `column`. The test is pushed down to the storage."""
+        return not self.read().where(F.col(column) == text).isEmpty()
+
     def start_from(self, rows: DataFrame) -> None:
         """Create the table as a copy of another that has the same key, unless it exists."""
         if not self.exists():
@@ -133,7 +138,7 @@ class ParquetTable(KeyedTable):
     def compact(self, beyond: int = 32) -> None:
         """Fold a log of more than `beyond` revisions into one. No one else may be writing."""
         if len(self._filled_revisions()) > beyond:
-            self._add_revision(self.read(), self._WHOLE)
+            self._add_revision(self.read().hint("rebalance"), self._WHOLE)
 
     def _log(self, revisions: list[str]) -> DataFrame:
         schema = extended(self.spec.schema, revision=TEXT)
@@ -142,9 +147,9 @@ class ParquetTable(KeyedTable):
         paths = [filesystem.literal(f"{self.path}/{name}") for name in revisions]
         return self.spark.read.load(paths, "parquet", schema, basePath=self.path)
 
-    def _revisions_newest_first(self) -> list[re.Match]:
-        names = sorted(entry.name for entry in filesystem.children(self.spark, self.path))
-        return [match for name in reversed(names) if (match := self._REVISION.fullmatch(name))]
+    def _revisions_newest_first(self) -> Iterator[re.Match]:
+        names = filesystem.names_descending(self.spark, self.path)
+        return filter(None, map(self._REVISION.fullmatch, names))
 
     def _live_revisions(self) -> list[str]:
         live = []
@@ -159,8 +164,8 @@ class ParquetTable(KeyedTable):
         return [name for name in self._live_revisions() if not name.endswith(self._EMPTY)]
 
     def _add_revision(self, rows: DataFrame, kind: str) -> None:
-        earlier = self._revisions_newest_first()
-        number = int(earlier[0][1]) + 1 if earlier else 1
+        newest = next(self._revisions_newest_first(), None)
+        number = int(newest[1]) + 1 if newest else 1
         # The random part keeps two jobs that write at the same moment out of each other's folder.
         folder = f"{self.path}/revision={number:09d}-{uuid.uuid4().hex[:8]}-{kind}"
         rows.write.option(_WRITE_SUCCESS_MARKER, True).parquet(folder)

@@ -7,7 +7,7 @@ progress.
 
 import re
 from collections.abc import Collection, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 from urllib.parse import quote, unquote
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -15,12 +15,16 @@ from pyspark.sql import functions as F
 
 from eventweir.functions.json_text import STANDARD_JSON
 from eventweir.functions.paths import percent_decoded
-from eventweir.schemas import RAW_EVENT, RAW_FIELDS, TEXT, extended
+from eventweir.schemas import FILE_LISTING, RAW_EVENT, RAW_FIELDS, TEXT, extended
 from eventweir.sources import filesystem
 from eventweir.sources.filesystem import Entry
 from eventweir.sources.tables import no_rows
 
+FILES_PER_BATCH = 10_000
+
 _FOLDER_PREFIX = "raw_file="
+# What Spark calls the folder of the empty name.
+_UNNAMED_FOLDER = f"{_FOLDER_PREFIX}__HIVE_DEFAULT_PARTITION__"
 _READ_OPTIONS = {
     "mode": "PERMISSIVE",
     "recursiveFileLookup": "true",
@@ -30,7 +34,7 @@ _READ_OPTIONS = {
 }
 
 
-@dataclass(frozen=True)
+@dataclass
 class LandingFolder:
     """Reads deliveries under the fixed event schema, each row with the name of its `raw_file`.
 
@@ -40,19 +44,26 @@ class LandingFolder:
 
     spark: SparkSession
     path: str
+    _listed: dict[str, Entry] = field(default_factory=dict, init=False, repr=False)
 
     def deliveries(self) -> dict[str, Entry]:
         """Every delivery by name, empty ones too."""
         entries = filesystem.children(self.spark, self.path)
-        return {
+        self._listed = {
             _delivery_name(entry.name): entry
             for entry in entries
             if not entry.name.startswith((".", "_"))
         }
+        return self._listed
+
+    def locate(self, names: Collection[str]) -> dict[str, str]:
+        """The paths of the named deliveries that exist, from the last listing if that has all."""
+        listed = self._listed if self._listed.keys() >= set(names) else self.deliveries()
+        return {name: listed[name].path for name in names if name in listed}
 
-    def read(self, deliveries: Sequence[Entry] | None = None) -> DataFrame:
-        """The events of the given deliveries, or of all. No other file is opened."""
-        paths = [self.path] if deliveries is None else [entry.path for entry in deliveries]
+    def read(self, paths: Sequence[str] | None = None) -> DataFrame:
+        """The events of the deliveries or parts at `paths`, or of all. No other file is opened."""
+        paths = [self.path] if paths is None else paths
         if not paths:
             nothing = no_rows(self.spark, extended(RAW_EVENT, raw_file=TEXT))
             return nothing.select("raw_file", *RAW_FIELDS)
@@ -79,12 +90,11 @@ class LandingFolder:
         match = re.search(rf"\[FAILED_READ_FILE.*{root}/([^/\s]+)(?:/|\.\s)", str(error))
         return _delivery_name(unquote(match[1])) if match else None
 
-    def stream(self, files_per_batch: int | None = None) -> DataFrame:
-        """The events of all deliveries, present and future, as a stream."""
-        reader = self.spark.readStream.schema(RAW_EVENT).options(**_READ_OPTIONS)
-        if files_per_batch:
-            reader = reader.option("maxFilesPerTrigger", files_per_batch)
-        return reader.json(filesystem.literal(self.path)).select(self._raw_file(), *RAW_FIELDS)
+    def arrivals(self, files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
+        """A stream of the `raw_file` and `path` of every file, present and future, unopened."""
+        reader = self.spark.readStream.format("binaryFile").schema(FILE_LISTING)
+        reader = reader.options(recursiveFileLookup=True, maxFilesPerTrigger=files_per_batch)
+        return reader.load(filesystem.literal(self.path)).select(self._raw_file(), "path")
 
     def deliver(self, lines: DataFrame) -> None:
         """Land archived (raw_file, line) rows as JSON Lines, to process them again.
@@ -107,10 +117,12 @@ class LandingFolder:
         entry = percent_decoded(F.substring_index(below_root, "/", 1))
         in_folder_name = percent_decoded(F.substr(entry, F.lit(len(_FOLDER_PREFIX) + 1)))
         name = F.when(entry.startswith(_FOLDER_PREFIX), in_folder_name).otherwise(entry)
-        return name.alias("raw_file")
+        return F.when(entry == _UNNAMED_FOLDER, "").otherwise(name).alias("raw_file")
 
 
 def _delivery_name(entry: str) -> str:
+    if entry == _UNNAMED_FOLDER:
+        return ""
     if entry.startswith(_FOLDER_PREFIX):
         return unquote(entry.removeprefix(_FOLDER_PREFIX))
     return entry

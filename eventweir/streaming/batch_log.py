@@ -6,10 +6,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from eventweir.operators.skew import byte_size, lookup
-from eventweir.schemas import BIGINT, extended
+from eventweir.schemas import BIGINT, INSTANT, TableSpec, extended, struct
+from eventweir.sources.keyed import ParquetTable
 from eventweir.sources.partitioned import PartitionedStore
 
+# A stream folds the log of a keyed table when it has more revisions than this.
+REVISIONS_KEPT = 4
+
 
 class BatchLog:
     """Exactly-once output: a batch that is repeated after a stop replaces its own folder."""
@@ -39,25 +42,26 @@ class BatchLog:
         return self._store.read([self._store.folder(batch_id) for batch_id in batch_ids])
 
 
-class BatchFiles:
-    """The files that one batch has rows of, noted in a `log` with one row per batch and file."""
+class BatchIndex:
+    """Which batches had rows of which `key`, so that a batch opens only those that concern it.
 
-    def __init__(self, log: BatchLog, batch_id: int):
-        self._names = log.read([batch_id]).select("raw_file")
-        so_far = log.read().where(F.col("batch_id") <= batch_id)
-        notes = so_far.join(self._names, "raw_file", "semi")
-        # One row is collected for each batch that had one of the files, this one included.
-        name_bytes = dict(notes.groupBy("batch_id").agg(byte_size(self._names)).collect())
-        self._name_bytes = name_bytes.pop(batch_id, 0)
-        self._earlier_batches = list(name_bytes)
+    The index is folded every few batches, so reading it takes no more files as the stream ages.
+    """
 
-    def among(self, rows: DataFrame) -> DataFrame:
-        """Those of `rows` that come from one of the files."""
-        return lookup(rows, self._names, ["raw_file"], "semi", self._name_bytes)
+    def __init__(self, spark: SparkSession, path: str, key: str, key_type: T.DataType):
+        schema = struct(**{key: key_type}, batch_id=BIGINT, noted_at=INSTANT)
+        spec = TableSpec("batch_index", schema, key=(key, "batch_id"), clock="noted_at")
+        self._key = key
+        self._table = ParquetTable(spark, spec, path)
 
-    def earlier_rows(self, rows: BatchLog) -> DataFrame | None:
-        """What earlier batches logged in `rows` for the files, if any file began in one.
+    def sharing(self, batch_id: int, rows: DataFrame) -> list[int]:
+        """The batches before this one that had any of the keys of `rows`."""
+        earlier = self._table.read().where(F.col("batch_id") < batch_id)
+        found = earlier.join(rows.select(self._key).distinct(), self._key, "semi")
+        return [row.batch_id for row in found.select("batch_id").distinct().collect()]
 
-        The rows of all other batches are not opened.
-        """
-        return self.among(rows.read(self._earlier_batches)) if self._earlier_batches else None
+    def note(self, batch_id: int, rows: DataFrame) -> None:
+        """Note that the batch had the keys of `rows`."""
+        keys = rows.select(self._key).distinct()
+        self._table.upsert(keys.withColumn("batch_id", F.lit(batch_id)))
+        self._table.compact(beyond=REVISIONS_KEPT)

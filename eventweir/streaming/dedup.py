@@ -5,19 +5,21 @@ from datetime import timedelta
 
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from eventweir.functions.times import parse_instant, utc_midnight
 from eventweir.operators.curation import with_id
+from eventweir.operators.horizons import arrival_time
 from eventweir.schemas import BIGINT, DELIVERED_EVENT, INSTANT, TEXT, extended, struct
+from eventweir.scratch import cached
 from eventweir.sources import filesystem
-from eventweir.sources.tables import literal_rows, no_rows
+from eventweir.sources.tables import no_rows
 from eventweir.streaming.batch_log import BatchLog
 from eventweir.streaming.job import StreamJob
 
 _CLOCK = struct(latest_micros=BIGINT)
+_SIGHTING = ["event_id", "arrived_at"]
 
 
 class ExactDedup(StreamJob):
@@ -62,7 +64,7 @@ class BoundedDedup(StreamJob):
     def writer(self, stream: DataFrame) -> DataStreamWriter:
         arrivals = stream.withColumn("arrived_at", arrival_time())
         first_seen = (
-            _thinned(arrivals)
+            _thinned(arrivals, greatest="arrived_at")
             .withWatermark("arrived_at", f"{self.horizon_micros} microseconds")
             .dropDuplicatesWithinWatermark(["event_id"])
         )
@@ -80,15 +82,19 @@ class BoundedDedup(StreamJob):
         # This is never before Spark's own watermark, so it covers all rows that Spark drops.
         is_late = arrived <= max(0, latest - self.horizon_micros)
         reason = F.when(F.isnull("event_id"), "null_event_id").when(is_late, "late")
-        clock = Observation()
-        # Each row is taken from one branch only: if it is set aside, from that of all arrivals.
-        routed = (
-            batch.observe(clock, F.greatest(F.max(arrived), F.lit(latest)).alias("latest_micros"))
-            .where(F.col("_first_seen") == reason.isNull())
-            .withColumn("outcome", F.coalesce(reason, F.lit("accepted")))
-        )
-        self._rows.write(batch_id, routed)
-        self._clock.write(batch_id, literal_rows(self.spark, [clock.get], _CLOCK))
+        with cached(batch) as rows:
+            first_seen = F.col("_first_seen")
+            accepted = rows.where(first_seen).drop("_first_seen")
+            newest = accepted.agg(F.greatest(F.max(arrived), F.lit(latest)).alias("latest_micros"))
+            # Spark's watermark may lag by a batch, and a row that it still took is not late.
+            set_aside = rows.where(~first_seen & reason.isNotNull()).drop("_first_seen")
+            late = with_id(set_aside).join(accepted.where(is_late), _SIGHTING, "anti")
+            without_id = set_aside.where(F.isnull("event_id"))
+            routed = late.unionByName(without_id).withColumn("outcome", reason)
+            self._rows.write(
+                batch_id, routed.unionByName(accepted.withColumn("outcome", F.lit("accepted")))
+            )
+            self._clock.write(batch_id, newest)
 
     def _latest_micros_before(self, batch_id: int) -> int:
         """The newest arrival of all earlier batches, which each batch hands on to the next."""
@@ -96,25 +102,17 @@ class BoundedDedup(StreamJob):
         return handed_on["latest_micros"] if handed_on else 0
 
 
-def arrival_time() -> Column:
-    """When a row was ingested; the start of its run date if that is unreadable or in the future.
-
-    A single row stamped years ahead would otherwise make all later ones late.
-    """
-    ingested = parse_instant("ingested_at")
-    credible = ingested < utc_midnight(F.date_add("run_dt", 2))
-    return F.when(credible, ingested).otherwise(utc_midnight("run_dt"))
-
-
-def _thinned(stream: DataFrame) -> DataFrame:
+def _thinned(stream: DataFrame, greatest: str | None = None) -> DataFrame:
     """The rows with an id, less the repeats within each Arrow batch.
 
+    The first copy stays, or that with the `greatest` value in the named column.
     Streaming deduplication combines nothing before its shuffle, so one task would get every copy
     of a hot id. Streams allow no built-in way to do so that does not keep a second state.
     """
 
     def first_copies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
+            batch = batch.sort_by([(greatest, "descending")]) if greatest else batch
             ids = batch["event_id"]
             yield batch.take(pc.index_in(pc.unique(ids), value_set=ids))
 

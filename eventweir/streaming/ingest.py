@@ -1,14 +1,15 @@
 """Continuous ingest from the landing folder."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from eventweir.operators.curation import ID_IN_FILE, curate
+from eventweir.operators.curation import ID_IN_FILE, survivors, with_id
 from eventweir.operators.manifest import unprocessed
 from eventweir.schemas import BIGINT, DATE, INSTANT, RAW_EVENT, TEXT, extended, struct
 from eventweir.scratch import cached
-from eventweir.streaming.batch_log import BatchFiles, BatchLog
+from eventweir.sources.landing import LandingFolder
+from eventweir.streaming.batch_log import BatchIndex, BatchLog
 from eventweir.streaming.job import StreamJob
 
 _EVENT = extended(RAW_EVENT, dt=DATE, raw_file=TEXT, event_ts=INSTANT, ingested_ts=INSTANT)
@@ -17,14 +18,18 @@ _EVENT = extended(RAW_EVENT, dt=DATE, raw_file=TEXT, event_ts=INSTANT, ingested_
 class Ingest(StreamJob):
     """Adds one typed row per file and id to the `events` store, as lines land.
 
-    Files named in `manifest` were handled by a batch job and are skipped. The store itself is the
-    memory of which ids a file has had, and is consulted only if a file arrives in several batches.
+    Its input is the `arrivals` of the landing folder. Files named in `manifest` were handled by a
+    batch job, and are not opened. The store itself is the memory of which ids a file has had, and
+    is consulted only if a file arrives in several batches.
     """
 
-    def __init__(self, spark: SparkSession, folder: str, manifest: DataFrame):
+    def __init__(self, landing: LandingFolder, folder: str, manifest: DataFrame):
+        spark = landing.spark
         super().__init__(spark, folder)
         self.events = BatchLog(spark, f"{folder}/events", _EVENT)
         self._files = BatchLog(spark, f"{folder}/files", struct(raw_file=TEXT, input_rows=BIGINT))
+        self._index = BatchIndex(spark, f"{folder}/file_index", "raw_file", TEXT)
+        self._landing = landing
         self._manifest = manifest
 
     def writer(self, stream: DataFrame) -> DataStreamWriter:
@@ -37,11 +42,14 @@ class Ingest(StreamJob):
         return read.join(stored, "raw_file", "left").fillna({"stored_rows": 0})
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        with cached(batch) as raw:
-            counts = raw.groupBy("raw_file").agg(F.count("*").alias("input_rows"))
-            self._files.write(batch_id, unprocessed(counts, self._manifest))
-            files = BatchFiles(self._files, batch_id)
-            fresh = curate(files.among(raw))
-            if (stored := files.earlier_rows(self.events)) is not None:
-                fresh = fresh.join(stored, list(ID_IN_FILE), "anti")
+        # The stream's files per batch bound what is collected.
+        paths = [row.path for row in unprocessed(batch, self._manifest).collect()]
+        raw = self._landing.read(paths)
+        with cached(survivors(raw, ID_IN_FILE, copies=F.count("*"))) as per_id:
+            counts = per_id.groupBy("raw_file").agg(F.sum("copies").alias("input_rows"))
+            self._files.write(batch_id, counts)
+            files, fresh = self._files.read([batch_id]), with_id(per_id)
+            self._index.note(batch_id, files)
+            if earlier := self._index.sharing(batch_id, files):
+                fresh = fresh.join(self.events.read(earlier), list(ID_IN_FILE), "anti")
             self.events.write(batch_id, fresh)

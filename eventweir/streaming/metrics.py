@@ -9,18 +9,10 @@ from eventweir.functions.times import parse_date
 from eventweir.operators.curation import ID_IN_FILE, contenders, with_id
 from eventweir.operators.metrics import METRIC_KEY
 from eventweir.operators.skew import join_with_nulls
-from eventweir.schemas import (
-    BIGINT,
-    DAILY_METRICS,
-    DELIVERED_EVENT,
-    TEXT,
-    TableSpec,
-    extended,
-    struct,
-)
+from eventweir.schemas import BIGINT, DAILY_METRICS, DELIVERED_EVENT, TEXT, TableSpec, extended
 from eventweir.sources.keyed import ParquetTable
 from eventweir.sources.tables import no_rows
-from eventweir.streaming.batch_log import BatchFiles, BatchLog
+from eventweir.streaming.batch_log import REVISIONS_KEPT, BatchIndex, BatchLog
 from eventweir.streaming.job import StreamJob
 
 _COUNTS = TableSpec(
@@ -44,7 +36,7 @@ class DailyMetrics(StreamJob):
         layout = self._best_copies(no_rows(spark, DELIVERED_EVENT)).schema
         self._precedence = [name for name in layout.names if name not in ID_IN_FILE]
         self._copies = BatchLog(spark, f"{folder}/copies", layout)
-        self._files = BatchLog(spark, f"{folder}/files", struct(raw_file=TEXT))
+        self._files = BatchIndex(spark, f"{folder}/file_index", "raw_file", TEXT)
         self._counts = ParquetTable(spark, _COUNTS, f"{folder}/daily_metrics")
 
     def writer(self, stream: DataFrame) -> DataStreamWriter:
@@ -56,9 +48,10 @@ class DailyMetrics(StreamJob):
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         self._copies.write(batch_id, self._best_copies(batch))
         new = self._copies.read([batch_id])
-        self._files.write(batch_id, new.select("raw_file").distinct())
         votes = new.select(*METRIC_KEY, F.lit(1).alias("vote"))
-        if (old := BatchFiles(self._files, batch_id).earlier_rows(self._copies)) is not None:
+        self._files.note(batch_id, new)
+        if earlier := self._files.sharing(batch_id, new):
+            old = self._copies.read(earlier)
             votes = votes.unionByName(self._losers(new, old).withColumn("vote", F.lit(-1)))
         changes = votes.groupBy(parse_date("dt").alias("dt"), "event_type").agg(
             F.sum("vote").alias("change")
@@ -69,7 +62,7 @@ class DailyMetrics(StreamJob):
             .withColumn("cnt", F.zeroifnull("cnt") + F.col("change"))
             .withColumn("batch_id", F.lit(batch_id))
         )
-        self._counts.compact()
+        self._counts.compact(beyond=REVISIONS_KEPT)
 
     def _losers(self, new: DataFrame, old: DataFrame) -> DataFrame:
         """For each id that was counted before, the worse of its new copy and its best old one."""

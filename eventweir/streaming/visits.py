@@ -5,32 +5,28 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from eventweir.functions.columns import salt
-from eventweir.functions.times import utc_date, week_start
+from eventweir.functions.times import utc_date
 from eventweir.operators import visits
 from eventweir.operators.engagement import timed_events
 from eventweir.operators.skew import lookup
-from eventweir.schemas import BIGINT, DATE, INSTANT, TEXT, TableSpec, struct
+from eventweir.schemas import BIGINT, DATE, INSTANT, TEXT, extended, struct
 from eventweir.scratch import checkpointed
-from eventweir.sources.keyed import ParquetTable
-from eventweir.streaming.batch_log import BatchLog
+from eventweir.streaming.batch_log import BatchIndex, BatchLog
 from eventweir.streaming.job import StreamJob
 
 _WRITERS = 8
-_SIGHTING = struct(user_id=BIGINT, event_id=TEXT, event_ts=INSTANT, week=DATE)
-_VISITS = TableSpec(
-    "visits",
-    struct(user_id=BIGINT, first_ts=INSTANT, last_ts=INSTANT, event_count=BIGINT),
-    key=("user_id", "first_ts"),
-)
+_SIGHTING = struct(user_id=BIGINT, event_id=TEXT, event_ts=INSTANT, day=DATE)
+_VISIT = struct(user_id=BIGINT, first_ts=INSTANT, last_ts=INSTANT, event_count=BIGINT)
+_VISIT_KEY = ["user_id", "first_ts"]
 
 
 class UserVisits(StreamJob):
     """Maintains a table of visits, open ones too.
 
     Spark's session windows either drop late rows or rewrite all sessions in each batch, and would
-    hold all ids of a bot's endless visit in one state row. Here the ids are logged by week, and a
-    batch recounts only the visits it touches, from the weeks they lie in. Every step is a union of
-    sets, so repeating a batch changes nothing.
+    hold all ids of a bot's endless visit in one state row. Here the ids and the changes to visits
+    are logged with their days. A batch recounts only the visits it touches, and opens only the
+    batches that had their days. It reads nothing that a later batch wrote, so it can be repeated.
     """
 
     def __init__(
@@ -38,50 +34,69 @@ class UserVisits(StreamJob):
     ):
         super().__init__(spark, folder)
         self.gap_micros = gap_micros
-        self._sightings = BatchLog(spark, f"{folder}/sightings", _SIGHTING, ("week",))
-        self._visits = ParquetTable(spark, _VISITS, f"{folder}/visits")
+        self._sightings = BatchLog(spark, f"{folder}/sightings", _SIGHTING)
+        self._changes = BatchLog(spark, f"{folder}/visits", extended(_VISIT, day=DATE))
+        self._days = BatchIndex(spark, f"{folder}/day_index", "day", DATE)
 
     def writer(self, stream: DataFrame) -> DataStreamWriter:
         return stream.select("user_id", "event_id", "ts").writeStream.foreachBatch(self.apply)
 
     def result(self) -> DataFrame:
-        return self._visits.read().where(F.col("event_count") > 0)
+        return _current(self._changes.read())
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        sightings = timed_events(batch).withColumn("week", _week("event_ts"))
-        assigned = sightings.select(*_SIGHTING.names, salt(_WRITERS, ["event_id"]).alias("writer"))
-        self._sightings.write(batch_id, assigned.hint("rebalance", "week", "writer"))
+        sightings = timed_events(batch).withColumn("day", utc_date("event_ts"))
+        self._sightings.write(batch_id, _by_day(sightings, "event_id"))
+        new = checkpointed(visits.slot_spans(self._sightings.read([batch_id]), self.gap_micros))
+        nearby = self._during(self._changes, _per_day(new, self.gap_micros), before=batch_id)
+        touched = checkpointed(self._touched_spans(new, _current(nearby)))
 
-        touched = checkpointed(self._touched_spans(self._sightings.read([batch_id])))
+        earlier = self._during(self._sightings, _per_day(touched), before=batch_id)
+        of_its_users = lookup(earlier, new.select("user_id").distinct(), ["user_id"], "semi")
+        seen = of_its_users.unionByName(self._sightings.read([batch_id]))
         starts = touched.select("user_id", F.col("visit_start").alias("first_ts"))
-        # Untouched visits may reach beyond the weeks that are read, so their counts are not used.
-        recounted = visits.visits(self._sightings_during(touched), self.gap_micros).join(
-            starts, list(_VISITS.key), "semi"
-        )
+        # Untouched visits may reach beyond the days that are read, so their counts are not used.
+        recounted = visits.visits(seen, self.gap_micros).join(starts, _VISIT_KEY, "semi")
         # A stored visit that is now part of an earlier one is retired by a count of 0.
         absorbed = touched.where(~F.col("is_new") & (F.col("first_ts") > F.col("visit_start")))
-        retired = absorbed.select("user_id", "first_ts", "last_ts", F.lit(0).alias("event_count"))
-        self._visits.upsert(recounted.unionByName(retired))
-        self._visits.compact()
+        retired = absorbed.select(*_VISIT.names[:3], F.lit(0).alias("event_count"))
+        self._changes.write(batch_id, _by_day(_per_day(recounted.unionByName(retired)), "user_id"))
+        self._days.note(batch_id, self._changes.read([batch_id]))
 
-    def _touched_spans(self, new_sightings: DataFrame) -> DataFrame:
+    def _touched_spans(self, new: DataFrame, stored: DataFrame) -> DataFrame:
         """The new spans and the stored visits they join, each with its `visit_start` from now."""
-        new = visits.slot_spans(new_sightings, self.gap_micros).withColumn("is_new", F.lit(True))
-        of_its_users = self.result().join(new_sightings.select("user_id").distinct(), "user_id")
-        stored = of_its_users.drop("event_count").withColumn("is_new", F.lit(False))
+        of_its_users = stored.join(new.select("user_id").distinct(), "user_id").drop("event_count")
+        spans = new.withColumn("is_new", F.lit(True)).unionByName(
+            of_its_users.withColumn("is_new", F.lit(False))
+        )
         has_news = F.max("is_new").over(Window.partitionBy("user_id", "visit_start"))
-        fused = visits.fuse(new.unionByName(stored), self.gap_micros)
+        fused = visits.fuse(spans, self.gap_micros)
         return fused.withColumn("has_news", has_news).where("has_news")
 
-    def _sightings_during(self, spans: DataFrame) -> DataFrame:
-        """What the spans' users did in the weeks that the spans cover."""
-        weeks = F.sequence(F.unix_date(_week("first_ts")), F.unix_date(_week("last_ts")), F.lit(7))
-        covered = spans.select(F.explode(weeks).alias("week")).distinct()
-        # The calendar bounds what is collected, and the list prunes the folders that are read.
-        wanted = [row.week for row in covered.collect()]
-        sightings = self._sightings.read().where(F.unix_date("week").isin(wanted))
-        return lookup(sightings, spans.select("user_id").distinct(), ["user_id"], "semi")
+    def _during(self, log: BatchLog, spans: DataFrame, before: int) -> DataFrame:
+        """What the batches `before` this one logged for the days of the spans."""
+        # The calendar bounds what is collected, and the list prunes the row groups that are read.
+        days = [row.day for row in spans.select("day").distinct().collect()]
+        return log.read(self._days.sharing(before, spans)).where(F.col("day").isin(days))
+
+
+def _current(changes: DataFrame) -> DataFrame:
+    """A visit only grows, so its latest change is logged under every day that it ever covered."""
+    latest = F.max_by(F.struct("last_ts", "event_count"), "batch_id").alias("latest")
+    rows = changes.groupBy(*_VISIT_KEY).agg(latest).select(*_VISIT_KEY, "latest.*")
+    return rows.where(F.col("event_count") > 0)
+
+
+def _per_day(spans: DataFrame, margin_micros: int = 0) -> DataFrame:
+    """Each span once for every `day` that it covers, or comes within the margin of."""
+
+    def day_number(instant: str, shift: int) -> Column:
+        return F.unix_date(utc_date(F.timestamp_micros(F.unix_micros(instant) + shift)))
+
+    days = F.sequence(day_number("first_ts", -margin_micros), day_number("last_ts", margin_micros))
+    return spans.withColumn("day", F.explode(F.transform(days, F.date_from_unix_date)))
 
 
-def _week(instant: str) -> Column:
-    return week_start(utc_date(instant))
+def _by_day(rows: DataFrame, spread_by: str) -> DataFrame:
+    assigned = rows.withColumn("writer", salt(_WRITERS, [spread_by]))
+    return assigned.hint("rebalance", "day", "writer").sortWithinPartitions("day")

@@ -22,6 +22,8 @@ DEFINITIONS = {
     daily_runs.backfill_run_dates: daily_runs.BACKFILLED_EVENTS_SQL,
     daily_runs.enforced_run: daily_runs.ENFORCED_RUNS_SQL,
     daily_runs.record_quality_results: daily_runs.CHECKS_PER_RUN_SQL,
+    daily_runs.audit_each_start: daily_runs.AUDITED_STARTS_SQL,
+    daily_runs.restore_overwritten_files: daily_runs.RESTORED_FILES_SQL,
     ingest.scan_events_jsonl: ingest.SCANNED_EVENTS_SQL,
     ingest.quarantine_bad_lines: ingest.BAD_LINES_SQL,
     ingest.schema_drift_report: ingest.SCHEMA_DRIFT_SQL,
@@ -99,8 +101,9 @@ DEFINITIONS = {
     predictions.volume_forecast: predictions.VOLUME_FORECAST_SQL,
 }
 
-# Columns that depend on the clock or on the Parquet writer.
+# Columns that depend on the clock, on chance or on the Parquet writer.
 OPEN_COLUMNS = {
     daily_runs.transform_events_job: ("curated_bytes", "metrics_bytes"),
     daily_runs.record_quality_results: ("created_at",),
+    daily_runs.audit_each_start: ("run_id",),
 }

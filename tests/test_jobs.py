@@ -137,13 +137,15 @@ def test_a_third_failure_is_audited_and_raised(project, monkeypatch):
     assert project.manifest.read().isEmpty()
 
 
-def test_a_backlog_longer_than_a_batch_is_done_in_full_and_once(project, monkeypatch):
-    monkeypatch.setattr(runs, "batches", lambda listing: transform.batches(listing, size=2))
+@pytest.mark.parametrize("size", [1, 2, 10_000])
+def test_a_backlog_is_done_in_full_and_once_in_batches_of_any_size(project, size):
     land(project, "a_2025-05-01", line("a"))
     land(project, "b_2025-05-01", line("a"))
     land(project, "empty")
-    assert runs.run_pending(project, landing_listing(project)) == Outcome(published=3)
+    outcome = runs.run_pending(project, landing_listing(project), Settings(runs_per_batch=size))
+    assert outcome == Outcome(published=3)
     assert rows(project.curated.read(), "run_dt", "event_id") == [(MAY_1, "a")] * 2
+    assert rows(project.daily_metrics.read()) == [(MAY_1, "view", 2)]
 
     before = files_below(project.root)
     assert runs.run_pending(project, landing_listing(project)) == Outcome()
@@ -295,3 +297,60 @@ def test_command_line(project, capsys, data_root):
     shown = capsys.readouterr().out
     for expected in ("0 published, 1 refused", "2 published, 0 refused", "forum", "check_no"):
         assert expected in shown
+
+
+def test_the_command_for_one_file(project):
+    land(project, "in", *map(line, "abcdefgh"))
+    command = ["transform", project.root, "--run-id=r1", "--raw-file=in", "--files=1"]
+    with pytest.raises(SystemExit):
+        main([*command, "--date=2025-5-1"])
+    assert main([*command, "--date=2025-05-01"]) == 0
+    assert [len(table) for table in stored(project)] == [8, 1, 0, 1, 5, 1, 1]
+    assert project.curated.files().count() == 1
+
+
+def test_a_stop_between_batches_loses_no_published_count(project):
+    def stop_at_the_second(project, batch, settings):
+        if project.manifest.exists():
+            raise Stop
+        return transform.transform(project, batch, settings)
+
+    for name in "ab":
+        land(project, name, line(name))
+    with pytest.raises(Stop):
+        one_by_one = Settings(runs_per_batch=1)
+        runs.in_batches(project, landing_listing(project), one_by_one, stop_at_the_second)
+    runs.run_pending(project, landing_listing(project))
+    assert rows(project.daily_metrics.read()) == [(MAY_1, "view", 2)]
+    assert project.unpublished.read().isEmpty()
+
+
+def test_a_failure_stays_on_record_and_an_overwritten_file_can_be_restored(project, capsys):
+    land(project, "first", line("a"), line("a"), at=1)
+    daily = ["daily", project.root, "--date=2025-05-01"]
+    assert main([*daily, "--block-on", DROP_RATE_CHECK]) == EXIT_REFUSED
+    assert main(daily) == 0
+    assert rows(project.audit.read(), "status") == [("FAILED",), ("SUCCESS",)]
+    assert project.checks.read().count() == 10
+
+    land(project, "second", line("b"), at=2)
+    assert main([*daily, "--run-id=mine"]) == 0
+    assert project.manifest.holds("run_id", "mine")
+    main(["restore", project.root])
+    assert rows(project.curated.read(), "event_id") == [("a",), ("b",)]
+    before = files_below(project.root)
+    main(["restore", project.root])
+    assert files_below(project.root) == before
+    assert capsys.readouterr().out.endswith("1 restored\n0 restored\n")
+
+
+def test_the_landing_folder_is_listed_again_only_if_a_file_vanishes(project, monkeypatch):
+    listings = fail(monkeypatch, project.landing, "deliveries", None, times=0)
+    land(project, "stays", line("a"))
+    runs.run_pending(project, landing_listing(project))
+    assert len(listings) == 1
+
+    land(project, "goes", line("b"))
+    listing = landing_listing(project)
+    Path(project.landing.path, "goes").unlink()
+    assert runs.run_pending(project, listing) == Outcome(refused=1)

@@ -109,7 +109,8 @@ def test_a_delivery_may_be_a_file_a_compressed_file_or_a_folder(landing, tmp_pat
 
     deliveries = landing.deliveries()
     assert set(deliveries) == {"odd [1] 100%+.jsonl", "packed.jsonl.gz", "parts", "empty.jsonl"}
-    assert rows(landing.read(list(deliveries.values())), "event_id", "raw_file") == [
+    paths = [entry.path for entry in deliveries.values()]
+    assert rows(landing.read(paths), "event_id", "raw_file") == [
         ("a", "odd [1] 100%+.jsonl"),
         ("b", "odd [1] 100%+.jsonl"),
         ("c", "packed.jsonl.gz"),
@@ -131,3 +132,9 @@ def test_lines_are_numbered_across_splits_and_parts(spark, landing, tmp_path):
         assert rows(numbered(landing.lines())) == [
             (name, *place) for name in ("parts", "whole") for place in enumerate(texts, start=1)
         ]
+
+
+def test_the_empty_name_is_a_name_like_any_other(spark, tmp_path):
+    landing = LandingFolder(spark, str(tmp_path))
+    landing.deliver(spark.sql("SELECT '' AS raw_file, '{}' AS line"))
+    assert rows(landing.read(), "raw_file") == [("",)] and set(landing.deliveries()) == {""}

@@ -3,15 +3,16 @@
 import pytest
 
 from eventweir.plans import bookkeeping, curation, deliveries, metrics
-from eventweir.sources.relational import Database
-from tests.support import rows
+from eventweir.schemas import DAILY_METRICS
+from eventweir.sources.relational import Database, JdbcTable
+from tests.support import MAY_1, configured, event, rows, write_tables
 
 # Each plan with the columns that say what this run did, rather than what is stored.
 MAINTAINERS = {
     bookkeeping.audit_upsert: (),
     bookkeeping.quality_results_latest_attempt: (),
     curation.merge_new_events: (),
-    deliveries.manifest_insert_if_absent: ("inserted",),
+    deliveries.manifest_insert_if_absent: (),
     metrics.daily_metrics_upsert: ("added", "action"),
     metrics.metrics_by_run_date: (),
 }
@@ -30,3 +31,17 @@ def test_publishing_again_changes_nothing(spark, data_root):
     arguments = (spark, f"{data_root}/sf0.001", Database.in_process())
     once = rows(metrics.publish_daily_metrics(*arguments))
     assert once and rows(metrics.publish_daily_metrics(*arguments)) == once
+
+
+def test_the_session_may_name_the_database_to_publish_to(spark, tmp_path):
+    database = Database.in_process()
+    with configured(spark, {metrics.JDBC_URL_SETTING: database.url}):
+        metrics.publish_daily_metrics(spark, write_tables(tmp_path, raw_events=[event("a")]))
+    assert rows(JdbcTable(spark, DAILY_METRICS, database).read()) == [(MAY_1, "view", 1)]
+
+
+def test_a_run_date_that_has_lost_all_its_events_keeps_no_counts(spark, tmp_path):
+    for name, event_id, counts in [("first", "a", [(1,)]), ("second", None, [])]:
+        data_dir = write_tables(tmp_path / name, raw_events=[event(event_id)])
+        stored = metrics.metrics_by_run_date(spark, data_dir, f"{tmp_path}/store")
+        assert rows(stored, "cnt") == counts

@@ -1,3 +1,4 @@
+from dataclasses import replace
 from pathlib import Path
 from types import SimpleNamespace
 
@@ -13,7 +14,6 @@ from eventweir.schemas import (
     TableSpec,
     struct,
 )
-from eventweir.sources import partitioned
 from eventweir.sources.keyed import ParquetTable
 from eventweir.sources.partitioned import PartitionedStore
 from eventweir.sources.relational import Database, JdbcTable
@@ -96,6 +96,24 @@ def test_an_existing_database_table_may_lack_nullable_columns(spark):
     assert rows(table.read(), "run_id", "observed") == [("r", None)]
 
 
+def test_one_name_is_looked_up_exactly(spark, table_of):
+    table = table_of(DAILY_METRICS)
+    assert not table.holds("event_type", "view")
+    table.replace(counts(spark, ("view", 1)))
+    table.upsert(counts(spark, ("it's ", 1)))
+    found = [table.holds("event_type", name) for name in ("view", "view ", "it's ", "it's")]
+    assert found == [True, False, True, False]
+
+
+def test_the_named_connector_class_is_loaded(spark):
+    named = replace(Database.in_process(), driver="org.apache.derby.iapi.jdbc.AutoloadedDriver")
+    table = JdbcTable(spark, DAILY_METRICS, replace(named, fetch_size=1))
+    table.replace(counts(spark, ("view", 1), ("vote", 2)))
+    assert content(table) == [("view", 1), ("vote", 2)]
+    with pytest.raises(Exception, match="no.such.Connector"):
+        JdbcTable(spark, DAILY_METRICS, replace(named, driver="no.such.Connector")).exists()
+
+
 def test_the_postgres_definition_needs_no_helper_columns(spark):
     table = JdbcTable(spark, DAILY_METRICS, Database("jdbc:postgresql://example.invalid/db"))
     assert table.definition() == (
@@ -122,14 +140,16 @@ def test_a_table_works_where_success_markers_are_turned_off(spark, tmp_path):
     assert content(table) == [("view", 1)]
 
 
-def test_folders_get_the_files_asked_for_and_large_ones_more(spark, tmp_path, monkeypatch):
-    monkeypatch.setattr(partitioned, "ROWS_PER_FILE", 100)
+def test_folders_get_the_files_asked_for_and_otherwise_as_many_as_their_size_needs(spark, tmp_path):
     store = PartitionedStore(spark, str(tmp_path), struct(id=BIGINT, part=BIGINT), ("part",))
     numbers = spark.range(1_400).withColumn("part", F.least(F.floor(F.col("id") / 200), F.lit(2)))
-    store.replace(numbers, "id", files=3, row_counts={(0,): 200, (1,): 200, (2,): 1_000})
+    sizes = {"row_counts": {(0,): 200, (1,): 200, (2,): 1_000}, "rows_per_file": 100}
+    store.replace(numbers, "id", files=3, **sizes)
+    assert rows(store.files().groupBy("part").count()) == [(0, 3), (1, 3), (2, 3)]
+    store.replace(numbers, "id", **sizes)
 
     assert rows(store.read()) == rows(numbers)
-    assert rows(store.files().groupBy("part").count()) == [(0, 3), (1, 3), (2, 10)]
+    assert rows(store.files().groupBy("part").count()) == [(0, 4), (1, 4), (2, 10)]
     on_disk = sum(path.stat().st_size for path in tmp_path.rglob("*.parquet"))
     assert rows(store.files(), F.sum("size_bytes")) == [(on_disk,)]
     assert store.files([store.folder(99)]).isEmpty()

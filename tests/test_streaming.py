@@ -6,11 +6,15 @@ from pathlib import Path
 
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
+from pyspark.sql import DataFrameReader
 
 from eventweir.cli import main
 from eventweir.plans import streams
 from eventweir.schemas import PROCESSED_FILES
+from eventweir.sources.landing import LandingFolder
 from eventweir.sources.tables import TABLE_SCHEMAS, load, no_rows
+from eventweir.streaming.batch_log import REVISIONS_KEPT
 from eventweir.streaming.dedup import BoundedDedup, ExactDedup
 from eventweir.streaming.ingest import Ingest
 from eventweir.streaming.metrics import DailyMetrics
@@ -22,6 +26,7 @@ from tests.support import (
     at,
     configured,
     event,
+    events,
     files_below,
     line,
     rows,
@@ -61,10 +66,16 @@ def plain(**offset):
     return at(**offset).replace(tzinfo=None)
 
 
+def arriving(event_id, day, **fields):
+    timely = {"ingested_at": stamp(days=day), "run_dt": MAY_1 + timedelta(day)}
+    return event(event_id, **timely | fields)
+
+
 def test_ingest_resumes_and_an_idle_start_writes_nothing(spark, tmp_path):
     parts = tmp_path / "data" / "raw" / "big.jsonl"
     parts.mkdir(parents=True)
-    job = Ingest(spark, f"{tmp_path}/warehouse/stream", no_rows(spark, PROCESSED_FILES.schema))
+    landing = LandingFolder(spark, str(parts.parent))
+    job = Ingest(landing, f"{tmp_path}/warehouse/stream", no_rows(spark, PROCESSED_FILES.schema))
     for number, lines in enumerate([[line("a"), line("a"), "{"], [line("a"), line("b")]]):
         (parts / str(number)).write_text("\n".join(lines))
         main(["stream", str(tmp_path)])
@@ -93,10 +104,6 @@ def test_exact_dedup_emits_one_whole_input_row_per_id(spark, data_root):
 
 
 def test_bounded_dedup_forgets_old_ids_and_sets_late_rows_aside(spark, tmp_path):
-    def arriving(event_id, day, **fields):
-        timely = {"ingested_at": stamp(days=day), "run_dt": MAY_1 + timedelta(day)}
-        return event(event_id, **timely | fields)
-
     feed = Feed(spark, tmp_path, BoundedDedup)
     feed.deliver(arriving("a", 0), arriving("fast clock", 0, ingested_at="2035-01-01T00:00:00Z"))
     feed.deliver(arriving("a", 2), arriving("b", 2), arriving(None, 2))
@@ -193,3 +200,43 @@ def test_a_small_state_gets_few_stores_however_many_partitions_are_set(spark, tm
         assert spark.conf.get("spark.sql.shuffle.partitions") == "5000"
     stores = list(tmp_path.glob("job/checkpoint/state/0/[0-9]*"))
     assert len(stores) == QualityWindows.max_state_partitions
+
+
+def test_a_late_copy_does_not_displace_a_timely_one_in_either_order(spark, tmp_path):
+    feed = Feed(spark, tmp_path, BoundedDedup)
+    feed.deliver(arriving("clock", 20), batch_twice=False)
+    copies = [arriving("x", 1), arriving("x", 21), arriving("y", 21), arriving("y", 1)]
+    result = feed.deliver(*copies, batch_twice=False).where("event_id != 'clock'")
+    assert rows(result, "event_id", "arrived_at", "outcome") == [
+        (name, plain(days=day), outcome)
+        for name in "xy"
+        for day, outcome in [(1, "late"), (21, "accepted")]
+    ]
+
+
+def test_ingest_does_not_open_the_files_in_the_manifest(spark, tmp_path):
+    (tmp_path / "raw").mkdir()
+    # Made up for the test: an archive that would fail any scan.
+    (tmp_path / "raw" / "done.gz").write_bytes(b"no archive")
+    (tmp_path / "raw" / "new [1] 100%").write_text(line("a"))
+    landing = LandingFolder(spark, f"{tmp_path}/raw")
+    job = Ingest(landing, f"{tmp_path}/job", spark.sql("SELECT 'done.gz' AS raw_file"))
+    job.catch_up(landing.arrivals())
+    assert rows(job.result()) == [("new [1] 100%", 1, 1)]
+
+
+@pytest.mark.parametrize("job_class", [DailyMetrics, UserVisits])
+def test_a_batch_opens_no_more_files_as_the_stream_ages(spark, tmp_path, monkeypatch, job_class):
+    job, opened, load_files = job_class(spark, str(tmp_path)), [], DataFrameReader.load
+
+    def counting(*arguments, **named):
+        frame = load_files(*arguments, **named)
+        opened[-1] += len(frame.inputFiles())
+        return frame
+
+    monkeypatch.setattr(DataFrameReader, "load", counting)
+    for number in range(3 + REVISIONS_KEPT):
+        opened.append(0)
+        row = event(f"e{number}", raw_file=f"f{number}", ts=stamp(days=number, hours=12))
+        job.apply(events(spark, [row]), number)
+    assert opened[-2:] == opened[1:3]
