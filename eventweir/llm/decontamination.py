@@ -51,6 +51,10 @@ class Matching:
     enough_words: int = 13
     share: float = 0.5
 
+    def least_score(self, item_words: int) -> float:
+        words = max(min(self.share * item_words, self.enough_words), self.sure_words)
+        return MATCH * min(words, item_words)
+
 
 def contamination(
     docs: DataFrame, benchmark: DataFrame, matching: Matching = Matching()
@@ -137,8 +141,7 @@ def _copies(docs: DataFrame, benchmark: DataFrame, matching: Matching) -> DataFr
     def scored(records: Iterable[tuple]) -> Iterator[tuple]:
         for doc_id, item_id, item, offset, passage in records:
             score, start, end = align(item, passage)
-            wanted = max(min(matching.share * len(item), matching.enough_words), matching.sure_words)
-            if score >= MATCH * min(wanted, len(item)):
+            if score >= matching.least_score(len(item)):
                 similarity = score / (MATCH * len(item))
                 yield doc_id, item_id, score, similarity, offset + start, offset + end
 

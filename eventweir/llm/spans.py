@@ -1,7 +1,7 @@
 """Finding stretches of text by pattern, with their places, in Spark SQL alone.
 
 A span is a struct of `start` and `end` (code points, the end exclusive), `rank` and `kind` (its
-kind's place among the kinds, and its name), `is_base` (a fixed rule found it) and a model's `score`.
+kind's place among the kinds, and its name), `is_base` (a fixed rule found it) and a `score`.
 Spans of one kind never overlap, while those of different kinds may.
 """
 
@@ -90,10 +90,11 @@ def redacted(text: Column, spans: Column) -> Column:
 def _running_sums(values: Column) -> Column:
     """In blocks, because appending to an array copies it."""
 
+    def extended(sums: Column, value: Column) -> Column:
+        return F.array_append(sums, F.element_at(sums, -1) + value)
+
     def scanned(numbers: Column, start: Column) -> Column:
-        return F.aggregate(
-            numbers, F.array(start), lambda sums, x: F.array_append(sums, F.element_at(sums, -1) + x)
-        )
+        return F.aggregate(numbers, F.array(start), extended)
 
     def joined(blocks: Column) -> Column:
         totals = F.transform(blocks, lambda block: F.aggregate(block, F.lit(0), lambda a, b: a + b))

@@ -22,7 +22,7 @@ def data_dir(spark, tmp_path):
         24: None,
         25: "",
     }
-    records = [(n, text, None, f"s{n % 2}", text and len(text) or None, 7) for n, text in texts.items()]
+    records = [(n, text, None, f"s{n % 2}", len(text or ""), 7) for n, text in texts.items()]
     records += [records[3], (None, prose(99), "en", None, 1, 7)]
     labels = [(number, int(number < 10), 0) for number in range(20)]
     tables = {

@@ -49,7 +49,8 @@ def test_odd_rows(spark):
     records.append((5, f"{prose(5, 200_000)} {' '.join(long[-30:])}"))
     docs = spark.createDataFrame(records, DOCUMENTS).selectExpr("*", "0 AS item_id", "0 AS score")
     found = benchmark_copies(docs, spark.createDataFrame(items, ITEMS))
-    assert rows(found, "doc_id", "item_id", "end_word") == [(3, 1, 4), (3, None, 4), (5, 4, 200_030)]
+    expected = [(3, 1, 4), (3, None, 4), (5, 4, 200_030)]
+    assert rows(found, "doc_id", "item_id", "end_word") == expected
 
 
 def test_empty_tables(spark):
