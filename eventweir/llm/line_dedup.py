@@ -6,7 +6,8 @@ Sandes et al. (Information Systems, 2020). A line goes if any earlier line match
 is a semi-join that stops at the first match, and no pair of lines is ever a row.
 """
 
-from collections.abc import Callable
+import operator
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -18,7 +19,7 @@ from eventweir.operators.skew import join_side
 from eventweir.scratch import checkpointed
 
 _LINE = ("doc_id", "line_no")
-_BLANK = r"^\s*$"
+_OTHER_BLANKS = "\t\r\f\v"
 
 # The filters compare doubles, and this slack makes them err towards letting a pair through.
 _SLACK = 1e-6
@@ -32,7 +33,7 @@ def remove_repeated_lines(
     docs: DataFrame,
     threshold: float = 0.8,
     count_as: str = "n_removed",
-    rarity_slots: int = 1 << 18,
+    slot_bits: int = 18,
 ) -> DataFrame:
     """The rows of (doc_id, text, ...) without the lines that match an earlier line.
 
@@ -42,17 +43,18 @@ def remove_repeated_lines(
 
     All columns are returned, with `text` shortened and the number of lines it lost in the column
     `count_as`. A null text stays null. Null and repeated ids are treated by `one_per_id`. Words are
-    counted in `rarity_slots` counters, which affects only the speed.
+    counted in 2^`slot_bits` counters, which affects only the speed.
     """
     if not 0 < threshold <= 1:
         raise ValueError(f"the threshold must be above 0 and at most 1, not {threshold}")
     docs = one_per_id(docs, "doc_id")
-    kept = join_side(_kept_lines(docs.select("doc_id", "text"), threshold, rarity_slots))
+    kept = join_side(_kept_lines(docs.select("doc_id", "text"), threshold, slot_bits))
     spare = unused_name(docs)
 
     def shortened(lines: Column) -> Column:
-        blanks = F.transform(lines, lambda line, place: F.when(line.rlike(_BLANK), place))
-        places = F.concat(F.array_compact(blanks), F.coalesce(spare, F.array()))
+        worded = F.coalesce(spare, F.array())
+        others = F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), worded)
+        places = F.concat(worded, F.filter(others, lambda place: ~lines[place].rlike(r"\S")))
         text = F.array_join(F.transform(F.sort_array(places), lambda place: lines[place]), "\n")
         removed = (F.size(lines) - F.size(places)).cast("long")
         return F.struct(text.alias("text"), removed.alias("removed"))
@@ -66,9 +68,9 @@ def remove_repeated_lines(
     )
 
 
-def _kept_lines(texts: DataFrame, threshold: float, rarity_slots: int) -> DataFrame:
+def _kept_lines(texts: DataFrame, threshold: float, slot_bits: int) -> DataFrame:
     """Per document, the places of its lines that have words and match no earlier line."""
-    firsts = checkpointed(_first_of_each_set(texts, threshold, rarity_slots))
+    firsts = checkpointed(_first_of_each_set(texts, threshold, slot_bits))
     entries = checkpointed(_plausible_entries(firsts, threshold))
     matched = _matched(checkpointed(_suspects(entries, texts)), threshold)
     is_first = F.col("is_first")
@@ -86,25 +88,33 @@ def _kept_lines(texts: DataFrame, threshold: float, rarity_slots: int) -> DataFr
     )
 
 
-def _words(text: Column) -> Column:
+def _lines(texts: DataFrame) -> DataFrame:
+    return texts.select("doc_id", F.posexplode(F.split("text", "\n")).alias("line_no", "line"))
+
+
+def _words(line: Column) -> Column:
     """The words, and empty ones where white space repeats. Splitting at a pattern is slower."""
-    for blank in "\n\t\r\f\v":
-        text = F.replace(text, F.lit(blank), F.lit(" "))
-    return F.split(F.lower(text), " ")
+    has_others = reduce(operator.or_, map(line.contains, _OTHER_BLANKS))
+    spaced = F.when(has_others, F.regexp_replace(line, r"\s", " ")).otherwise(line)
+    return F.split(F.lower(spaced), " ")
 
 
-def _rarity_table(texts: DataFrame, slots: int) -> Column:
+def _rarity_table(texts: DataFrame, slot_bits: int) -> Column:
     """An array with a byte per slot, which grows with the count of the words that hash to it.
 
     Any order of the tokens keeps the join exact. A table of fixed size gives nearly the order by
     rarity without joining every word of the corpus to its count.
     """
-    words = texts.select(F.explode(_words(F.col("text"))).alias("word"))
-    every_slot = texts.sparkSession.range(slots).toDF("slot")
-    level = F.least(F.log2(F.count("*")) * 6, F.lit(255)) - 128
+    counts = (
+        _lines(texts)
+        .select(F.explode(_words(F.col("line"))).alias("word"))
+        .groupBy(_slot(F.xxhash64("word"), slot_bits).alias("slot"))
+        .count()
+    )
+    every_slot = texts.sparkSession.range(1 << slot_bits).selectExpr("int(id) slot", "1L count")
+    level = F.least(F.log2(F.sum("count")) * 6, F.lit(255)) - 128
     levels = (
-        words.select(F.pmod(F.xxhash64("word"), F.lit(slots)).alias("slot"))
-        .unionByName(every_slot)
+        counts.unionByName(every_slot)
         .groupBy("slot")
         .agg(F.floor(level).cast("tinyint").alias("level"))
     )
@@ -112,12 +122,13 @@ def _rarity_table(texts: DataFrame, slots: int) -> Column:
     return checkpointed(table).scalar()
 
 
-def _first_of_each_set(texts: DataFrame, threshold: float, slots: int) -> DataFrame:
+def _first_of_each_set(texts: DataFrame, threshold: float, slot_bits: int) -> DataFrame:
     """The first line with each set of words: its sketch, and its rarest tokens as `prefix`."""
 
     def ranked(hashed: Column) -> Column:
-        level = F.get("rarity", F.pmod(hashed, F.lit(slots)).cast("int")).cast("long")
-        return F.shiftleft(level, 56).bitwiseOR(F.shiftrightunsigned(hashed, 8))
+        level = F.get("rarity", _slot(hashed, slot_bits)).cast("long")
+        # Spark sorts an array as primitives only if its type rules nulls out.
+        return F.zeroifnull(F.shiftleft(level, 56).bitwiseOR(hashed.bitwiseAND((1 << 56) - 1)))
 
     def parity(of: Column) -> Column:
         def flipped(bits: Column, token: Column) -> Column:
@@ -132,12 +143,12 @@ def _first_of_each_set(texts: DataFrame, threshold: float, slots: int) -> DataFr
     distinct = F.array_remove(F.array_distinct("hashes"), F.xxhash64(F.lit("")))
     hashes = F.transform(_words(F.col("line")), lambda word: F.xxhash64(word))
     return (
-        texts.select("doc_id", F.posexplode(F.split("text", "\n")).alias("line_no", "line"))
+        _lines(texts)
         .select(*_LINE, hashes.alias("hashes"))
         .select(*_LINE, computed_once(distinct).alias("hashes"))
         .where(F.size("hashes") > 0)
-        .withColumn("rarity", _rarity_table(texts, slots))
-        .select(*_LINE, F.sort_array(F.transform("hashes", _never_null(ranked))).alias("tokens"))
+        .withColumn("rarity", _rarity_table(texts, slot_bits))
+        .select(*_LINE, F.sort_array(F.transform("hashes", ranked)).alias("tokens"))
         .select(
             F.struct(*_LINE).alias("line"),
             F.xxhash64(tokens).alias("fingerprint"),
@@ -152,9 +163,8 @@ def _first_of_each_set(texts: DataFrame, threshold: float, slots: int) -> DataFr
     )
 
 
-def _never_null(function: Callable[[Column], Column]) -> Callable[[Column], Column]:
-    """Spark sorts an array as primitives only if its type rules nulls out."""
-    return lambda value: F.coalesce(function(value), F.lit(0))
+def _slot(hashed: Column, slot_bits: int) -> Column:
+    return F.shiftrightunsigned(hashed, 64 - slot_bits).cast("int")
 
 
 def _plausible_entries(firsts: DataFrame, threshold: float) -> DataFrame:
@@ -227,13 +237,15 @@ def _matched(suspects: DataFrame, threshold: float) -> DataFrame:
         .select(*_LINE, "home")
         .distinct()
     )
-    sets = suspects.select(*_LINE, "home", "words")
+    sketch = [F.col("shared")[0][name].alias(name) for name in _SKETCH]
+    sets = suspects.select(*_LINE, "home", "words", *sketch, F.lit(0).alias("position"))
     sizes = F.size("a.words") + F.size("b.words")
     common = F.size(F.array_intersect("a.words", "b.words"))
     is_similar = let(common, lambda count: count / (sizes - count) >= threshold)
     visitors = visits.join(sets.drop("home").hint("merge"), list(_LINE)).alias("a")
     residents = sets.hint("merge").alias("b")
-    return visitors.join(residents, _same("home") & is_later & is_similar, "semi")
+    matches = _same("home") & _passes_filters(threshold) & is_later & is_similar
+    return visitors.join(residents, matches, "semi")
 
 
 def _same(column: str) -> Column:

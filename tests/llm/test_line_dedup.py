@@ -25,7 +25,7 @@ def test_lines_all_around_the_threshold(spark, threshold):
         lines += [edited(prose(length, length), n, n * length // 200) for n in range(80)]
     draw.shuffle(lines)
     texts = {number - 50: "\n".join(lines[number::100]) for number in range(100)}
-    found = remove_repeated_lines(documents(spark, texts), threshold, rarity_slots=64)
+    found = remove_repeated_lines(documents(spark, texts), threshold, slot_bits=6)
     assert dict(rows(found, "doc_id", "text")) == without_repeated_lines(texts, threshold)
 
 
