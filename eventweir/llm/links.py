@@ -12,7 +12,7 @@ from itertools import groupby
 from operator import itemgetter
 
 import numpy as np
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from eventweir.llm.inputs import map_records
@@ -23,7 +23,8 @@ from eventweir.scratch import checkpointed
 BLOCK_ROWS = 1024
 
 _BLOCK_BYTES = 4 << 20
-_GUEST_BLOCKS_PER_TASK = 4
+_GUEST_BLOCKS_PER_TASK = 2
+_LEAST_LOAD = 1 / 128
 
 # Takes the payloads of two blocks and tells for each pair whether it is linked.
 Comparison = Callable[[tuple[bytes, ...], tuple[bytes, ...]], np.ndarray]
@@ -110,29 +111,34 @@ def link_groups(members: DataFrame, items: DataFrame, links: DataFrame) -> DataF
 
 
 def _in_blocks(housed: DataFrame, block_rows: int) -> DataFrame:
-    """Add the `block`, and its number within the home as `shard`."""
+    """Add the `block`, and the share of a full block that it is as its `load`."""
     load = F.greatest(F.count("*") / block_rows, F.sum(F.octet_length("payload")) / _BLOCK_BYTES)
-    large = housed.groupBy("home").agg(F.ceil(load).alias("shards")).where(F.col("shards") > 1)
-    shard = F.zeroifnull(F.pmod(F.xxhash64("home", "item"), F.col("shards")))
+    loads = housed.groupBy("home").agg(load.alias("load")).where(F.col("load") > _LEAST_LOAD)
+    blocks = F.ceil("load")
     return (
-        housed.join(join_side(large), "home", "left")
-        .withColumn("shard", shard)
-        .withColumn("block", F.xxhash64("home", "shard"))
+        housed.join(join_side(loads), "home", "left")
+        .fillna({"load": _LEAST_LOAD})
+        .withColumn("block", F.xxhash64("home", F.pmod(F.xxhash64("home", "item"), blocks)))
+        .withColumn("load", F.col("load") / blocks)
     )
 
 
 def _visits(placed: DataFrame) -> DataFrame:
-    """Where each `block` is needed away from its own first turn: as a guest, or to host more."""
-    present = placed.select(F.explode("shared").alias("bucket"), "block", "shard").distinct()
-    hosts = present.select("bucket", F.col("block").alias("host"), F.col("shard").alias("rank"))
-    outranks = F.struct("rank", "host") > F.struct(
-        F.col("shard").alias("rank"), F.col("block").alias("host")
-    )
-    turn = F.floor(F.col("shard") / _GUEST_BLOCKS_PER_TASK).cast("int").alias("turn")
+    """Where each `block` is needed besides its own turn 0: as a guest, or to host further turns.
+
+    Of two blocks that share a bucket the smaller is the guest, and a turn has a bounded load.
+    """
+    present = placed.select(F.explode("shared").alias("bucket"), "load", "block").distinct()
+    rank = F.struct("load", "block")
+    in_order = Window.partitionBy("host").orderBy("block")
+    turn = F.floor(F.sum("load").over(in_order) / _GUEST_BLOCKS_PER_TASK).cast("int")
     return (
-        present.join(hosts, "bucket")
-        .where(outranks)
-        .select("host", turn, F.explode(F.array("block", "host")).alias("block"))
+        present.join(present.select("bucket", rank.alias("other")), "bucket")
+        .where(rank < F.col("other"))
+        .select(F.col("other.block").alias("host"), "block", "load")
+        .distinct()
+        .withColumn("turn", turn)
+        .select("host", "turn", F.explode(F.array("block", "host")).alias("block"))
         .where((F.col("block") != F.col("host")) | (F.col("turn") > 0))
         .distinct()
     )
