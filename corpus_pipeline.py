@@ -28,7 +28,7 @@ def drop_poor_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 
 def drop_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Without the lines that repeat earlier ones, and the documents that this leaves blank."""
-    removed = unused_name(docs)
+    removed = unused_name(docs, "removed")
     shortened = remove_repeated_lines(docs, count_as=removed)
     has_lost = F.col(removed) > 0
     if "n_chars" in docs.columns:

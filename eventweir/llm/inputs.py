@@ -36,9 +36,9 @@ def one_per_id(rows: DataFrame, id_column: str, content: str = "text") -> DataFr
     return ranked.where(F.col("n") == 1).select("row.*")
 
 
-def unused_name(rows: DataFrame) -> str:
-    """A name for a working column, longer than that of any column of `rows`."""
-    return "_" * (max(map(len, rows.columns)) + 1)
+def unused_name(rows: DataFrame, name: str) -> str:
+    """`name` for a working column, made longer than that of any column of `rows`."""
+    return name + "_" * max(map(len, rows.columns))
 
 
 def whole(column: str) -> Column:

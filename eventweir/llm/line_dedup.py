@@ -49,7 +49,7 @@ def remove_repeated_lines(
         raise ValueError(f"the threshold must be above 0 and at most 1, not {threshold}")
     docs = one_per_id(docs, "doc_id")
     kept = join_side(_kept_lines(docs.select("doc_id", "text"), threshold, slot_bits))
-    spare = unused_name(docs)
+    spare = unused_name(docs, "kept")
 
     def shortened(lines: Column) -> Column:
         worded = F.coalesce(spare, F.array())
