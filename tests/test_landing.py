@@ -116,7 +116,7 @@ def test_a_delivery_may_be_a_file_a_compressed_file_or_a_folder(landing, tmp_pat
         ("c", "packed.jsonl.gz"),
         ("d", "parts"),
     ]
-    assert len(landing.read([deliveries["parts"]]).inputFiles()) == 1
+    assert len(landing.read([deliveries["parts"].path]).inputFiles()) == 1
 
 
 def test_lines_are_numbered_across_splits_and_parts(spark, landing, tmp_path):
