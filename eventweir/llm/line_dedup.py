@@ -23,6 +23,7 @@ _OTHER_BLANKS = "\t\r\f\v"
 
 # The filters compare doubles, and this slack makes them err towards letting a pair through.
 _SLACK = 1e-6
+_LENGTH_CLASS_RATIO = 1.5
 
 # One word of parities cannot tell sets of more tokens than this apart, so those get a second.
 _NARROW_TOKENS = 72
@@ -88,10 +89,6 @@ def _kept_lines(texts: DataFrame, threshold: float, slot_bits: int) -> DataFrame
     )
 
 
-def _lines(texts: DataFrame) -> DataFrame:
-    return texts.select("doc_id", F.posexplode(F.split("text", "\n")).alias("line_no", "line"))
-
-
 def _words(line: Column) -> Column:
     """The words, and empty ones where white space repeats. Splitting at a pattern is slower."""
     has_others = reduce(operator.or_, map(line.contains, _OTHER_BLANKS))
@@ -105,8 +102,9 @@ def _rarity_table(texts: DataFrame, slot_bits: int) -> Column:
     Any order of the tokens keeps the join exact. A table of fixed size gives nearly the order by
     rarity without joining every word of the corpus to its count.
     """
+    one_line = F.replace("text", F.lit("\n"), F.lit(" "))
     counts = (
-        _lines(texts)
+        texts.select(one_line.alias("line"))
         .select(F.explode(_words(F.col("line"))).alias("word"))
         .groupBy(_slot(F.xxhash64("word"), slot_bits).alias("slot"))
         .count()
@@ -143,7 +141,7 @@ def _first_of_each_set(texts: DataFrame, threshold: float, slot_bits: int) -> Da
     distinct = F.array_remove(F.array_distinct("hashes"), F.xxhash64(F.lit("")))
     hashes = F.transform(_words(F.col("line")), lambda word: F.xxhash64(word))
     return (
-        _lines(texts)
+        texts.select("doc_id", F.posexplode(F.split("text", "\n")).alias("line_no", "line"))
         .select(*_LINE, hashes.alias("hashes"))
         .select(*_LINE, computed_once(distinct).alias("hashes"))
         .where(F.size("hashes") > 0)
@@ -168,8 +166,23 @@ def _slot(hashed: Column, slot_bits: int) -> Column:
 
 
 def _plausible_entries(firsts: DataFrame, threshold: float) -> DataFrame:
-    """The prefix tokens, as `bucket`, at which a line passes all filters with some other line."""
-    entries = firsts.select(*_LINE, *_SKETCH, F.posexplode("prefix").alias("position", "bucket"))
+    """Each `bucket`, a prefix token with a length class, in which a line has a plausible partner.
+
+    Two lines meet in the class of the longer one. The later a token stands in a prefix, the less
+    longer a partner can be that shares nothing before it, so most tokens need a single class.
+    """
+
+    def length_class(size: Column) -> Column:
+        return F.floor(F.log(_LENGTH_CLASS_RATIO, size))
+
+    size = F.col("size")
+    longest = F.floor((size - F.col("position")) * ((1 + threshold) / threshold) - size + _SLACK)
+    classes = F.sequence(length_class(size), length_class(F.greatest(size, longest)))
+    entries = (
+        firsts.select(*_LINE, *_SKETCH, F.posexplode("prefix").alias("position", "token"))
+        .withColumn("class", F.explode(classes))
+        .select(*_LINE, *_SKETCH, "position", F.hash("token", "class").alias("bucket"))
+    )
     is_other = (F.col("a.doc_id") != F.col("b.doc_id")) | (F.col("a.line_no") != F.col("b.line_no"))
     meets = _same("bucket") & _passes_filters(threshold) & is_other
     return entries.alias("a").join(entries.hint("merge").alias("b"), meets, "semi")
