@@ -10,6 +10,7 @@ from eventweir.operators.skew import join_with_nulls
 from eventweir.scratch import checkpointed
 
 _SLICE = "_slice"
+_GROUP_LIMIT_SETTING = "spark.sql.optimizer.windowGroupLimitThreshold"
 
 
 def least_per_key(
@@ -44,10 +45,18 @@ def top_per_group(
 ) -> DataFrame:
     """The first `count` rows of each group, numbered by `place`.
 
-    For counts up to 1,000 Spark applies the limit in every task before it shuffles.
+    No more than `count` rows of each input partition reach a group's task. Spark sees to that
+    itself for small counts, by default up to 1,000; for larger ones each partition is ranked first.
     """
-    place = F.row_number().over(Window.partitionBy(*group).orderBy(*order))
-    return rows.withColumn("place", place).where(F.col("place") <= count)
+
+    def best(candidates: DataFrame, *within: str) -> DataFrame:
+        place = F.row_number().over(Window.partitionBy(*within).orderBy(*order))
+        return candidates.withColumn("place", place).where(F.col("place") <= count)
+
+    if count > int(rows.sparkSession.conf.get(_GROUP_LIMIT_SETTING)):
+        sliced = rows.withColumn(_SLICE, F.spark_partition_id())
+        rows = best(sliced, *group, _SLICE).select(*rows.columns)
+    return best(rows, *group)
 
 
 def running(

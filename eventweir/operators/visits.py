@@ -9,6 +9,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from eventweir.functions.times import MICROS_PER_MINUTE, micros_between, period_start
+from eventweir.operators.skew import join_side
+from eventweir.scratch import checkpointed
 
 DEFAULT_GAP_MICROS = 30 * MICROS_PER_MINUTE
 
@@ -38,27 +40,32 @@ def visits(events: DataFrame, gap_micros: int = DEFAULT_GAP_MICROS) -> DataFrame
     """Every visit in events that have a `user_id`, an `event_id` and an `event_ts`.
 
     Its `event_count` is its distinct ids. An id counts in each slot it is seen in, unless the slot
-    in which it was last seen belongs to the same visit.
+    in which it was last seen belongs to the same visit. A bot that repeats ids can have a row for
+    every pair of slots, so the repeats are joined by slot and never enter the user's window.
     """
     last_seen = F.lag("slot").over(Window.partitionBy("event_id", "user_id").orderBy("slot"))
-    spans = (
+    extent = F.min("first_ts").alias("first_ts"), F.max("last_ts").alias("last_ts")
+    sightings = checkpointed(
         events.groupBy("event_id", "user_id", _slot("event_ts", gap_micros).alias("slot"))
         .agg(F.min("event_ts").alias("first_ts"), F.max("event_ts").alias("last_ts"))
         .withColumn("last_seen", last_seen)
         .groupBy("user_id", "slot", "last_seen")
-        .agg(
-            F.min("first_ts").alias("first_ts"),
-            F.max("last_ts").alias("last_ts"),
-            F.count("*").alias("ids"),
-        )
+        .agg(*extent, F.count("*").alias("ids"))
+    )
+    spans = sightings.groupBy("user_id", "slot").agg(*extent, F.sum("ids").alias("ids"))
+    repeats = sightings.where(F.isnotnull("last_seen")).select(
+        "user_id", "slot", "last_seen", F.col("ids").alias("repeats")
     )
-    counted_before = F.col("last_seen") >= _slot("visit_start", gap_micros)
+    in_same_visit = F.col("last_seen") >= _slot("visit_start", gap_micros)
     return (
         fuse(spans, gap_micros)
+        .join(join_side(repeats), ["user_id", "slot"], "left")
+        .groupBy("user_id", "slot", "visit_start", "last_ts", "ids")
+        .agg(F.zeroifnull(F.sum(F.when(in_same_visit, F.col("repeats")))).alias("counted_before"))
         .groupBy("user_id", F.col("visit_start").alias("first_ts"))
         .agg(
             F.max("last_ts").alias("last_ts"),
-            F.sum(F.when(counted_before, 0).otherwise(F.col("ids"))).alias("event_count"),
+            F.sum(F.col("ids") - F.col("counted_before")).alias("event_count"),
         )
     )
 

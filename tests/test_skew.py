@@ -1,19 +1,20 @@
 """Inputs in which one key holds a third of the rows: right results, and no overloaded task."""
 
 import random
+import re
 from itertools import accumulate, combinations
 
 import pytest
 from pyspark.sql import functions as F
 
-from eventweir.operators import curation, redelivery
+from eventweir.operators import curation, redelivery, visits
 from eventweir.operators.components import component_roots
 from eventweir.operators.quality import EVENT_SUITE
-from eventweir.operators.ranking import running
+from eventweir.operators.ranking import running, top_per_group
 from eventweir.operators.skew import hot_keys, lookup
 from eventweir.schemas import BIGINT, struct
 from eventweir.sources.tables import literal_rows
-from tests.support import configured, event, events, in_order, rows
+from tests.support import at, configured, event, events, in_order, rows
 
 ROWS = 150_000
 
@@ -161,3 +162,31 @@ def test_six_placeholder_ids_in_most_files_propose_few_pairs(spark, monkeypatch)
                 group[a] = group[b] = min(group[a], group[b])
     assert dict(rows(redelivery.file_groups(raw), "raw_file", "group_id")) == group
     assert proposals[0].count() < len(files)
+
+
+@pytest.mark.usefixtures("as_if_large")
+def test_a_long_top_list_is_ranked_per_input_partition_first(skewed, capsys):
+    best = top_per_group(skewed.where("key < 2"), ["key"], 1_500, F.desc("id"))
+    best.explain()
+    assert re.search(r"hashpartitioning\(key#\w+, _slice#", capsys.readouterr().out)
+    expected = [(ROWS - 3 * place, 0, place) for place in range(1, 1_501)]
+    assert rows(best) == in_order([*expected, (1, 1, 1)])
+
+
+@pytest.mark.usefixtures("as_if_large")
+def test_a_bot_that_repeats_ids_has_one_row_per_slot_in_its_window(spark, monkeypatch):
+    # Two visits of 20 half hours each, and an id for every pair of those half hours.
+    slots = [*range(20), *range(30, 50)]
+    records = [
+        (1, str(pair), at(minutes=30 * slot)) for pair in combinations(slots, 2) for slot in pair
+    ]
+    fuse, windowed = visits.fuse, []
+
+    def counting_fuse(spans, gap_micros):
+        windowed.append(spans.count())
+        return fuse(spans, gap_micros)
+
+    monkeypatch.setattr(visits, "fuse", counting_fuse)
+    sightings = spark.createDataFrame(records, "user_id long, event_id string, event_ts timestamp")
+    assert rows(visits.visits(sightings), "event_count") == [(20 * 19 // 2 + 20 * 20,)] * 2
+    assert windowed == [len(slots)]
