@@ -16,8 +16,8 @@ from pyspark.sql import functions as F
 
 from eventweir.llm.inputs import map_records, whole
 from eventweir.llm.logistic import fit_logistic
+from eventweir.llm.toxic_words import learn_toxic_words
 from eventweir.llm.words import plain_words
-from eventweir.operators.ranking import top_per_group
 from eventweir.scratch import checkpointed
 
 MAX_TRAINING_ROWS = 20_000
@@ -25,13 +25,8 @@ MAX_TRAINING_ROWS = 20_000
 _FEATURES = 14
 _STANDARD_SCORE_LIMIT = 6
 _LEAST_SPREAD = 0.05
-_MAX_TOXIC_WORDS = 50_000
-_WORDS_NAMED_PER_DOC = 2
 
-# A toxic word is seen in so many toxic documents, and mostly in those.
-_TOXIC_SUPPORT, _TOXIC_SHARE = 5, 0.8
-
-# Such words have harmless uses too, so a toxic text has several, and more if it is long.
+# Abusive words have harmless uses too, so a toxic text has several, and more if it is long.
 _TOXIC_USES, _WORDS_PER_TOXIC_USE = 2, 2_000
 
 
@@ -99,7 +94,8 @@ def train_text_model(
     )
     rated = examples.where(F.col("quality").isNotNull()).drop("words").toArrow().sort_by("doc_id")
     features = np.array(rated["features"].to_pylist()).reshape(-1, _FEATURES)
-    return TextModel(*_fit_shape(features, rated["quality"].to_numpy()), _toxic_words(examples))
+    shape = _fit_shape(features, rated["quality"].to_numpy())
+    return TextModel(*shape, learn_toxic_words(examples))
 
 
 def shape_features(text: str) -> list[float]:
@@ -145,24 +141,3 @@ def _fit_shape(features: np.ndarray, quality: np.ndarray) -> tuple:
     scores = _standard_scores(features, centre, spread)
     weights = fit_logistic(scores, quality, np.ones(len(quality)), ridge=0.5)
     return centre, spread, weights, math.log(quality.sum() / (1 - quality).sum())
-
-
-def _toxic_words(examples: DataFrame) -> frozenset[str]:
-    """The words that best explain some toxic documents.
-
-    Every rare word of a much-copied toxic text occurs only in toxic documents. Letting each
-    document name only its best-supported words keeps nearly all of those out.
-    """
-    uses = examples.where(F.col("toxic").isNotNull()).select(
-        "doc_id", "toxic", F.explode(F.split("words", " ")).alias("word")
-    )
-    candidates = (
-        uses.groupBy("word")
-        .agg(F.sum("toxic").alias("support"), F.avg("toxic").alias("share"))
-        .where((F.col("support") >= _TOXIC_SUPPORT) & (F.col("share") >= _TOXIC_SHARE))
-        .orderBy(F.desc("support"), "word")
-        .limit(_MAX_TOXIC_WORDS)
-    )
-    suspected = uses.where(F.col("toxic") > 0.5).join(F.broadcast(candidates), "word")
-    named = top_per_group(suspected, ["doc_id"], _WORDS_NAMED_PER_DOC, F.desc("support"), "word")
-    return frozenset(row.word for row in named.select("word").distinct().collect())

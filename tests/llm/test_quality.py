@@ -3,9 +3,10 @@ from pyspark.sql import functions as F
 
 from eventweir.llm.plans import quality_by_source
 from eventweir.llm.quality import judge_quality, with_site_posteriors
+from eventweir.llm.toxic_words import learn_toxic_words
 from eventweir.llm.urls import host_of, section_of
 from eventweir.sources.tables import load
-from tests.llm.corpus import prose
+from tests.llm.corpus import prose, words
 from tests.support import rows
 
 LABELS = "doc_id long, quality int, toxic int"
@@ -21,7 +22,7 @@ def test_held_out_documents_are_judged_as_labelled(spark, data_root):
         "avg(int(toxic)) FILTER (WHERE is_toxic = 1)",
     )
     clean_kept, junk_caught, toxic_caught = scores.first()
-    assert clean_kept > 0.99 and junk_caught > 0.97 and toxic_caught > 0.8
+    assert clean_kept > 0.99 and junk_caught > 0.97 and toxic_caught > 0.9
 
 
 @pytest.mark.usefixtures("as_if_large")
@@ -46,6 +47,18 @@ def test_a_doubtful_text_follows_its_site_as_far_as_the_site_is_known(spark):
     assert judged.where("log_odds = 9").first().quality > 0.9
 
 
+def test_a_rare_form_is_learned_from_the_words_that_share_its_stem(spark):
+    # The insults are made up for the test. The last two are each seen once.
+    insults = [*["grumble", "grumbles", "grumbled"] * 8, "grumbler", "zonk"]
+    texts = [(1.0, [insult, *words(n, 30)]) for n, insult in enumerate(insults)]
+    texts += [(0.0, words(n, 30)) for n in range(200)] + [(None, ["grumble"])] * 50
+    records = [(n, toxic, " ".join(set(text))) for n, (toxic, text) in enumerate(texts)]
+    examples = spark.createDataFrame(records, "doc_id long, toxic double, words string")
+    assert learn_toxic_words(examples) == set(insults) - {"zonk"}
+    assert learn_toxic_words(examples.where("toxic = 1")) == set()
+    assert learn_toxic_words(examples.withColumn("words", F.lit("same words"))) == set()
+
+
 def test_odd_rows(spark):
     junk = [" | ".join(prose(number).upper().split()) for number in range(10)]
     texts = [*map(prose, range(10)), *junk, None, " ", prose(1, 200_000), "Fine."]
