@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from eventweir.llm.inputs import map_records, map_slices, one_per_id, whole
-from eventweir.llm.words import gram_hashes, plain_words, word_hashes
+from eventweir.llm.words import gram_hashes, plain_word_hashes
 from eventweir.operators.skew import join_side
 from eventweir.scratch import checkpointed, measured
 
@@ -155,7 +155,7 @@ def _copies(docs: DataFrame, benchmark: DataFrame, matching: Matching) -> DataFr
 def _parts(benchmark: DataFrame, seed_words: int) -> DataFrame:
     def cut(records: Iterable[tuple]) -> Iterator[tuple]:
         for item_id, text in records:
-            words = word_hashes(plain_words(text))
+            words, _ = plain_word_hashes([text])
             for start in range(0, max(len(words) - _PART_OVERLAP, 1), _PART_WORDS - _PART_OVERLAP):
                 part = words[start : start + _PART_WORDS]
                 yield item_id, part, gram_hashes(part, seed_words)
@@ -170,7 +170,7 @@ def _word_counts(texts: DataFrame, wanted: np.ndarray) -> DataFrame:
 
     def counted(slices: Iterator[pa.RecordBatch]) -> Iterator[list]:
         for part in slices:
-            words = np.concatenate([word_hashes(plain_words(t)) for t in part["text"].to_pylist()])
+            words, _ = plain_word_hashes(part["text"].to_pylist())
             yield np.unique(words[_passes(wanted, words)], return_counts=True)
             yield [[None], [len(words)]]
 
@@ -210,18 +210,29 @@ def _seeds(parts: DataFrame, word_counts: DataFrame, matching: Matching) -> Data
 def _passages(texts: DataFrame, seeds: np.ndarray, seed_words: int, reach: int) -> DataFrame:
     """The stretches of text that hold `grams` in the sieve, with `reach` words on either side."""
 
-    def seeded(records: Iterable[tuple]) -> Iterator[tuple]:
-        for doc_id, text in records:
-            words = word_hashes(plain_words(text))
-            grams = gram_hashes(words, seed_words)
-            hits = _passes(seeds, grams)
-            while len(hits):
-                near, hits = np.split(hits, [np.searchsorted(hits, hits[0] + _PASSAGE_WORDS)])
-                start, end = max(near[0] - reach, 0), near[-1] + reach
-                yield doc_id, near[0], start, words[start:end].copy(), np.unique(grams[near])
+    def stretches(part: pa.RecordBatch) -> Iterator[tuple]:
+        doc_ids = part["doc_id"].to_pylist()
+        words, offsets = plain_word_hashes(part["text"].to_pylist())
+        grams = gram_hashes(words, seed_words)
+        hits = _passes(seeds, grams)
+        # A run that reaches into the next text is none.
+        hits = hits[hits + seed_words <= offsets[np.searchsorted(offsets, hits, "right")]]
+        while len(hits):
+            doc = np.searchsorted(offsets, hits[0], "right") - 1
+            first, last = offsets[doc : doc + 2]
+            count = np.searchsorted(hits, min(hits[0] + _PASSAGE_WORDS, last))
+            near, hits = hits[:count], hits[count:]
+            start, end = max(near[0] - reach, first), min(near[-1] + reach, last)
+            place = doc_ids[doc], near[0] - first, start - first
+            yield *place, words[start:end], np.unique(grams[near])
+
+    def seeded(slices: Iterator[pa.RecordBatch]) -> Iterator[list]:
+        for part in slices:
+            if found := list(stretches(part)):
+                yield list(zip(*found))
 
     schema = "doc_id long, passage long, offset long, passage_words array<long>, grams array<long>"
-    return map_records(texts, seeded, schema)
+    return map_slices(texts, seeded, schema)
 
 
 def _sieve(hashes: DataFrame, most: int) -> np.ndarray:

@@ -11,6 +11,9 @@ _WORD = re.compile(r"[^\W_]+")
 # 2^64 divided by the golden ratio, the usual odd multiplier for mixing bits.
 _MIXER = np.uint64(0x9E3779B97F4A7C15)
 
+# So many characters are hashed at once, which keeps the arrays in the processor's cache.
+_WINDOW_CHARS = 1 << 16
+
 
 def plain_words(text: str) -> list[str]:
     """The runs of letters and digits, in lower case."""
@@ -21,12 +24,53 @@ def word_hashes(words: Sequence[str]) -> np.ndarray:
     return np.fromiter(map(xxh3_64_intdigest, words), np.uint64, len(words)).view(np.int64)
 
 
+def plain_word_hashes(texts: Sequence[str]) -> tuple[np.ndarray, np.ndarray]:
+    """A hash for each of the `plain_words` of all texts, and the offsets at which texts meet.
+
+    No word becomes a Python object, so this is several times quicker than `word_hashes`, whose
+    values it does not share.
+    """
+    lowered = [text.lower() for text in texts]
+    joined = " ".join(["", *lowered, ""])
+    hashes, starts, first = [], [], 0
+    while first < len(joined):
+        cut = joined.find(" ", first + _WINDOW_CHARS)
+        end = cut if cut >= 0 else len(joined)
+        window_hashes, window_starts = _hashed_window(joined[first:end])
+        hashes.append(window_hashes)
+        starts.append(first + window_starts)
+        first = end
+    text_starts = np.cumsum([0, *(len(text) + 1 for text in lowered)])
+    return np.concatenate(hashes), np.searchsorted(np.concatenate(starts), text_starts)
+
+
 def gram_hashes(words: np.ndarray, size: int) -> np.ndarray:
     """One hash for each run of `size` hashed words; none if there are fewer words."""
     count = max(len(words) - size + 1, 0)
     grams = np.zeros(count, np.uint64)
     for offset in range(size):
         grams += words[offset : offset + count].view(np.uint64)
-        grams *= _MIXER
-        grams ^= grams >> np.uint64(29)
+        _mix(grams)
     return grams.view(np.int64)
+
+
+def _hashed_window(text: str) -> tuple[np.ndarray, np.ndarray]:
+    """The polynomial hash and the start of each word in a text that begins with a space."""
+    codes = np.frombuffer(text.encode("utf-32-le"), np.uint32)
+    alphabet = np.arange(codes.max() + 1, dtype=np.uint32)
+    values = _mix(_mix(alphabet.astype(np.uint64))) * np.char.isalnum(alphabet.view("U1"))
+    terms = values.take(codes)
+    is_inside = terms != 0
+    starts = np.flatnonzero(is_inside[1:] > is_inside[:-1]) + 1
+    powers = np.full(len(terms), _MIXER).cumprod()
+    sums = np.add.reduceat(terms * powers, starts)
+    # Dividing by the power at a word's start makes its hash the same wherever it stands.
+    inverse = np.uint64(pow(int(powers[-1]), -1, 1 << 64))
+    return _mix(sums * powers[-starts] * inverse).view(np.int64), starts
+
+
+def _mix(hashes: np.ndarray) -> np.ndarray:
+    """Mix the bits of each number, in place. Only 0 gives 0."""
+    hashes *= _MIXER
+    hashes ^= hashes >> np.uint64(29)
+    return hashes

@@ -1,9 +1,10 @@
 import numpy as np
 import pytest
-from hypothesis import given, settings
+from hypothesis import example, given, settings
 from hypothesis import strategies as st
 
 from eventweir.llm.decontamination import align, benchmark_copies, contamination
+from eventweir.llm.words import plain_word_hashes, plain_words
 from tests.llm.brute_force import alignment_score
 from tests.llm.corpus import DOCUMENTS, documents, prose, words
 from tests.support import rows
@@ -19,6 +20,26 @@ def test_alignment_equals_the_plain_recurrence(item, passage):
     assert score == alignment_score(item, passage) == alignment_score(item, passage[start:end])
 
 
+@settings(deadline=None, database=None)
+@given(texts=st.lists(st.text() | st.text("abAB İß_\n.")))
+@example(texts=[prose(1, 50_000), "", "x" * 200_000, prose(1)])
+@example(texts=[" ".join(map(chr, [*range(0xD800), *range(0xE000, 0x20000)]))])
+def test_words_have_one_hash_wherever_they_stand(texts):
+    hashes, offsets = plain_word_hashes(texts)
+    per_text = list(map(plain_words, texts))
+    assert np.diff(offsets).tolist() == list(map(len, per_text))
+    spelled = [word for text in per_text for word in text]
+    pairs = set(zip(spelled, hashes.tolist(), strict=True))
+    assert len(pairs) == len(set(spelled)) == len(set(hashes.tolist()))
+
+
+def test_an_item_split_over_neighbouring_documents_is_in_neither(spark):
+    item = words("item", 10)
+    docs = documents(spark, [" ".join(item[:5]), " ".join(item[5:]), " ".join(item)]).coalesce(1)
+    found = benchmark_copies(docs, spark.createDataFrame([(1, " ".join(item))], ITEMS))
+    assert rows(found, "doc_id", "first_word", "end_word") == [(2, 0, 10)]
+
+
 @pytest.mark.usefixtures("as_if_large")
 def test_edited_copies_are_found_however_common_and_clean_texts_are_not(spark):
     item = words("item", 40)
