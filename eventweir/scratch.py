@@ -11,6 +11,7 @@ from collections.abc import Iterator
 from contextlib import contextmanager
 from typing import Any
 
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
@@ -61,13 +62,15 @@ def measured(rows: DataFrame, **aggregates: Column) -> tuple[DataFrame, dict[str
 
 
 @contextmanager
-def cached(rows: DataFrame) -> Iterator[DataFrame]:
+def cached(
+    rows: DataFrame, level: StorageLevel = StorageLevel.MEMORY_AND_DISK_DESER
+) -> Iterator[DataFrame]:
     """Keep `rows` on the executors for the block. Their lineage stays, to recompute lost parts.
 
     They are kept as one struct. Column by column, Spark would spend longer on dictionaries of
     unique ids and times than it takes to compute the rows.
     """
-    packed = rows.select(F.struct("*").alias("row")).persist()
+    packed = rows.select(F.struct("*").alias("row")).persist(level)
     try:
         yield packed.select("row.*")
     finally:
