@@ -7,16 +7,20 @@ is a semi-join that stops at the first match, and no pair of lines is ever a row
 """
 
 import operator
+from collections.abc import Callable
 from functools import reduce
+from itertools import chain
 
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from eventweir.functions.columns import computed_once, let
+from eventweir.functions.columns import let
 from eventweir.llm.inputs import one_per_id, unused_name
 from eventweir.llm.links import homes
+from eventweir.llm.unrolled import xor_over
 from eventweir.operators.skew import join_side
-from eventweir.scratch import checkpointed
+from eventweir.scratch import cached, checkpointed
 
 _LINE = ("doc_id", "line_no")
 _OTHER_BLANKS = "\t\r\f\v"
@@ -28,6 +32,11 @@ _LENGTH_CLASS_RATIO = 1.5
 # One word of parities cannot tell sets of more tokens than this apart, so those get a second.
 _NARROW_TOKENS = 72
 _SKETCH = ("size", "parity", "half_parity")
+_BIT = "shiftleft(1L, int({0} & 63))"
+_BIT_OF_HALF = "shiftleft(shiftright({0}, 6) & 1, int({0} & 63))"
+
+# Every field of a shuffled row takes eight bytes, so in the largest shuffle these go in pairs.
+_PAIRED = {"bucket_and_line": ("bucket", "line_no"), "size_and_position": ("size", "position")}
 
 
 def remove_repeated_lines(
@@ -71,7 +80,8 @@ def remove_repeated_lines(
 
 def _kept_lines(texts: DataFrame, threshold: float, slot_bits: int) -> DataFrame:
     """Per document, the places of its lines that have words and match no earlier line."""
-    firsts = checkpointed(_first_of_each_set(texts, threshold, slot_bits))
+    with cached(_word_sets(texts), StorageLevel.DISK_ONLY) as sets:
+        firsts = checkpointed(_first_of_each_set(sets, threshold, slot_bits))
     entries = checkpointed(_plausible_entries(firsts, threshold))
     matched = _matched(checkpointed(_suspects(entries, texts)), threshold)
     is_first = F.col("is_first")
@@ -96,63 +106,57 @@ def _words(line: Column) -> Column:
     return F.split(F.lower(spaced), " ")
 
 
-def _rarity_table(texts: DataFrame, slot_bits: int) -> Column:
-    """An array with a byte per slot, which grows with the count of the words that hash to it.
+def _word_sets(texts: DataFrame) -> DataFrame:
+    """Each line with the distinct `hashes` of its words."""
+    hashes = F.transform(_words(F.col("line")), lambda word: F.xxhash64(word))
+    distinct = F.array_remove(F.array_distinct(hashes), F.xxhash64(F.lit("")))
+    lines = texts.select("doc_id", F.posexplode(F.split("text", "\n")).alias("line_no", "line"))
+    return lines.select(*_LINE, distinct.alias("hashes"))
+
+
+def _rarity_table(sets: DataFrame, slot_bits: int) -> Column:
+    """Per slot, the bits to flip in a hash so that its first byte grows with the slot's count.
 
     Any order of the tokens keeps the join exact. A table of fixed size gives nearly the order by
     rarity without joining every word of the corpus to its count.
     """
-    one_line = F.replace("text", F.lit("\n"), F.lit(" "))
     counts = (
-        texts.select(one_line.alias("line"))
-        .select(F.explode(_words(F.col("line"))).alias("word"))
-        .groupBy(_slot(F.xxhash64("word"), slot_bits).alias("slot"))
+        sets.select(F.explode("hashes").alias("hash"))
+        .groupBy(_slot(F.col("hash"), slot_bits).alias("slot"))
         .count()
     )
-    every_slot = texts.sparkSession.range(1 << slot_bits).selectExpr("int(id) slot", "1L count")
-    level = F.least(F.log2(F.sum("count")) * 6, F.lit(255)) - 128
-    levels = (
+    every_slot = sets.sparkSession.range(1 << slot_bits).selectExpr("int(id) slot", "1L count")
+    level = F.floor(F.least(F.log2(F.sum("count")) * 6, F.lit(255))) - 128
+    first_byte = F.shiftright(F.shiftleft(F.col("slot").cast("long"), 64 - slot_bits), 56)
+    flips = (
         counts.unionByName(every_slot)
         .groupBy("slot")
-        .agg(F.floor(level).cast("tinyint").alias("level"))
+        .agg(F.shiftleft(level.bitwiseXOR(first_byte), 56).alias("flips"))
     )
-    table = levels.agg(F.sort_array(F.collect_list(F.struct("slot", "level")))["level"])
+    table = flips.agg(F.sort_array(F.collect_list(F.struct("slot", "flips")))["flips"])
     return checkpointed(table).scalar()
 
 
-def _first_of_each_set(texts: DataFrame, threshold: float, slot_bits: int) -> DataFrame:
+def _first_of_each_set(sets: DataFrame, threshold: float, slot_bits: int) -> DataFrame:
     """The first line with each set of words: its sketch, and its rarest tokens as `prefix`."""
+    rarity = _rarity_table(sets, slot_bits)
 
     def ranked(hashed: Column) -> Column:
-        level = F.get("rarity", _slot(hashed, slot_bits)).cast("long")
         # Spark sorts an array as primitives only if its type rules nulls out.
-        return F.zeroifnull(F.shiftleft(level, 56).bitwiseOR(hashed.bitwiseAND((1 << 56) - 1)))
-
-    def parity(of: Column) -> Column:
-        def flipped(bits: Column, token: Column) -> Column:
-            place = token.bitwiseAND(63).cast("int")
-            return bits.bitwiseXOR(F.call_function("shiftleft", F.lit(1).cast("long"), place))
-
-        return F.aggregate(of, F.lit(0).cast("long"), flipped)
+        return F.zeroifnull(F.get("rarity", _slot(hashed, slot_bits)).bitwiseXOR(hashed))
 
     tokens, size = F.col("tokens"), F.size("tokens")
-    half = F.filter(tokens, lambda token: token.bitwiseAND(64) == 0)
     prefix = F.slice(tokens, 1, (size - F.ceil(size * threshold - _SLACK) + 1).cast("int"))
-    distinct = F.array_remove(F.array_distinct("hashes"), F.xxhash64(F.lit("")))
-    hashes = F.transform(_words(F.col("line")), lambda word: F.xxhash64(word))
     return (
-        texts.select("doc_id", F.posexplode(F.split("text", "\n")).alias("line_no", "line"))
-        .select(*_LINE, hashes.alias("hashes"))
-        .select(*_LINE, computed_once(distinct).alias("hashes"))
-        .where(F.size("hashes") > 0)
-        .withColumn("rarity", _rarity_table(texts, slot_bits))
+        sets.where(F.size("hashes") > 0)
+        .withColumn("rarity", rarity)
         .select(*_LINE, F.sort_array(F.transform("hashes", ranked)).alias("tokens"))
         .select(
             F.struct(*_LINE).alias("line"),
             F.xxhash64(tokens).alias("fingerprint"),
             size.alias("size"),
-            parity(tokens).alias("parity"),
-            F.when(size > _NARROW_TOKENS, parity(half)).alias("half_parity"),
+            xor_over("tokens", _BIT).alias("parity"),
+            F.when(size > _NARROW_TOKENS, xor_over("tokens", _BIT_OF_HALF)).alias("half_parity"),
             F.transform(prefix, lambda token: F.hash(token)).alias("prefix"),
         )
         .groupBy("fingerprint", *_SKETCH, "prefix")
@@ -183,18 +187,34 @@ def _plausible_entries(firsts: DataFrame, threshold: float) -> DataFrame:
         .withColumn("class", F.explode(classes))
         .select(*_LINE, *_SKETCH, "position", F.hash("token", "class").alias("bucket"))
     )
-    is_other = (F.col("a.doc_id") != F.col("b.doc_id")) | (F.col("a.line_no") != F.col("b.line_no"))
-    meets = _same("bucket") & _passes_filters(threshold) & is_other
-    return entries.alias("a").join(entries.hint("merge").alias("b"), meets, "semi")
-
-
-def _passes_filters(threshold: float) -> Column:
+    singles = ("doc_id", "parity", "half_parity")
+    pairs = [
+        F.shiftleft(F.col(high).cast("long"), 32).bitwiseOR(F.col(low)).alias(pair)
+        for pair, (high, low) in _PAIRED.items()
+    ]
+    narrow = entries.select(*singles, *pairs)
+    is_itself = _same("doc_id") & _same("line_no", _unpaired)
+    meets = _same("bucket", _unpaired) & _passes_filters(threshold, _unpaired) & ~is_itself
+    plausible = narrow.alias("a").join(narrow.hint("merge").alias("b"), meets, "semi")
+    halves = [_unpaired(f"a.{name}").cast("int").alias(name) for name in chain(*_PAIRED.values())]
+    return plausible.select(*singles, *halves)
+
+
+def _unpaired(field: str) -> Column:
+    """A field such as ``a.size``, read from the pair that holds it."""
+    side, name = field.split(".")
+    pair = next(pair for pair, names in _PAIRED.items() if name in names)
+    both = F.col(f"{side}.{pair}")
+    return F.shiftright(both, 32) if name == _PAIRED[pair][0] else both.bitwiseAND(0xFFFFFFFF)
+
+
+def _passes_filters(threshold: float, field: Callable[[str], Column] = F.col) -> Column:
     """What two matching lines satisfy at the rarest token that they share."""
-    size_a, size_b = F.col("a.size"), F.col("b.size")
+    size_a, size_b = field("a.size"), field("b.size")
     overlap_needed = (size_a + size_b) * (threshold / (1 + threshold)) - _SLACK
     unshared_allowed = (size_a + size_b) * ((1 - threshold) / (1 + threshold)) + _SLACK
     by_length = F.least(size_a, size_b) >= F.greatest(size_a, size_b) * threshold - _SLACK
-    overlap_possible = F.least(size_a - F.col("a.position"), size_b - F.col("b.position"))
+    overlap_possible = F.least(size_a - field("a.position"), size_b - field("b.position"))
 
     # Each token flips one bit of a parity, so each differing bit stands for an unshared token.
     whole, half = [F.col(f"a.{name}").bitwiseXOR(F.col(f"b.{name}")) for name in _SKETCH[1:]]
@@ -261,5 +281,5 @@ def _matched(suspects: DataFrame, threshold: float) -> DataFrame:
     return visitors.join(residents, matches, "semi")
 
 
-def _same(column: str) -> Column:
-    return F.col(f"a.{column}") == F.col(f"b.{column}")
+def _same(name: str, field: Callable[[str], Column] = F.col) -> Column:
+    return field(f"a.{name}") == field(f"b.{name}")
