@@ -6,6 +6,7 @@ Sandes et al. (Information Systems, 2020). A line goes if any earlier line match
 is a semi-join that stops at the first match, and no pair of lines is ever a row.
 """
 
+import math
 import operator
 from collections.abc import Callable
 from functools import reduce
@@ -15,16 +16,20 @@ from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from eventweir.concurrency import configured
 from eventweir.functions.columns import let
 from eventweir.llm.inputs import one_per_id, unused_name
 from eventweir.llm.links import homes
 from eventweir.llm.unrolled import xor_over
 from eventweir.operators.skew import join_side
-from eventweir.scratch import cached, checkpointed
+from eventweir.scratch import cached, checkpointed, shared_folder
 
 _LINE = ("doc_id", "line_no")
 _OTHER_BLANKS = "\t\r\f\v"
 
+# An aggregation counts fastest while all its keys fit this first of its two hash maps.
+_FAST_MAP_BITS = "spark.sql.codegen.aggregate.fastHashMap.capacityBit"
+
 # The filters compare doubles, and this slack makes them err towards letting a pair through.
 _SLACK = 1e-6
 _LENGTH_CLASS_RATIO = 1.5
@@ -134,7 +139,9 @@ def _rarity_table(sets: DataFrame, slot_bits: int) -> Column:
         .agg(F.shiftleft(level.bitwiseXOR(first_byte), 56).alias("flips"))
     )
     table = flips.agg(F.sort_array(F.collect_list(F.struct("slot", "flips")))["flips"])
-    return checkpointed(table).scalar()
+    shared_folder(sets.sparkSession)
+    with configured(sets.sparkSession, {_FAST_MAP_BITS: str(max(slot_bits, 10))}):
+        return table.checkpoint().scalar()
 
 
 def _first_of_each_set(sets: DataFrame, threshold: float, slot_bits: int) -> DataFrame:
@@ -177,13 +184,14 @@ def _plausible_entries(firsts: DataFrame, threshold: float) -> DataFrame:
     """
 
     def length_class(size: Column) -> Column:
-        return F.floor(F.log(_LENGTH_CLASS_RATIO, size))
+        return F.floor(F.ln(size) / math.log(_LENGTH_CLASS_RATIO))
 
-    size = F.col("size")
+    size, own = F.col("size"), F.col("own_class")
     longest = F.floor((size - F.col("position")) * ((1 + threshold) / threshold) - size + _SLACK)
-    classes = F.sequence(length_class(size), length_class(F.greatest(size, longest)))
+    classes = F.sequence(own, F.when(longest > size, length_class(longest)).otherwise(own))
     entries = (
-        firsts.select(*_LINE, *_SKETCH, F.posexplode("prefix").alias("position", "token"))
+        firsts.withColumn("own_class", length_class(size))
+        .select(*_LINE, *_SKETCH, own, F.posexplode("prefix").alias("position", "token"))
         .withColumn("class", F.explode(classes))
         .select(*_LINE, *_SKETCH, "position", F.hash("token", "class").alias("bucket"))
     )
@@ -196,7 +204,7 @@ def _plausible_entries(firsts: DataFrame, threshold: float) -> DataFrame:
     is_itself = _same("doc_id") & _same("line_no", _unpaired)
     meets = _same("bucket", _unpaired) & _passes_filters(threshold, _unpaired) & ~is_itself
     plausible = narrow.alias("a").join(narrow.hint("merge").alias("b"), meets, "semi")
-    halves = [_unpaired(f"a.{name}").cast("int").alias(name) for name in chain(*_PAIRED.values())]
+    halves = [_unpaired(f"a.{name}").alias(name) for name in chain(*_PAIRED.values())]
     return plausible.select(*singles, *halves)
 
 
@@ -205,7 +213,9 @@ def _unpaired(field: str) -> Column:
     side, name = field.split(".")
     pair = next(pair for pair, names in _PAIRED.items() if name in names)
     both = F.col(f"{side}.{pair}")
-    return F.shiftright(both, 32) if name == _PAIRED[pair][0] else both.bitwiseAND(0xFFFFFFFF)
+    # Without a sign the upper bytes are all zero, and a radix sort skips them.
+    high, low = F.shiftrightunsigned(both, 32), both.bitwiseAND(0x7FFFFFFF).cast("int")
+    return high if name == _PAIRED[pair][0] else low
 
 
 def _passes_filters(threshold: float, field: Callable[[str], Column] = F.col) -> Column:
