@@ -57,3 +57,10 @@ def test_odd_rows(spark):
 
 def test_an_empty_table(spark):
     assert rows(remove_repeated_lines(documents(spark, []))) == []
+
+
+def test_the_word_sets_do_not_stay_on_the_executors(spark):
+    spark.catalog.clearCache()
+    found = remove_repeated_lines(documents(spark, {1: "a b", 2: "b a\nc"}))
+    assert spark._jsparkSession.sharedState().cacheManager().isEmpty()
+    assert rows(found, "doc_id", "text") == [(1, "a b"), (2, "c")]
